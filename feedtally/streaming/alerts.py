@@ -1,0 +1,113 @@
+"""Alerts on capture jobs that fall silent and on databases whose inserts surge."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from feedtally.config import JobSettings
+from feedtally.functions import times
+from feedtally.sinks.folders import AppendTable, KeyedTable
+from feedtally.sources.tables import read_table, stream_feed
+from feedtally.streaming.closing_reports import clocked_inserts
+from feedtally.streaming.runner import MERGE_SESSIONS_EARLY, Step, each_batch, run_job
+
+SILENCES = "job_id bigint, silent_from timestamp_ntz, silent_until timestamp_ntz, state string"
+SURGES = "db_name string, hour_start timestamp_ntz, insert_count bigint, previous_count bigint"
+_CLOSED_HOURS = "db_name string, hour_us bigint, insert_count bigint"
+
+
+def watch_for_silence(
+    feed: DataFrame, capture_jobs: DataFrame, settings: JobSettings, limit_seconds: int = 6 * 3_600
+) -> DataFrame:
+    """Keep a table with one alert for each time that a job sent nothing for longer than ``limit_seconds``.
+
+    An alert is "ongoing" as soon as other jobs' messages show that the limit has passed, and "resumed" once the job
+    sends again. A listed job without any message is "never_seen". The state is one row per spell of activity, so one
+    per job and one more per alert. It has no watermark: a straggler still shortens or withdraws its alert.
+    """
+    spark, limit = feed.sparkSession, limit_seconds * times.SECOND
+    table = KeyedTable(spark, settings.output_path("silence_alerts"), SILENCES, ["job_id", "silent_from"])
+    spells = (
+        feed.select("job_id", F.timestamp_micros(times.epoch_micros("arrived_at")).alias("arrival"))
+        .groupBy("job_id", F.session_window("arrival", f"{limit_seconds} seconds"))
+        .agg(F.unix_micros(F.min("arrival")).alias("first_us"), F.unix_micros(F.max("arrival")).alias("last_us"))
+    )
+
+    def refresh(all_spells: DataFrame, number: int) -> None:
+        table.replace(_silences(all_spells, capture_jobs, limit), number)
+
+    def writer() -> DataStreamWriter:
+        return spells.writeStream.outputMode("complete").foreachBatch(each_batch(refresh))
+
+    run_job(spark, settings, Step("silence_alerts", writer, MERGE_SESSIONS_EARLY))
+    return table.read()
+
+
+def _silences(spells: DataFrame, capture_jobs: DataFrame, limit: int) -> DataFrame:
+    feed_start, now = map(F.lit, spells.agg(F.min("first_us"), F.max("last_us")).first())
+    resumed_at = F.lead("first_us").over(Window.partitionBy("job_id").orderBy("first_us"))
+    after_spells = spells.select(
+        "job_id",
+        F.col("last_us").alias("silent_from"),
+        F.coalesce(resumed_at, now).alias("silent_until"),
+        F.when(resumed_at.isNull(), "ongoing").otherwise("resumed").alias("state"),
+    )
+    never_seen = capture_jobs.join(spells, "job_id", "left_anti").select("job_id", feed_start, now, F.lit("never_seen"))
+    return (
+        after_spells.union(never_seen)
+        .where(F.col("silent_until") - F.col("silent_from") > limit)
+        .withColumns({name: times.from_epoch_micros(name) for name in ("silent_from", "silent_until")})
+    )
+
+
+def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise an alert when a capture job sends nothing for over six hours, since a dead job writes no counts at all."""
+    jobs = read_table(spark, data_dir, "capture_jobs")
+    return watch_for_silence(stream_feed(spark, data_dir), jobs, JobSettings.fresh(spark, "silence-alerts"))
+
+
+def watch_for_surges(
+    feed: DataFrame, settings: JobSettings, factor: int = 6, min_inserts: int = 10, baseline_hours: int = 24
+) -> DataFrame:
+    """Append an alert when an hour closes with more than ``factor`` times the hourly mean of the hours before it.
+
+    A database raises none until it has been counted for ``baseline_hours``. Between batches, only its first hour and
+    those that can still be part of a baseline are kept.
+    """
+    spark, reach = feed.sparkSession, baseline_hours * times.HOUR
+    alerts = AppendTable(spark, settings.output_path("surge_alerts"), SURGES)
+    baseline = KeyedTable(spark, settings.output_path("baseline_hours"), _CLOSED_HOURS, ["db_name", "hour_us"])
+    hour, count = F.col("hour_us"), F.col("insert_count")
+    database = Window.partitionBy("db_name")
+    closed_hours = (
+        clocked_inserts(feed, settings)
+        .groupBy("db_name", F.window("clock", "1 hour"))
+        .agg(F.count("*").alias("insert_count"))
+        .select("db_name", F.unix_micros("window.start").alias("hour_us"), count, F.lit(True).alias("is_new"))
+    )
+
+    def judge(closed: DataFrame, number: int) -> None:
+        previous = F.sum(count).over(database.orderBy(hour).rangeBetween(-reach, -1))
+        hours = closed.unionByName(baseline.read(), allowMissingColumns=True).withColumns(
+            {
+                "previous_count": F.coalesce(previous, F.lit(0)),
+                "since_first": hour - F.min(hour).over(database),
+                "until_last": F.max(hour).over(database) - hour,
+            }
+        )
+        is_surge = (count >= min_inserts) & (count * baseline_hours > F.col("previous_count") * factor)
+        surges = hours.where(F.col("is_new") & (F.col("since_first") >= reach) & is_surge)
+        # The alerts go first: a replay has to find the baseline as it was before this batch until they are stored.
+        alerts.append(surges.withColumn("hour_start", times.from_epoch_micros(hour)), number)
+        baseline.replace(hours.where((F.col("since_first") == 0) | (F.col("until_last") < reach)), number)
+
+    step = Step("surge_alerts", lambda: closed_hours.writeStream.foreachBatch(each_batch(judge)), on_job_clock=True)
+    run_job(spark, settings, step)
+    return alerts.read()
+
+
+def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise an alert when a closed hour has far more inserts than the day before it."""
+    return watch_for_surges(stream_feed(spark, data_dir), JobSettings.fresh(spark, "surge-alerts"))
