@@ -14,36 +14,34 @@ from pyspark.sql import functions as F
 
 MAX_DEPTH = 16
 
-# All repetitions are possessive: matching is linear in the text and needs no stack, however long a value is.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_BARE = r'[^\s,:"\[\]{}]++'
+# Groups repeat possessively, so matching needs no stack however long a value is. Character classes repeat greedily,
+# which the JVM runs as a plain loop.
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+_BARE = r"[-+.\w]+"
+_FILLER = r'[^"\[\]{}]*'
 
 
 def _nested(depth: int) -> str:
     deeper = f"|{_nested(depth - 1)}" if depth > 1 else ""
-    return r'[\[{](?:[^"\[\]{}]++|' + _STRING + deeper + r")*+[\]}]"
+    return rf"[\[{{]{_FILLER}(?:(?:{_STRING}{deeper}){_FILLER})*+[\]}}]"
 
 
 _NESTED = _nested(MAX_DEPTH)
-_VALUE = f"(?:{_STRING}|{_BARE}|{_NESTED})"
-_MEMBER = rf"\G\s*+[{{,]\s*+({_STRING})\s*+:\s*+({_VALUE})"
+_VALUE = f"(?>{_STRING}|{_BARE}|{_NESTED})"
 
 
 def object_member(text: Column, name: str) -> Column:
     """The text of the object under the top-level member ``name``, or ``{}`` if that is null or absent."""
     quoted = f'"{re.escape(name)}"'
-    others = rf"(?:\s*+(?!{quoted}){_STRING}\s*+:\s*+{_VALUE}\s*+,)*+"
-    pattern = rf"\A\s*+\{{{others}\s*+{quoted}\s*+:\s*+({_NESTED})"
+    others = rf"(?:\s*(?!{quoted}){_STRING}\s*:\s*{_VALUE}\s*,)*+"
+    pattern = rf"\A\s*\{{{others}\s*{quoted}\s*:\s*({_NESTED})"
     as_written = F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
     return F.coalesce(as_written, F.get_json_object(text, f"$.{name}"), F.lit("{}"))
 
 
-def members(text: Column) -> Column:
-    """A map from the names of an object's top-level members to their tokens."""
-    names, tokens = (F.regexp_extract_all(text, F.lit(_MEMBER), group) for group in (1, 2))
-    as_written = F.map_from_arrays(F.transform(names, unquote), tokens)
-    rewritten = F.transform_values(F.from_json(text, "map<string,variant>"), lambda _, value: F.to_json(value))
-    return F.when(text.rlike(rf"\A{_NESTED}"), as_written).otherwise(rewritten)
+def member_tokens(text: Column) -> Column:
+    """The tokens of an object's top-level members in their order, up to the first that is nested too deeply."""
+    return F.regexp_extract_all(text, F.lit(rf"\G[\s{{,]*{_STRING}\s*:\s*({_VALUE})"), 1)
 
 
 def kind(token: Column) -> Column:
@@ -68,7 +66,7 @@ def plain_text(token: Column) -> Column:
     """A token as searchable text: strings unquoted, arrays and objects without spacing, and null for ``null``."""
     return (
         F.when(token.startswith('"'), unquote(token))
-        .when(_is_nested(token), F.regexp_replace(token, rf"({_STRING})|\s++", "$1"))
+        .when(_is_nested(token), F.regexp_replace(token, rf"({_STRING})|\s+", "$1"))
         .when(token != "null", token)
     )
 

@@ -1,17 +1,28 @@
-"""Decoding of raw messages into change events. Everything here works on batches and on streams alike."""
+"""Decoding of raw messages into change events. Everything here works on batches and on streams alike.
+
+Parsing is the greater part of what most jobs cost, so only the operation and the table's name are always decoded.
+A job asks for those of these numbers that it needs; each is null unless the envelope holds an integer for it:
+
+``tx_id``, ``lsn``
+    The transaction, and the position in the database's log.
+``commit_ms``, ``commit_us``
+    The commit time since 1970 in milliseconds and microseconds. It must be positive, and for ``commit_us``, which
+    becomes a timestamp, no later than the year 9999.
+"""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions import json_text, times
-from feedtally.functions.columns import evaluated_once, translated
+from feedtally.functions.columns import translated
+from feedtally.operators.json_rows import parse_object
 
 # Operation codes of an envelope and the change types they stand for.
 CHANGE_TYPES = {"r": "read", "c": "insert", "u": "update", "d": "delete", "t": "truncate"}
@@ -24,40 +35,19 @@ DEFAULT_SCHEMA = "public"
 TABLE = ("db_name", "schema_name", "table_name")
 ROW = (*TABLE, "row_key")
 
-_ENVELOPE = "op string, source struct<db string, schema string, table string, ts_ms bigint, txId bigint, lsn bigint>"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
-
-
-def parse_object(rows: DataFrame, column: str, fields: str) -> DataFrame:
-    """Add ``parsed``, a struct of ``fields``, and ``is_object``: whether ``column`` is exactly one valid JSON object.
-
-    ``from_json`` ignores whatever follows the first value, so the text is parsed as the first item of a list whose
-    second item has to be an end marker. A member of the wrong type becomes null, but flags its row like a syntax
-    error does; only flagged rows are parsed again, without any types, to tell the two apart.
-    """
-    framed = F.concat(F.lit('{"items":['), F.col(column), F.lit(',{"end":true}]}'))
-
-    def parse(item: str) -> Column:
-        return F.from_json(framed, f"items array<struct<{item}>>, flawed string", _STRICT)
-
-    def is_whole(frame: Column) -> Column:
-        items = frame["items"]
-        return frame["flawed"].isNull() & (F.size(items) == 2) & F.get(items, 0).isNotNull() & F.get(items, 1)["end"]
-
-    typed = F.col("_frame")
-    whole = is_whole(typed) | F.exists(F.array(parse("end boolean")), is_whole)
-    return rows.withColumn("_frame", evaluated_once(parse(f"{fields}, end boolean"))).select(
-        *rows.columns, F.get(typed["items"], 0).alias("parsed"), whole.eqNullSafe(True).alias("is_object")
-    )
+# Decoded columns and the members of ``source`` that they come from.
+_NAMES = {"db_name": "db", "schema_name": "schema", "table_name": "table"}
+_NUMBERS = {"tx_id": "txId", "lsn": "lsn", "commit_ms": "ts_ms", "commit_us": "ts_ms"}
 
 
-def inspect(feed: DataFrame, after_type: str | None = None) -> DataFrame:
+def inspect(feed: DataFrame, numbers: Sequence[str] = (), after_type: str | None = None) -> DataFrame:
     """Every message with its decoded header, and the ``reason`` why it is no change event (null if it is one).
 
-    ``commit_ms`` is null unless the envelope holds a positive integer, ``tx_id`` and ``lsn`` unless it holds integers.
     With ``after_type``, the new row is decoded in the same pass into a column ``after`` of that type.
     """
-    fields = f"{_ENVELOPE}, after {after_type}" if after_type else _ENVELOPE
+    members = [f"{member} string" for member in _NAMES.values()]
+    members += [f"{member} bigint" for member in sorted({_NUMBERS[name] for name in numbers})]
+    fields = f"op string, source struct<{', '.join(members)}>" + (f", after {after_type}" if after_type else "")
     op, source = F.col("parsed.op"), F.col("parsed.source")
     reason = (
         F.when(F.col("envelope").isNull(), "tombstone")
@@ -69,42 +59,38 @@ def inspect(feed: DataFrame, after_type: str | None = None) -> DataFrame:
         *feed.columns,
         reason.alias("reason"),
         op.alias("op"),
-        source["db"].alias("db_name"),
-        source["schema"].alias("schema_name"),
-        source["table"].alias("table_name"),
-        F.when(source["ts_ms"] > 0, source["ts_ms"]).alias("commit_ms"),
-        source["txId"].alias("tx_id"),
-        source["lsn"].alias("lsn"),
+        *(source[member].alias(name) for name, member in _NAMES.items()),
+        *(_checked_number(name, source[_NUMBERS[name]]).alias(name) for name in numbers),
         *(["parsed.after"] if after_type else []),
     )
 
 
-def may_mention(words: Iterable[str]) -> Column:
-    """A substring test that holds for every envelope with one of ``words`` as a JSON string.
+def events(
+    feed: DataFrame,
+    ops: str = ALL_OPS,
+    having: Sequence[str] = (),
+    optional: Sequence[str] = (),
+    after_type: str | None = None,
+) -> DataFrame:
+    """The change events whose operation code is one of the letters of ``ops``. Redelivered events stay.
 
-    It costs a tenth of a parse, and spares the parse for most other messages. Envelopes with escapes that could
-    spell a word in another way always pass.
+    The numbers in ``having`` and ``optional`` are decoded, and events that lack one of the first kind are left out.
     """
-    spellings = [json.dumps(word, ensure_ascii=False) for word in words]
-    escape = "\\" if any("/" in spelling for spelling in spellings) else "\\u"
-    return reduce(or_, (F.col("envelope").contains(text) for text in (*spellings, escape)))
-
-
-def events(feed: DataFrame, ops: str = ALL_OPS, after_type: str | None = None) -> DataFrame:
-    """The change events whose operation code is one of the letters of ``ops``. Redelivered events stay."""
-    # With four or five codes nearly every message would pass the substring test.
-    candidates = feed.where(may_mention(ops)) if len(ops) < 4 else feed
-    return inspect(candidates, after_type).where(is_event(ops)).drop("reason")
-
-
-def table_events(feed: DataFrame, ops: str = ALL_OPS, after_type: str | None = None) -> DataFrame:
+    # Inserts and updates together are nearly the whole feed, so the substring test would spare nothing.
+    candidates = feed if {"c", "u"} <= set(ops) else feed.where(may_mention(ops))
+    wanted = reduce(and_, (F.col(name).isNotNull() for name in having), is_event(ops))
+    return inspect(candidates, [*having, *optional], after_type).where(wanted).drop("reason")
+
+
+def table_events(
+    feed: DataFrame,
+    ops: str = ALL_OPS,
+    having: Sequence[str] = (),
+    optional: Sequence[str] = (),
+    after_type: str | None = None,
+) -> DataFrame:
     """Like :func:`events`, but only those that name their schema and so identify one table."""
-    return events(feed, ops, after_type).where(F.col("schema_name").isNotNull())
-
-
-def logged_events(feed: DataFrame, ops: str = ALL_OPS) -> DataFrame:
-    """Like :func:`table_events`, but only those with a log position, by which they can be put in order."""
-    return table_events(feed, ops).where(F.col("lsn").isNotNull())
+    return events(feed, ops, having, optional, after_type).where(F.col("schema_name").isNotNull())
 
 
 def captured_inserts(feed: DataFrame) -> DataFrame:
@@ -112,78 +98,38 @@ def captured_inserts(feed: DataFrame) -> DataFrame:
     return events(feed, "c").where(F.col("schema_name") == DEFAULT_SCHEMA)
 
 
+def may_mention(words: Iterable[str]) -> Column:
+    """A substring test that holds for every envelope with one of ``words`` as a JSON string.
+
+    It costs a fraction of a parse, and spares the parse for most other messages. Envelopes with escapes that could
+    spell a word in another way always pass.
+    """
+    spellings = [json.dumps(word, ensure_ascii=False) for word in words]
+    escape = "\\" if any("/" in spelling for spelling in spellings) else "\\u"
+    return reduce(or_, (F.col("envelope").contains(text) for text in (*spellings, escape)))
+
+
 def is_event(ops: str) -> Column:
     """Whether an inspected message is a change event with one of these operation codes."""
     return F.col("reason").isNull() & F.col("op").isin(*ops)
 
 
 def change_type() -> Column:
+    """The name of the operation code in ``op``; null for an unknown one."""
     return translated("op", CHANGE_TYPES)
 
 
-def commit_micros() -> Column:
-    """The commit time in epoch microseconds; null if there is none or it lies beyond the year 9999."""
-    millis = F.col("commit_ms")
-    return F.when(millis <= times.LAST_MICROS // times.MILLISECOND, millis) * times.MILLISECOND
-
-
 def image(name: str = "after") -> Column:
     """An event's new (``after``) or old (``before``) row as JSON text, ``{}`` if it has none."""
     return json_text.object_member(F.col("envelope"), name)
 
 
-def record_json(data: Column | None = None) -> Column:
-    """An event as the change record that consumers read: ``database``, ``table``, ``type`` and the nested ``data``."""
-    header = F.to_json(
-        F.struct(F.col("db_name").alias("database"), F.col("table_name").alias("table"), change_type().alias("type"))
-    )
-    return F.concat(F.rtrim(header, F.lit("}")), F.lit(',"data":'), image() if data is None else data, F.lit("}"))
-
-
-def change_log_columns() -> list[Column | str]:
-    """The columns of the typed change log."""
-    return [
-        "message_id",
-        "arrived_at",
-        *TABLE,
-        change_type().alias("change_type"),
-        times.from_epoch_micros(commit_micros()).alias("committed_at"),
-        "tx_id",
-        "lsn",
-        image().alias("data"),
-    ]
-
-
-def inspect_records(records: DataFrame) -> DataFrame:
-    """Every relayed change record with its header, and the ``reason`` why it is unusable (null if it is usable)."""
-    reason = F.when(~F.col("is_object"), "malformed").when(F.col("parsed.type").isNull(), "no_type")
-    return parse_object(records, "record_json", "database string, table string, type string").select(
-        *records.columns,
-        reason.alias("reason"),
-        F.col("parsed.database").alias("db_name"),
-        F.col("parsed.table").alias("table_name"),
-        F.col("parsed.type").alias("change_type"),
-    )
-
-
-def into_lanes(inspected: DataFrame, kept: Sequence[Column | str], evidence: Sequence[str]) -> DataFrame:
-    """Sort inspected rows into the ``lane`` "accepted" or "quarantine", for one write that is split by lane.
-
-    All rows get the ``kept`` columns. The bulky ``evidence`` columns are filled only in the quarantine.
-    """
-    rejected = F.col("reason").isNotNull()
-    return inspected.select(
-        *kept,
-        *(F.when(rejected, F.col(name)).alias(name) for name in evidence),
-        "reason",
-        F.when(rejected, "quarantine").otherwise("accepted").alias("lane"),
-    )
-
-
-def lane(rows: DataFrame, name: str) -> DataFrame:
-    return rows.where(F.col("lane") == name).drop("lane")
-
-
 def last_arrival(feed: DataFrame) -> Column:
     """How far the clock of an archived feed has come: its greatest arrival time, read from that column alone."""
     return feed.agg(F.max("arrived_at")).scalar()
+
+
+def _checked_number(name: str, value: Column) -> Column:
+    if name == "commit_us":
+        return F.when(value.between(1, times.LAST_MICROS // times.MILLISECOND), value) * times.MILLISECOND
+    return F.when(value > 0, value) if name == "commit_ms" else value

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.functions import times
-from feedtally.operators.envelopes import into_lanes, lane
+from feedtally.operators.lanes import QUARANTINE, in_lane, into_lanes
 from feedtally.operators.windows import COUNT_COLUMNS, COUNT_KEY, count_rows, sink_type
 from feedtally.plans.count_table.stored import daily_totals, is_counted_as, read_history, stored_windows
 from feedtally.plans.counting.inserts import closed_counts
@@ -40,8 +40,8 @@ def validate_counts(history: DataFrame) -> DataFrame:
 
 def count_table_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write sound and broken count rows apart, and return the broken ones with their reason."""
-    lanes = into_lanes(validate_counts(read_history(spark, data_dir)), kept=COUNT_COLUMNS, evidence=())
-    return lane(write_table(lanes, out_dir, "validated_counts", ["lane"]), "quarantine")
+    lanes = into_lanes(validate_counts(read_history(spark, data_dir)), COUNT_COLUMNS)
+    return in_lane(write_table(lanes, out_dir, "validated_counts", ["lane"]), QUARANTINE)
 
 
 def deduplicate_counts(history: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def top_tables_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_bursts(feed: DataFrame, gap_seconds: int = GAP_SECONDS, min_inserts: int = 10) -> DataFrame:
     """Runs of at least ``min_inserts`` inserts into one table, each at most ``gap_seconds`` after the one before."""
-    inserts = envelopes.table_events(feed, "c").select(*TABLE, "arrived_at", "tx_id")
+    inserts = envelopes.table_events(feed, "c", optional=["tx_id"]).select(*TABLE, "arrived_at", "tx_id")
     return (
         with_session_start(inserts, TABLE, gap_seconds)
         .groupBy(*TABLE, F.col("session_start").alias("first_arrival"))

@@ -12,6 +12,7 @@ from feedtally.functions.columns import evaluated_once, translated
 from feedtally.functions.encodings import DECODERS, JSON_KINDS
 from feedtally.operators import envelopes
 from feedtally.operators.envelopes import TABLE
+from feedtally.operators.json_rows import with_members
 from feedtally.operators.skew import scan, sum_before
 from feedtally.sources.tables import read_feed, read_table
 
@@ -27,15 +28,14 @@ INVOICE_COLUMNS = {
 }
 
 
-def _with_members(events: DataFrame, *images: str) -> DataFrame:
-    """Add each of ``images`` as a map from column name to token."""
-    texts = events.withColumns({name: envelopes.image(name) for name in images})
-    return texts.withColumns({name: json_text.members(F.col(name)) for name in images})
+def _with_image(events: DataFrame, name: str) -> DataFrame:
+    """Add the row ``before`` or ``after`` the change as a map from column name to token."""
+    return with_members(events, name, envelopes.image(name))
 
 
 def unfold_new_rows(feed: DataFrame) -> DataFrame:
     """One row per event and column of its new row."""
-    fields = _with_members(envelopes.events(feed), "after").select(
+    fields = _with_image(envelopes.events(feed), "after").select(
         "message_id", "table_name", F.explode("after").alias("column_name", "token")
     )
     token = F.col("token")
@@ -55,7 +55,7 @@ def decode_table(feed: DataFrame, schema_name: str, table_name: str, columns: Ma
     tokens = F.array(*(F.try_element_at("after", F.lit(name)) for name in columns))
     typed = (DECODERS[kind](F.col("tokens")[index]).alias(name) for index, (name, kind) in enumerate(columns.items()))
     return (
-        _with_members(events, "after")
+        _with_image(events, "after")
         .withColumn("tokens", evaluated_once(tokens))
         .select(*events.columns, F.struct(*typed).alias("row"))
     )
@@ -76,7 +76,7 @@ def check_against_catalog(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     shape = F.map_entries(F.transform_values("after", lambda _, token: json_text.kind(token)))
     events = envelopes.table_events(feed, after_type="struct<>").where(F.col("after").isNotNull())
     shapes = (
-        _with_members(events, "after")
+        _with_image(events, "after")
         .groupBy(*TABLE, shape.alias("shape"))
         .agg(F.count("*").alias("event_count"), F.min("arrived_at").alias("first_seen"))
     )
@@ -138,7 +138,7 @@ def count_column_changes(feed: DataFrame) -> DataFrame:
     updates = envelopes.table_events(feed, "u").where(envelopes.image("before") != "{}")
     old, new = F.col("pair.old"), F.col("pair.new")
     return (
-        _with_members(updates, "before", "after")
+        _with_image(_with_image(updates, "before"), "after")
         .select(*TABLE, F.explode(pairs).alias("column_name", "pair"))
         .where(old.isNotNull() & new.isNotNull())
         .groupBy(*TABLE, "column_name")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from feedtally.operators import envelopes
+from feedtally.operators.lanes import ACCEPTED, QUARANTINE, in_lane, into_lanes
+from feedtally.operators.records import LOG_NUMBERS, change_log_columns, record_json
 from feedtally.operators.selection import Fleet
 from feedtally.sinks.folders import write_table
 from feedtally.sources.tables import read_feed, read_table
@@ -15,22 +17,21 @@ from feedtally.sources.tables import read_feed, read_table
 def feed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the feed into accepted and quarantined messages, and return the quarantined ones with their reason."""
     feed = read_feed(spark, data_dir)
-    lanes = envelopes.into_lanes(envelopes.inspect(feed), kept=feed.columns, evidence=())
-    written = write_table(lanes, out_dir, "validated_feed", ["lane"])
-    return envelopes.lane(written, "quarantine").select("message_id", "job_id", "arrived_at", "reason", "envelope")
+    written = write_table(into_lanes(envelopes.inspect(feed), feed.columns), out_dir, "validated_feed", ["lane"])
+    return in_lane(written, QUARANTINE).select("message_id", "job_id", "arrived_at", "reason", "envelope")
 
 
 def envelope_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed change log, which later jobs can read without parsing envelopes again."""
-    change_log = envelopes.events(read_feed(spark, data_dir)).select(*envelopes.change_log_columns())
+    change_log = envelopes.events(read_feed(spark, data_dir), optional=LOG_NUMBERS).select(*change_log_columns())
     return write_table(change_log, out_dir, "change_log")
 
 
 def change_record_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a JSON change record for every event, and return the records as a consumer reads them."""
-    record = F.when(F.col("reason").isNull(), envelopes.record_json()).alias("record_json")
-    lanes = envelopes.into_lanes(envelopes.inspect(read_feed(spark, data_dir)), ["message_id", record], ["envelope"])
-    records = envelopes.lane(write_table(lanes, out_dir, "exported_records", ["lane"]), "accepted")
+    record = F.when(F.col("reason").isNull(), record_json()).alias("record_json")
+    lanes = into_lanes(envelopes.inspect(read_feed(spark, data_dir)), ["message_id", record], ["envelope"])
+    records = in_lane(write_table(lanes, out_dir, "exported_records", ["lane"]), ACCEPTED)
     parsed = F.from_json("record_json", "database string, table string, type string, data map<string,variant>")
     return records.withColumn("record", parsed).select(
         "message_id",

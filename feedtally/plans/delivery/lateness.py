@@ -23,12 +23,11 @@ QUANTILE_ACCURACY = 2_000
 def compare_arrival_with_commit(feed: DataFrame) -> DataFrame:
     """Per database and hour: the inserts that arrived in it, that were committed in it, and both."""
     arrived = times.floor_to(times.epoch_micros("arrived_at"), times.HOUR).alias("arrived")
-    committed = times.floor_to(envelopes.commit_micros(), times.HOUR).alias("committed")
+    committed = times.floor_to("commit_us", times.HOUR).alias("committed")
     arrived_here, committed_here = F.col("arrived") == F.col("hour"), F.col("committed") == F.col("hour")
     cases = {"arrived": arrived_here, "committed": committed_here, "both": arrived_here & committed_here}
     return (
-        envelopes.events(feed, "c")
-        .where(envelopes.commit_micros().isNotNull())
+        envelopes.events(feed, "c", having=["commit_us"])
         .groupBy("db_name", arrived, committed)
         .count()
         .withColumn("hour", F.explode(F.array_distinct(F.array("arrived", "committed"))))
@@ -48,7 +47,7 @@ def count_late_inserts(feed: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS
     Inserts of one instant are ordered by commit time, so none of them can make another look late.
     """
     order = ("arrived_at", "commit_ms")
-    inserts = envelopes.events(feed, "c").where(F.col("commit_ms").isNotNull()).groupBy("db_name", *order).count()
+    inserts = envelopes.events(feed, "c", having=["commit_ms"]).groupBy("db_name", *order).count()
     lateness = F.col("newest_commit") - F.col("commit_ms")
     losses = (
         F.struct(
@@ -78,8 +77,7 @@ def estimate_lags(feed: DataFrame) -> DataFrame:
     lag = times.whole_units(times.epoch_micros("arrived_at"), times.MILLISECOND) - F.col("commit_ms")
     quantiles = F.percentile_approx("lag", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
-        envelopes.events(feed, "cudt")
-        .where(F.col("commit_ms").isNotNull())
+        envelopes.events(feed, "cudt", having=["commit_ms"])
         .select("db_name", times.date_of("arrived_at").alias("arrival_day"), lag.alias("lag"))
         .groupBy("db_name", "arrival_day")
         .agg(
@@ -105,7 +103,7 @@ def count_redeliveries(feed: DataFrame) -> DataFrame:
     repeats = F.col("copies") - (F.col("first") == F.col("original")).cast("int")
     delay = times.whole_units(F.col("last") - F.col("original"), times.MILLISECOND)
     return (
-        envelopes.logged_events(feed, "cudt")
+        envelopes.table_events(feed, "cudt", having=["lsn"])
         .groupBy(*change, times.date_of("arrived_at").alias("arrival_day"))
         .agg(F.count("*").alias("copies"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
         .withColumn("original", F.min("first").over(Window.partitionBy(*change)))

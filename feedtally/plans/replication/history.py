@@ -21,7 +21,7 @@ _PROBLEMS_IF_MISSING = {"u": "update_on_missing_row", "d": "delete_on_missing_ro
 def _row_events_and_truncates(feed: DataFrame) -> DataFrame:
     """Events of keyed rows, and truncates. Only the truncates have a null ``row_key``."""
     is_truncate = F.col("op") == "t"
-    events = envelopes.logged_events(feed).where(is_truncate | F.col("row_key").isNotNull())
+    events = envelopes.table_events(feed, having=["lsn"]).where(is_truncate | F.col("row_key").isNotNull())
     return events.withColumn("row_key", F.when(~is_truncate, F.col("row_key")))
 
 
@@ -100,7 +100,7 @@ def trace_key_changes(feed: DataFrame) -> DataFrame:
         return F.min_by("row_key", F.when(F.col("op") == op, F.col("message_id")))
 
     renames = materialize(
-        envelopes.logged_events(feed.where(F.col("row_key").isNotNull()), "cd")
+        envelopes.table_events(feed.where(F.col("row_key").isNotNull()), "cd", having=["lsn"])
         .groupBy("lsn", *TABLE)
         .agg(first_key("d").alias("old_key"), first_key("c").alias("new_key"))
         .where(F.col("old_key") != F.col("new_key"))

@@ -28,7 +28,7 @@ def merge_changes(mirror: DataFrame, feed: DataFrame) -> DataFrame:
     """The mirror after the events of ``feed``. A hot row is reduced to one entry per task before the shuffle."""
     is_truncate = F.col("op") == "t"
     entries = (
-        envelopes.logged_events(feed)
+        envelopes.table_events(feed, having=["lsn"])
         .where(is_truncate | F.col("row_key").isNotNull())
         .select(
             *TABLE,

@@ -35,10 +35,9 @@ def table_size_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def _daily_movements(feed: DataFrame) -> DataFrame:
     """Only the changes after a day's last truncate move the size, so a day's changes need not be sorted."""
     day = (*TABLE, "commit_day")
-    commit_day = times.date_of(times.from_epoch_micros(envelopes.commit_micros()))
+    commit_day = times.date_of(times.from_epoch_micros("commit_us"))
     changes = store(
-        envelopes.logged_events(feed, "cdt")
-        .where(envelopes.commit_micros().isNotNull())
+        envelopes.table_events(feed, "cdt", having=["lsn", "commit_us"])
         .groupBy(*ROW, "lsn", "op")
         .agg(F.min("message_id").alias("message_id"), F.min_by(commit_day, "message_id").alias("commit_day"))
         .drop("row_key")

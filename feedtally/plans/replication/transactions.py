@@ -15,15 +15,11 @@ from feedtally.sources.tables import read_feed
 from feedtally.workspace import store
 
 
-def _in_transactions(events: DataFrame) -> DataFrame:
-    return events.where(F.col("tx_id").isNotNull())
-
-
 def summarize_transactions(feed: DataFrame) -> DataFrame:
     """One row per transaction, over the first delivery of each of its changes."""
     window = times.floor_to(times.epoch_micros("arrived_at"), min(STANDARD_WINDOWS) * times.SECOND)
     return (
-        _in_transactions(envelopes.logged_events(feed, "cudt"))
+        envelopes.table_events(feed, "cudt", having=["tx_id", "lsn"])
         .groupBy(*ROW, "tx_id", "lsn", "op")
         .agg(F.min("arrived_at").alias("arrived_at"))
         .groupBy("db_name", "tx_id")
@@ -46,7 +42,7 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_tables(feed: DataFrame) -> DataFrame:
     """Each table with the first table and the size of the group that shared transactions connect it to."""
     table = F.struct("schema_name", "table_name")
-    changes = _in_transactions(envelopes.table_events(feed, "cudt")).withColumn("node", F.to_json(table))
+    changes = envelopes.table_events(feed, "cudt", having=["tx_id"]).withColumn("node", F.to_json(table))
     group = Window.partitionBy("db_name", "root")
     first = F.min(table).over(group)
     return (
@@ -69,7 +65,7 @@ def co_changed_table_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_transactions(feed: DataFrame) -> DataFrame:
     """Each transaction with the least id and the size of the group that shared rows connect it to."""
-    changes = _in_transactions(envelopes.table_events(feed, "cud")).withColumnRenamed("tx_id", "node")
+    changes = envelopes.table_events(feed, "cud", having=["tx_id"]).withColumnRenamed("tx_id", "node")
     members = store(linked_groups(changes, "db_name", ["schema_name", "table_name", "row_key"]))
     group = ("db_name", "root")
     groups = members.frame.groupBy(*group).agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))

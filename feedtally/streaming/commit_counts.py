@@ -10,6 +10,7 @@ from feedtally.config import JobSettings
 from feedtally.functions import times
 from feedtally.operators import envelopes
 from feedtally.operators.envelopes import ROW
+from feedtally.operators.lanes import in_lane, into_lanes
 from feedtally.sinks.folders import KeyedTable
 from feedtally.sources.tables import stream_feed
 from feedtally.streaming.clock import watermarked
@@ -37,12 +38,12 @@ def count_by_deadline(feed: DataFrame, settings: JobSettings, wait_seconds: int
     spark, path = feed.sparkSession, settings.output_path("minute_counts")
     wait = times.MINUTE + wait_seconds * times.SECOND
     arrival, start = times.epoch_micros("arrived_at"), F.col("start_us")
-    minute = F.when(envelopes.is_event("c"), times.floor_to(envelopes.commit_micros(), times.MINUTE))
+    minute = F.when(envelopes.is_event("c"), times.floor_to("commit_us", times.MINUTE))
     is_late, in_time = arrival >= start + wait, arrival < start + wait
 
-    judged = envelopes.inspect(feed).withColumn("start_us", minute)
+    judged = envelopes.inspect(feed, ["commit_us"]).withColumn("start_us", minute)
     judged = judged.withColumn("reason", F.when(is_late, "late").otherwise(F.col("reason")))
-    lanes = envelopes.into_lanes(judged, ["arrived_at", "db_name", "start_us"], EVIDENCE)
+    lanes = into_lanes(judged, ["arrived_at", "db_name", "start_us"], EVIDENCE)
     intake = Intake(lanes.withColumn("lane", F.when(is_late, "late").otherwise(F.col("lane"))), settings)
 
     def writer() -> DataStreamWriter:
@@ -58,7 +59,7 @@ def count_by_deadline(feed: DataFrame, settings: JobSettings, wait_seconds: int
 
     run_job(spark, settings, intake.step, Step("minute_counts", writer, _SLOWEST_WATERMARK))
 
-    late = envelopes.lane(intake.read(), "late").select("db_name", times.from_epoch_micros(start).alias("window_start"))
+    late = in_lane(intake.read(), "late").select("db_name", times.from_epoch_micros(start).alias("window_start"))
     return (
         late.unionByName(spark.read.schema(MINUTE_COUNTS).parquet(path), allowMissingColumns=True)
         .groupBy("db_name", "window_start")
@@ -87,15 +88,14 @@ def count_distinct_inserts(feed: DataFrame, settings: JobSettings) -> DataFrame:
     # Inserts without a log position can't be told from their copies: those of each batch are counted afresh.
     unidentified = F.col("lsn").isNull()
     sightings = (
-        envelopes.table_events(feed, "c")
-        .where(envelopes.commit_micros().isNotNull())
+        envelopes.table_events(feed, "c", having=["commit_us"], optional=["lsn"])
         .withColumn("batch_time", batch_time)
-        .groupBy(*ROW, "commit_ms", "lsn", F.when(unidentified, F.col("batch_time")).alias("counted_in"))
+        .groupBy(*ROW, "commit_us", "lsn", F.when(unidentified, F.col("batch_time")).alias("counted_in"))
         .agg(F.count("*").alias("copies"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
 
     def new_per_hour(batch: DataFrame) -> DataFrame:
-        hour = times.from_epoch_micros(times.floor_to(envelopes.commit_micros(), times.HOUR))
+        hour = times.from_epoch_micros(times.floor_to("commit_us", times.HOUR))
         inserts = F.sum(F.when(unidentified, F.col("copies")).otherwise(1))
         return batch.where("is_new").groupBy("db_name", hour.alias("hour_start")).agg(inserts.alias("added"))
 

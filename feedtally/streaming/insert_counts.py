@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedtally.config import DatabaseSettings, JobSettings
 from feedtally.functions import times
 from feedtally.operators import envelopes
+from feedtally.operators.lanes import into_lanes
+from feedtally.operators.records import inspect_records
 from feedtally.operators.selection import Fleet, TableSelection
 from feedtally.operators.windows import STANDARD_WINDOWS, count_rows
 from feedtally.sinks.database import DatabaseCountTable
@@ -56,7 +58,7 @@ class CountingJob:
         """Count the inserts among already decoded change records, all together under ``label``."""
         counted = F.col("reason").isNull() & (F.col("change_type") == envelopes.CHANGE_TYPES["c"])
         kept = ["arrived_at", F.when(counted, label).alias("db_name")]
-        lanes = envelopes.into_lanes(envelopes.inspect_records(records), kept, ["record_id", "record_json"])
+        lanes = into_lanes(inspect_records(records), kept, ["record_id", "record_json"])
         return self._run(Intake(lanes, self.settings))
 
     def _run(self, intake: Intake, zoned: bool = False) -> DataFrame:

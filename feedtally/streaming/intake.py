@@ -14,6 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedtally.config import JobSettings
 from feedtally.operators import envelopes
+from feedtally.operators.lanes import into_lanes
+from feedtally.operators.records import LOG_NUMBERS, change_log_columns
 from feedtally.streaming.runner import Step, run_job
 
 # What the quarantine keeps of a message, beside its arrival and the reason.
@@ -31,7 +33,7 @@ class Intake:
 
     @classmethod
     def of_messages(cls, inspected: DataFrame, kept: Sequence[Column | str], settings: JobSettings) -> Intake:
-        return cls(envelopes.into_lanes(inspected, ["arrived_at", *kept], EVIDENCE), settings)
+        return cls(into_lanes(inspected, ["arrived_at", *kept], EVIDENCE), settings)
 
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(self._lanes.schema).parquet(self._path)
@@ -45,10 +47,10 @@ class Intake:
 
 def ingest_changes(feed: DataFrame, settings: JobSettings) -> DataFrame:
     """Append a feed to the typed change log, with unusable messages in the quarantine lane, and return that table."""
-    inspected = envelopes.inspect(feed).withColumn("message", F.col("envelope"))
-    decoded = ("envelope", "op", *envelopes.TABLE, "commit_ms", "tx_id", "lsn")
+    inspected = envelopes.inspect(feed, LOG_NUMBERS).withColumn("message", F.col("envelope"))
+    decoded = ("envelope", "op", *envelopes.TABLE, *LOG_NUMBERS)
     events_only = inspected.withColumns({name: F.when(F.col("reason").isNull(), F.col(name)) for name in decoded})
-    lanes = envelopes.into_lanes(events_only, ["job_id", "row_key", *envelopes.change_log_columns()], ["message"])
+    lanes = into_lanes(events_only, ["job_id", "row_key", *change_log_columns()], ["message"])
     intake = Intake(lanes.withColumnRenamed("message", "envelope"), settings)
     run_job(feed.sparkSession, settings, intake.step)
     return intake.read()
