@@ -1,4 +1,4 @@
-"""Settings of the streaming jobs, and the TOML file that they are read from.
+"""Settings of the jobs, and the TOML file that they are read from.
 
 ``${NAME}`` in any text value stands for that environment variable, so credentials need not be written down.
 """
@@ -20,41 +20,58 @@ from feedtally.workspace import new_folder
 CONFIG_VARIABLE = "FEEDTALLY_CONFIG"
 
 
+class ConfigError(ValueError):
+    """The settings are incomplete or contradict themselves."""
+
+
 @dataclass(frozen=True)
 class SourceSettings:
-    """Where messages come from: "tables" (a data folder), "lines" (a folder of text files) or "kafka"."""
+    """Where messages come from.
+
+    Attributes:
+        kind: "tables" for the tables in ``data_dir``, "lines" for the text files in ``landing_dir``, or "kafka" for
+            the topics that begin with ``topic_prefix``.
+        data_dir: for any kind, also the place of the other tables that a job reads, such as ``capture_jobs``.
+        job_id: the capture job that lines and topic records are credited to.
+        files_per_batch: take new files in portions of this many, so that a failure repeats only one portion.
+        options: passed to Spark's text or Kafka source.
+    """
 
     kind: str = "tables"
-    path: str | None = None
+    data_dir: str | None = None
+    landing_dir: str | None = None
     topic_prefix: str | None = None
     job_id: int = 0
     files_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
-        needs = {"tables": "path", "lines": "path", "kafka": "topic_prefix"}
-        if self.kind not in needs:
-            raise ValueError(f"source kind must be one of {sorted(needs)}, not {self.kind!r}")
-        if not getattr(self, needs[self.kind]):
-            raise ValueError(f"a source of kind {self.kind!r} needs {needs[self.kind]}")
+        places = {"tables": "data_dir", "lines": "landing_dir", "kafka": "topic_prefix"}
+        if self.kind not in places:
+            raise ConfigError(f"source kind must be one of {sorted(places)}, not {self.kind!r}")
+        if not getattr(self, places[self.kind]):
+            raise ConfigError(f"a source of kind {self.kind!r} needs {places[self.kind]}")
 
 
 @dataclass(frozen=True)
-class DatabaseSettings:
-    """A table of a SQL database. ``options`` go to Spark's JDBC source, and ``columns`` renames the job's columns."""
+class Connection:
+    """A SQL database. ``options``, such as ``user`` and ``password``, go to Spark's JDBC source."""
 
     url: str = field(repr=False)
-    table: str = "insert_counts"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    columns: Mapping[str, str] = field(default_factory=dict)
     connections: int = 4
+
+
+@dataclass(frozen=True)
+class CountDatabase(Connection):
+    """The count table in a SQL database. ``columns`` maps the job's column names to the table's, where they differ."""
+
+    table: str = "insert_counts"
+    columns: Mapping[str, str] = field(default_factory=dict)
     batch_rows: int = 1_000
     retries: int = 5
     retry_delay_seconds: float = 0.2
 
-    def jdbc_options(self) -> dict[str, str]:
-        return {"url": self.url, "dbtable": self.table, **self.options}
-
 
 @dataclass(frozen=True)
 class JobSettings:
@@ -83,7 +100,7 @@ class JobSettings:
 
     def __post_init__(self) -> None:
         if self.clock not in ("arrival", "wall"):
-            raise ValueError(f"clock must be 'arrival' or 'wall', not {self.clock!r}")
+            raise ConfigError(f"clock must be 'arrival' or 'wall', not {self.clock!r}")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, **settings: Any) -> JobSettings:
@@ -99,19 +116,31 @@ class JobSettings:
 
 @dataclass(frozen=True)
 class Config:
-    """The sections of a settings file."""
+    """The sections of a settings file. A job asks for those it can't do without through :meth:`require`."""
 
     source: SourceSettings | None = None
     job: JobSettings | None = None
     selection: TableSelection = TableSelection()
-    count_database: DatabaseSettings | None = None
+    count_database: CountDatabase | None = None
+    source_database: Connection | None = None
+
+    @classmethod
+    def replay(cls, spark: SparkSession, data_dir: str, label: str, **sections: Any) -> Config:
+        """Settings that send the archived tables through a job that starts from nothing."""
+        return cls(SourceSettings(data_dir=data_dir), JobSettings.fresh(spark, label), **sections)
+
+    def require(self, section: str) -> Any:
+        if (settings := getattr(self, section)) is None:
+            raise ConfigError(f"this job needs a settings file with the section [{section}]")
+        return settings
 
 
 _SECTIONS = {
     "source": SourceSettings,
     "job": JobSettings,
     "selection": TableSelection,
-    "count_database": DatabaseSettings,
+    "count_database": CountDatabase,
+    "source_database": Connection,
 }
 
 
@@ -120,17 +149,27 @@ def load_config(path: str | None = None, **variables: str) -> Config:
     path = path or os.environ.get(CONFIG_VARIABLE)
     if not path:
         return Config()
-    with open(path, "rb") as file:
-        sections = _expand(tomllib.load(file), {**os.environ, **variables})
-    if unknown := sections.keys() - _SECTIONS.keys():
-        raise ValueError(f"unknown sections in {path}: {sorted(unknown)}")
-    return Config(**{name: _SECTIONS[name](**values) for name, values in sections.items()})
+    try:
+        with open(path, "rb") as file:
+            sections = _expand(tomllib.load(file), {**os.environ, **variables})
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise ConfigError(f"cannot read the settings in {path}: {error}") from error
+    return Config(**{name: _section(name, values) for name, values in sections.items()})
+
+
+def _section(name: str, values: Mapping[str, Any]) -> Any:
+    if name not in _SECTIONS:
+        raise ConfigError(f"unknown section [{name}]; there are {', '.join(_SECTIONS)}")
+    try:
+        return _SECTIONS[name](**values)
+    except TypeError as error:
+        raise ConfigError(f"in section [{name}]: {error}") from error
 
 
 def _expand(value: Any, variables: Mapping[str, str]) -> Any:
     def look_up(match: re.Match[str]) -> str:
         if match[1] not in variables:
-            raise ValueError(f"the settings use {match[0]}, which is not set")
+            raise ConfigError(f"the settings use {match[0]}, which is not set")
         return variables[match[1]]
 
     if isinstance(value, dict):

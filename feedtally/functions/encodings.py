@@ -1,11 +1,16 @@
-"""Typed values from payload tokens. A token of the wrong kind, undecodable or out of range gives null."""
+"""How typed values travel in payloads.
+
+The decoders take tokens. One of the wrong kind, undecodable or out of range gives null.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, DecimalType, TimestampNTZType, TimestampType
 
 from feedtally.functions import json_text, times
 
@@ -50,6 +55,27 @@ def decode_numeric(token: Column) -> Column:
     return (hundredths.cast("decimal(20,0)") / 100).try_cast("decimal(12,2)")
 
 
+def encode(value: Column, data_type: DataType) -> Column:
+    """A typed value in the form that ``to_json`` turns into its payload token."""
+    if isinstance(data_type, DateType):
+        return F.unix_date(value)
+    if isinstance(data_type, TimestampType):
+        return F.unix_micros(value)
+    if isinstance(data_type, TimestampNTZType):
+        return times.epoch_micros(value)
+    if isinstance(data_type, DecimalType):
+        return _encode_numeric(value, data_type.scale)
+    return value
+
+
+def _encode_numeric(value: Column, scale: int) -> Column:
+    """Base64 of the digits as a two's-complement integer, in as few bytes as keep its sign. Beyond 64 bits it fails."""
+    failure = F.raise_error(F.concat(F.lit("cannot encode a decimal beyond 64 bits: "), value.cast("string")))
+    unscaled = F.when(value.isNotNull(), F.coalesce((value * Decimal(10**scale)).try_cast("bigint"), failure))
+    digits = F.regexp_replace(F.lpad(F.hex(unscaled), 16, "0"), r"\A(?:(?:00)+(?=[0-7])|(?:FF)+(?=[89A-F]))", "")
+    return F.base64(F.unhex(digits))
+
+
 # The decoder for each data type of the column catalog. Arrays and points stay JSON text.
 DECODERS: dict[str, Callable[[Column], Column]] = {
     "bigint": decode_bigint,

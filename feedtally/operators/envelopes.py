@@ -1,13 +1,15 @@
 """Decoding of raw messages into change events. Everything here works on batches and on streams alike.
 
 Parsing is the greater part of what most jobs cost, so only the operation and the table's name are always decoded.
-A job asks for those of these numbers that it needs; each is null unless the envelope holds an integer for it:
+A job asks for those of these *details* that it needs:
 
 ``tx_id``, ``lsn``
-    The transaction, and the position in the database's log.
+    The transaction, and the position in the database's log. Null unless they are integers.
 ``commit_ms``, ``commit_us``
-    The commit time since 1970 in milliseconds and microseconds. It must be positive, and for ``commit_us``, which
-    becomes a timestamp, no later than the year 9999.
+    The commit time since 1970 in milliseconds and microseconds. Null unless it is a positive integer and, for
+    ``commit_us``, which becomes a timestamp, no later than the year 9999.
+``snapshot_mark``
+    "true" for the rows of a snapshot, "last" for its final row, and "false" for changes.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ from feedtally.operators.json_rows import parse_object
 CHANGE_TYPES = {"r": "read", "c": "insert", "u": "update", "d": "delete", "t": "truncate"}
 ALL_OPS = "".join(CHANGE_TYPES)
 
+# Why a message is no change event: it has no envelope, the envelope is no JSON object, it names no table (as in
+# heartbeats), or its operation is unknown.
+REASONS = TOMBSTONE, MALFORMED, NO_SOURCE, BAD_OP = "tombstone", "malformed", "no_source", "bad_op"
+
 # The schema that a job captures unless it is told otherwise.
 DEFAULT_SCHEMA = "public"
 
@@ -36,31 +42,31 @@ TABLE = ("db_name", "schema_name", "table_name")
 ROW = (*TABLE, "row_key")
 
 # Decoded columns and the members of ``source`` that they come from.
-_NAMES = {"db_name": "db", "schema_name": "schema", "table_name": "table"}
+_TEXTS = {"db_name": "db", "schema_name": "schema", "table_name": "table", "snapshot_mark": "snapshot"}
 _NUMBERS = {"tx_id": "txId", "lsn": "lsn", "commit_ms": "ts_ms", "commit_us": "ts_ms"}
+_MEMBERS = {**_TEXTS, **_NUMBERS}
 
 
-def inspect(feed: DataFrame, numbers: Sequence[str] = (), after_type: str | None = None) -> DataFrame:
+def inspect(feed: DataFrame, details: Sequence[str] = (), after_type: str | None = None) -> DataFrame:
     """Every message with its decoded header, and the ``reason`` why it is no change event (null if it is one).
 
     With ``after_type``, the new row is decoded in the same pass into a column ``after`` of that type.
     """
-    members = [f"{member} string" for member in _NAMES.values()]
-    members += [f"{member} bigint" for member in sorted({_NUMBERS[name] for name in numbers})]
+    columns = [*TABLE, *details]
+    members = sorted({f"{_MEMBERS[name]} {'string' if name in _TEXTS else 'bigint'}" for name in columns})
     fields = f"op string, source struct<{', '.join(members)}>" + (f", after {after_type}" if after_type else "")
     op, source = F.col("parsed.op"), F.col("parsed.source")
     reason = (
-        F.when(F.col("envelope").isNull(), "tombstone")
-        .when(~F.col("is_object"), "malformed")
-        .when(source["db"].isNull() | source["table"].isNull(), "no_source")
-        .when(op.isNull() | ~op.isin(*ALL_OPS), "bad_op")
+        F.when(F.col("envelope").isNull(), TOMBSTONE)
+        .when(~F.col("is_object"), MALFORMED)
+        .when(source["db"].isNull() | source["table"].isNull(), NO_SOURCE)
+        .when(op.isNull() | ~op.isin(*ALL_OPS), BAD_OP)
     )
     return parse_object(feed, "envelope", fields).select(
         *feed.columns,
         reason.alias("reason"),
         op.alias("op"),
-        *(source[member].alias(name) for name, member in _NAMES.items()),
-        *(_checked_number(name, source[_NUMBERS[name]]).alias(name) for name in numbers),
+        *(_checked(name, source[_MEMBERS[name]]).alias(name) for name in columns),
         *(["parsed.after"] if after_type else []),
     )
 
@@ -74,7 +80,7 @@ def events(
 ) -> DataFrame:
     """The change events whose operation code is one of the letters of ``ops``. Redelivered events stay.
 
-    The numbers in ``having`` and ``optional`` are decoded, and events that lack one of the first kind are left out.
+    The details in ``having`` and ``optional`` are decoded, and events that lack one of the first kind are left out.
     """
     # Inserts and updates together are nearly the whole feed, so the substring test would spare nothing.
     candidates = feed if {"c", "u"} <= set(ops) else feed.where(may_mention(ops))
@@ -129,7 +135,7 @@ def last_arrival(feed: DataFrame) -> Column:
     return feed.agg(F.max("arrived_at")).scalar()
 
 
-def _checked_number(name: str, value: Column) -> Column:
+def _checked(name: str, value: Column) -> Column:
     if name == "commit_us":
         return F.when(value.between(1, times.LAST_MICROS // times.MILLISECOND), value) * times.MILLISECOND
     return F.when(value > 0, value) if name == "commit_ms" else value

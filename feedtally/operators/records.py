@@ -9,8 +9,8 @@ from feedtally.functions import times
 from feedtally.operators import envelopes
 from feedtally.operators.json_rows import parse_object
 
-# The numbers that have to be decoded for the change log.
-LOG_NUMBERS = ("commit_us", "tx_id", "lsn")
+# The details that have to be decoded for the change log.
+LOG_DETAILS = ("commit_us", "tx_id", "lsn")
 
 
 def record_json() -> Column:
@@ -22,7 +22,7 @@ def record_json() -> Column:
 
 
 def change_log_columns() -> list[Column | str]:
-    """The columns of the typed change log, for events with the ``LOG_NUMBERS``."""
+    """The columns of the typed change log, for events with the ``LOG_DETAILS``."""
     return [
         "message_id",
         "arrived_at",

@@ -5,12 +5,12 @@ from __future__ import annotations
 import zoneinfo
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
-from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtally import jvm
 from feedtally.operators.envelopes import DEFAULT_SCHEMA
 
 MAX_JOBS = 10_000
@@ -21,17 +21,23 @@ _FIXED_OFFSET_ZONES = frozenset({"EST", "HST", "MST"})
 
 @dataclass(frozen=True)
 class TableSelection:
-    """Schemas to capture, and regular expressions for the whole of ``schema.table``. ``None`` allows everything."""
+    """A database, schemas, and regular expressions for the whole of ``schema.table``. ``None`` allows everything."""
 
+    database: str | None = None
     schemas: Sequence[str] | None = (DEFAULT_SCHEMA,)
     tables: Sequence[str] | None = None
 
+    def __post_init__(self) -> None:
+        if isinstance(self.schemas, str) or isinstance(self.tables, str):
+            raise TypeError("schemas and tables must be lists")
+
     def allows(self, spark: SparkSession) -> Column:
         """Whether an event's table is selected."""
         schemas, tables = (
             F.lit(None if names is None else list(names)).cast("array<string>") for names in (self.schemas, self.tables)
         )
-        return _exclusion(schemas, tables, _anchor_patterns(spark, self.tables or ())).isNull()
+        listed = _exclusion(schemas, tables, _anchor_patterns(spark, self.tables or ())).isNull()
+        return listed if self.database is None else (F.col("db_name") == self.database) & listed
 
 
 class Fleet:
@@ -75,13 +81,7 @@ def _exclusion(schemas: Column, tables: Column, patterns: Mapping[str, str]) ->
 
 def _anchor_patterns(spark: SparkSession, patterns: Iterable[str | None]) -> dict[str, str]:
     """Map each valid pattern to one that matches whole names only. Invalid ones would fail a job, and are left out."""
-
-    def compiles(pattern: str) -> bool:
-        try:
-            spark._jvm.java.util.regex.Pattern.compile(pattern)
-        except IllegalArgumentException:
-            return False
-        return True
+    compiles = partial(jvm.is_regex, spark)
 
     def anchored(pattern: str) -> str:
         # A pattern may end inside a quotation or a comment, which would swallow the closing bracket.
@@ -92,8 +92,7 @@ def _anchor_patterns(spark: SparkSession, patterns: Iterable[str | None]) -> dic
 
 def _known_zones(spark: SparkSession, zones: set[str | None]) -> list[str]:
     """Those of ``zones`` that are IANA names, unlike ``PST`` or ``+08:00``, and that Spark can convert to."""
-    supported = spark._jvm.java.time.ZoneId.getAvailableZoneIds()
-    return sorted(zone for zone in zones & _iana_zones() if zone in _FIXED_OFFSET_ZONES or zone in supported)
+    return sorted(zones & _iana_zones() & (jvm.zone_names(spark) | _FIXED_OFFSET_ZONES))
 
 
 @cache

@@ -17,10 +17,18 @@ STANDARD_WINDOWS = (10, 3_600, 86_400)
 COUNT_COLUMNS = ("db_name", "window_start", "window_end", "insert_count", "emitted_at", "sink_type")
 COUNT_KEY = ("db_name", "sink_type", "window_start")
 
+# The labels of windows, each with the least length that earns it. So windows of 10 seconds are labelled "minute".
+_LABELS = {"day": times.DAY, "hour": times.HOUR, "minute": 0}
+
+
+def label_of(seconds: int) -> str:
+    """The ``sink_type`` of windows of this length."""
+    return next(label for label, least in _LABELS.items() if seconds * times.SECOND >= least)
+
 
 def sink_type(length_us: Column) -> Column:
-    """A window's label: "minute" for anything under an hour, so also for 10 seconds, "hour" under a day, else "day"."""
-    return F.when(length_us < times.HOUR, "minute").when(length_us < times.DAY, "hour").otherwise("day")
+    """The label of each window by its length."""
+    return F.coalesce(*(F.when(length_us >= least, label) for label, least in _LABELS.items()))
 
 
 def tumbling_counts(rows: DataFrame, keys: Sequence[str], micros: Column, lengths: Sequence[int]) -> DataFrame:

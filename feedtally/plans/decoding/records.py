@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from feedtally.operators import envelopes
 from feedtally.operators.lanes import ACCEPTED, QUARANTINE, in_lane, into_lanes
-from feedtally.operators.records import LOG_NUMBERS, change_log_columns, record_json
+from feedtally.operators.records import LOG_DETAILS, change_log_columns, record_json
 from feedtally.operators.selection import Fleet
 from feedtally.sinks.folders import write_table
 from feedtally.sources.tables import read_feed, read_table
@@ -23,7 +23,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def envelope_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed change log, which later jobs can read without parsing envelopes again."""
-    change_log = envelopes.events(read_feed(spark, data_dir), optional=LOG_NUMBERS).select(*change_log_columns())
+    change_log = envelopes.events(read_feed(spark, data_dir), optional=LOG_DETAILS).select(*change_log_columns())
     return write_table(change_log, out_dir, "change_log")
 
 

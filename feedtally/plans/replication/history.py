@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtally.functions import json_text
 from feedtally.functions.columns import translated
 from feedtally.operators import envelopes
 from feedtally.operators.envelopes import ROW, TABLE
 from feedtally.operators.graphs import follow_chains
+from feedtally.operators.json_rows import with_members
 from feedtally.operators.skew import mark_above, mark_below, next_value, previous_value, scan, sum_before
 from feedtally.sinks.folders import write_table
 from feedtally.sources.tables import read_feed, read_table
@@ -18,6 +20,10 @@ _PROBLEMS_IF_LIVE = {"c": "insert_on_live_row"}
 _PROBLEMS_IF_MISSING = {"u": "update_on_missing_row", "d": "delete_on_missing_row"}
 
 
+def _new_row() -> Column:
+    return envelopes.image().alias("data")
+
+
 def _row_events_and_truncates(feed: DataFrame) -> DataFrame:
     """Events of keyed rows, and truncates. Only the truncates have a null ``row_key``."""
     is_truncate = F.col("op") == "t"
@@ -32,7 +38,7 @@ def _split_off_truncates(steps: DataFrame) -> tuple[Stored, DataFrame]:
 
 def build_versions(feed: DataFrame) -> DataFrame:
     """One row per version of a source row, with its ``data`` and the range of log positions in which it was valid."""
-    last_at_position = F.max_by(F.struct("message_id", "op", envelopes.image().alias("data")), "message_id")
+    last_at_position = F.max_by(F.struct("message_id", "op", _new_row()), "message_id")
     steps, truncates = _split_off_truncates(
         _row_events_and_truncates(feed)
         .groupBy(*ROW, "lsn")
@@ -93,6 +99,36 @@ def change_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_impossible_changes(read_feed(spark, data_dir), read_table(spark, data_dir, "table_dump"))
 
 
+def find_lost_updates(feed: DataFrame) -> DataFrame:
+    """Updates whose old row disagrees with the new row of the event before them, and the columns in which it does."""
+    images = F.struct("message_id", F.when(F.col("op") == "u", envelopes.image("before")).alias("old"), _new_row())
+    steps = (
+        envelopes.table_events(feed.where(F.col("row_key").isNotNull()), "rcud", having=["lsn"])
+        .groupBy(*ROW, "lsn")
+        .agg(F.max_by(images, "message_id").alias("event"))
+        .select(*ROW, "lsn", "event.*")
+    )
+    ordered = scan(steps, ROW, ["lsn"], previous=previous_value(F.struct("lsn", "data")))
+    suspects = ordered.where((F.col("old") != "{}") & (F.col("old") != F.col("previous.data")))
+    compared = with_members(with_members(suspects, "stated", F.col("old")), "known", F.col("previous.data"))
+
+    def differs(name: Column, token: Column) -> Column:
+        return ~json_text.same_value(token, F.try_element_at("known", name))
+
+    return compared.select(
+        "message_id",
+        *ROW,
+        F.col("previous.lsn").alias("previous_lsn"),
+        "lsn",
+        F.sort_array(F.map_keys(F.map_filter("stated", differs))).alias("column_names"),
+    ).where(F.size("column_names") > 0)
+
+
+def lost_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect lost updates, which leave the sequence of operations plausible but not the values."""
+    return find_lost_updates(read_feed(spark, data_dir))
+
+
 def trace_key_changes(feed: DataFrame) -> DataFrame:
     """Each delete and insert at one log position, and the key that the row has after all its later key changes."""
 

@@ -6,51 +6,67 @@ without a key. Older changes that are merged later therefore can't bring a row b
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtally.functions import times
 from feedtally.operators import envelopes
 from feedtally.operators.envelopes import ROW, TABLE
 from feedtally.operators.skew import join_lookup
 from feedtally.sinks.folders import write_table
 from feedtally.sources.tables import read_feed, read_table
 
+# Of two entries for one row, the greater in these columns is the newer. Dumped rows have only the last.
+NEWEST_BY = ("lsn", "message_id", "dump_id")
+
+RESTORE_BEFORE = dt.date(2024, 3, 18)
+
 _DETAILS = ("message_id", "lsn", "dump_id", "data")
 
 
-def mirror_from_dump(dump: DataFrame) -> DataFrame:
-    """The keyed rows of a dump as mirror entries. They have no log position, so any event is newer."""
-    keyed = dump.where(F.col("row_key").isNotNull())
-    return keyed.select(*ROW, "dump_id", F.col("row_json").alias("data"), F.lit("row").alias("entry"))
+def dump_entries(dump: DataFrame) -> DataFrame:
+    """The keyed rows of a dump as mirror entries."""
+    return dump.where(F.col("row_key").isNotNull()).select(
+        *ROW,
+        *(F.lit(None).cast("bigint").alias(name) for name in ("message_id", "lsn")),
+        "dump_id",
+        F.col("row_json").alias("data"),
+        F.lit("row").alias("entry"),
+    )
 
 
-def merge_changes(mirror: DataFrame, feed: DataFrame) -> DataFrame:
-    """The mirror after the events of ``feed``. A hot row is reduced to one entry per task before the shuffle."""
+def event_entries(events: DataFrame) -> DataFrame:
+    """Events with a log position as mirror entries."""
     is_truncate = F.col("op") == "t"
-    entries = (
-        envelopes.table_events(feed, having=["lsn"])
-        .where(is_truncate | F.col("row_key").isNotNull())
-        .select(
-            *TABLE,
-            F.when(~is_truncate, F.col("row_key")).alias("row_key"),
-            "message_id",
-            "lsn",
-            envelopes.image().alias("data"),
-            F.when(is_truncate, "truncate").when(F.col("op") == "d", "delete").otherwise("row").alias("entry"),
-        )
-    )
-    return (
-        mirror.unionByName(entries, allowMissingColumns=True)
-        .groupBy(*ROW)
-        .agg(F.max_by(F.struct(*_DETAILS, "entry"), F.struct("lsn", "message_id", "dump_id")).alias("newest"))
-        .select(*ROW, "newest.*")
+    return events.where(is_truncate | F.col("row_key").isNotNull()).select(
+        *TABLE,
+        F.when(~is_truncate, F.col("row_key")).alias("row_key"),
+        "message_id",
+        "lsn",
+        F.lit(None).cast("bigint").alias("dump_id"),
+        envelopes.image().alias("data"),
+        F.when(is_truncate, "truncate").when(F.col("op") == "d", "delete").otherwise("row").alias("entry"),
     )
 
 
+def newest_entries(entries: DataFrame) -> DataFrame:
+    """One entry per row. A hot row is reduced to one entry per task before the shuffle."""
+    newest = F.max_by(F.struct(*_DETAILS, "entry"), F.struct(*NEWEST_BY))
+    return entries.groupBy(*ROW).agg(newest.alias("newest")).select(*ROW, "newest.*")
+
+
+def merge_changes(mirror: DataFrame, feed: DataFrame) -> DataFrame:
+    """The mirror after the events of ``feed``."""
+    return newest_entries(mirror.unionByName(event_entries(envelopes.table_events(feed, having=["lsn"]))))
+
+
 def live_rows(mirror: DataFrame) -> DataFrame:
     """The rows of a merged mirror that were neither deleted nor truncated."""
     truncated = F.col("truncated_at")
-    truncates = mirror.where(F.col("entry") == "truncate").select(*TABLE, F.col("lsn").alias("truncated_at"))
+    is_truncate = F.col("row_key").isNull() & (F.col("entry") == "truncate")
+    truncates = mirror.where(is_truncate).select(*TABLE, F.col("lsn").alias("truncated_at"))
     return (
         join_lookup(mirror.where(F.col("entry") == "row"), truncates, TABLE, "left")
         .where(truncated.isNull() | (F.col("lsn") >= truncated))
@@ -60,5 +76,15 @@ def live_rows(mirror: DataFrame) -> DataFrame:
 
 def current_rows_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Start a mirror from the dump, merge the feed into it, write it and return its current rows."""
-    mirror = merge_changes(mirror_from_dump(read_table(spark, data_dir, "table_dump")), read_feed(spark, data_dir))
+    mirror = merge_changes(dump_entries(read_table(spark, data_dir, "table_dump")), read_feed(spark, data_dir))
     return live_rows(write_table(mirror, out_dir, "mirror", ["entry"]))
+
+
+def source_rows_as_of(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, before: dt.date = RESTORE_BEFORE
+) -> DataFrame:
+    """Restore the source tables as they stood when a UTC day began, from the events known to be committed by then."""
+    events = envelopes.table_events(read_feed(spark, data_dir), having=["lsn", "commit_us"])
+    earlier = events.where(times.date_of(times.from_epoch_micros("commit_us")) < F.lit(before))
+    mirror = newest_entries(dump_entries(read_table(spark, data_dir, "table_dump")).unionByName(event_entries(earlier)))
+    return live_rows(write_table(mirror, out_dir, "restored_mirror", ["entry"]))

@@ -1,4 +1,4 @@
-"""Snapshots held against a direct dump of the source tables."""
+"""Whether snapshots were complete, by a direct dump of the source tables and by their own end marks."""
 
 from __future__ import annotations
 
@@ -78,3 +78,23 @@ def audit_snapshots(feed: DataFrame, dump: DataFrame) -> DataFrame:
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, table by table, whether snapshots delivered every row that the source held before the feed began."""
     return audit_snapshots(read_feed(spark, data_dir), read_table(spark, data_dir, "table_dump"))
+
+
+def check_end_marks(feed: DataFrame) -> DataFrame:
+    """One row per snapshot, whose reads share a log position, and whether the read that is marked as its last came."""
+    return (
+        envelopes.table_events(feed, "r", having=["lsn"], optional=["snapshot_mark"])
+        .groupBy("db_name", "lsn")
+        .agg(
+            F.min("arrived_at").alias("first_arrival"),
+            F.max("arrived_at").alias("last_arrival"),
+            F.count("*").alias("read_count"),
+            F.count_distinct("schema_name", "table_name").alias("table_count"),
+            (F.count_if(F.col("snapshot_mark") == "last") > 0).alias("is_complete"),
+        )
+    )
+
+
+def snapshot_marker_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size each snapshot without relying on pauses, which can split or join loads, and find those cut short."""
+    return check_end_marks(read_feed(spark, data_dir))

@@ -1,21 +1,10 @@
-"""Parquet outputs. Nothing here overwrites or removes a file, so a failed write can't harm what is already stored.
-
-Tables that change are folders of numbered versions. Every attempt writes a subfolder of its own, which counts only
-once Spark has marked it as complete; writing a version that is already there does nothing. That makes the repeated
-micro-batch after a recovery harmless. A table has one writer at a time.
-"""
+"""Parquet tables that are written once. An existing table is never overwritten; writing to one fails."""
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
 from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedtally.workspace import new_folder
 
@@ -29,130 +18,3 @@ def write_table(rows: DataFrame, out_dir: str | None, name: str, partition_by: S
 
 def table_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{out_dir}/{name}.parquet" if out_dir else new_folder(spark, name)
-
-
-class Version(NamedTuple):
-    number: int
-    tag: str
-    path: str
-
-
-class VersionedFolder:
-    """What the changing tables have in common: listing, writing and loading complete versions."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.versions = self._list_versions()
-
-    def has(self, number: int) -> bool:
-        return number < self.next_number()
-
-    def next_number(self) -> int:
-        return self.versions[-1].number + 1 if self.versions else 0
-
-    def _write(self, rows: DataFrame, number: int, tag: str, partition_by: Sequence[str] = ()) -> None:
-        if self.has(number):
-            return
-        path = f"{self.path}/{number:010d}_{tag}_{uuid.uuid4().hex}"
-        writer = rows.select(*self.schema.names).write.partitionBy(*partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self.versions.append(Version(number, tag, path))
-
-    def _load(self, *versions: Version) -> DataFrame:
-        if not versions:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
-        stored = self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
-        return stored.select(*self.schema.names)
-
-    def _list_versions(self) -> list[Version]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/_SUCCESS")
-        complete = {}
-        for marker in markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or ():
-            folder = marker.getPath().getParent()
-            number, tag, _ = folder.getName().split("_")
-            complete[int(number)] = Version(int(number), tag, folder.toString())
-        return sorted(complete.values())
-
-
-class AppendTable(VersionedFolder):
-    """A table that only gains rows."""
-
-    def append(self, rows: DataFrame, number: int) -> None:
-        self._write(rows, number, "rows")
-
-    def read(self) -> DataFrame:
-        return self._load(*self.versions)
-
-
-class KeyedTable(VersionedFolder):
-    """A table with one row per ``key``: the one with the greatest ``newest_by``, and of those the last one written.
-
-    An upsert writes only the rows it is given. After ``fold_after`` upserts the table is written in full, so that
-    reading it never takes more than that many versions.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        key: Sequence[str],
-        newest_by: Sequence[str] = (),
-        fold_after: int = 32,
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self.key = key
-        self.newest_by = newest_by
-        self.fold_after = fold_after
-
-    def upsert(self, rows: DataFrame, number: int) -> None:
-        """Add or replace ``rows``, which hold each key once."""
-        current = self._current()
-        if len(current) < self.fold_after:
-            self._write(rows, number, "changes")
-        else:
-            self.replace(self._newest([*map(self._load, current), rows]), number)
-
-    def replace(self, rows: DataFrame, number: int) -> None:
-        self._write(rows, number, "full")
-
-    def read(self) -> DataFrame:
-        current = self._current()
-        return self._newest([*map(self._load, current)]) if len(current) > 1 else self._load(*current)
-
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention policy to expire."""
-        return [version.path for version in self.versions[: len(self.versions) - len(self._current())]]
-
-    def _current(self) -> list[Version]:
-        full = (index for index in reversed(range(len(self.versions))) if self.versions[index].tag == "full")
-        return self.versions[next(full, 0) :]
-
-    def _newest(self, parts: Sequence[DataFrame]) -> DataFrame:
-        rows = reduce(DataFrame.unionByName, (part.withColumn("_part", F.lit(n)) for n, part in enumerate(parts)))
-        values = F.struct(*(name for name in self.schema.names if name not in self.key))
-        newest = rows.groupBy(*self.key).agg(F.max_by(values, F.struct(*self.newest_by, "_part")).alias("_values"))
-        return newest.select(*self.key, "_values.*").select(*self.schema.names)
-
-
-class DayTable(VersionedFolder):
-    """A table split by a date column, in which a write replaces a whole range of days at once."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day_column: str) -> None:
-        super().__init__(spark, path, schema)
-        self.day_column = day_column
-
-    def replace_days(self, rows: DataFrame, first_day: dt.date, last_day: dt.date) -> None:
-        """Let ``rows`` stand for these days, also for those of them on which there is no row."""
-        by_day = rows.hint("rebalance", self.day_column)
-        self._write(by_day, self.next_number(), f"{first_day}..{last_day}", [self.day_column])
-
-    def read(self) -> DataFrame:
-        """Each day from the last write that covered it. Replaced days are pruned by their folder names."""
-        table = self._load()
-        for version in self.versions:
-            covered = F.col(self.day_column).between(*version.tag.split(".."))
-            table = table.where(~covered).unionByName(self._load(version).where(covered))
-        return table

@@ -7,17 +7,27 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.config import SourceSettings
+from feedtally.config import ConfigError, SourceSettings
 from feedtally.functions import times
-from feedtally.sources.tables import stream_table
+from feedtally.sources.tables import read_table, stream_table
 
 
 def open_feed(spark: SparkSession, source: SourceSettings) -> DataFrame:
+    """The messages of a configured source, whatever its kind."""
     if source.kind == "kafka":
         return from_topics(spark.readStream.format("kafka").options(**topic_options(source)).load(), source.job_id)
     if source.kind == "lines":
         return stream_lines(spark, source)
-    return stream_table(spark, source.path, "change_feed", source.files_per_batch)
+    return open_table(spark, source, "change_feed")
+
+
+def open_table(spark: SparkSession, source: SourceSettings, name: str, streaming: bool = True) -> DataFrame:
+    """A table of the source's data folder."""
+    if not source.data_dir:
+        raise ConfigError(f"this job reads the table {name}, so the source needs data_dir")
+    if streaming:
+        return stream_table(spark, source.data_dir, name, source.files_per_batch)
+    return read_table(spark, source.data_dir, name)
 
 
 def topic_options(source: SourceSettings) -> dict[str, str]:
@@ -50,7 +60,7 @@ def stream_lines(spark: SparkSession, source: SourceSettings) -> DataFrame:
     reader = spark.readStream.options(**source.options)
     if source.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", source.files_per_batch)
-    return reader.text(source.path).select(
+    return reader.text(source.landing_dir).select(
         F.lit(None).cast("bigint").alias("message_id"),
         F.lit(source.job_id).cast("bigint").alias("job_id"),
         times.from_instant(F.current_timestamp()).alias("arrived_at"),

@@ -1,38 +1,36 @@
 """The jobs' results stated in DuckDB's SQL, independently of the Spark code, for checking them on data of any origin.
 
-A statement lies beside the job that it describes and reads the input tables as views. It may also read the shared
-relations below, which are put in front of it.
+A statement lies beside the code that it describes, in a file named for what it computes. It reads the input tables as
+views, and may read other statements of this package by their names.
 """
 
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 PACKAGE = Path(__file__).resolve().parent
 
-# Shared relations, each after those that it reads.
-_SHARED = (
-    PACKAGE / "operators" / "feed_messages.sql",
-    PACKAGE / "operators" / "feed_events.sql",
-    PACKAGE / "operators" / "judged_events.sql",
-    PACKAGE / "operators" / "window_lengths.sql",
-    PACKAGE / "operators" / "insert_windows.sql",
-    PACKAGE / "operators" / "read_sessions.sql",
-    PACKAGE / "plans" / "count_table" / "readable_counts.sql",
-    PACKAGE / "plans" / "count_table" / "stored_hours.sql",
-)
-
 
 def load_all(folder: Path = PACKAGE) -> dict[str, str]:
-    """Every statement below ``folder`` by the name of its job, ready to run."""
-    files = (path for path in sorted(folder.rglob("*.sql")) if path not in _SHARED)
-    return {path.stem: with_shared_relations(path.read_text(encoding="utf-8")) for path in files}
+    """Every statement below ``folder`` by its name, ready to run."""
+    return {name: completed(statement) for name, statement in _read(folder).items()}
 
 
-def with_shared_relations(statement: str) -> str:
-    relations: list[str] = []
-    for path in reversed(_SHARED):
-        if re.search(rf"\b{path.stem}\b", "\n".join([statement, *relations])):
-            relations.insert(0, f"{path.stem} AS MATERIALIZED (\n{path.read_text(encoding='utf-8')})")
+def completed(statement: str) -> str:
+    """``statement`` with the statements that it reads put in front of it."""
+    relations = [f"{name} AS MATERIALIZED (\n{_read(PACKAGE)[name]})" for name in _needed_by(statement)]
     return f"WITH {', '.join(relations)}\nSELECT * FROM (\n{statement}\n)" if relations else statement
+
+
+def _needed_by(statement: str) -> list[str]:
+    """The names of the statements read directly or indirectly, each after those that it reads itself."""
+    known = _read(PACKAGE)
+    direct = sorted(set(re.findall(r"\w+", statement)) & known.keys())
+    return list(dict.fromkeys(needed for name in direct for needed in (*_needed_by(known[name]), name)))
+
+
+@cache
+def _read(folder: Path) -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.rglob("*.sql"))}

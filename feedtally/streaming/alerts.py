@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedtally.config import JobSettings
 from feedtally.functions import times
-from feedtally.sinks.folders import AppendTable, KeyedTable
+from feedtally.sinks.versioned import AppendTable, ReplacedTable
 from feedtally.sources.tables import read_table, stream_feed
 from feedtally.streaming.closing_reports import clocked_inserts
 from feedtally.streaming.runner import MERGE_SESSIONS_EARLY, Step, each_batch, run_job
@@ -28,7 +28,7 @@ def watch_for_silence(
     per job and one more per alert. It has no watermark: a straggler still shortens or withdraws its alert.
     """
     spark, limit = feed.sparkSession, limit_seconds * times.SECOND
-    table = KeyedTable(spark, settings.output_path("silence_alerts"), SILENCES, ["job_id", "silent_from"])
+    table = ReplacedTable(spark, settings.output_path("silence_alerts"), SILENCES)
     spells = (
         feed.select("job_id", F.timestamp_micros(times.epoch_micros("arrived_at")).alias("arrival"))
         .groupBy("job_id", F.session_window("arrival", f"{limit_seconds} seconds"))
@@ -78,7 +78,7 @@ def watch_for_surges(
     """
     spark, reach = feed.sparkSession, baseline_hours * times.HOUR
     alerts = AppendTable(spark, settings.output_path("surge_alerts"), SURGES)
-    baseline = KeyedTable(spark, settings.output_path("baseline_hours"), _CLOSED_HOURS, ["db_name", "hour_us"])
+    baseline = ReplacedTable(spark, settings.output_path("baseline_hours"), _CLOSED_HOURS)
     hour, count = F.col("hour_us"), F.col("insert_count")
     database = Window.partitionBy("db_name")
     closed_hours = (

@@ -11,13 +11,13 @@ from feedtally.functions import times
 from feedtally.operators import envelopes
 from feedtally.operators.envelopes import ROW
 from feedtally.operators.lanes import in_lane, into_lanes
-from feedtally.sinks.folders import KeyedTable
+from feedtally.sinks.versioned import KeyedTable
 from feedtally.sources.tables import stream_feed
 from feedtally.streaming.clock import watermarked
 from feedtally.streaming.intake import EVIDENCE, Intake
 from feedtally.streaming.runner import Step, each_batch, run_job
 
-MINUTE_COUNTS = "db_name string, window_start timestamp_ntz, insert_count bigint"
+WINDOW_COUNTS = "db_name string, window_start timestamp_ntz, insert_count bigint"
 HOUR_COUNTS = "db_name string, hour_start timestamp_ntz, insert_count bigint"
 
 _SLOWEST_WATERMARK = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
@@ -29,39 +29,41 @@ _STATE_ON_DISK = {
 }
 
 
-def count_by_deadline(feed: DataFrame, settings: JobSettings, wait_seconds: int = 600) -> DataFrame:
-    """Count inserts per minute of commit time, and write each minute once, ``wait_seconds`` after its end.
+def count_by_deadline(
+    feed: DataFrame, settings: JobSettings, length_seconds: int = 60, wait_seconds: int = 600
+) -> DataFrame:
+    """Count inserts in windows of commit time, and write each window once, ``wait_seconds`` after its end.
 
     An insert that arrives at or after that deadline goes to the intake's lane "late". That depends on the insert alone,
-    not on what was read before it. Returns the written minutes together with the number of their late inserts.
+    not on what was read before it. Returns the written windows together with the number of their late inserts.
     """
-    spark, path = feed.sparkSession, settings.output_path("minute_counts")
-    wait = times.MINUTE + wait_seconds * times.SECOND
+    spark, path = feed.sparkSession, settings.output_path("commit_counts")
+    length, wait = length_seconds * times.SECOND, (length_seconds + wait_seconds) * times.SECOND
     arrival, start = times.epoch_micros("arrived_at"), F.col("start_us")
-    minute = F.when(envelopes.is_event("c"), times.floor_to("commit_us", times.MINUTE))
+    window = F.when(envelopes.is_event("c"), times.floor_to("commit_us", length))
     is_late, in_time = arrival >= start + wait, arrival < start + wait
 
-    judged = envelopes.inspect(feed, ["commit_us"]).withColumn("start_us", minute)
+    judged = envelopes.inspect(feed, ["commit_us"]).withColumn("start_us", window)
     judged = judged.withColumn("reason", F.when(is_late, "late").otherwise(F.col("reason")))
     lanes = into_lanes(judged, ["arrived_at", "db_name", "start_us"], EVIDENCE)
     intake = Intake(lanes.withColumn("lane", F.when(is_late, "late").otherwise(F.col("lane"))), settings)
 
     def writer() -> DataStreamWriter:
-        # Minutes wait in the state under their deadlines, which lie ahead of the arrivals. A second watermark, on the
+        # Windows wait in the state under their deadlines, which lie ahead of the arrivals. A second watermark, on the
         # arrivals alone, holds the query back, so that a sender's fast clock can't close anything early.
         messages, delay = intake.stream(), settings.lateness_seconds
         by_deadline = watermarked(messages, F.greatest(start + wait, arrival), in_time, delay)
         by_arrival = watermarked(messages, arrival, F.lit(False), delay)
         counts = by_deadline.union(by_arrival).groupBy("db_name", "clock").agg(F.count("*").alias("insert_count"))
         window_start = times.from_epoch_micros(F.unix_micros("clock") - wait)
-        minutes = counts.select("db_name", window_start.alias("window_start"), "insert_count")
-        return minutes.writeStream.format("parquet").option("path", path)
+        closed = counts.select("db_name", window_start.alias("window_start"), "insert_count")
+        return closed.writeStream.format("parquet").option("path", path)
 
-    run_job(spark, settings, intake.step, Step("minute_counts", writer, _SLOWEST_WATERMARK))
+    run_job(spark, settings, intake.step, Step("commit_counts", writer, _SLOWEST_WATERMARK))
 
     late = in_lane(intake.read(), "late").select("db_name", times.from_epoch_micros(start).alias("window_start"))
     return (
-        late.unionByName(spark.read.schema(MINUTE_COUNTS).parquet(path), allowMissingColumns=True)
+        late.unionByName(spark.read.schema(WINDOW_COUNTS).parquet(path), allowMissingColumns=True)
         .groupBy("db_name", "window_start")
         .agg(
             F.coalesce(F.sum("insert_count"), F.lit(0)).alias("insert_count"),

@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedtally.config import DatabaseSettings, JobSettings
+from feedtally.config import Config, ConfigError, CountDatabase, JobSettings
 from feedtally.functions import times
 from feedtally.operators import envelopes
 from feedtally.operators.lanes import into_lanes
 from feedtally.operators.records import inspect_records
 from feedtally.operators.selection import Fleet, TableSelection
-from feedtally.operators.windows import STANDARD_WINDOWS, count_rows
+from feedtally.operators.windows import COUNT_KEY, STANDARD_WINDOWS, count_rows, label_of, tumbling_counts
 from feedtally.sinks.database import DatabaseCountTable
-from feedtally.sources.tables import read_table, stream_feed, stream_table
+from feedtally.sources.streams import open_feed, open_table
+from feedtally.sources.tables import stream_feed
 from feedtally.streaming.clock import on_clock
-from feedtally.streaming.intake import Intake
+from feedtally.streaming.intake import Intake, read_intake
 from feedtally.streaming.runner import Step, run_job
 
 
@@ -33,26 +34,29 @@ class CountingJob:
     """
 
     settings: JobSettings
-    count_database: DatabaseSettings | None = None
+    count_database: CountDatabase | None = None
     lengths: Sequence[int] = STANDARD_WINDOWS
     tags: Sequence[Column] = ()
 
-    def count_feed(
-        self, feed: DataFrame, database: str | None = None, selection: TableSelection = TableSelection()
-    ) -> DataFrame:
-        """Count the inserts into the selected tables of one ``database``, or of each database by itself."""
-        counted = envelopes.is_event("c") & selection.allows(feed.sparkSession)
-        if database is not None:
-            counted &= F.col("db_name") == database
-        label = F.when(counted, F.col("db_name")).alias("db_name")
-        return self._run(Intake.of_messages(envelopes.inspect(feed), [label], self.settings))
+    def __post_init__(self) -> None:
+        # The count table tells windows apart by their label and start.
+        if len({label_of(length) for length in self.lengths}) != len(self.lengths):
+            raise ConfigError(f"two of the window lengths {self.lengths} have the same label; use one job for each")
+
+    @classmethod
+    def configured(cls, config: Config, lengths: Sequence[int] = STANDARD_WINDOWS) -> CountingJob:
+        return cls(config.require("job"), config.count_database, lengths)
+
+    def count_feed(self, feed: DataFrame, selection: TableSelection = TableSelection()) -> DataFrame:
+        """Count the inserts into the selected tables, for each database by itself."""
+        return self._run(Intake.of_selected(feed, "c", selection, self.settings))
 
     def count_fleet(self, feed: DataFrame, fleet: Fleet) -> DataFrame:
         """Count for all capture jobs at once, each under its own name, table selection and time zone."""
         counted = envelopes.is_event("c") & F.col("schema_name").isNotNull() & (fleet.verdict() == "selected")
         label = F.when(counted, F.col("job_db_name")).alias("db_name")
         messages = fleet.with_settings(envelopes.inspect(feed))
-        return self._run(Intake.of_messages(messages, [label, "zone_name"], self.settings), zoned=True)
+        return self._run(Intake.of_messages(messages, [label, "zone_name"], self.settings))
 
     def count_records(self, records: DataFrame, label: str) -> DataFrame:
         """Count the inserts among already decoded change records, all together under ``label``."""
@@ -61,55 +65,108 @@ class CountingJob:
         lanes = into_lanes(inspect_records(records), kept, ["record_id", "record_json"])
         return self._run(Intake(lanes, self.settings))
 
-    def _run(self, intake: Intake, zoned: bool = False) -> DataFrame:
-        spark, path = intake.spark, self.settings.output_path("counts")
-        table = self.count_database and DatabaseCountTable(spark, self.count_database)
+    def corrections(self, spark: SparkSession) -> DataFrame:
+        """The closed windows that got more inserts after they had closed, with their whole and their written count.
+
+        A written window is never touched again, but the intake keeps every insert, however late it was read.
+        """
+        if self.settings.clock != "arrival":
+            raise ConfigError("by the wall clock no message is ever late")
+        messages = read_intake(spark, self.settings)
+        inserts = messages.where(F.col("db_name").isNotNull())
+        clock = times.epoch_micros(envelopes.last_arrival(messages)) - self.settings.lateness_seconds * times.SECOND
+        counts = tumbling_counts(inserts, _keys(messages), times.epoch_micros("arrived_at"), self.lengths)
+        whole = _as_table_rows(counts.where(F.col("end_us") <= clock)).drop("emitted_at")
+
+        key = ["db_name", "sink_type", "starts_at"] if "starts_at" in whole.columns else list(COUNT_KEY)
+        written = self._read_counts(whole).select(
+            *(F.col(name).cast(whole.schema[name].dataType) for name in key), F.col("insert_count").alias("written_count")
+        )
+        compared = whole.join(written, key, "left").fillna(0, ["written_count"])
+        return compared.where(F.col("insert_count") != F.col("written_count")).select(*whole.columns, "written_count")
 
+    def _run(self, intake: Intake) -> DataFrame:
         def writer() -> DataStreamWriter:
-            closed = self._window_rows(intake.stream(), zoned).writeStream
-            if table:
-                return closed.foreachBatch(lambda counts, _: table.append(counts))
-            return closed.format("parquet").option("path", path)
+            closed = self._closed_windows(intake.stream()).writeStream
+            if self.count_database is None:
+                return closed.format("parquet").option("path", self.settings.output_path("counts"))
+            table = DatabaseCountTable(intake.spark, self.count_database)
+            return closed.foreachBatch(lambda counts, _: table.append(counts))
 
-        run_job(spark, self.settings, intake.step, Step("counts", writer, on_job_clock=True))
-        if table:
-            return table.read()
-        return spark.read.schema(self._window_rows(intake.stream(), zoned).schema).parquet(path)
+        run_job(intake.spark, self.settings, intake.step, Step("counts", writer, on_job_clock=True))
+        return self._read_counts(self._closed_windows(intake.stream()))
 
-    def _window_rows(self, messages: DataFrame, zoned: bool) -> DataFrame:
+    def _closed_windows(self, messages: DataFrame) -> DataFrame:
         """All lengths share one aggregation, whose state is one counter per database and open window."""
-        keys = ["db_name", "zone_name"] if zoned else ["db_name"]
+        keys = _keys(messages)
         inserts = on_clock(messages, F.col("db_name").isNotNull(), self.settings)
-        windows = (inserts.select(*keys, F.window("clock", f"{length} seconds")) for length in sorted({*self.lengths}))
+        windows = (inserts.select(*keys, F.window("clock", f"{length} seconds")) for length in self.lengths)
         counts = (
             reduce(DataFrame.union, windows)
             .groupBy(*keys, "window")
             .agg(F.count("*").alias("insert_count"))
             .withColumns({"start_us": F.unix_micros("window.start"), "end_us": F.unix_micros("window.end")})
         )
-        if not zoned:
-            return count_rows(counts, *self.tags)
-        starts_at = times.from_epoch_micros("start_us").alias("starts_at")
-        return count_rows(counts, starts_at, *self.tags, zone=F.col("zone_name"))
+        return _as_table_rows(counts, *self.tags)
+
+    def _read_counts(self, like: DataFrame) -> DataFrame:
+        if self.count_database is None:
+            return like.sparkSession.read.schema(like.schema).parquet(self.settings.output_path("counts"))
+        return DatabaseCountTable(like.sparkSession, self.count_database).read()
+
+
+def _keys(messages: DataFrame) -> list[str]:
+    return [name for name in ("db_name", "zone_name") if name in messages.columns]
+
+
+def _as_table_rows(counts: DataFrame, *tags: Column) -> DataFrame:
+    """Counts that have a time zone show their bounds in it, and their start in UTC as ``starts_at``."""
+    if "zone_name" not in counts.columns:
+        return count_rows(counts, *tags)
+    return count_rows(counts, times.from_epoch_micros("start_us").alias("starts_at"), *tags, zone=F.col("zone_name"))
+
+
+def count_inserts(
+    spark: SparkSession, config: Config, database: str, lengths: Sequence[int] = STANDARD_WINDOWS
+) -> DataFrame:
+    """Count one database's inserts per 10 seconds, hour and day, from the configured source into the count table."""
+    feed = open_feed(spark, config.require("source"))
+    return CountingJob.configured(config, lengths).count_feed(feed, replace(config.selection, database=database))
+
+
+def count_fleet_inserts(spark: SparkSession, config: Config, lengths: Sequence[int] = STANDARD_WINDOWS) -> DataFrame:
+    """Count the inserts of every job in ``capture_jobs``, by that job's own selection, label and time zone."""
+    source = config.require("source")
+    fleet = Fleet(open_table(spark, source, "capture_jobs", streaming=False))
+    return CountingJob.configured(config, lengths).count_fleet(open_feed(spark, source), fleet)
+
+
+def count_record_inserts(
+    spark: SparkSession, config: Config, database: str, lengths: Sequence[int] = STANDARD_WINDOWS
+) -> DataFrame:
+    """Count the inserts among the relayed ``change_records``, under the name ``database``."""
+    records = open_table(spark, config.require("source"), "change_records")
+    return CountingJob.configured(config, lengths).count_records(records, database)
+
+
+def list_corrections(spark: SparkSession, config: Config, lengths: Sequence[int] = STANDARD_WINDOWS) -> DataFrame:
+    """Recount the windows of a counting job for which inserts were read after they had closed."""
+    return CountingJob.configured(config, lengths).corrections(spark)
 
 
 def insert_count_job(spark: SparkSession, data_dir: str, database: str = "shop") -> DataFrame:
-    """Stream one database's changes and count its inserts per 10 seconds, hour and day."""
-    job = CountingJob(JobSettings.fresh(spark, "insert-counts"))
-    return job.count_feed(stream_feed(spark, data_dir), database).drop("emitted_at")
+    """Stream one database's archived changes and count its inserts per 10 seconds, hour and day."""
+    return count_inserts(spark, Config.replay(spark, data_dir, "insert-counts"), database).drop("emitted_at")
 
 
 def insert_count_fleet_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the counting job for every configured database at once."""
-    job = CountingJob(JobSettings.fresh(spark, "fleet-counts"))
-    fleet = Fleet(read_table(spark, data_dir, "capture_jobs"))
-    return job.count_fleet(stream_feed(spark, data_dir), fleet).drop("emitted_at")
+    """Stream the archived changes through the counting job for every configured database at once."""
+    return count_fleet_inserts(spark, Config.replay(spark, data_dir, "fleet-counts")).drop("emitted_at")
 
 
-def record_insert_count_job(spark: SparkSession, data_dir: str, label: str = "branches") -> DataFrame:
-    """Run the counting job on relayed change records, surviving those that are broken or have no type."""
-    job = CountingJob(JobSettings.fresh(spark, "record-counts"))
-    return job.count_records(stream_table(spark, data_dir, "change_records"), label).drop("emitted_at")
+def record_insert_count_job(spark: SparkSession, data_dir: str, database: str = "branches") -> DataFrame:
+    """Stream archived change records through the counting job, surviving those that are broken or have no type."""
+    return count_record_inserts(spark, Config.replay(spark, data_dir, "record-counts"), database).drop("emitted_at")
 
 
 def wall_clock_insert_count_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,19 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedtally.config import JobSettings
 from feedtally.operators import envelopes
-from feedtally.operators.lanes import into_lanes
-from feedtally.operators.records import LOG_NUMBERS, change_log_columns
+from feedtally.operators.lanes import QUARANTINE, in_lane, into_lanes
+from feedtally.operators.records import LOG_DETAILS, change_log_columns
+from feedtally.operators.selection import TableSelection
 from feedtally.streaming.runner import Step, run_job
 
 # What the quarantine keeps of a message, beside its arrival and the reason.
 EVIDENCE = ("message_id", "job_id", "row_key", "envelope")
 
+_NAME = "intake"
+
 
 class Intake:
     """A Parquet table, split by the last column ``lane``, that a stream appends each of its rows to exactly once."""
@@ -28,13 +31,19 @@ class Intake:
     def __init__(self, lanes: DataFrame, settings: JobSettings) -> None:
         self.spark = lanes.sparkSession
         self._lanes = lanes
-        self._path = settings.output_path("intake")
-        self.step = Step("intake", self._writer)
+        self._path = settings.output_path(_NAME)
+        self.step = Step(_NAME, self._writer)
 
     @classmethod
     def of_messages(cls, inspected: DataFrame, kept: Sequence[Column | str], settings: JobSettings) -> Intake:
         return cls(into_lanes(inspected, ["arrived_at", *kept], EVIDENCE), settings)
 
+    @classmethod
+    def of_selected(cls, feed: DataFrame, ops: str, selection: TableSelection, settings: JobSettings) -> Intake:
+        """Every message's arrival, with a ``db_name`` only if it is a selected event with one of the ``ops``."""
+        selected = envelopes.is_event(ops) & selection.allows(feed.sparkSession)
+        return cls.of_messages(envelopes.inspect(feed), [F.when(selected, F.col("db_name")).alias("db_name")], settings)
+
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(self._lanes.schema).parquet(self._path)
 
@@ -45,10 +54,20 @@ class Intake:
         return self._lanes.writeStream.format("parquet").partitionBy("lane").option("path", self._path)
 
 
+def read_intake(spark: SparkSession, settings: JobSettings) -> DataFrame:
+    """All that a job has taken in so far."""
+    return spark.read.parquet(settings.output_path(_NAME))
+
+
+def list_quarantine(spark: SparkSession, settings: JobSettings) -> DataFrame:
+    """Show the messages that a streaming job has set aside, and why."""
+    return in_lane(read_intake(spark, settings), QUARANTINE)
+
+
 def ingest_changes(feed: DataFrame, settings: JobSettings) -> DataFrame:
     """Append a feed to the typed change log, with unusable messages in the quarantine lane, and return that table."""
-    inspected = envelopes.inspect(feed, LOG_NUMBERS).withColumn("message", F.col("envelope"))
-    decoded = ("envelope", "op", *envelopes.TABLE, *LOG_NUMBERS)
+    inspected = envelopes.inspect(feed, LOG_DETAILS).withColumn("message", F.col("envelope"))
+    decoded = ("envelope", "op", *envelopes.TABLE, *LOG_DETAILS)
     events_only = inspected.withColumns({name: F.when(F.col("reason").isNull(), F.col(name)) for name in decoded})
     lanes = into_lanes(events_only, ["job_id", "row_key", *change_log_columns()], ["message"])
     intake = Intake(lanes.withColumnRenamed("message", "envelope"), settings)

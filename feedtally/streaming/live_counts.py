@@ -1,4 +1,4 @@
-"""Tables that are kept current as input comes. Their rows merge in any order, so the table is all the state."""
+"""Counts that are kept current as input comes. Their rows merge in any order, so the table is all the state."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from feedtally.config import JobSettings
 from feedtally.functions import times
 from feedtally.operators import envelopes
 from feedtally.operators.envelopes import TABLE
-from feedtally.sinks.folders import AppendTable, KeyedTable
+from feedtally.sinks.versioned import KeyedTable
 from feedtally.sources.tables import stream_feed
-from feedtally.streaming.runner import Step, each_batch, run_job
+from feedtally.streaming.runner import Step, run_job
 
 LIVE_COUNTS = (
     "db_name string, schema_name string, table_name string, total_count bigint, day_count bigint, hour_count bigint,"
@@ -62,43 +62,3 @@ def _changed_live_rows(stored: DataFrame, inserts: DataFrame) -> DataFrame:
 def stream_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a dashboard table of each source table's inserts, without waiting for windows to close."""
     return keep_live_counts(stream_feed(spark, data_dir), JobSettings.fresh(spark, "live-counts"))
-
-
-def keep_typed_mirror(changes: DataFrame, settings: JobSettings, key: str = "parcel_no") -> DataFrame:
-    """Keep a copy of a source table, whose key is the field ``key``, from its typed envelopes, and return its rows.
-
-    The change with the greatest log position wins. A delete stays in the table as a row marked ``is_deleted``, so an
-    older change that comes after it can't bring the row back. Unusable changes go to the table ``unusable_changes``.
-    """
-    spark = changes.sparkSession
-    is_delete = F.col("op") == "d"
-    row_key = F.when(is_delete, F.col("before_image")[key]).otherwise(F.col("after_image")[key])
-    reason = (
-        F.when(~F.col("op").isin(*"rcud").eqNullSafe(True), "bad_op")
-        .when(F.col("origin.db_name").isNull() | F.col("origin.lsn").isNull(), "no_origin")
-        .when(row_key.isNull(), "no_key")
-    )
-    values = [name for name in changes.schema["after_image"].dataType.names if name != key]
-    order = F.struct("origin.lsn", "change_id")
-    entry = F.struct(*(F.col("after_image")[name].alias(name) for name in values), is_delete.alias("is_deleted"))
-
-    def winners(batch: DataFrame) -> DataFrame:
-        return (
-            batch.where(F.col("reason").isNull())
-            .groupBy(F.col("origin.db_name"), row_key.alias(key))
-            .agg(F.max_by(entry, order).alias("entry"), F.max(order).alias("order"))
-            .select("db_name", key, "entry.*", "order.*")
-        )
-
-    judged = changes.withColumn("reason", reason)
-    unusable = AppendTable(spark, settings.output_path("unusable_changes"), judged.schema)
-    mirror = KeyedTable(
-        spark, settings.output_path("mirror"), winners(judged).schema, ["db_name", key], newest_by=["lsn", "change_id"]
-    )
-
-    def apply(batch: DataFrame, number: int) -> None:
-        unusable.append(batch.where(F.col("reason").isNotNull()), number)
-        mirror.upsert(winners(batch), number)
-
-    run_job(spark, settings, Step("mirror", lambda: judged.writeStream.foreachBatch(each_batch(apply))))
-    return mirror.read().where(~F.col("is_deleted")).select("db_name", key, *values, "lsn")

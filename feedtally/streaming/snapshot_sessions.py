@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedtally.config import JobSettings
+from feedtally.config import Config, JobSettings
 from feedtally.functions import times
-from feedtally.operators import envelopes
 from feedtally.operators.selection import TableSelection
 from feedtally.operators.sessions import GAP_SECONDS
-from feedtally.sinks.folders import AppendTable
-from feedtally.sources.tables import stream_feed
+from feedtally.sinks.versioned import AppendTable
+from feedtally.sources.streams import open_feed
 from feedtally.streaming.clock import on_clock
 from feedtally.streaming.intake import Intake
 from feedtally.streaming.runner import MERGE_SESSIONS_EARLY, Step, each_batch, run_job
@@ -31,21 +30,17 @@ _STRETCH = 1_000
 def report_snapshot_sessions(
     feed: DataFrame,
     settings: JobSettings,
-    database: str | None = None,
     selection: TableSelection = TableSelection(),
     gap_seconds: int = GAP_SECONDS,
     announce: Callable[[str], None] | None = print,
 ) -> DataFrame:
-    """Store and ``announce`` each closed session of one ``database``, or of each database, and return all so far.
+    """Store and ``announce`` each closed session of the selected tables, per database, and return all so far.
 
     The state is one counter per open session. A session is stored exactly once, and announced again only if the job
     fails between announcing and storing it.
     """
     spark = feed.sparkSession
-    counted = envelopes.is_event("r") & selection.allows(spark)
-    if database is not None:
-        counted &= F.col("db_name") == database
-    intake = Intake.of_messages(envelopes.inspect(feed), [F.when(counted, F.col("db_name")).alias("db_name")], settings)
+    intake = Intake.of_selected(feed, "r", selection, settings)
     table = AppendTable(spark, settings.output_path("sessions"), SESSIONS)
 
     def report(sessions: DataFrame, number: int) -> None:
@@ -75,7 +70,13 @@ def _closed_sessions(messages: DataFrame, settings: JobSettings, gap_seconds: in
     )
 
 
+def size_snapshots(spark: SparkSession, config: Config, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Print how many snapshot rows of the configured database came in each session: the size of its initial load."""
+    feed = open_feed(spark, config.require("source"))
+    return report_snapshot_sessions(feed, config.require("job"), config.selection, gap_seconds)
+
+
 def snapshot_session_job(spark: SparkSession, data_dir: str, database: str = "shop") -> DataFrame:
-    """Stream one database's snapshot rows and print how many came in each session."""
-    settings = JobSettings.fresh(spark, "snapshot-sessions")
-    return report_snapshot_sessions(stream_feed(spark, data_dir), settings, database).drop("db_name")
+    """Stream one database's archived snapshot rows and print how many came in each session."""
+    config = Config.replay(spark, data_dir, "snapshot-sessions", selection=TableSelection(database))
+    return size_snapshots(spark, config).drop("db_name")

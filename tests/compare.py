@@ -28,8 +28,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 
 def query(data_dir: str, statement: str) -> list[dict]:
-    """The rows of a statement that may read the shared relations."""
-    return run_sql(data_dir, statements.with_shared_relations(statement)).to_pylist()
+    """The rows of a statement that may read those of the package."""
+    return run_sql(data_dir, statements.completed(statement)).to_pylist()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
