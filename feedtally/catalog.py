@@ -35,6 +35,7 @@ CONFIGURED_JOBS = (
     mirrors.keep_typed_mirror,
     alerts.watch_for_silence,
     alerts.watch_for_surges,
+    inserts.deliver_counts,
     dumps.dump_source_table,
 )
 

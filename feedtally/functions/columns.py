@@ -12,11 +12,16 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark has to be given it if it may hold dots or spaces."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def evaluated_once(expression: Column) -> Column:
     """Select ``expression`` so that later filters use its result instead of a copy of it.
 
     Catalyst pushes a filter through a projection by repeating the projected expression in every condition, which
-    would parse one JSON text many times. No filter is pushed through a generator.
+    would parse one text many times. No filter is pushed through a generator.
     """
     return F.explode_outer(F.array(expression))
 

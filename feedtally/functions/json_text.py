@@ -21,21 +21,26 @@ _BARE = r"[-+.\w]+"
 _FILLER = r'[^"\[\]{}]*'
 
 
-def _nested(depth: int) -> str:
-    deeper = f"|{_nested(depth - 1)}" if depth > 1 else ""
-    return rf"[\[{{]{_FILLER}(?:(?:{_STRING}{deeper}){_FILLER})*+[\]}}]"
+def _bracketed(content: str) -> str:
+    return rf"[\[{{]{content}[\]}}]"
 
 
-_NESTED = _nested(MAX_DEPTH)
-_VALUE = f"(?>{_STRING}|{_BARE}|{_NESTED})"
+def _content(depth: int) -> str:
+    """What may stand between the brackets of an array or object that is nested at most ``depth`` deep."""
+    deeper = f"|{_bracketed(_content(depth - 1))}" if depth > 1 else ""
+    return f"{_FILLER}(?:(?:{_STRING}{deeper}){_FILLER})*+"
+
+
+_CONTENT = _content(MAX_DEPTH)
+_VALUE = f"(?>{_STRING}|{_BARE}|{_bracketed(_CONTENT)})"
 
 
 def object_member(text: Column, name: str) -> Column:
     """The text of the object under the top-level member ``name``, or ``{}`` if that is null or absent."""
     quoted = f'"{re.escape(name)}"'
     others = rf"(?:\s*(?!{quoted}){_STRING}\s*:\s*{_VALUE}\s*,)*+"
-    pattern = rf"\A\s*\{{{others}\s*{quoted}\s*:\s*({_NESTED})"
-    as_written = F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+    pattern = rf"\A\s*\{{{others}\s*{quoted}\s*:\s*(?:null|\{{({_CONTENT})\}})"
+    as_written = F.concat(F.lit("{"), F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0), F.lit("}"))
     return F.coalesce(as_written, F.get_json_object(text, f"$.{name}"), F.lit("{}"))
 
 

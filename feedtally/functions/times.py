@@ -22,22 +22,29 @@ DAY = 24 * HOUR
 FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 FIRST_MICROS, LAST_MICROS = FIRST_DAY * DAY, (LAST_DAY + 1) * DAY - 1
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
+# With a format, which they need only for text, Spark's conversions between its two timestamp types keep the stored
+# microseconds. That takes no time, whereas a cast goes through the session's zone and a subtraction through a calendar.
+_ANY_FORMAT = "yyyy"
+
 _CLOCK_TEXT = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
 
-def epoch_micros(moment: Column | str) -> Column:
-    return F.call_function("div", as_column(moment) - F.expr(_EPOCH), F.expr(_MICROSECOND))
+def to_instant(moment: Column | str) -> Column:
+    """``moment`` as a TIMESTAMP, the type that watermarks and streaming windows use."""
+    return F.to_timestamp_ltz(moment, F.lit(_ANY_FORMAT))
 
 
-def from_epoch_micros(micros: Column | str) -> Column:
-    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * as_column(micros)
+def from_instant(instant: Column | str) -> Column:
+    """The UTC reading of a TIMESTAMP."""
+    return F.to_timestamp_ntz(instant, F.lit(_ANY_FORMAT))
 
 
-def from_instant(instant: Column | str) -> Column:
-    """The UTC reading of a TIMESTAMP, the type that watermarks and streaming windows use."""
-    return from_epoch_micros(F.unix_micros(instant))
+def epoch_micros(moment: Column | str) -> Column:
+    return F.unix_micros(to_instant(moment))
+
+
+def from_epoch_micros(micros: Column | str) -> Column:
+    return from_instant(F.timestamp_micros(micros))
 
 
 def floor_to(value: Column | str, step: Column | int) -> Column:

@@ -1,4 +1,4 @@
-"""The few questions that only the session's JVM can answer, since PySpark has no call for them."""
+"""The few calls into the session's JVM, for things that PySpark has no function for."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found or ()]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def is_regex(spark: SparkSession, pattern: str) -> bool:
     """Whether Spark's functions accept ``pattern``. Java's syntax is not Python's."""
     try:

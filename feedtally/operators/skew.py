@@ -100,7 +100,7 @@ def scan(rows: DataFrame | Stored, keys: Sequence[str], order: Sequence[str], **
     cuts = F.filter(probes, lambda _, index: (index + 1) % PROBES_PER_SLICE == 0)
     hot = _hot_keys(rows, keys, cuts.alias("_cuts"))
     if hot is None:
-        whole = Window.partitionBy(*keys).orderBy(*order)
+        whole = _window(keys, order)
         return rows.frame.withColumns({name: part.over(part.value, whole) for name, part in scans.items()})
 
     with_cuts = rows.frame.join(F.broadcast(hot), list(keys), "left")
@@ -112,15 +112,10 @@ def scan(rows: DataFrame | Stored, keys: Sequence[str], order: Sequence[str], **
         .agg(*(part.summarize(part.value, position).alias(name) for name, part in scans.items()))
         .select(*keys, "_slice", *(part.over(F.col(name), across).alias(f"_{name}") for name, part in scans.items()))
     )
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    return (
-        sliced.withColumns({name: part.over(part.value, within) for name, part in scans.items()})
-        .join(F.broadcast(carries), [*keys, "_slice"], "left")
-        .select(
-            *rows.frame.columns,
-            *(part.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, part in scans.items()),
-        )
-    )
+    within = _window([*keys, "_slice"], order)
+    scanned = sliced.drop("_slices").withColumns({name: part.over(part.value, within) for name, part in scans.items()})
+    corrected = (part.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, part in scans.items())
+    return join_lookup(scanned, carries, [*keys, "_slice"], "left").select(*rows.frame.columns, *corrected)
 
 
 def mark_below(rows: DataFrame, marks: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame:
@@ -153,6 +148,11 @@ def mark_above(rows: DataFrame, marks: DataFrame, keys: Sequence[str], position:
     return mirrored(found, position, name)
 
 
+def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The leading hash lets the sort tell most keys apart without comparing their texts."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+
+
 def _slice_count(rows: Stored) -> int:
     return min(rows.rows // Limits.of(rows.frame.sparkSession).slice_rows, MAX_SLICES)
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedtally.functions import times
 from feedtally.operators import envelopes
-from feedtally.plans.count_table.stored import read_history, stored_hours, stored_windows
-from feedtally.sources.tables import read_feed
+from feedtally.plans.count_table.stored import stored_hours, stored_windows
+from feedtally.sources.tables import read_feed, read_history
 
 
 def compare_granularities(history: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedtally.functions import times
-from feedtally.plans.count_table.stored import read_history, stored_hours
+from feedtally.plans.count_table.stored import stored_hours
+from feedtally.sources.tables import read_history
 from feedtally.workspace import materialize
 
 log = logging.getLogger(__name__)

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions import times
-from feedtally.sources.tables import read_table
+from feedtally.functions.columns import evaluated_once
 
 # How the start of a window ends if it is aligned for its label.
 _START_ENDINGS = {"minute": "", "hour": ":00:00.000", "day": " 00:00:00.000"}
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "count_history")
-
-
 def is_counted_as(label: str) -> Column:
     """Whether a row has this ``sink_type``, a positive count and a start that ends as the label demands."""
     aligned = F.col("window_start").endswith(_START_ENDINGS[label])
@@ -26,9 +22,10 @@ def stored_windows(history: DataFrame, label: str) -> DataFrame:
     """One row per database and readable ``start``, with its greatest count: a replay may have seen fewer inserts."""
     return (
         history.where(is_counted_as(label))
-        .groupBy("db_name", times.parse_bound("window_start").alias("start"))
-        .agg(F.max("insert_count").cast("bigint").alias("insert_count"))
+        .withColumn("start", evaluated_once(times.parse_bound("window_start")))
         .where(F.col("start").isNotNull())
+        .groupBy("db_name", "start")
+        .agg(F.max("insert_count").cast("bigint").alias("insert_count"))
     )
 
 

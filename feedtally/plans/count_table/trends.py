@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedtally.functions import times
-from feedtally.plans.count_table.stored import daily_totals, read_history, stored_hours
+from feedtally.plans.count_table.stored import daily_totals, stored_hours
+from feedtally.sources.tables import read_history
 
 # Holes are unfolded in pieces of this many hours, so that a stray date centuries away doesn't make one huge array.
 _FILL_PIECE = 1_000

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from feedtally.functions import times
 from feedtally.operators.lanes import QUARANTINE, in_lane, into_lanes
 from feedtally.operators.windows import COUNT_COLUMNS, COUNT_KEY, count_rows, sink_type
-from feedtally.plans.count_table.stored import daily_totals, is_counted_as, read_history, stored_windows
+from feedtally.plans.count_table.stored import daily_totals, is_counted_as, stored_windows
 from feedtally.plans.counting.inserts import closed_counts
 from feedtally.sinks.folders import write_table
-from feedtally.sources.tables import read_feed
+from feedtally.sources.tables import read_feed, read_history
 from feedtally.workspace import store
 
 COMPACT_BEFORE = dt.date(2024, 3, 1)

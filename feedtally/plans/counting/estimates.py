@@ -57,13 +57,14 @@ def estimate_hot_rows(feed: DataFrame, share: float = 0.002) -> DataFrame:
         .select(F.floor(F.spark_partition_id() / MERGE_FAN_IN).alias("branch"), F.to_json(F.array(*ROW)).alias("row"))
         .groupBy("branch")
         .agg(F.count("*").alias("total"), F.call_function("approx_top_k_accumulate", "row", tracked).alias("sketch"))
+        # Without a group, an empty input would still give a row, for which Spark fails to make a sketch.
+        .groupBy(F.lit("all"))
         .agg(F.sum("total").alias("total"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"))
     )
     frequent = F.call_function("approx_top_k_estimate", "sketch", tracked)
     row = F.from_json("item", "array<string>")
     return (
-        merged.where(F.col("total") > 0)
-        .select("total", F.inline(frequent))
+        merged.select("total", F.inline(frequent))
         .where(F.col("count") >= threshold * F.col("total"))
         .select(*(row[index].alias(name) for index, name in enumerate(ROW)), F.col("count").alias("change_estimate"))
     )

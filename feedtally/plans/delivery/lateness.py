@@ -98,7 +98,7 @@ def count_redeliveries(feed: DataFrame) -> DataFrame:
 
     Copies are reduced to one row per day before they meet, so a change that is sent endlessly overloads no task.
     """
-    change = (*ROW, "lsn", "op")
+    change = ("lsn", "op", *ROW)
     arrival = times.epoch_micros("arrived_at")
     repeats = F.col("copies") - (F.col("first") == F.col("original")).cast("int")
     delay = times.whole_units(F.col("last") - F.col("original"), times.MILLISECOND)

@@ -41,7 +41,7 @@ def build_versions(feed: DataFrame) -> DataFrame:
     last_at_position = F.max_by(F.struct("message_id", "op", _new_row()), "message_id")
     steps, truncates = _split_off_truncates(
         _row_events_and_truncates(feed)
-        .groupBy(*ROW, "lsn")
+        .groupBy("lsn", *ROW)
         .agg(last_at_position.alias("event"))
         .select(*ROW, "lsn", "event.*")
     )
@@ -104,7 +104,7 @@ def find_lost_updates(feed: DataFrame) -> DataFrame:
     images = F.struct("message_id", F.when(F.col("op") == "u", envelopes.image("before")).alias("old"), _new_row())
     steps = (
         envelopes.table_events(feed.where(F.col("row_key").isNotNull()), "rcud", having=["lsn"])
-        .groupBy(*ROW, "lsn")
+        .groupBy("lsn", *ROW)
         .agg(F.max_by(images, "message_id").alias("event"))
         .select(*ROW, "lsn", "event.*")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedtally.config import ConfigError, SourceSettings
 from feedtally.functions import times
-from feedtally.sources.tables import read_table, stream_table
+from feedtally.sources.tables import file_stream, read_table, stream_table
 
 
 def open_feed(spark: SparkSession, source: SourceSettings) -> DataFrame:
@@ -57,9 +57,7 @@ def from_topics(records: DataFrame, job_id: int) -> DataFrame:
 
 def stream_lines(spark: SparkSession, source: SourceSettings) -> DataFrame:
     """A landing folder with one envelope per line. Lines have no id or key, and arrive when they are taken in."""
-    reader = spark.readStream.options(**source.options)
-    if source.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", source.files_per_batch)
+    reader = file_stream(spark, source.files_per_batch).options(**source.options)
     return reader.text(source.landing_dir).select(
         F.lit(None).cast("bigint").alias("message_id"),
         F.lit(source.job_id).cast("bigint").alias("job_id"),

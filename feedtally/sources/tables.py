@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from feedtally.operators.windows import COUNT_COLUMNS
 
 _PARCEL = (
     "struct<parcel_no string, status string, weight_kg double, fee decimal(10,2), due_on date,"
@@ -43,13 +46,21 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "change_feed")
 
 
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count table with the types that it is stored in, since a repair widens its counts if a sum needs that."""
+    return spark.read.parquet(f"{data_dir}/count_history.parquet").select(*COUNT_COLUMNS)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file. Spark's default skips those modified a week before the newest one."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream. If it is a folder, files that are added later are taken too, each once."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches only that path.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:

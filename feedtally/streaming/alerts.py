@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from feedtally.config import JobSettings
 from feedtally.functions import times
+from feedtally.operators.selection import EVERY_TABLE
 from feedtally.sinks.versioned import AppendTable, ReplacedTable
 from feedtally.sources.tables import read_table, stream_feed
-from feedtally.streaming.closing_reports import clocked_inserts
+from feedtally.streaming.clock import on_clock
+from feedtally.streaming.intake import Intake
 from feedtally.streaming.runner import MERGE_SESSIONS_EARLY, Step, each_batch, run_job
 
 SILENCES = "job_id bigint, silent_from timestamp_ntz, silent_until timestamp_ntz, state string"
@@ -30,7 +31,7 @@ def watch_for_silence(
     spark, limit = feed.sparkSession, limit_seconds * times.SECOND
     table = ReplacedTable(spark, settings.output_path("silence_alerts"), SILENCES)
     spells = (
-        feed.select("job_id", F.timestamp_micros(times.epoch_micros("arrived_at")).alias("arrival"))
+        feed.select("job_id", times.to_instant("arrived_at").alias("arrival"))
         .groupBy("job_id", F.session_window("arrival", f"{limit_seconds} seconds"))
         .agg(F.unix_micros(F.min("arrival")).alias("first_us"), F.unix_micros(F.max("arrival")).alias("last_us"))
     )
@@ -38,9 +39,7 @@ def watch_for_silence(
     def refresh(all_spells: DataFrame, number: int) -> None:
         table.replace(_silences(all_spells, capture_jobs, limit), number)
 
-    def writer() -> DataStreamWriter:
-        return spells.writeStream.outputMode("complete").foreachBatch(each_batch(refresh))
-
+    writer = spells.writeStream.outputMode("complete").foreachBatch(each_batch(refresh))
     run_job(spark, settings, Step("silence_alerts", writer, MERGE_SESSIONS_EARLY))
     return table.read()
 
@@ -81,8 +80,9 @@ def watch_for_surges(
     baseline = ReplacedTable(spark, settings.output_path("baseline_hours"), _CLOSED_HOURS)
     hour, count = F.col("hour_us"), F.col("insert_count")
     database = Window.partitionBy("db_name")
+    intake = Intake.of_selected(feed, "c", EVERY_TABLE, settings)
     closed_hours = (
-        clocked_inserts(feed, settings)
+        on_clock(intake.stream(), settings)
         .groupBy("db_name", F.window("clock", "1 hour"))
         .agg(F.count("*").alias("insert_count"))
         .select("db_name", F.unix_micros("window.start").alias("hour_us"), count, F.lit(True).alias("is_new"))
@@ -103,8 +103,8 @@ def watch_for_surges(
         alerts.append(surges.withColumn("hour_start", times.from_epoch_micros(hour)), number)
         baseline.replace(hours.where((F.col("since_first") == 0) | (F.col("until_last") < reach)), number)
 
-    step = Step("surge_alerts", lambda: closed_hours.writeStream.foreachBatch(each_batch(judge)), on_job_clock=True)
-    run_job(spark, settings, step)
+    step = Step("surge_alerts", closed_hours.writeStream.foreachBatch(each_batch(judge)), on_job_clock=True)
+    run_job(spark, settings, intake.step, step)
     return alerts.read()
 
 

@@ -9,8 +9,8 @@ from feedtally.config import JobSettings
 from feedtally.functions import times
 
 
-def on_clock(messages: DataFrame, counted: Column, settings: JobSettings, stretch: int = 1) -> DataFrame:
-    """The ``counted`` messages, with a watermarked column ``clock`` to build windows on.
+def on_clock(messages: DataFrame, settings: JobSettings, stretch: int = 1) -> DataFrame:
+    """The messages of an intake that have a ``db_name``, with a watermarked column ``clock`` to build windows on.
 
     Every message moves the arrival clock, also those that aren't counted, so windows close while only updates or
     heartbeats come. The wall clock is moved by one tick per micro-batch, so windows close while nothing comes at all.
@@ -18,14 +18,13 @@ def on_clock(messages: DataFrame, counted: Column, settings: JobSettings, stretc
     Watermarks are kept in milliseconds. Windows that can end at any microsecond close exactly on a clock that is
     stretched 1000 times.
     """
-    rows = messages.withColumn("counted", counted)
     if settings.clock == "wall":
         reader = messages.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-        rows = rows.unionByName(reader.load().select(F.lit(False).alias("counted")), allowMissingColumns=True)
+        messages = messages.unionByName(reader.load().select(), allowMissingColumns=True)
         micros = F.unix_micros(F.current_timestamp())
     else:
         micros = times.epoch_micros("arrived_at")
-    return watermarked(rows, micros * stretch, F.col("counted"), settings.lateness_seconds * stretch).drop("counted")
+    return watermarked(messages, micros * stretch, F.col("db_name").isNotNull(), settings.lateness_seconds * stretch)
 
 
 def watermarked(rows: DataFrame, micros: Column, kept: Column, delay_seconds: int) -> DataFrame:

@@ -2,45 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.config import JobSettings
 from feedtally.functions import times
-from feedtally.operators import envelopes
+from feedtally.operators.selection import EVERY_TABLE
 from feedtally.sources.tables import stream_feed
 from feedtally.streaming.clock import on_clock, window_bound
-from feedtally.streaming.runner import Step, run_job
-
-
-def clocked_inserts(feed: DataFrame, settings: JobSettings) -> DataFrame:
-    """The inserts of a feed on the job's clock. Other messages move the clock without being parsed."""
-    candidates = feed.withColumn("envelope", F.when(envelopes.may_mention("c"), F.col("envelope")))
-    return on_clock(envelopes.inspect(candidates), envelopes.is_event("c"), settings)
+from feedtally.streaming.intake import Intake
+from feedtally.streaming.runner import run_job
+from feedtally.streaming.tables import StreamedTable
 
 
 def close_days(feed: DataFrame, settings: JobSettings) -> DataFrame:
     """After each UTC midnight, write one row per database with the day's inserts and its busiest hour."""
-    hour = F.floor(F.pmod(F.unix_micros("clock"), F.lit(times.DAY)) / times.HOUR)
-    busiest = F.array_max("hours")
-    days = (
-        clocked_inserts(feed, settings)
-        .withColumn("hour", hour)
-        .groupBy("db_name", F.window("clock", "1 day"))
-        .agg(
-            F.count("*").alias("insert_count"),
-            F.array(*(F.count_if(F.col("hour") == number) for number in range(24))).alias("hours"),
-        )
-        .select(
-            "db_name",
-            times.date_of(window_bound("start")).alias("arrival_day"),
-            "insert_count",
-            F.size(F.filter("hours", lambda count: count > 0)).alias("active_hours"),
-            (F.array_position("hours", busiest) - 1).cast("int").alias("busiest_hour"),
-            busiest.alias("busiest_count"),
+
+    def days(inserts: DataFrame) -> DataFrame:
+        hour = times.whole_units(F.pmod(F.unix_micros("clock"), F.lit(times.DAY)), times.HOUR)
+        busiest = F.array_max("hours")
+        return (
+            inserts.withColumn("hour", hour)
+            .groupBy("db_name", F.window("clock", "1 day"))
+            .agg(
+                F.count("*").alias("insert_count"),
+                F.array(*(F.count_if(F.col("hour") == number) for number in range(24))).alias("hours"),
+            )
+            .select(
+                "db_name",
+                times.date_of(window_bound("start")).alias("arrival_day"),
+                "insert_count",
+                F.size(F.filter("hours", lambda count: count > 0)).alias("active_hours"),
+                (F.array_position("hours", busiest) - 1).cast("int").alias("busiest_hour"),
+                busiest.alias("busiest_count"),
+            )
         )
-    )
-    return _append_closed(days, settings, "closed_days")
+
+    return _append_closed(feed, settings, "closed_days", days)
 
 
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +52,16 @@ def count_sliding(
     feed: DataFrame, settings: JobSettings, length_seconds: int = 3_600, step_seconds: int = 600
 ) -> DataFrame:
     """Every ``step_seconds``, write how many inserts each database had in the last ``length_seconds``."""
-    windows = (
-        clocked_inserts(feed, settings)
-        .groupBy("db_name", F.window("clock", f"{length_seconds} seconds", f"{step_seconds} seconds"))
-        .agg(F.count("*").alias("insert_count"))
-        .select("db_name", *(window_bound(name).alias(f"window_{name}") for name in ("start", "end")), "insert_count")
-    )
-    return _append_closed(windows, settings, "sliding_counts")
+
+    def windows(inserts: DataFrame) -> DataFrame:
+        bounds = (window_bound(name).alias(f"window_{name}") for name in ("start", "end"))
+        return (
+            inserts.groupBy("db_name", F.window("clock", f"{length_seconds} seconds", f"{step_seconds} seconds"))
+            .agg(F.count("*").alias("insert_count"))
+            .select("db_name", *bounds, "insert_count")
+        )
+
+    return _append_closed(feed, settings, "sliding_counts", windows)
 
 
 def stream_sliding_insert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +69,10 @@ def stream_sliding_insert_counts(spark: SparkSession, data_dir: str) -> DataFram
     return count_sliding(stream_feed(spark, data_dir), JobSettings.fresh(spark, "sliding-counts"))
 
 
-def _append_closed(rows: DataFrame, settings: JobSettings, name: str) -> DataFrame:
-    spark, path = rows.sparkSession, settings.output_path(name)
-    step = Step(name, lambda: rows.writeStream.format("parquet").option("path", path), on_job_clock=True)
-    run_job(spark, settings, step)
-    return spark.read.schema(rows.schema).parquet(path)
+def _append_closed(
+    feed: DataFrame, settings: JobSettings, name: str, report: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    intake = Intake.of_selected(feed, "c", EVERY_TABLE, settings)
+    table = StreamedTable(report(on_clock(intake.stream(), settings)), settings, name, on_job_clock=True)
+    run_job(feed.sparkSession, settings, intake.step, table.step)
+    return table.read()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from feedtally.config import JobSettings
 from feedtally.functions import times
@@ -16,8 +15,11 @@ from feedtally.sources.tables import stream_feed
 from feedtally.streaming.clock import watermarked
 from feedtally.streaming.intake import EVIDENCE, Intake
 from feedtally.streaming.runner import Step, each_batch, run_job
+from feedtally.streaming.tables import StreamedTable
+
+# The lane of the inserts that missed their deadline.
+LATE = "late"
 
-WINDOW_COUNTS = "db_name string, window_start timestamp_ntz, insert_count bigint"
 HOUR_COUNTS = "db_name string, hour_start timestamp_ntz, insert_count bigint"
 
 _SLOWEST_WATERMARK = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
@@ -37,33 +39,33 @@ def count_by_deadline(
     An insert that arrives at or after that deadline goes to the intake's lane "late". That depends on the insert alone,
     not on what was read before it. Returns the written windows together with the number of their late inserts.
     """
-    spark, path = feed.sparkSession, settings.output_path("commit_counts")
     length, wait = length_seconds * times.SECOND, (length_seconds + wait_seconds) * times.SECOND
     arrival, start = times.epoch_micros("arrived_at"), F.col("start_us")
     window = F.when(envelopes.is_event("c"), times.floor_to("commit_us", length))
     is_late, in_time = arrival >= start + wait, arrival < start + wait
 
     judged = envelopes.inspect(feed, ["commit_us"]).withColumn("start_us", window)
-    judged = judged.withColumn("reason", F.when(is_late, "late").otherwise(F.col("reason")))
+    judged = judged.withColumn("reason", F.when(is_late, LATE).otherwise(F.col("reason")))
     lanes = into_lanes(judged, ["arrived_at", "db_name", "start_us"], EVIDENCE)
-    intake = Intake(lanes.withColumn("lane", F.when(is_late, "late").otherwise(F.col("lane"))), settings)
-
-    def writer() -> DataStreamWriter:
-        # Windows wait in the state under their deadlines, which lie ahead of the arrivals. A second watermark, on the
-        # arrivals alone, holds the query back, so that a sender's fast clock can't close anything early.
-        messages, delay = intake.stream(), settings.lateness_seconds
-        by_deadline = watermarked(messages, F.greatest(start + wait, arrival), in_time, delay)
-        by_arrival = watermarked(messages, arrival, F.lit(False), delay)
-        counts = by_deadline.union(by_arrival).groupBy("db_name", "clock").agg(F.count("*").alias("insert_count"))
-        window_start = times.from_epoch_micros(F.unix_micros("clock") - wait)
-        closed = counts.select("db_name", window_start.alias("window_start"), "insert_count")
-        return closed.writeStream.format("parquet").option("path", path)
-
-    run_job(spark, settings, intake.step, Step("commit_counts", writer, _SLOWEST_WATERMARK))
-
-    late = in_lane(intake.read(), "late").select("db_name", times.from_epoch_micros(start).alias("window_start"))
+    intake = Intake(lanes.withColumn("lane", F.when(is_late, LATE).otherwise(F.col("lane"))), settings)
+
+    # Windows wait in the state under their deadlines, which lie ahead of the arrivals. A second watermark, on the
+    # arrivals alone, holds the query back, so that a sender's fast clock can't close anything early.
+    messages, delay = intake.stream(), settings.lateness_seconds
+    by_deadline = watermarked(messages, F.greatest(start + wait, arrival), in_time, delay)
+    by_arrival = watermarked(messages, arrival, F.lit(False), delay)
+    closed = (
+        by_deadline.union(by_arrival)
+        .groupBy("db_name", "clock")
+        .agg(F.count("*").alias("insert_count"))
+        .select("db_name", times.from_epoch_micros(F.unix_micros("clock") - wait).alias("window_start"), "insert_count")
+    )
+    counts = StreamedTable(closed, settings, "commit_counts", conf=_SLOWEST_WATERMARK)
+    run_job(feed.sparkSession, settings, intake.step, counts.step)
+
+    late = in_lane(intake.read(), LATE).select("db_name", times.from_epoch_micros(start).alias("window_start"))
     return (
-        late.unionByName(spark.read.schema(WINDOW_COUNTS).parquet(path), allowMissingColumns=True)
+        late.unionByName(counts.read(), allowMissingColumns=True)
         .groupBy("db_name", "window_start")
         .agg(
             F.coalesce(F.sum("insert_count"), F.lit(0)).alias("insert_count"),
@@ -105,9 +107,7 @@ def count_distinct_inserts(feed: DataFrame, settings: JobSettings) -> DataFrame:
         total = F.col("added") + F.coalesce("insert_count", F.lit(0))
         table.upsert(hours.join(table.read(), key, "left").select(*key, total.alias("insert_count")), number)
 
-    def writer() -> DataStreamWriter:
-        return sightings.writeStream.outputMode("update").foreachBatch(each_batch(add, new_per_hour))
-
+    writer = sightings.writeStream.outputMode("update").foreachBatch(each_batch(add, new_per_hour))
     run_job(spark, settings, Step("distinct_counts", writer, _STATE_ON_DISK))
     return table.read()
 

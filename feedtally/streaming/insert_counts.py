@@ -8,7 +8,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from feedtally.config import Config, ConfigError, CountDatabase, JobSettings
 from feedtally.functions import times
@@ -23,6 +22,9 @@ from feedtally.sources.tables import stream_feed
 from feedtally.streaming.clock import on_clock
 from feedtally.streaming.intake import Intake, read_intake
 from feedtally.streaming.runner import Step, run_job
+from feedtally.streaming.tables import StreamedTable
+
+_COUNTS = "counts"
 
 
 @dataclass(frozen=True)
@@ -79,27 +81,25 @@ class CountingJob:
         whole = _as_table_rows(counts.where(F.col("end_us") <= clock)).drop("emitted_at")
 
         key = ["db_name", "sink_type", "starts_at"] if "starts_at" in whole.columns else list(COUNT_KEY)
-        written = self._read_counts(whole).select(
-            *(F.col(name).cast(whole.schema[name].dataType) for name in key), F.col("insert_count").alias("written_count")
-        )
+        typed_key = (F.col(name).cast(whole.schema[name].dataType) for name in key)
+        written = self._read_counts(like=whole).select(*typed_key, F.col("insert_count").alias("written_count"))
         compared = whole.join(written, key, "left").fillna(0, ["written_count"])
         return compared.where(F.col("insert_count") != F.col("written_count")).select(*whole.columns, "written_count")
 
     def _run(self, intake: Intake) -> DataFrame:
-        def writer() -> DataStreamWriter:
-            closed = self._closed_windows(intake.stream()).writeStream
-            if self.count_database is None:
-                return closed.format("parquet").option("path", self.settings.output_path("counts"))
+        closed = self._closed_windows(intake.stream())
+        if self.count_database is None:
+            step = StreamedTable(closed, self.settings, _COUNTS, on_job_clock=True).step
+        else:
             table = DatabaseCountTable(intake.spark, self.count_database)
-            return closed.foreachBatch(lambda counts, _: table.append(counts))
-
-        run_job(intake.spark, self.settings, intake.step, Step("counts", writer, on_job_clock=True))
-        return self._read_counts(self._closed_windows(intake.stream()))
+            step = Step(_COUNTS, closed.writeStream.foreachBatch(lambda rows, _: table.append(rows)), on_job_clock=True)
+        run_job(intake.spark, self.settings, intake.step, step)
+        return self._read_counts(like=closed)
 
     def _closed_windows(self, messages: DataFrame) -> DataFrame:
         """All lengths share one aggregation, whose state is one counter per database and open window."""
         keys = _keys(messages)
-        inserts = on_clock(messages, F.col("db_name").isNotNull(), self.settings)
+        inserts = on_clock(messages, self.settings)
         windows = (inserts.select(*keys, F.window("clock", f"{length} seconds")) for length in self.lengths)
         counts = (
             reduce(DataFrame.union, windows)
@@ -111,7 +111,7 @@ class CountingJob:
 
     def _read_counts(self, like: DataFrame) -> DataFrame:
         if self.count_database is None:
-            return like.sparkSession.read.schema(like.schema).parquet(self.settings.output_path("counts"))
+            return like.sparkSession.read.schema(like.schema).parquet(self.settings.output_path(_COUNTS))
         return DatabaseCountTable(like.sparkSession, self.count_database).read()
 
 

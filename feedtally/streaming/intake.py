@@ -10,29 +10,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from feedtally import jvm
 from feedtally.config import JobSettings
 from feedtally.operators import envelopes
 from feedtally.operators.lanes import QUARANTINE, in_lane, into_lanes
 from feedtally.operators.records import LOG_DETAILS, change_log_columns
 from feedtally.operators.selection import TableSelection
-from feedtally.streaming.runner import Step, run_job
+from feedtally.streaming.runner import run_job
+from feedtally.streaming.tables import StreamedTable
 
 # What the quarantine keeps of a message, beside its arrival and the reason.
 EVIDENCE = ("message_id", "job_id", "row_key", "envelope")
 
 _NAME = "intake"
+_COMMON_COLUMNS = "arrived_at timestamp_ntz, db_name string, reason string, lane string"
 
 
-class Intake:
-    """A Parquet table, split by the last column ``lane``, that a stream appends each of its rows to exactly once."""
+class Intake(StreamedTable):
+    """The table of all that a job has read, split by the last column ``lane``."""
 
     def __init__(self, lanes: DataFrame, settings: JobSettings) -> None:
-        self.spark = lanes.sparkSession
-        self._lanes = lanes
-        self._path = settings.output_path(_NAME)
-        self.step = Step(_NAME, self._writer)
+        super().__init__(lanes, settings, _NAME, ["lane"])
 
     @classmethod
     def of_messages(cls, inspected: DataFrame, kept: Sequence[Column | str], settings: JobSettings) -> Intake:
@@ -44,19 +43,12 @@ class Intake:
         selected = envelopes.is_event(ops) & selection.allows(feed.sparkSession)
         return cls.of_messages(envelopes.inspect(feed), [F.when(selected, F.col("db_name")).alias("db_name")], settings)
 
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self._lanes.schema).parquet(self._path)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self._lanes.schema).parquet(self._path)
-
-    def _writer(self) -> DataStreamWriter:
-        return self._lanes.writeStream.format("parquet").partitionBy("lane").option("path", self._path)
-
 
 def read_intake(spark: SparkSession, settings: JobSettings) -> DataFrame:
-    """All that a job has taken in so far."""
-    return spark.read.parquet(settings.output_path(_NAME))
+    """All that a job has taken in so far. Before its first message, only the columns that all jobs keep are known."""
+    path = settings.output_path(_NAME)
+    reader = spark.read if jvm.matching_paths(spark, f"{path}/lane=*") else spark.read.schema(_COMMON_COLUMNS)
+    return reader.parquet(path)
 
 
 def list_quarantine(spark: SparkSession, settings: JobSettings) -> DataFrame:

@@ -28,7 +28,7 @@ def keep_live_counts(feed: DataFrame, settings: JobSettings) -> DataFrame:
     def upsert(batch: DataFrame, number: int) -> None:
         table.upsert(_changed_live_rows(table.read(), batch), number)
 
-    run_job(spark, settings, Step("live_counts", lambda: inserts.writeStream.foreachBatch(upsert)))
+    run_job(spark, settings, Step("live_counts", inserts.writeStream.foreachBatch(upsert)))
     return table.read()
 
 

@@ -24,7 +24,7 @@ def keep_mirror(feed: DataFrame, table_dump: DataFrame, settings: JobSettings) -
     def apply(batch: DataFrame, number: int) -> None:
         mirror.upsert(newest_entries(batch), number + 1)
 
-    run_job(spark, settings, Step("mirror", lambda: entries.writeStream.foreachBatch(apply)))
+    run_job(spark, settings, Step("mirror", entries.writeStream.foreachBatch(apply)))
     return live_rows(mirror.read())
 
 
@@ -70,5 +70,5 @@ def keep_typed_mirror(parcel_changes: DataFrame, settings: JobSettings, key: str
         unusable.append(batch.where(F.col("reason").isNotNull()), number)
         mirror.upsert(winners(batch), number)
 
-    run_job(spark, settings, Step("mirror", lambda: judged.writeStream.foreachBatch(apply)))
+    run_job(spark, settings, Step("mirror", judged.writeStream.foreachBatch(apply)))
     return mirror.read().where(~F.col("is_deleted")).select("db_name", key, *values, "lsn")

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedtally.config import JobSettings
+from feedtally.session import session_conf
 from feedtally.workspace import computed_once, is_local
 
 log = logging.getLogger(__name__)
@@ -20,16 +20,19 @@ log = logging.getLogger(__name__)
 # Sessions are merged inside each task before the shuffle, so a busy key sends its sessions and not its rows.
 MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+# A watermark takes effect one batch later, and that batch must not have to wait for more input.
+_CLOSE_WITHOUT_INPUT = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+
 _POLLS_PER_TRIGGER = 10
 _ROWS_PER_FILE = 500_000
 
 
 @dataclass(frozen=True)
 class Step:
-    """One streaming query of a job. ``writer`` is called at each start, after the steps before it have started."""
+    """One streaming query of a job, the Spark settings it needs, and whether the job's clock closes its windows."""
 
     name: str
-    writer: Callable[[], DataStreamWriter]
+    writer: DataStreamWriter
     conf: Mapping[str, str] = field(default_factory=dict)
     on_job_clock: bool = False
 
@@ -37,13 +40,16 @@ class Step:
 def run_job(spark: SparkSession, settings: JobSettings, *steps: Step) -> None:
     """Run the steps, and after a failure resume them from their checkpoints as often as the settings allow.
 
-    A job that follows its source runs all steps side by side until one is stopped. Otherwise each step finishes before
-    the next begins. A step that counts then gets everything at once, in whatever order the step before it read it.
+    Each step works off its backlog before the next begins. The last one, which closes windows, therefore gets all of
+    it at once, in whatever order and portions it was read. A job that follows its source then runs all steps side by
+    side until one is stopped.
     """
+    *earlier, last = steps
     for attempt in range(settings.restarts + 1):
         try:
-            for together in [steps] if settings.follow else [[step] for step in steps]:
-                _run_together(spark, settings, together)
+            for step in earlier:
+                _run_together(spark, settings, [step], follow=False)
+            _run_together(spark, settings, steps if settings.follow else [last], settings.follow)
             return
         except StreamingQueryException:
             if attempt == settings.restarts:
@@ -68,12 +74,12 @@ def each_batch(
     return handle
 
 
-def _run_together(spark: SparkSession, settings: JobSettings, steps: Sequence[Step]) -> None:
+def _run_together(spark: SparkSession, settings: JobSettings, steps: Sequence[Step], follow: bool) -> None:
     watches: list[_Watch] = []
     try:
         for step in steps:
-            waits_for_clock = step.on_job_clock and settings.clock == "wall" and not settings.follow
-            query = _start(spark, settings, step, paced=settings.follow or waits_for_clock)
+            waits_for_clock = step.on_job_clock and settings.clock == "wall" and not follow
+            query = _start(spark, settings, step, paced=follow or waits_for_clock)
             watches.append(_Watch(step.name, query, waits_for_clock))
         while not any(watch.is_done(settings.trigger_seconds / _POLLS_PER_TRIGGER) for watch in watches):
             pass
@@ -83,33 +89,18 @@ def _run_together(spark: SparkSession, settings: JobSettings, steps: Sequence[St
 
 
 def _start(spark: SparkSession, settings: JobSettings, step: Step, paced: bool) -> StreamingQuery:
-    conf = dict(step.conf)
+    conf = {**_CLOSE_WITHOUT_INPUT, **step.conf}
     # Stateful shuffles are not coalesced, and every partition writes files in every batch.
     partitions = settings.state_partitions or (is_local(spark) and spark.sparkContext.defaultParallelism)
     if partitions:
         conf["spark.sql.shuffle.partitions"] = str(partitions)
     pace = f"{int(settings.trigger_seconds * 1_000)} milliseconds"
-    writer = step.writer().option("checkpointLocation", settings.checkpoint_path(step.name))
-    with _session_conf(spark, conf):
+    writer = step.writer.option("checkpointLocation", settings.checkpoint_path(step.name))
+    # A query copies the session's settings as it starts, so they are changed only for that moment.
+    with session_conf(spark, conf):
         return (writer.trigger(processingTime=pace) if paced else writer.trigger(availableNow=True)).start()
 
 
-@contextmanager
-def _session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are changed only for that moment."""
-    before = {key: spark.conf.get(key, None) for key in conf}
-    try:
-        for key, value in conf.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @dataclass
 class _Watch:
     """Follows one query's progress. One that waits for the wall clock is done once it holds no open window."""
@@ -139,7 +130,7 @@ class _Watch:
             if missed := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
                 log.warning(
                     "%s: batch %d had messages for %d windows that were already closed;"
-                    " raise lateness_seconds and recount those days",
+                    " the intake keeps them for a recount, and a greater lateness_seconds would wait for them",
                     self.name,
                     progress.batchId,
                     missed,

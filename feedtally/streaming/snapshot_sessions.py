@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from feedtally.config import Config, JobSettings
 from feedtally.functions import times
@@ -49,9 +48,7 @@ def report_snapshot_sessions(
                 announce(session.message)
         table.append(sessions, number)
 
-    def writer() -> DataStreamWriter:
-        return _closed_sessions(intake.stream(), settings, gap_seconds).writeStream.foreachBatch(each_batch(report))
-
+    writer = _closed_sessions(intake.stream(), settings, gap_seconds).writeStream.foreachBatch(each_batch(report))
     run_job(spark, settings, intake.step, Step("sessions", writer, MERGE_SESSIONS_EARLY, on_job_clock=True))
     return table.read()
 
@@ -63,7 +60,7 @@ def _closed_sessions(messages: DataFrame, settings: JobSettings, gap_seconds: in
 
     message = F.concat(F.lit(MESSAGE_PREFIX), F.col("read_count").cast("string"))
     return (
-        on_clock(messages, F.col("db_name").isNotNull(), settings, _STRETCH)
+        on_clock(messages, settings, _STRETCH)
         .groupBy("db_name", F.session_window("clock", f"{gap_seconds * _STRETCH} seconds"))
         .agg(F.count("*").alias("read_count"))
         .select("db_name", bound("start"), bound("end"), "read_count", message.alias("message"))

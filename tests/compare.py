@@ -1,18 +1,21 @@
-"""Comparing Spark results with DuckDB's, as multisets of rows."""
+"""Getting results out of Spark, and comparing them with DuckDB's as multisets of rows."""
 
 from __future__ import annotations
 
 import json
 from collections import Counter
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedtally import statements
 from feedtally.sources.tables import SCHEMAS
+from tests.builders import frame_of
 
 # Columns that hold JSON, whose spacing, escapes and member order are open.
 JSON_COLUMNS = {"data", "record_json"}
@@ -34,6 +37,7 @@ def query(data_dir: str, statement: str) -> list[dict]:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     expected, actual = run_sql(data_dir, statement), result.toArrow()
+    assert expected.num_rows, "the statement gives no rows, so the comparison would prove nothing"
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     got, wanted = _multiset(actual), _multiset(expected)
@@ -49,6 +53,17 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def column_of(frame: DataFrame, column: str) -> list:
+    """A column's values, sorted with nulls first."""
+    return [value for (value,) in rows_of(frame, column)]
+
+
+def evaluated(spark: SparkSession, expression: Callable[[Column], Column], values: Sequence) -> list:
+    """What ``expression`` makes of each of ``values``, in their order."""
+    rows = frame_of(spark, [(value,) for value in values], "value").select(expression(F.col("value"))).collect()
+    return [result for (result,) in rows]
+
+
 def _multiset(table: pa.Table) -> Counter:
     return Counter(tuple(_comparable(name, value) for name, value in row.items()) for row in table.to_pylist())
 
