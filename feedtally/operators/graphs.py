@@ -57,9 +57,13 @@ def follow_chains(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Replaces each row's ``last`` by that of the row where its chain ends, and adds ``hops``, the links followed. Nodes
     are unique within ``keys``, and chains may merge but have no cycles.
+
+    Links between nodes that sort near each other are first followed inside the tasks. Where links lead to greater
+    nodes, that shortens every chain to at most one link per batch of rows, and spares a dozen passes.
     """
     unfinished = F.col("next").isNotNull()
-    chains = store(links.withColumn("hops", unfinished.cast("bigint")), flag=unfinished)
+    ordered = links.repartitionByRange(*keys, "node").sortWithinPartitions(*keys, "node")
+    chains = store(_follow_in_batches(ordered.withColumn("hops", unfinished.cast("bigint")), keys), flag=unfinished)
     while chains.flagged:
         targets = chains.narrowed(
             lambda rows: rows.select(*keys, F.col("node").alias("next"), F.struct("next", "last", "hops").alias("to"))
@@ -74,6 +78,21 @@ def follow_chains(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     return chains.frame.drop("next")
 
 
+def _follow_in_batches(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def follow(batch: pa.RecordBatch) -> pa.RecordBatch:
+        end, steps = np.arange(len(batch)), np.zeros(len(batch), np.int64)
+        rows = pa.table(batch).append_column("row", pa.array(end.copy()))
+        targets = rows.select([*keys, "node", "row"]).rename_columns([*keys, "next", "target"])
+        inside = rows.select([*keys, "next", "row"]).join(targets, [*keys, "next"], join_type="inner", use_threads=False)
+        end[inside["row"]], steps[inside["row"]] = inside["target"], 1
+        while steps[end].any():
+            end, steps = end[end], steps + steps[end]
+        columns = {name: batch[name].take(end) if name in ("next", "last") else batch[name] for name in batch.schema.names}
+        return pa.record_batch({**columns, "hops": steps + batch["hops"].to_numpy()[end]}, batch.schema)
+
+    return links.mapInArrow(lambda batches: map(follow, batches), links.schema)
+
+
 def _scopes_fit_tasks(graph: Stored, scope: str) -> bool:
     limit = Limits.of(graph.frame.sparkSession).task_edges
     return graph.rows <= limit or graph.frame.groupBy(scope).count().where(F.col("count") > limit).isEmpty()

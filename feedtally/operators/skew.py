@@ -124,7 +124,7 @@ def mark_below(rows: DataFrame, marks: DataFrame, keys: Sequence[str], position:
     Few marks are broadcast as sorted arrays, and the rows aren't shuffled at all. Many are sorted in among the rows.
     """
     marks = store(marks.select(*keys, position).distinct())
-    if marks.fits_broadcast:
+    if marks.fits_broadcast and not _slice_count(marks):
         arrays = marks.frame.groupBy(*keys).agg(F.sort_array(F.collect_list(position)).alias("_marks"))
         joined = rows.join(F.broadcast(arrays), list(keys), "left")
         counted = _count_below(joined, "_marks", F.col(position), "_below", marks.rows)

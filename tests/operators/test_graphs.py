@@ -1,7 +1,10 @@
 from collections import defaultdict
 from random import Random
 
+import pytest
+
 from feedtally.operators.graphs import follow_chains, linked_groups
+from feedtally.session import session_conf
 from tests.builders import frame_of
 from tests.compare import rows_of
 
@@ -29,11 +32,13 @@ def test_groups_equal_plain_merging_for_chains_stars_and_loners(spark, any_limit
     assert sorted(found.values()) == sorted(map(sorted, plain_groups(memberships)))
 
 
-def test_chains_are_followed_to_their_end_also_where_they_merge(spark, any_limits):
+@pytest.mark.parametrize("batch_rows", ["3", "10000"])
+def test_chains_are_followed_to_their_end_also_where_they_merge(spark, any_limits, batch_rows):
     length = 40
     links = [("t", node, node + 1 if node < length else None, f"key{node}") for node in range(length + 1)]
     links += [("t", -node, length - 1, "side") for node in range(1, 100)] + [("u", length, None, "alone")]
 
-    followed = follow_chains(frame_of(spark, links, "table", "node", "next", "last"), ["table"])
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        followed = follow_chains(frame_of(spark, links, "table", "node", "next", "last"), ["table"])
     expected = [("t", node, f"key{length}", length - node if node >= 0 else 2) for node in range(-99, length + 1)]
     assert rows_of(followed, "table", "node", "last", "hops") == [*expected, ("u", length, "alone", 0)]
