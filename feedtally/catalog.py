@@ -10,6 +10,7 @@ from feedtally.streaming import (
     alerts,
     closing_reports,
     commit_counts,
+    ingest,
     insert_counts,
     intake,
     live_counts,
@@ -24,7 +25,8 @@ CONFIGURED_JOBS = (
     insert_counts.count_record_inserts,
     insert_counts.list_corrections,
     snapshot_sessions.size_snapshots,
-    intake.ingest_changes,
+    ingest.archive_feed,
+    ingest.ingest_changes,
     intake.list_quarantine,
     closing_reports.close_days,
     closing_reports.count_sliding,

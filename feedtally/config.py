@@ -86,6 +86,8 @@ class JobSettings:
         trigger_seconds: the pace of micro-batches while following or waiting for the wall clock.
         restarts: how often one run starts again after a failure, ``restart_delay_seconds`` later.
         state_partitions: the number of state stores, fixed by the job's first run.
+        intake_retention_seconds: how long the intake lists a file, by default for ever. Older ones may be expired.
+        count_type: "int", with which a count beyond 32 bits fails the job, or "bigint".
     """
 
     folder: str
@@ -97,10 +99,14 @@ class JobSettings:
     restarts: int = 2
     restart_delay_seconds: float = 2.0
     state_partitions: int | None = None
+    intake_retention_seconds: int | None = None
+    count_type: str = "int"
 
     def __post_init__(self) -> None:
         if self.clock not in ("arrival", "wall"):
             raise ConfigError(f"clock must be 'arrival' or 'wall', not {self.clock!r}")
+        if self.count_type not in ("int", "bigint"):
+            raise ConfigError(f"count_type must be 'int' or 'bigint', not {self.count_type!r}")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, **settings: Any) -> JobSettings:

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob, on any file system that Spark can read."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return [status.getPath().toString() for status in found or ()]
+    """The files and folders that match a glob."""
+    files, glob = _locate(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(glob) or ()]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.isFile(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
 
 
 def is_regex(spark: SparkSession, pattern: str) -> bool:
@@ -40,3 +45,9 @@ def quote_identifier(spark: SparkSession, url: str, name: str) -> str:
 
 def set_property(spark: SparkSession, name: str, value: str) -> None:
     spark._jvm.System.setProperty(name, value)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that Spark would use for ``path``, be it local, HDFS or an object store, and the path in it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

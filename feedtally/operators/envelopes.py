@@ -46,14 +46,22 @@ _TEXTS = {"db_name": "db", "schema_name": "schema", "table_name": "table", "snap
 _NUMBERS = {"tx_id": "txId", "lsn": "lsn", "commit_ms": "ts_ms", "commit_us": "ts_ms"}
 _MEMBERS = {**_TEXTS, **_NUMBERS}
 
+DETAILS = tuple(name for name in _MEMBERS if name not in TABLE)
+
+# The columns of a whole header and their types. An archive stores them, and is then not parsed again.
+HEADER = {**dict.fromkeys(["reason", "op", *_TEXTS], "string"), **dict.fromkeys(_NUMBERS, "bigint")}
+
 
 def inspect(feed: DataFrame, details: Sequence[str] = (), after_type: str | None = None) -> DataFrame:
     """Every message with its decoded header, and the ``reason`` why it is no change event (null if it is one).
 
     With ``after_type``, the new row is decoded in the same pass into a column ``after`` of that type.
     """
-    columns = [*TABLE, *details]
-    members = sorted({f"{_MEMBERS[name]} {'string' if name in _TEXTS else 'bigint'}" for name in columns})
+    columns, message = [*TABLE, *details], [name for name in feed.columns if name not in HEADER]
+    if _has_header(feed) and not after_type:
+        return feed.select(*message, "reason", "op", *columns)
+
+    members = sorted({f"{_MEMBERS[name]} {HEADER[name]}" for name in columns})
     fields = f"op string, source struct<{', '.join(members)}>" + (f", after {after_type}" if after_type else "")
     op, source = F.col("parsed.op"), F.col("parsed.source")
     reason = (
@@ -63,7 +71,7 @@ def inspect(feed: DataFrame, details: Sequence[str] = (), after_type: str | None
         .when(op.isNull() | ~op.isin(*ALL_OPS), BAD_OP)
     )
     return parse_object(feed, "envelope", fields).select(
-        *feed.columns,
+        *message,
         reason.alias("reason"),
         op.alias("op"),
         *(_checked(name, source[_MEMBERS[name]]).alias(name) for name in columns),
@@ -83,7 +91,7 @@ def events(
     The details in ``having`` and ``optional`` are decoded, and events that lack one of the first kind are left out.
     """
     # Inserts and updates together are nearly the whole feed, so the substring test would spare nothing.
-    candidates = feed if {"c", "u"} <= set(ops) else feed.where(may_mention(ops))
+    candidates = feed if {"c", "u"} <= set(ops) or _has_header(feed) else feed.where(may_mention(ops))
     wanted = reduce(and_, (F.col(name).isNotNull() for name in having), is_event(ops))
     return inspect(candidates, [*having, *optional], after_type).where(wanted).drop("reason")
 
@@ -135,6 +143,10 @@ def last_arrival(feed: DataFrame) -> Column:
     return feed.agg(F.max("arrived_at")).scalar()
 
 
+def _has_header(feed: DataFrame) -> bool:
+    return HEADER.keys() <= set(feed.columns)
+
+
 def _checked(name: str, value: Column) -> Column:
     if name == "commit_us":
         return F.when(value.between(1, times.LAST_MICROS // times.MILLISECOND), value) * times.MILLISECOND

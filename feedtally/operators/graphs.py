@@ -79,16 +79,19 @@ def follow_chains(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _follow_in_batches(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    link = [*keys, "next"]
+
     def follow(batch: pa.RecordBatch) -> pa.RecordBatch:
         end, steps = np.arange(len(batch)), np.zeros(len(batch), np.int64)
         rows = pa.table(batch).append_column("row", pa.array(end.copy()))
-        targets = rows.select([*keys, "node", "row"]).rename_columns([*keys, "next", "target"])
-        inside = rows.select([*keys, "next", "row"]).join(targets, [*keys, "next"], join_type="inner", use_threads=False)
+        targets = rows.select([*keys, "node", "row"]).rename_columns([*link, "target"])
+        inside = rows.select([*link, "row"]).join(targets, link, join_type="inner", use_threads=False)
         end[inside["row"]], steps[inside["row"]] = inside["target"], 1
         while steps[end].any():
             end, steps = end[end], steps + steps[end]
-        columns = {name: batch[name].take(end) if name in ("next", "last") else batch[name] for name in batch.schema.names}
-        return pa.record_batch({**columns, "hops": steps + batch["hops"].to_numpy()[end]}, batch.schema)
+        reached = batch.select(["next", "last", "hops"]).take(end)
+        moved = {"next": reached["next"], "last": reached["last"], "hops": steps + reached["hops"].to_numpy()}
+        return pa.record_batch([moved.get(name, batch[name]) for name in batch.schema.names], schema=batch.schema)
 
     return links.mapInArrow(lambda batches: map(follow, batches), links.schema)
 

@@ -1,4 +1,4 @@
-"""Accepted and rejected rows in one table, split by the column ``lane``, so that one pass over the input writes both."""
+"""Accepted and rejected rows in one table, split by the column ``lane``, so that one pass writes both."""
 
 from __future__ import annotations
 

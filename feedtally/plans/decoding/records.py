@@ -16,8 +16,9 @@ from feedtally.sources.tables import read_feed, read_table
 
 def feed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the feed into accepted and quarantined messages, and return the quarantined ones with their reason."""
-    feed = read_feed(spark, data_dir)
-    written = write_table(into_lanes(envelopes.inspect(feed), feed.columns), out_dir, "validated_feed", ["lane"])
+    messages = envelopes.inspect(read_feed(spark, data_dir))
+    lanes = into_lanes(messages, messages.drop(*envelopes.HEADER).columns)
+    written = write_table(lanes, out_dir, "validated_feed", ["lane"])
     return in_lane(written, QUARANTINE).select("message_id", "job_id", "arrived_at", "reason", "envelope")
 
 

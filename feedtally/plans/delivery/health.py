@@ -35,7 +35,7 @@ def capture_job_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_overtaken_rows(feed: DataFrame) -> DataFrame:
-    """The source rows whose newest event in the log is not the one that arrived last. At one instant, the log decides."""
+    """The rows whose newest event in the log is not the one that arrived last. At one instant, the log decides."""
     last = F.max(F.struct("arrived_at", "lsn", "message_id"))
     return (
         envelopes.table_events(feed.where(F.col("row_key").isNotNull()), "rcud", having=["lsn"])

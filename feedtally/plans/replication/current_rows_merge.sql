@@ -8,7 +8,8 @@ versions AS (
 ), newest AS (
     SELECT * FROM versions WHERE row_key IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY db_name, schema_name, table_name, row_key ORDER BY lsn DESC NULLS LAST, message_id DESC, dump_id DESC
+        PARTITION BY db_name, schema_name, table_name, row_key
+        ORDER BY lsn DESC NULLS LAST, message_id DESC, dump_id DESC
     ) = 1
 )
 SELECT * EXCLUDE (op) FROM newest n

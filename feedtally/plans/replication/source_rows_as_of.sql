@@ -1,5 +1,6 @@
 WITH logged AS (
-    SELECT * FROM feed_events WHERE schema_name IS NOT NULL AND lsn IS NOT NULL AND committed_at < TIMESTAMP '2024-03-18'
+    SELECT * FROM feed_events
+    WHERE schema_name IS NOT NULL AND lsn IS NOT NULL AND committed_at < TIMESTAMP '2024-03-18'
 ), truncates AS (
     SELECT db_name, schema_name, table_name, max(lsn) AS truncated_at FROM logged WHERE op = 't' GROUP BY ALL
 ), versions AS (

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from feedtally import jvm
+from feedtally.operators.envelopes import HEADER
 from feedtally.operators.windows import COUNT_COLUMNS
 
+# A table's folder has an entry of this name if its messages are stored with their decoded headers.
+DECODED_MARK = "_decoded"
+
 _PARCEL = (
     "struct<parcel_no string, status string, weight_kg double, fee decimal(10,2), due_on date,"
     " marks array<string>, note string>"
@@ -39,7 +44,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(_schema(spark, data_dir, name)).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +64,17 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream. If it is a folder, files that are added later are taken too, each once."""
-    # A file stream refuses the plain path of a single file, but takes a pattern that matches only that path.
-    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = f"{data_dir}/{name}.parquet"
+    if jvm.is_file(spark, path):
+        # A file stream refuses the plain path of a single file, but takes a pattern that matches only that path.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return file_stream(spark, files_per_batch).schema(_schema(spark, data_dir, name)).parquet(path)
 
 
 def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "change_feed")
+
+
+def _schema(spark: SparkSession, data_dir: str, name: str) -> str:
+    header = HEADER if jvm.matching_paths(spark, f"{data_dir}/{name}.parquet/{DECODED_MARK}") else {}
+    return ", ".join([SCHEMAS[name], *(f"{column} {kind}" for column, kind in header.items())])

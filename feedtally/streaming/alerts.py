@@ -88,7 +88,7 @@ def watch_for_surges(
         .select("db_name", F.unix_micros("window.start").alias("hour_us"), count, F.lit(True).alias("is_new"))
     )
 
-    def judge(closed: DataFrame, number: int) -> None:
+    def raise_alerts(closed: DataFrame, number: int) -> None:
         previous = F.sum(count).over(database.orderBy(hour).rangeBetween(-reach, -1))
         hours = closed.unionByName(baseline.read(), allowMissingColumns=True).withColumns(
             {
@@ -103,7 +103,7 @@ def watch_for_surges(
         alerts.append(surges.withColumn("hour_start", times.from_epoch_micros(hour)), number)
         baseline.replace(hours.where((F.col("since_first") == 0) | (F.col("until_last") < reach)), number)
 
-    step = Step("surge_alerts", closed_hours.writeStream.foreachBatch(each_batch(judge)), on_job_clock=True)
+    step = Step("surge_alerts", closed_hours.writeStream.foreachBatch(each_batch(raise_alerts)), on_job_clock=True)
     run_job(spark, settings, intake.step, step)
     return alerts.read()
 

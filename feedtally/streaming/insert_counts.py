@@ -78,20 +78,20 @@ class CountingJob:
         inserts = messages.where(F.col("db_name").isNotNull())
         clock = times.epoch_micros(envelopes.last_arrival(messages)) - self.settings.lateness_seconds * times.SECOND
         counts = tumbling_counts(inserts, _keys(messages), times.epoch_micros("arrived_at"), self.lengths)
-        whole = _as_table_rows(counts.where(F.col("end_us") <= clock)).drop("emitted_at")
+        whole = self._as_table_rows(counts.where(F.col("end_us") <= clock)).drop("emitted_at")
 
         key = ["db_name", "sink_type", "starts_at"] if "starts_at" in whole.columns else list(COUNT_KEY)
         typed_key = (F.col(name).cast(whole.schema[name].dataType) for name in key)
         written = self._read_counts(like=whole).select(*typed_key, F.col("insert_count").alias("written_count"))
         compared = whole.join(written, key, "left").fillna(0, ["written_count"])
-        return compared.where(F.col("insert_count") != F.col("written_count")).select(*whole.columns, "written_count")
+        return compared.where(F.col("insert_count") > F.col("written_count")).select(*whole.columns, "written_count")
 
     def _run(self, intake: Intake) -> DataFrame:
         closed = self._closed_windows(intake.stream())
         if self.count_database is None:
             step = StreamedTable(closed, self.settings, _COUNTS, on_job_clock=True).step
         else:
-            table = DatabaseCountTable(intake.spark, self.count_database)
+            table = DatabaseCountTable(intake.spark, self.count_database, self.settings.count_type)
             step = Step(_COUNTS, closed.writeStream.foreachBatch(lambda rows, _: table.append(rows)), on_job_clock=True)
         run_job(intake.spark, self.settings, intake.step, step)
         return self._read_counts(like=closed)
@@ -107,7 +107,14 @@ class CountingJob:
             .agg(F.count("*").alias("insert_count"))
             .withColumns({"start_us": F.unix_micros("window.start"), "end_us": F.unix_micros("window.end")})
         )
-        return _as_table_rows(counts, *self.tags)
+        return self._as_table_rows(counts, *self.tags)
+
+    def _as_table_rows(self, counts: DataFrame, *extras: Column) -> DataFrame:
+        """Counts that have a time zone show their bounds in it, and their start in UTC as ``starts_at``."""
+        zone = None
+        if "zone_name" in counts.columns:
+            zone, extras = F.col("zone_name"), (times.from_epoch_micros("start_us").alias("starts_at"), *extras)
+        return count_rows(counts, *extras, zone=zone, count_type=self.settings.count_type)
 
     def _read_counts(self, like: DataFrame) -> DataFrame:
         if self.count_database is None:
@@ -119,13 +126,6 @@ def _keys(messages: DataFrame) -> list[str]:
     return [name for name in ("db_name", "zone_name") if name in messages.columns]
 
 
-def _as_table_rows(counts: DataFrame, *tags: Column) -> DataFrame:
-    """Counts that have a time zone show their bounds in it, and their start in UTC as ``starts_at``."""
-    if "zone_name" not in counts.columns:
-        return count_rows(counts, *tags)
-    return count_rows(counts, times.from_epoch_micros("start_us").alias("starts_at"), *tags, zone=F.col("zone_name"))
-
-
 def count_inserts(
     spark: SparkSession, config: Config, database: str, lengths: Sequence[int] = STANDARD_WINDOWS
 ) -> DataFrame:
@@ -171,6 +171,7 @@ def record_insert_count_job(spark: SparkSession, data_dir: str, database: str =
 
 def wall_clock_insert_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count inserts in 10-second windows of the job's own clock, and return each database's total over them."""
-    job = CountingJob(JobSettings.fresh(spark, "wall-clock-counts", clock="wall"), lengths=[min(STANDARD_WINDOWS)])
-    counts = job.count_feed(stream_feed(spark, data_dir))
+    # A whole archive may be taken in within one window.
+    settings = JobSettings.fresh(spark, "wall-clock-counts", clock="wall", count_type="bigint")
+    counts = CountingJob(settings, lengths=[min(STANDARD_WINDOWS)]).count_feed(stream_feed(spark, data_dir))
     return counts.groupBy("db_name", "sink_type").agg(F.sum("insert_count").alias("insert_count"))

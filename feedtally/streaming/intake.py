@@ -15,9 +15,7 @@ from feedtally import jvm
 from feedtally.config import JobSettings
 from feedtally.operators import envelopes
 from feedtally.operators.lanes import QUARANTINE, in_lane, into_lanes
-from feedtally.operators.records import LOG_DETAILS, change_log_columns
 from feedtally.operators.selection import TableSelection
-from feedtally.streaming.runner import run_job
 from feedtally.streaming.tables import StreamedTable
 
 # What the quarantine keeps of a message, beside its arrival and the reason.
@@ -32,6 +30,8 @@ class Intake(StreamedTable):
 
     def __init__(self, lanes: DataFrame, settings: JobSettings) -> None:
         super().__init__(lanes, settings, _NAME, ["lane"])
+        if settings.intake_retention_seconds is not None:
+            self.step.writer.option("retention", f"{settings.intake_retention_seconds}s")
 
     @classmethod
     def of_messages(cls, inspected: DataFrame, kept: Sequence[Column | str], settings: JobSettings) -> Intake:
@@ -54,20 +54,3 @@ def read_intake(spark: SparkSession, settings: JobSettings) -> DataFrame:
 def list_quarantine(spark: SparkSession, settings: JobSettings) -> DataFrame:
     """Show the messages that a streaming job has set aside, and why."""
     return in_lane(read_intake(spark, settings), QUARANTINE)
-
-
-def ingest_changes(feed: DataFrame, settings: JobSettings) -> DataFrame:
-    """Append a feed to the typed change log, with unusable messages in the quarantine lane, and return that table."""
-    inspected = envelopes.inspect(feed, LOG_DETAILS).withColumn("message", F.col("envelope"))
-    decoded = ("envelope", "op", *envelopes.TABLE, *LOG_DETAILS)
-    events_only = inspected.withColumns({name: F.when(F.col("reason").isNull(), F.col(name)) for name in decoded})
-    lanes = into_lanes(events_only, ["job_id", "row_key", *change_log_columns()], ["message"])
-    intake = Intake(lanes.withColumnRenamed("message", "envelope"), settings)
-    run_job(feed.sparkSession, settings, intake.step)
-    return intake.read()
-
-
-def summarize_ingest(change_log: DataFrame) -> DataFrame:
-    """What has come, per database and change type. Quarantined messages have the type "rejected" and no database."""
-    change_type = F.coalesce("change_type", F.lit("rejected"))
-    return change_log.groupBy("db_name", change_type.alias("change_type")).agg(F.count("*").alias("line_count"))

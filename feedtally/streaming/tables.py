@@ -24,13 +24,13 @@ class StreamedTable:
     ) -> None:
         self.spark = rows.sparkSession
         self._schema = rows.schema
-        self._path = settings.output_path(name)
-        writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", self._path)
+        self.path = settings.output_path(name)
+        writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", self.path)
         self.step = Step(name, writer, **step_options)
 
     def stream(self) -> DataFrame:
-        jvm.make_folder(self.spark, self._path)
-        return self.spark.readStream.schema(self._schema).parquet(self._path)
+        jvm.make_folder(self.spark, self.path)
+        return self.spark.readStream.schema(self._schema).parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(self._path)
+        return self.spark.read.schema(self._schema).parquet(self.path)

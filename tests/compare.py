@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 from collections import Counter
 from collections.abc import Callable, Sequence
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -64,6 +66,12 @@ def evaluated(spark: SparkSession, expression: Callable[[Column], Column], value
     return [result for (result,) in rows]
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _multiset(table: pa.Table) -> Counter:
     return Counter(tuple(_comparable(name, value) for name, value in row.items()) for row in table.to_pylist())
 

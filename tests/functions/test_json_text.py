@@ -24,12 +24,15 @@ def members_of(spark, texts):
     return [row.members for row in with_members(rows, "members", F.col("text")).collect()]
 
 
+def put_together(objects):
+    return [{name: json.loads(token) for name, token in members.items()} for members in objects]
+
+
 @given(objects=OBJECTS, indent=st.sampled_from([None, 1]), ensure_ascii=st.booleans())
 def test_any_object_comes_out_as_it_went_in(spark, objects, indent, ensure_ascii):
     texts = [json.dumps(value, indent=indent, ensure_ascii=ensure_ascii) for value in objects]
     assert evaluated(spark, after, [f'{{"before": {text}, "after" :\n{text},"op":"u"}}' for text in texts]) == texts
-    decoded = [{name: json.loads(token) for name, token in members.items()} for members in members_of(spark, texts)]
-    assert decoded == objects
+    assert put_together(members_of(spark, texts)) == objects
 
 
 def test_a_missing_or_null_member_is_an_empty_object(spark):
@@ -44,10 +47,10 @@ def test_numbers_keep_their_spelling(spark):
 
 
 def test_long_values_and_deep_nesting_are_whole(spark):
-    deep = "[" * 3 * json_text.MAX_DEPTH + "]" * 3 * json_text.MAX_DEPTH
-    rows = [{"long": 'x"\n' * 100_000, "many": list(range(50_000))}, {"first": 1, "deep": json.loads(deep), "last": "z"}]
+    deep = json.loads("[" * 3 * json_text.MAX_DEPTH + "]" * 3 * json_text.MAX_DEPTH)
+    rows = [{"long": 'x"\n' * 100_000, "many": list(range(50_000))}, {"first": 1, "deep": deep, "last": "z"}]
     texts = evaluated(spark, after, [json.dumps({"before": row, "after": row}) for row in rows])
-    assert [{name: json.loads(token) for name, token in members.items()} for members in members_of(spark, texts)] == rows
+    assert put_together(members_of(spark, texts)) == rows
 
 
 def test_kind_and_plain_text(spark):

@@ -35,7 +35,7 @@ def test_labels_change_at_an_hour_and_at_a_day(spark):
 def test_a_zone_changes_how_bounds_are_shown_but_not_where_they_lie(spark):
     rows = count_rows(one_day(spark, 3), zone=F.lit("Asia/Shanghai"))
     assert tuple(rows.columns) == COUNT_COLUMNS
-    assert rows_of(rows.drop("emitted_at")) == [("shop", "1970-01-01 08:00:00.000", "1970-01-02 08:00:00.000", 3, "day")]
+    assert rows.drop("emitted_at").first() == ("shop", "1970-01-01 08:00:00.000", "1970-01-02 08:00:00.000", 3, "day")
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtally.functions import times
+from feedtally.operators.envelopes import ROW
 from feedtally.plans.counting import estimates
 from feedtally.plans.delivery.lateness import approx_lag_quantiles
 from tests.compare import query, rows_of
@@ -59,7 +60,7 @@ def test_changed_rows_are_within_five_percent(spark, data_dir):
 
 def test_every_hot_row_is_found_and_no_cold_one(spark, data_dir, monkeypatch):
     monkeypatch.setattr(estimates, "MERGE_FAN_IN", 2)
-    counted = query(data_dir, f"SELECT db_name, schema_name, table_name, row_key, count(*) FROM ({ROW_CHANGES}) GROUP BY ALL")
+    counted = query(data_dir, f"SELECT {', '.join(ROW)}, count(*) FROM ({ROW_CHANGES}) GROUP BY ALL")
     exact = {tuple(row): count for *row, count in map(dict.values, counted)}
     total = sum(exact.values())
     found = {row[:-1]: row[-1] for row in rows_of(estimates.approx_hot_rows(spark, data_dir))}

@@ -2,17 +2,21 @@ import json
 import os
 import re
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from feedtally.config import SourceSettings
 from feedtally.operators.lanes import ACCEPTED, in_lane
 from feedtally.sources.streams import from_topics, open_feed, topic_options
-from feedtally.streaming.intake import ingest_changes, list_quarantine, summarize_ingest
+from feedtally.streaming.ingest import ingest_changes, summarize_ingest
+from feedtally.streaming.intake import list_quarantine
 from tests.builders import START, envelope, millis
 from tests.compare import rows_of
 
 
 def test_a_subscription_takes_one_database_from_its_beginning():
     options = topic_options(SourceSettings("kafka", topic_prefix="eu.shop", options={"maxOffsetsPerTrigger": "9"}))
-    topics = ["eu.shop.public.items", "__debezium-heartbeat.eu.shop", "eu.shop_old.public.items", "eu_shop.public.items"]
+    topics = ["eu.shop.public.items", "__debezium-heartbeat.eu.shop", "eu.shop2.public.items", "eu_shop.public.items"]
     assert [bool(re.fullmatch(options["subscribePattern"], topic)) for topic in topics] == [True, True, False, False]
     assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("earliest", "9")
 
@@ -33,6 +37,11 @@ def test_topic_records_become_messages_in_the_order_of_their_offsets(spark, feed
     assert other_partition.message_id not in (first.message_id, tombstone.message_id)
 
 
+def test_a_mistyped_data_folder_fails_and_is_not_taken_for_an_empty_feed(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        open_feed(spark, SourceSettings(data_dir=str(tmp_path / "nowhere")))
+
+
 def test_landing_files_are_each_taken_once_however_old_they_are(spark, tmp_path, job_settings):
     landing = tmp_path / "lines"
     landing.mkdir()

@@ -1,18 +1,22 @@
 import datetime as dt
+import time
 from dataclasses import replace
 
 import pytest
 
 from feedtally.config import ConfigError
 from feedtally.operators.selection import Fleet, TableSelection
+from feedtally.session import session_conf
 from feedtally.sinks.database import embedded_database
 from feedtally.sources.tables import read_table
 from feedtally.streaming.insert_counts import CountingJob
-from feedtally.streaming.intake import list_quarantine
+from feedtally.streaming.intake import list_quarantine, read_intake
 from tests.builders import DAY, HOUR, bound, capture_job, heartbeat, message, moment, raw
 from tests.compare import column_of, rows_of
 from tests.streaming.recovery import crashed_before_commit
 
+RETENTION = 3
+
 
 def windows(counts):
     return rows_of(counts, "sink_type", "window_start", "insert_count")
@@ -70,6 +74,16 @@ def test_inserts_for_closed_windows_are_reported_and_can_be_recounted(spark, tab
     assert corrections == [(moment(0), 2, 1), (moment(10), 1, 0)]
 
 
+def test_an_intake_that_forgets_old_files_keeps_their_counts(spark, landing, job_settings):
+    job = CountingJob(replace(job_settings, intake_retention_seconds=RETENTION), lengths=[10])
+    with session_conf(spark, {"spark.sql.streaming.fileSink.log.compactInterval": "2"}):
+        job.count_feed(landing.deliver(message("c", 1)))
+        time.sleep(RETENTION)
+        counts = job.count_feed(landing.deliver(message("c", 2), heartbeat(10)))
+    assert column_of(read_intake(spark, job_settings), "arrived_at") == [moment(2), moment(10)]
+    assert windows(counts) == [("minute", bound(0), 2)] and job.corrections(spark).isEmpty()
+
+
 def test_the_wall_clock_closes_the_last_window_of_an_idle_source(landing, job_settings):
     job, started = CountingJob(replace(job_settings, clock="wall", trigger_seconds=0.2), lengths=[2]), utc_now()
     (first,) = job.count_feed(landing.deliver(message("c", 0), message("c", DAY), message("u"))).collect()
