@@ -88,6 +88,7 @@ class JobSettings:
         state_partitions: the number of state stores, fixed by the job's first run.
         intake_retention_seconds: how long the intake lists a file, by default for ever. Older ones may be expired.
         count_type: "int", with which a count beyond 32 bits fails the job, or "bigint".
+        utc_offset: such as "+08:00", for a count table that shows local times. The windows stay aligned to UTC.
     """
 
     folder: str
@@ -101,12 +102,16 @@ class JobSettings:
     state_partitions: int | None = None
     intake_retention_seconds: int | None = None
     count_type: str = "int"
+    utc_offset: str | None = None
 
     def __post_init__(self) -> None:
         if self.clock not in ("arrival", "wall"):
             raise ConfigError(f"clock must be 'arrival' or 'wall', not {self.clock!r}")
         if self.count_type not in ("int", "bigint"):
             raise ConfigError(f"count_type must be 'int' or 'bigint', not {self.count_type!r}")
+        # In a zone whose clocks go back, two windows would show the same start.
+        if self.utc_offset and not re.fullmatch(r"[+-]\d\d:\d\d", self.utc_offset):
+            raise ConfigError(f"utc_offset must be like '+08:00', not {self.utc_offset!r}")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, **settings: Any) -> JobSettings:

@@ -71,9 +71,14 @@ def bound_text(moment: Column | str) -> Column:
     return F.concat(as_column(moment).cast("string"), F.lit(".000"))
 
 
-def wall_clock_text() -> Column:
-    """The current UTC time as ``yyyy-MM-dd HH:mm:ss``."""
-    return truncate(from_instant(F.current_timestamp()), SECOND).cast("string")
+def in_zone(moment: Column, zone: Column | None) -> Column:
+    """What the clocks of ``zone`` show at ``moment``. Without a zone it stays UTC."""
+    return moment if zone is None else F.convert_timezone(F.lit("UTC"), zone, moment)
+
+
+def wall_clock_text(zone: Column | None = None) -> Column:
+    """The current time, in ``zone`` or UTC, as ``yyyy-MM-dd HH:mm:ss``."""
+    return in_zone(truncate(from_instant(F.current_timestamp()), SECOND), zone).cast("string")
 
 
 def parse_bound(text: Column | str) -> Column:

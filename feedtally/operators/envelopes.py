@@ -65,7 +65,7 @@ def inspect(feed: DataFrame, details: Sequence[str] = (), after_type: str | None
     fields = f"op string, source struct<{', '.join(members)}>" + (f", after {after_type}" if after_type else "")
     op, source = F.col("parsed.op"), F.col("parsed.source")
     reason = (
-        F.when(F.col("envelope").isNull(), TOMBSTONE)
+        F.when(F.col("is_object").isNull(), TOMBSTONE)
         .when(~F.col("is_object"), MALFORMED)
         .when(source["db"].isNull() | source["table"].isNull(), NO_SOURCE)
         .when(op.isNull() | ~op.isin(*ALL_OPS), BAD_OP)

@@ -16,24 +16,26 @@ _FRAME_HEAD, _FRAME_TAIL = '{"items":[', f',{{"{_END}":true}}]}}'
 def parse_object(rows: DataFrame, column: str, fields: str) -> DataFrame:
     """Add ``parsed``, a struct of ``fields``, and ``is_object``: whether ``column`` is exactly one valid JSON object.
 
+    Both are null for a null text.
+
     ``from_json`` ignores whatever follows the first value, so the text is parsed as the first item of a list whose
     second item has to be an end marker. A member of the wrong type becomes null, but flags its row like a syntax
     error does; only flagged rows are parsed again, without any types, to tell the two apart.
     """
     framed = F.concat(F.lit(_FRAME_HEAD), F.col(column), F.lit(_FRAME_TAIL))
 
-    def parse(item: str) -> Column:
-        return F.from_json(framed, f"items array<struct<{item}>>, flawed string", _STRICT)
+    def parse(text: Column, item: str) -> Column:
+        return F.from_json(text, f"items array<struct<{item}>>, flawed string", _STRICT)
 
     items = F.col("_frame.items")
     value, marker = F.get(items, 0), F.get(items, 1)
     is_clean = F.col("_frame.flawed").isNull() & (F.size(items) == 2) & value.isNotNull() & marker[_END]
-    is_well_formed = F.to_json(parse(f"{_END} boolean"), {"ignoreNullFields": "true"}).eqNullSafe(
-        _FRAME_HEAD + "{}" + _FRAME_TAIL
-    )
-    return rows.withColumn("_frame", evaluated_once(parse(f"{fields}, {_END} boolean"))).select(
-        *rows.columns, value.alias("parsed"), F.when(is_clean, True).otherwise(is_well_formed).alias("is_object")
-    )
+    # A flagged row brings its own copy of the text, so the other rows need not carry theirs past the parser.
+    untyped = F.to_json(parse(F.col("_frame.flawed"), f"{_END} boolean"), {"ignoreNullFields": "true"})
+    is_well_formed = untyped.eqNullSafe(_FRAME_HEAD + "{}" + _FRAME_TAIL)
+    is_object = F.when(is_clean, True).when(F.col("_frame").isNotNull(), is_well_formed)
+    framed_rows = rows.withColumn("_frame", evaluated_once(parse(framed, f"{fields}, {_END} boolean")))
+    return framed_rows.select(*rows.columns, value.alias("parsed"), is_object.alias("is_object"))
 
 
 def with_members(rows: DataFrame, name: str, text: Column) -> DataFrame:

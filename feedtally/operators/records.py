@@ -37,7 +37,7 @@ def change_log_columns() -> list[Column | str]:
 
 def inspect_records(records: DataFrame) -> DataFrame:
     """Every relayed change record with its header, and the ``reason`` why it is unusable (null if it is usable)."""
-    reason = F.when(~F.col("is_object"), "malformed").when(F.col("parsed.type").isNull(), "no_type")
+    reason = F.when(~F.col("is_object").eqNullSafe(True), "malformed").when(F.col("parsed.type").isNull(), "no_type")
     return parse_object(records, "record_json", "database string, table string, type string").select(
         *records.columns,
         reason.alias("reason"),

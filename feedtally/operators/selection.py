@@ -40,9 +40,6 @@ class TableSelection:
         return listed if self.database is None else (F.col("db_name") == self.database) & listed
 
 
-EVERY_TABLE = TableSelection(schemas=None)
-
-
 class Fleet:
     """The settings of all capture jobs. They are configuration, so their number is checked before they are loaded."""
 

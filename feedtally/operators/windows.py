@@ -48,18 +48,17 @@ def tumbling_counts(rows: DataFrame, keys: Sequence[str], micros: Column, length
 def count_rows(
     counts: DataFrame, *extras: Column | str, zone: Column | None = None, count_type: str = "int"
 ) -> DataFrame:
-    """Window counts as rows of the count table, stamped with the wall clock. Bounds are shown in ``zone`` or UTC."""
+    """Window counts as rows of the count table, stamped with the wall clock. Times are shown in ``zone`` or UTC."""
 
     def bound(micros: str) -> Column:
-        moment = times.from_epoch_micros(micros)
-        return times.bound_text(moment if zone is None else F.convert_timezone(F.lit("UTC"), zone, moment))
+        return times.bound_text(times.in_zone(times.from_epoch_micros(micros), zone))
 
     return counts.select(
         "db_name",
         bound("start_us").alias("window_start"),
         bound("end_us").alias("window_end"),
         checked_count(count_type).alias("insert_count"),
-        times.wall_clock_text().alias("emitted_at"),
+        times.wall_clock_text(zone).alias("emitted_at"),
         sink_type(F.col("end_us") - F.col("start_us")).alias("sink_type"),
         *extras,
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedtally.config import JobSettings
 from feedtally.functions import times
-from feedtally.operators.selection import EVERY_TABLE
 from feedtally.sinks.versioned import AppendTable, ReplacedTable
 from feedtally.sources.tables import read_table, stream_feed
 from feedtally.streaming.clock import on_clock
@@ -80,7 +79,7 @@ def watch_for_surges(
     baseline = ReplacedTable(spark, settings.output_path("baseline_hours"), _CLOSED_HOURS)
     hour, count = F.col("hour_us"), F.col("insert_count")
     database = Window.partitionBy("db_name")
-    intake = Intake.of_selected(feed, "c", EVERY_TABLE, settings)
+    intake = Intake.of_inserts(feed, settings)
     closed_hours = (
         on_clock(intake.stream(), settings)
         .groupBy("db_name", F.window("clock", "1 hour"))

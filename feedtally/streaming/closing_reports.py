@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from feedtally.config import JobSettings
 from feedtally.functions import times
-from feedtally.operators.selection import EVERY_TABLE
 from feedtally.sources.tables import stream_feed
 from feedtally.streaming.clock import on_clock, window_bound
 from feedtally.streaming.intake import Intake
@@ -72,7 +71,7 @@ def stream_sliding_insert_counts(spark: SparkSession, data_dir: str) -> DataFram
 def _append_closed(
     feed: DataFrame, settings: JobSettings, name: str, report: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    intake = Intake.of_selected(feed, "c", EVERY_TABLE, settings)
+    intake = Intake.of_inserts(feed, settings)
     table = StreamedTable(report(on_clock(intake.stream(), settings)), settings, name, on_job_clock=True)
     run_job(feed.sparkSession, settings, intake.step, table.step)
     return table.read()

@@ -110,8 +110,8 @@ class CountingJob:
         return self._as_table_rows(counts, *self.tags)
 
     def _as_table_rows(self, counts: DataFrame, *extras: Column) -> DataFrame:
-        """Counts that have a time zone show their bounds in it, and their start in UTC as ``starts_at``."""
-        zone = None
+        """Counts with a time zone of their own show their times in it, and their start in UTC as ``starts_at``."""
+        zone = F.lit(self.settings.utc_offset) if self.settings.utc_offset else None
         if "zone_name" in counts.columns:
             zone, extras = F.col("zone_name"), (times.from_epoch_micros("start_us").alias("starts_at"), *extras)
         return count_rows(counts, *extras, zone=zone, count_type=self.settings.count_type)

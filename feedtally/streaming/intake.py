@@ -43,6 +43,14 @@ class Intake(StreamedTable):
         selected = envelopes.is_event(ops) & selection.allows(feed.sparkSession)
         return cls.of_messages(envelopes.inspect(feed), [F.when(selected, F.col("db_name")).alias("db_name")], settings)
 
+    @classmethod
+    def of_inserts(cls, feed: DataFrame, settings: JobSettings) -> Intake:
+        """Like :meth:`of_selected` for all inserts, but without a quarantine, so most other messages aren't parsed."""
+        candidates = feed.withColumn("envelope", F.when(envelopes.may_mention("c"), F.col("envelope")))
+        database = F.when(envelopes.is_event("c"), F.col("db_name")).alias("db_name")
+        messages = envelopes.inspect(candidates).select("arrived_at", database)
+        return cls(into_lanes(messages.withColumn("reason", F.lit(None).cast("string")), messages.columns), settings)
+
 
 def read_intake(spark: SparkSession, settings: JobSettings) -> DataFrame:
     """All that a job has taken in so far. Before its first message, only the columns that all jobs keep are known."""

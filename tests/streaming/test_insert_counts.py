@@ -47,6 +47,14 @@ def test_rows_are_stamped_and_unusable_messages_are_kept_aside(spark, landing, j
     assert kept == [(cut_off["message_id"], "malformed", cut_off["envelope"])]
 
 
+def test_an_offset_shifts_the_shown_times_and_adds_no_column(landing, job_settings):
+    job, ahead = CountingJob(replace(job_settings, utc_offset="+08:00"), lengths=[DAY]), dt.timedelta(hours=8)
+    started = utc_now()
+    (row,) = job.count_feed(landing.deliver(message("c", DAY - 1), heartbeat(DAY))).collect()
+    assert row == ("shop", bound(8 * HOUR), bound(DAY + 8 * HOUR), 1, row.emitted_at, "day")
+    assert started <= dt.datetime.fromisoformat(row.emitted_at) - ahead <= utc_now()
+
+
 def test_a_batch_that_is_repeated_after_a_crash_adds_nothing_to_the_database(spark, landing, job_settings):
     database = embedded_database(spark)
     CountingJob(job_settings, database).count_feed(landing.deliver(message("c", 0), message("c", 11)))
