@@ -22,8 +22,8 @@ FORECAST_FROM = dt.date(2024, 2, 27)
 # A database's present level is read from this many of its last stored hours.
 RECENT_HOURS = 120
 
-# k-means starts afresh, at most this often, until it leaves no more than this share of the variance unexplained.
-CLUSTER_ATTEMPTS = 8
+# k-means starts afresh between these numbers of times, until it leaves at most this share of the variance unexplained.
+MIN_STARTS, MAX_STARTS = 2, 8
 GOOD_ENOUGH_SHARE = 0.7
 
 _HOURS_OF_DAY = range(24)
@@ -130,16 +130,17 @@ def daily_load_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _assign_clusters(days: DataFrame, clusters: int) -> DataFrame:
-    """Add ``cluster_id``. One start of k-means may spend its clusters on days with a spike, hence the attempts."""
+    """Add ``cluster_id``. One start of k-means may spend its clusters on days with a spike, so there are several."""
     if clusters < 2:
         return days.withColumn("cluster_id", F.lit(0))
     variance = sum(days.agg(*(F.var_pop(F.col("shape")[hour]) * F.count("*") for hour in _HOURS_OF_DAY)).first())
     points = days.withColumn("features", array_to_vector("shape"))
     fits = {}
-    for seed in range(CLUSTER_ATTEMPTS):
-        model = KMeans(k=clusters, seed=seed, initSteps=clusters, tol=1e-3).fit(points)
-        empty = clusters - sum(size > 0 for size in model.summary.clusterSizes)
-        fits[empty, model.summary.trainingCost] = model
-        if not empty and model.summary.trainingCost <= GOOD_ENOUGH_SHARE * variance:
+    for start in range(1, MAX_STARTS + 1):
+        # Later starts draw more candidates, which finds rare shapes where nearly all days look alike.
+        model = KMeans(k=clusters, seed=start, initSteps=1 + start, tol=1e-3).fit(points)
+        fits[clusters - sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost] = model
+        empty, cost = min(fits)
+        if start >= MIN_STARTS and not empty and cost <= GOOD_ENOUGH_SHARE * variance:
             break
     return fits[min(fits)].setPredictionCol("cluster_id").transform(points).drop("features")
