@@ -2,7 +2,7 @@
 
 from feedtally.plans.count_table import audits, models, trends, upkeep
 from feedtally.plans.counting import activity, estimates, inserts
-from feedtally.plans.decoding import payloads, records
+from feedtally.plans.decoding import payloads, records, typed_tables
 from feedtally.plans.delivery import health, lateness
 from feedtally.plans.replication import history, mirror, sizes, transactions
 from feedtally.plans.snapshots import coverage, dumps, loads
@@ -62,10 +62,11 @@ ARCHIVE_JOBS = (
     records.typed_envelope_records,
     records.table_selection_report,
     payloads.after_image_fields,
-    payloads.invoice_payload_decode,
     payloads.payload_catalog_check,
     payloads.payload_schema_versions,
     payloads.updated_column_counts,
+    typed_tables.invoice_payload_decode,
+    typed_tables.typed_table_rows,
     inserts.insert_count_backfill,
     inserts.event_time_insert_counts,
     inserts.calendar_insert_counts,

@@ -1,7 +1,4 @@
-"""How typed values travel in payloads.
-
-The decoders take tokens. One of the wrong kind, undecodable or out of range gives null.
-"""
+"""How typed values travel in payloads."""
 
 from __future__ import annotations
 
@@ -14,37 +11,72 @@ from pyspark.sql.types import DataType, DateType, DecimalType, TimestampNTZType,
 
 from feedtally.functions import json_text, times
 
+# The JSON kind in which each type of the column catalog travels.
+JSON_KINDS = {
+    "bigint": "number",
+    "integer": "number",
+    "double": "number",
+    "date": "number",
+    "timestamp": "number",
+    "text": "string",
+    "numeric": "string",
+    "boolean": "boolean",
+    "array": "array",
+    "point": "object",
+}
+
 _PADDED_BASE64 = r"\A(?=.)(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 _SAFE_HEX_DIGITS = 15
 
 
+def decode(token: Column, data_type: str) -> Column:
+    """A token as a value of a type of the column catalog; null if it is of the wrong kind, undecodable or out of range.
+
+    Values of an unknown type become text.
+    """
+    return _DECODERS.get(data_type, json_text.plain_text)(token)
+
+
+def encode(value: Column, data_type: DataType) -> Column:
+    """A typed value in the form that ``to_json`` turns into its payload token."""
+    if isinstance(data_type, DateType):
+        return F.unix_date(value)
+    if isinstance(data_type, TimestampType):
+        return F.unix_micros(value)
+    if isinstance(data_type, TimestampNTZType):
+        return times.epoch_micros(value)
+    if isinstance(data_type, DecimalType):
+        return _encode_numeric(value, data_type.scale)
+    return value
+
+
 def _of_kind(token: Column, kind: str) -> Column:
     return F.when(json_text.kind(token) == kind, token)
 
 
-def decode_bigint(token: Column) -> Column:
+def _decode_bigint(token: Column) -> Column:
     return token.try_cast("bigint")
 
 
-def decode_text(token: Column) -> Column:
+def _decode_text(token: Column) -> Column:
     return F.when(token.startswith('"'), json_text.unquote(token))
 
 
-def decode_date(token: Column) -> Column:
+def _decode_date(token: Column) -> Column:
     """Days since 1970."""
     days = token.try_cast("int")
     return F.date_from_unix_date(F.when(days.between(times.FIRST_DAY, times.LAST_DAY), days))
 
 
-def decode_timestamp(token: Column) -> Column:
+def _decode_timestamp(token: Column) -> Column:
     """Epoch microseconds."""
-    micros = decode_bigint(token)
+    micros = _decode_bigint(token)
     return times.from_epoch_micros(F.when(micros.between(times.FIRST_MICROS, times.LAST_MICROS), micros))
 
 
-def decode_numeric(token: Column) -> Column:
+def _decode_numeric(token: Column) -> Column:
     """Base64 of a big-endian two's-complement number of hundredths, as DECIMAL(12,2)."""
-    text = decode_text(token)
+    text = _decode_text(token)
     digits = F.hex(F.unbase64(F.when(text.rlike(_PADDED_BASE64), text)))
     negative = digits >= "8"
     # Leading digits that only extend the sign carry no value, however many there are.
@@ -55,19 +87,6 @@ def decode_numeric(token: Column) -> Column:
     return (hundredths.cast("decimal(20,0)") / 100).try_cast("decimal(12,2)")
 
 
-def encode(value: Column, data_type: DataType) -> Column:
-    """A typed value in the form that ``to_json`` turns into its payload token."""
-    if isinstance(data_type, DateType):
-        return F.unix_date(value)
-    if isinstance(data_type, TimestampType):
-        return F.unix_micros(value)
-    if isinstance(data_type, TimestampNTZType):
-        return times.epoch_micros(value)
-    if isinstance(data_type, DecimalType):
-        return _encode_numeric(value, data_type.scale)
-    return value
-
-
 def _encode_numeric(value: Column, scale: int) -> Column:
     """Base64 of the digits as a two's-complement integer, in as few bytes as keep its sign. Beyond 64 bits it fails."""
     failure = F.raise_error(F.concat(F.lit("cannot encode a decimal beyond 64 bits: "), value.cast("string")))
@@ -77,29 +96,15 @@ def _encode_numeric(value: Column, scale: int) -> Column:
 
 
 # The decoder for each data type of the column catalog. Arrays and points stay JSON text.
-DECODERS: dict[str, Callable[[Column], Column]] = {
-    "bigint": decode_bigint,
+_DECODERS: dict[str, Callable[[Column], Column]] = {
+    "bigint": _decode_bigint,
     "integer": lambda token: token.try_cast("int"),
     "double": lambda token: token.try_cast("double"),
-    "date": decode_date,
-    "timestamp": decode_timestamp,
-    "text": decode_text,
-    "numeric": decode_numeric,
+    "date": _decode_date,
+    "timestamp": _decode_timestamp,
+    "text": _decode_text,
+    "numeric": _decode_numeric,
     "boolean": lambda token: _of_kind(token, "boolean").cast("boolean"),
     "array": lambda token: _of_kind(token, "array"),
     "point": lambda token: _of_kind(token, "object"),
 }
-
-# The JSON kind in which each of those types travels.
-JSON_KINDS = {
-    "bigint": "number",
-    "integer": "number",
-    "double": "number",
-    "date": "number",
-    "timestamp": "number",
-    "text": "string",
-    "numeric": "string",
-    "boolean": "boolean",
-    "array": "array",
-    "point": "object",
-}

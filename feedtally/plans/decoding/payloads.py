@@ -2,31 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.functions import json_text
-from feedtally.functions.columns import evaluated_once, translated
-from feedtally.functions.encodings import DECODERS, JSON_KINDS
+from feedtally.functions.columns import translated
+from feedtally.functions.encodings import JSON_KINDS
 from feedtally.operators import envelopes
 from feedtally.operators.envelopes import TABLE
 from feedtally.operators.json_rows import with_members
 from feedtally.operators.skew import scan, sum_before
 from feedtally.sources.tables import read_feed, read_table
 
-# The columns of the invoice table and their catalog types.
-INVOICE_COLUMNS = {
-    "id": "bigint",
-    "account_id": "bigint",
-    "status": "text",
-    "amount": "numeric",
-    "due_on": "date",
-    "created_at": "timestamp",
-    "note": "text",
-}
-
 
 def _with_image(events: DataFrame, name: str) -> DataFrame:
     """Add the row ``before`` or ``after`` the change as a map from column name to token."""
@@ -48,25 +35,6 @@ def after_image_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return unfold_new_rows(read_feed(spark, data_dir))
 
 
-def decode_table(feed: DataFrame, schema_name: str, table_name: str, columns: Mapping[str, str]) -> DataFrame:
-    """The reads, inserts and updates of one table, with a struct ``row`` of its ``columns`` (name to catalog type)."""
-    wanted = (F.col("schema_name") == schema_name) & (F.col("table_name") == table_name)
-    events = envelopes.events(feed.where(envelopes.may_mention([table_name])), "rcu").where(wanted)
-    tokens = F.array(*(F.try_element_at("after", F.lit(name)) for name in columns))
-    typed = (DECODERS[kind](F.col("tokens")[index]).alias(name) for index, (name, kind) in enumerate(columns.items()))
-    return (
-        _with_image(events, "after")
-        .withColumn("tokens", evaluated_once(tokens))
-        .select(*events.columns, F.struct(*typed).alias("row"))
-    )
-
-
-def invoice_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull the invoices out of the mixed feed, with real decimals, dates and times."""
-    invoices = decode_table(read_feed(spark, data_dir), envelopes.DEFAULT_SCHEMA, "invoices", INVOICE_COLUMNS)
-    return invoices.select("message_id", "db_name", "row.*").withColumnRenamed("id", "invoice_id")
-
-
 def check_against_catalog(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Count events per table, column and problem.
 

@@ -59,9 +59,9 @@ def heartbeat(at: float, job_id: int = 1) -> dict:
     return raw('{"ts_ms":1}', at, job_id=job_id)
 
 
-def with_payload(after: str, before: str = "null", op: str = "c", table: str = "items") -> dict:
+def with_payload(after: str, before: str = "null", op: str = "c") -> dict:
     """A message whose rows are spelled exactly as given."""
-    source = json.dumps(envelope(table=table)["source"])
+    source = json.dumps(envelope()["source"])
     return raw(f'{{"before":{before},"after":{after},"source":{source},"op":"{op}"}}')
 
 
@@ -88,6 +88,14 @@ def capture_job(job_id: int, db_name: str, schemas: Any = None, patterns: Any =
     return {"job_id": job_id, "db_name": db_name, "slot_name": f"slot_{job_id}", **lists, "host_zone": zone}
 
 
+def catalog(table: str, types: dict[str, str], nullable: Sequence[str] = ()) -> list[dict]:
+    place = {"schema_name": "public", "table_name": table, "is_key": False}
+    return [
+        {"column_id": next(_numbers), **place, "column_name": name, "data_type": kind, "is_nullable": name in nullable}
+        for name, kind in types.items()
+    ]
+
+
 def frame_of(spark: SparkSession, rows: Sequence[tuple], *names: str) -> DataFrame:
     """``rows`` as a DataFrame, with times as TIMESTAMP_NTZ like those of the input tables."""
     table = pa.table(list(map(list, zip(*rows))), names=names)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql.types import DecimalType
 
-from feedtally.functions.encodings import DECODERS, encode
+from feedtally.functions.encodings import decode, encode
 from tests.compare import evaluated
 
 LARGEST = 10**12 - 1
@@ -20,6 +20,10 @@ def in_base64(hundredths, padding=0):
     return base64.b64encode(hundredths.to_bytes(size + padding, signed=True)).decode()
 
 
+def decoded(data_type):
+    return lambda token: decode(token, data_type)
+
+
 def encoded(data_type):
     return lambda text: encode(text.cast(data_type), data_type)
 
@@ -28,7 +32,7 @@ def encoded(data_type):
 @example([0, 1, -1, 127, 128, -128, -129, 240, 255, 256, -256, 4_095, LARGEST, -LARGEST], 0)
 def test_decimals_round_trip(spark, numbers, padding):
     amounts = [Decimal(number) / 100 for number in numbers]
-    assert evaluated(spark, DECODERS["numeric"], [json.dumps(in_base64(n, padding)) for n in numbers]) == amounts
+    assert evaluated(spark, decoded("numeric"), [json.dumps(in_base64(n, padding)) for n in numbers]) == amounts
     assert evaluated(spark, encoded(DecimalType(12, 2)), list(map(str, amounts))) == list(map(in_base64, numbers))
 
 
@@ -54,4 +58,4 @@ def test_a_decimal_too_long_to_encode_fails(spark):
 )
 def test_unusable_tokens_become_null(spark, data_type, token, value, unusable):
     tokens = [token, "null", None, *unusable]
-    assert evaluated(spark, DECODERS[data_type], tokens) == [value] + [None] * (len(tokens) - 1)
+    assert evaluated(spark, decoded(data_type), tokens) == [value] + [None] * (len(tokens) - 1)

@@ -11,7 +11,7 @@ from decimal import Decimal
 from random import Random
 from typing import Any
 
-from tests.builders import DAY, HOUR, capture_job, dumped, envelope, millis, moment, raw, stored_count
+from tests.builders import DAY, HOUR, capture_job, catalog, dumped, envelope, millis, moment, raw, stored_count
 
 # The feed runs through the night of 2024-03-10, in which New York's clocks go forward, and on for some weeks.
 FEED_START = 8 * DAY + 20 * HOUR
@@ -203,9 +203,4 @@ def _jobs() -> list[dict]:
 
 def _catalog() -> list[dict]:
     types = {"id": "bigint", "status": "text", "amount": "numeric", "due_on": "date", "sort.order": "uuid"}
-    columns = [(table, name, kind) for table in ("items", "invoices") for name, kind in types.items()]
-    return [
-        {"column_id": number, "schema_name": "public", "table_name": table, "column_name": name, "data_type": kind}
-        | {"is_nullable": name == "amount", "is_key": name == "id"}
-        for number, (table, name, kind) in enumerate(columns)
-    ]
+    return catalog("items", types, nullable=["amount"]) + catalog("invoices", types)
