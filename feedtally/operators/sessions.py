@@ -31,32 +31,8 @@ def slots(rows: DataFrame, keys: Sequence[str], gap_seconds: int, *measures: Col
 
 def chain_slots(spans: DataFrame, keys: Sequence[str], gap_seconds: Column | int) -> DataFrame:
     """Add ``session_start`` to rows that reach from ``first_us`` to ``last_us``. A distance equal to the gap joins."""
-    first, gap = F.col("first_us"), F.lit(gap_seconds).cast("bigint") * times.SECOND
-    hour = Window.partitionBy(*keys, "_hour").orderBy(first)
-    whole_hour = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    # Inside each hour, find the sessions that start after the hour's first row, its head.
-    inside = (
-        spans.withColumn("_hour", times.floor_to(first, times.HOUR))
-        .withColumn("_reach", F.max("last_us").over(hour.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumns({"_is_head": F.col("_reach").isNull(), "_opened": F.when(first - F.col("_reach") > gap, first)})
-        .withColumns(
-            {
-                "_start": F.max("_opened").over(hour),
-                "_hour_start": F.max("_opened").over(whole_hour),
-                "_hour_reach": F.max("last_us").over(whole_hour),
-            }
-        )
-    )
-
-    # The heads of a key meet, to learn which session they are in. All other rows stay with their hour.
-    heads = Window.partitionBy(*keys, F.when(~F.col("_is_head"), F.col("_hour"))).orderBy(first)
-    opens = F.coalesce(first - F.lag("_hour_reach").over(heads) > gap, F.lit(True))
-    earlier_start = F.max(F.coalesce("_hour_start", "_opened")).over(heads.rowsBetween(Window.unboundedPreceding, -1))
-    linked = inside.withColumn("_opened", F.when(opens, first)).withColumn(
-        "_head_start", F.when(F.col("_is_head"), F.coalesce("_opened", earlier_start))
-    )
-
+    gap = F.lit(gap_seconds).cast("bigint") * times.SECOND
+    linked = _link_hours(_chain_within_hours(spans, keys, gap), keys, gap)
     start = F.coalesce("_start", F.max("_head_start").over(Window.partitionBy(*keys, "_hour")))
     return linked.select(*spans.columns, times.from_epoch_micros(start).alias("session_start"))
 
@@ -71,3 +47,39 @@ def with_session_start(rows: DataFrame, keys: Sequence[str], gap_seconds: int) -
 def _with_slot(rows: DataFrame, gap_seconds: int) -> DataFrame:
     timed = rows.withColumn("arrival_us", times.epoch_micros("arrived_at"))
     return timed.withColumn("slot", times.floor_to("arrival_us", gap_seconds * times.SECOND))
+
+
+def _chain_within_hours(spans: DataFrame, keys: Sequence[str], gap: Column) -> DataFrame:
+    """Find the sessions that open after an hour's first row, its *head*. ``_start`` stays null in the head's session.
+
+    Every row also learns where the last such session of its hour starts, and how far the hour's rows reach.
+    """
+    first = F.col("first_us")
+    so_far = Window.partitionBy(*keys, "_hour").orderBy(first)
+    whole_hour = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opened = F.when(first - F.col("_reach") > gap, first)
+    return (
+        spans.withColumn("_hour", times.floor_to(first, times.HOUR))
+        .withColumn("_reach", F.max("last_us").over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumns(
+            {
+                "_is_head": F.col("_reach").isNull(),
+                "_start": F.max(opened).over(so_far),
+                "_last_start": F.max(opened).over(whole_hour),
+                "_hour_reach": F.max("last_us").over(whole_hour),
+            }
+        )
+    )
+
+
+def _link_hours(chained: DataFrame, keys: Sequence[str], gap: Column) -> DataFrame:
+    """Give each head its ``_head_start``: its own time, or the start of the earlier session that reaches it.
+
+    Only the heads of a key meet. All other rows stay in partitions of their own hour.
+    """
+    first, is_head = F.col("first_us"), F.col("_is_head")
+    heads = Window.partitionBy(*keys, F.when(~is_head, F.col("_hour"))).orderBy(first)
+    continues = first - F.lag("_hour_reach").over(heads) <= gap
+    earlier_start = F.max(F.coalesce("_last_start", "_opened")).over(heads.rowsBetween(Window.unboundedPreceding, -1))
+    opened = chained.withColumn("_opened", F.when(~continues.eqNullSafe(True), first))
+    return opened.withColumn("_head_start", F.when(is_head, F.coalesce("_opened", earlier_start)))

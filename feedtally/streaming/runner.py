@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedtally.config import JobSettings
+from feedtally import jvm
+from feedtally.config import ConfigError, JobSettings
 from feedtally.session import session_conf
 from feedtally.workspace import computed_once, is_local
 
@@ -44,6 +45,8 @@ def run_job(spark: SparkSession, settings: JobSettings, *steps: Step) -> None:
     it at once, in whatever order and portions it was read. A job that follows its source then runs all steps side by
     side until one is stopped.
     """
+    for step in steps:
+        _pair_folder_with_checkpoint(spark, settings, step.name)
     *earlier, last = steps
     for attempt in range(settings.restarts + 1):
         try:
@@ -74,6 +77,19 @@ def each_batch(
     return handle
 
 
+def _pair_folder_with_checkpoint(spark: SparkSession, settings: JobSettings, name: str) -> None:
+    """Refuse to go on with only one of the two. Batches would be taken for already written, or not be read again."""
+    checkpoint, mark = settings.checkpoint_path(name), settings.output_path(f"_started/{name}")
+    if jvm.matching_paths(spark, mark):
+        if not jvm.matching_paths(spark, checkpoint):
+            raise ConfigError(f"{settings.folder} was not written from the checkpoint {checkpoint}; use a new folder")
+    elif jvm.matching_paths(spark, f"{checkpoint}/commits"):
+        raise ConfigError(f"the checkpoint {checkpoint} belongs to another folder than {settings.folder}")
+    else:
+        jvm.make_folder(spark, checkpoint)
+        jvm.make_folder(spark, mark)
+
+
 def _run_together(spark: SparkSession, settings: JobSettings, steps: Sequence[Step], follow: bool) -> None:
     watches: list[_Watch] = []
     try:

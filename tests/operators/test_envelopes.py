@@ -1,4 +1,5 @@
 import json
+from random import Random
 
 import pytest
 
@@ -42,6 +43,25 @@ def test_every_unusable_message_gets_the_first_reason_that_applies(feed_of, deta
     assert dict(rows_of(inspected, "envelope", "reason")) == expected
 
 
+def test_randomly_damaged_envelopes_are_malformed_exactly_if_a_strict_parser_says_so(feed_of):
+    random, pieces = Random(5), [*'{}[]",:\\ \n0-.e\'', "", "null", '"x"', "{}", "\\u0041", "\ufeff"]
+
+    def damaged(text):
+        at = random.randrange(len(text) + 1)
+        return text[:at] + random.choice(pieces) + text[at + random.randrange(3) :]
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    texts = {damaged(damaged(SOUND) if turn % 2 else SOUND) for turn in range(5_000)}
+    inspected = envelopes.inspect(feed_of(*map(raw, texts)), LOG_DETAILS)
+    malformed = {text for text, reason in rows_of(inspected, "envelope", "reason") if reason == "malformed"}
+    assert malformed == {text for text in texts if not is_object(text)}
+
+
 def test_details_of_the_wrong_kind_are_null_and_spoil_nothing_else(feed_of):
     odd = [None, "12", "", 1.5, True, [1], {"a": 1}, 2**63]
     feed = feed_of(*(message(ts_ms=value, lsn=value, txId=-4) for value in odd))

@@ -5,6 +5,7 @@ from itertools import pairwise
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedtally.config import ConfigError
 from feedtally.streaming.runner import Step, run_job
 from tests.builders import message
 
@@ -26,6 +27,15 @@ def test_a_failed_batch_is_run_again_after_the_delay(spark, landing, job_setting
     assert all(later[2] - earlier[2] >= 1 for earlier, later in pairwise(attempts))
 
 
+def test_output_and_checkpoint_can_only_be_resumed_together(spark, landing, job_settings, tmp_path):
+    step, settings = failing_step(landing.deliver(message()), 0, []), replace(job_settings, checkpoint=f"{tmp_path}/a")
+    run_job(spark, settings, step)
+    with pytest.raises(ConfigError, match="use a new folder"):
+        run_job(spark, replace(settings, checkpoint=f"{tmp_path}/b"), step)
+    with pytest.raises(ConfigError, match="another folder"):
+        run_job(spark, replace(settings, folder=f"{tmp_path}/c"), step)
+
+
 def test_the_third_failure_ends_the_job_and_leaves_the_session_as_it_was(spark, landing, job_settings):
     attempts, before = [], spark.conf.getAll
     with pytest.raises(StreamingQueryException, match="the sink is away"):
