@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.operators.skew import join_lookup, min_before, scan
+from feedtally.operators.skew import join_lookup
 from feedtally.workspace import Limits, Stored, store
 
 
@@ -20,11 +20,12 @@ def linked_groups(memberships: DataFrame, scope: str, link: Sequence[str]) -> Da
     across values of ``scope``, nor by a link with a null in it. The nodes of a link are tied to the least of them, so
     a link gives one edge per node and not one per pair.
     """
-    distinct = store(memberships.select(scope, *link, "node").distinct())
-    linking = distinct.narrowed(lambda rows: rows.dropna(subset=list(link)))
-    stars = scan(linking, [scope, *link], ["node"], other=min_before("node"))
-    roots = components(stars.select(scope, "node", "other"), scope)
-    nodes = distinct.frame.select(scope, "node").distinct()
+    members = store(memberships.select(scope, *link, "node"))
+    linking = members.narrowed(lambda rows: rows.dropna(subset=list(link)))
+    extremes = linking.frame.groupBy(scope, *link).agg(F.min("node").alias("other"), F.max("node").alias("greatest"))
+    hubs = extremes.where(F.col("other") != F.col("greatest")).drop("greatest")
+    roots = components(join_lookup(linking, hubs, [scope, *link]).select(scope, "node", "other"), scope)
+    nodes = members.frame.select(scope, "node").distinct()
     return nodes.join(roots, [scope, "node"], "left").withColumn("root", F.coalesce("root", "node"))
 
 

@@ -49,7 +49,14 @@ def join_lookup(
 
 
 class Scan(NamedTuple):
-    """A window function whose result over a whole key can be put together from its results over slices."""
+    """A window function whose result over a whole key can be put together from its results over slices.
+
+    Attributes:
+        value: what the function is applied to.
+        over: applies it in a window, to the rows of a slice as well as to the summaries of a key's slices.
+        summarize: aggregates a slice's values, given their positions, into what the other slices need of it.
+        combine: joins a row's result inside its slice with the one carried over from the other slices.
+    """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
@@ -67,14 +74,12 @@ def _before(value: Column | str, fold: Callable[[Column], Column], combine: Call
 
 
 def max_before(value: Column | str) -> Scan:
+    """The greatest value among the earlier rows."""
     return _before(value, F.max, F.greatest)
 
 
-def min_before(value: Column | str) -> Scan:
-    return _before(value, F.min, F.least)
-
-
 def sum_before(value: Column | str) -> Scan:
+    """The sum over the earlier rows."""
     return _before(value, F.sum, lambda inside, carried: F.coalesce(inside + carried, inside, carried))
 
 

@@ -39,7 +39,7 @@ def with_typed_row(rows: DataFrame, payload: Column, columns: Mapping[str, str])
 
 
 def declared_columns(catalog: DataFrame, schema_name: str, table_name: str) -> dict[str, str]:
-    """The columns of one table and their types, in the catalog's order."""
+    """The columns of one table and their types, in the catalog's order. Only that table's rows are collected."""
     declared = catalog.where(_is_table(schema_name, table_name)).select("column_id", "column_name", "data_type")
     return {name: data_type for _, name, data_type in sorted(declared.collect())}
 

@@ -68,8 +68,14 @@ def group_transactions(feed: DataFrame) -> DataFrame:
     changes = envelopes.table_events(feed, "cud", having=["tx_id"]).withColumnRenamed("tx_id", "node")
     members = store(linked_groups(changes, "db_name", ["schema_name", "table_name", "row_key"]))
     group = ("db_name", "root")
-    groups = members.frame.groupBy(*group).agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return join_lookup(members, groups, group).select("db_name", F.col("node").alias("tx_id"), "group_id", "group_size")
+    groups = members.frame.groupBy(*group).agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    # Most groups are single transactions, which need no lookup.
+    return join_lookup(members, groups.where(F.col("size") > 1), group, "left").select(
+        "db_name",
+        F.col("node").alias("tx_id"),
+        F.coalesce("least", "node").alias("group_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
+    )
 
 
 def transaction_replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:

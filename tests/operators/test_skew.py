@@ -37,7 +37,7 @@ def test_scans_equal_plain_windows(rows, any_limits):
     entry = F.struct("position", "value")
     plain = rows.select(
         "*",
-        *(fold("value").over(before) for fold in (F.max, F.min, F.sum)),
+        *(fold("value").over(before) for fold in (F.max, F.sum)),
         *(shift(entry).over(window) for shift in (F.lag, F.lead)),
     )
     scanned = skew.scan(
@@ -45,7 +45,6 @@ def test_scans_equal_plain_windows(rows, any_limits):
         ["key"],
         ["position"],
         greatest=skew.max_before("value"),
-        least=skew.min_before("value"),
         total=skew.sum_before("value"),
         previous=skew.previous_value(entry),
         following=skew.next_value(entry),

@@ -6,8 +6,8 @@ import pytest
 from feedtally import statements
 from feedtally.config import JobSettings
 from feedtally.plans.counting.inserts import event_time_insert_counts, payload_time_insert_counts
-from feedtally.plans.decoding.payloads import invoice_payload_decode
 from feedtally.plans.decoding.records import envelope_decode, feed_quarantine
+from feedtally.plans.decoding.typed_tables import invoice_payload_decode
 from feedtally.plans.snapshots.coverage import snapshot_marker_audit
 from feedtally.sources.tables import stream_table
 from feedtally.streaming.ingest import archive_feed
