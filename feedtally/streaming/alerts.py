@@ -9,7 +9,7 @@ from feedtally.config import JobSettings
 from feedtally.functions import times
 from feedtally.sinks.versioned import AppendTable, ReplacedTable
 from feedtally.sources.tables import read_table, stream_feed
-from feedtally.streaming.clock import on_clock
+from feedtally.streaming.clock import clock_readings, on_clock
 from feedtally.streaming.intake import Intake
 from feedtally.streaming.runner import MERGE_SESSIONS_EARLY, Step, each_batch, run_job
 
@@ -23,14 +23,16 @@ def watch_for_silence(
 ) -> DataFrame:
     """Keep a table with one alert for each time that a job sent nothing for longer than ``limit_seconds``.
 
-    An alert is "ongoing" as soon as other jobs' messages show that the limit has passed, and "resumed" once the job
-    sends again. A listed job without any message is "never_seen". The state is one row per spell of activity, so one
-    per job and one more per alert. It has no watermark: a straggler still shortens or withdraws its alert.
+    An alert is "ongoing" as soon as the limit has passed, by other jobs' messages or by the wall clock, and "resumed"
+    once the job sends again. A listed job without any message is "never_seen". The state is one row per spell of
+    activity, so one per job and one more per alert. It has no watermark: a straggler still shortens or withdraws its
+    alert.
     """
     spark, limit = feed.sparkSession, limit_seconds * times.SECOND
     table = ReplacedTable(spark, settings.output_path("silence_alerts"), SILENCES)
+    signs_of_life, micros = clock_readings(feed, settings)
     spells = (
-        feed.select("job_id", times.to_instant("arrived_at").alias("arrival"))
+        signs_of_life.select("job_id", F.timestamp_micros(micros).alias("arrival"))
         .groupBy("job_id", F.session_window("arrival", f"{limit_seconds} seconds"))
         .agg(F.unix_micros(F.min("arrival")).alias("first_us"), F.unix_micros(F.max("arrival")).alias("last_us"))
     )
@@ -46,7 +48,7 @@ def watch_for_silence(
 def _silences(spells: DataFrame, capture_jobs: DataFrame, limit: int) -> DataFrame:
     feed_start, now = map(F.lit, spells.agg(F.min("first_us"), F.max("last_us")).first())
     resumed_at = F.lead("first_us").over(Window.partitionBy("job_id").orderBy("first_us"))
-    after_spells = spells.select(
+    after_spells = spells.where(F.col("job_id").isNotNull()).select(
         "job_id",
         F.col("last_us").alias("silent_from"),
         F.coalesce(resumed_at, now).alias("silent_until"),

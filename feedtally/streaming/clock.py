@@ -9,22 +9,26 @@ from feedtally.config import JobSettings
 from feedtally.functions import times
 
 
+def clock_readings(messages: DataFrame, settings: JobSettings) -> tuple[DataFrame, Column]:
+    """The rows that move the job's clock, and its reading for each in epoch microseconds.
+
+    Every message moves the arrival clock, so it runs while only updates or heartbeats come. The wall clock is also
+    moved by one tick per micro-batch, a row of nulls, so it runs while nothing comes at all.
+    """
+    if settings.clock == "arrival":
+        return messages, times.epoch_micros("arrived_at")
+    ticks = messages.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return messages.unionByName(ticks.select(), allowMissingColumns=True), F.unix_micros(F.current_timestamp())
+
+
 def on_clock(messages: DataFrame, settings: JobSettings, stretch: int = 1) -> DataFrame:
     """The messages of an intake that have a ``db_name``, with a watermarked column ``clock`` to build windows on.
 
-    Every message moves the arrival clock, also those that aren't counted, so windows close while only updates or
-    heartbeats come. The wall clock is moved by one tick per micro-batch, so windows close while nothing comes at all.
-
     Watermarks are kept in milliseconds. Windows that can end at any microsecond close exactly on a clock that is
     stretched 1000 times.
     """
-    if settings.clock == "wall":
-        reader = messages.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-        messages = messages.unionByName(reader.load().select(), allowMissingColumns=True)
-        micros = F.unix_micros(F.current_timestamp())
-    else:
-        micros = times.epoch_micros("arrived_at")
-    return watermarked(messages, micros * stretch, F.col("db_name").isNotNull(), settings.lateness_seconds * stretch)
+    rows, micros = clock_readings(messages, settings)
+    return watermarked(rows, micros * stretch, F.col("db_name").isNotNull(), settings.lateness_seconds * stretch)
 
 
 def watermarked(rows: DataFrame, micros: Column, kept: Column, delay_seconds: int) -> DataFrame:
@@ -37,6 +41,6 @@ def watermarked(rows: DataFrame, micros: Column, kept: Column, delay_seconds: in
     return stamped.withWatermark("clock", f"{delay_seconds} seconds").where(kept | never)
 
 
-def window_bound(name: str, window: str = "window") -> Column:
+def window_bound(name: str) -> Column:
     """The ``start`` or ``end`` of a streaming window, in UTC."""
-    return times.from_instant(F.col(window)[name])
+    return times.from_instant(F.col("window")[name])

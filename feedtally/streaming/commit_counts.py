@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.config import JobSettings
+from feedtally.config import ConfigError, JobSettings
 from feedtally.functions import times
 from feedtally.operators import envelopes
 from feedtally.operators.envelopes import ROW
@@ -39,6 +39,8 @@ def count_by_deadline(
     An insert that arrives at or after that deadline goes to the intake's lane "late". That depends on the insert alone,
     not on what was read before it. Returns the written windows together with the number of their late inserts.
     """
+    if settings.clock != "arrival":
+        raise ConfigError("deadlines are compared with arrival times, so this job needs the arrival clock")
     length, wait = length_seconds * times.SECOND, (length_seconds + wait_seconds) * times.SECOND
     arrival, start = times.epoch_micros("arrived_at"), F.col("start_us")
     window = F.when(envelopes.is_event("c"), times.floor_to("commit_us", length))

@@ -1,3 +1,6 @@
+import time
+from dataclasses import replace
+
 from feedtally.sources.tables import read_table
 from feedtally.streaming.alerts import watch_for_silence, watch_for_surges
 from tests.builders import DAY, HOUR, capture_job, heartbeat, message, moment
@@ -18,6 +21,14 @@ def test_a_silence_is_raised_without_the_job_and_closed_when_it_resumes(spark, t
     assert alerts(heartbeat(70, job_id=1), heartbeat(80, job_id=3)) == [(1, moment(0), moment(70), "resumed")]
 
 
+def test_by_the_wall_clock_even_the_only_job_is_missed(spark, empty_dir, landing, job_settings):
+    feed, jobs = landing.deliver(heartbeat(0)), read_table(spark, empty_dir, "capture_jobs")
+    settings = replace(job_settings, clock="wall")
+    assert watch_for_silence(feed, jobs, settings, limit_seconds=1).isEmpty()
+    time.sleep(1)
+    assert rows_of(watch_for_silence(feed, jobs, settings, limit_seconds=1), "job_id", "state") == [(1, "ongoing")]
+
+
 def test_a_surge_is_judged_against_hours_that_earlier_runs_closed(landing, job_settings):
     def inserts(count, at, database):
         return [message("c", at, db=database) for _ in range(count)]

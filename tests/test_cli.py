@@ -53,8 +53,20 @@ def test_a_batch_job_takes_dates_and_saves_its_result(spark, data_dir, tmp_path)
     assert rows_of(spark.read.parquet(str(tmp_path / "result")), "window_start") == [(bound(DAY),)] * 3
 
 
-def test_missing_settings_end_in_a_message_and_not_a_traceback(spark, tmp_path, capsys):
-    (tmp_path / "empty.toml").touch()
+def test_a_result_that_is_not_saved_is_printed(data_dir, capsys):
+    main(["top_tables_daily", data_dir])
+    assert "insert_share" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        (["deliver_counts", "anywhere"], "[count_database]"),
+        (["count_by_deadline"], "needs the arrival clock"),
+        (["list_corrections"], "no message is ever late"),
+    ],
+)
+def test_unfit_settings_end_in_a_message_and_not_a_traceback(settings_file, capsys, command, complaint):
     with pytest.raises(SystemExit) as stop:
-        main(["close_days", "--config", str(tmp_path / "empty.toml")])
-    assert stop.value.code == 2 and "[source]" in capsys.readouterr().err
+        main([*command, "--config", settings_file("job", 'clock = "wall"')])
+    assert stop.value.code == 2 and complaint in capsys.readouterr().err
