@@ -38,6 +38,7 @@ CONFIGURED_JOBS = (
     alerts.watch_for_silence,
     alerts.watch_for_surges,
     inserts.deliver_counts,
+    inserts.export_counts,
     dumps.dump_source_table,
 )
 

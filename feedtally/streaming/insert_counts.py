@@ -24,12 +24,13 @@ from feedtally.streaming.intake import Intake, read_intake
 from feedtally.streaming.runner import Step, run_job
 from feedtally.streaming.tables import StreamedTable
 
-_COUNTS = "counts"
+# Under this name the audits and trend jobs find the counts, with the job's folder as their data folder.
+_COUNT_TABLE = "count_history.parquet"
 
 
 @dataclass(frozen=True)
 class CountingJob:
-    """Counts into ``count_database`` or, without one, the Parquet table ``counts`` in the job's folder.
+    """Counts into ``count_database`` or, without one, the Parquet table ``count_history`` in the job's folder.
 
     ``lengths`` are the window lengths in seconds. ``tags`` are further columns for the rows that this run writes.
     Each ``count_*`` method runs the job and returns the count table.
@@ -89,10 +90,11 @@ class CountingJob:
     def _run(self, intake: Intake) -> DataFrame:
         closed = self._closed_windows(intake.stream())
         if self.count_database is None:
-            step = StreamedTable(closed, self.settings, _COUNTS, on_job_clock=True).step
+            step = StreamedTable(closed, self.settings, _COUNT_TABLE, on_job_clock=True).step
         else:
             table = DatabaseCountTable(intake.spark, self.count_database, self.settings.count_type)
-            step = Step(_COUNTS, closed.writeStream.foreachBatch(lambda rows, _: table.append(rows)), on_job_clock=True)
+            writer = closed.writeStream.foreachBatch(lambda rows, _: table.append(rows))
+            step = Step("count_database", writer, on_job_clock=True)
         run_job(intake.spark, self.settings, intake.step, step)
         return self._read_counts(like=closed)
 
@@ -118,7 +120,7 @@ class CountingJob:
 
     def _read_counts(self, like: DataFrame) -> DataFrame:
         if self.count_database is None:
-            return like.sparkSession.read.schema(like.schema).parquet(self.settings.output_path(_COUNTS))
+            return like.sparkSession.read.schema(like.schema).parquet(self.settings.output_path(_COUNT_TABLE))
         return DatabaseCountTable(like.sparkSession, self.count_database).read()
 
 

@@ -26,7 +26,7 @@ class StreamedTable:
         self._schema = rows.schema
         self.path = settings.output_path(name)
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", self.path)
-        self.step = Step(name, writer, **step_options)
+        self.step = Step(name.removesuffix(".parquet"), writer, **step_options)
 
     def stream(self) -> DataFrame:
         jvm.make_folder(self.spark, self.path)

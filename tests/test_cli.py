@@ -40,7 +40,13 @@ def test_the_counting_job_takes_its_database_as_an_argument_and_the_rest_from_se
     main(["count_inserts", "shop", "--config", config, "--lengths", "10", "86400", "--rows", "0"])
     stored = rows_of(DatabaseCountTable(spark, database).read(), "db_name", "sink_type", "window_start", "insert_count")
     assert stored == [("shop", "day", bound(0), 1), ("shop", "minute", bound(0), 1), ("shop", "minute", bound(DAY), 1)]
-    assert (tmp_path / "shop" / "intake").is_dir() and (tmp_path / "kept" / "counts" / "commits").is_dir()
+    assert (tmp_path / "shop" / "intake").is_dir() and (tmp_path / "kept" / "count_database" / "commits").is_dir()
+
+
+def test_the_folder_of_a_counting_job_is_a_data_folder_for_the_audits(spark, settings_file, tmp_path):
+    main(["count_inserts", "shop", "--config", settings_file("job", ""), "--rows", "0"])
+    main(["count_table_consistency", str(tmp_path / "job"), "--save", str(tmp_path / "result")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result")), "verdict") == [("equal",), ("no_hour_row",)]
 
 
 def test_the_snapshot_job_prints_its_sessions(settings_file, capsys):
