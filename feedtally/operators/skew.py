@@ -25,23 +25,26 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key (``how``: inner, left, left_semi or left_anti).
 
-    A lookup that is measured to be small is broadcast. Otherwise both sides are shuffled, with the rows of each hot
-    key salted over several tasks and its one lookup row repeated for each of them.
+    A lookup that is measured to be small is broadcast. Any other goes through :func:`join_salted`.
     """
     lookup = store(lookup)
     if lookup.fits_broadcast:
         frame = rows.frame if isinstance(rows, Stored) else rows
         return frame.join(F.broadcast(lookup.frame), list(keys), how)
+    return join_salted(rows, lookup.frame, keys, how)
 
+
+def join_salted(rows: DataFrame | Stored, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Shuffle both sides, with the rows of each hot key salted over several tasks and its lookup row in each."""
     rows = store(rows)
     hot = _hot_keys(rows, keys)
     if hot is None:
-        return rows.frame.join(lookup.frame.hint("merge"), list(keys), how)
+        return rows.frame.join(lookup.hint("merge"), list(keys), how)
     slices = F.coalesce("_slices", F.lit(1))
     salt = F.pmod(F.xxhash64(*rows.frame.columns, F.spark_partition_id()), slices)
     salted = rows.frame.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_slices")
     repeated = (
-        lookup.frame.join(F.broadcast(hot), list(keys), "left")
+        lookup.join(F.broadcast(hot), list(keys), "left")
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
         .drop("_slices")
     )
