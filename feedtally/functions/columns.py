@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def evaluated_once(expression: Column) -> Column:
     return F.explode_outer(F.array(expression))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even if the body reads it for every item of an array."""
+    return F.transform(F.array(value), body)[0]
+
+
 def translated(value: Column | str, table: Mapping[str, str]) -> Column:
     """What ``table`` holds for ``value``, or null."""
     literal = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
