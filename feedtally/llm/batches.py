@@ -26,13 +26,24 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], retur
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            starts = offsets_of(pc.binary_length(texts).to_numpy() + ROW_BYTES)[:-1]
-            for first, end in pairwise(run_bounds(starts // slice_bytes)):
-                yield compute(texts[first:end].cast(pa.string()))
+            for part in slices_of(pc.binary_length(texts).to_numpy() + ROW_BYTES, slice_bytes):
+                yield compute(texts[part].cast(pa.string()))
 
     return F.arrow_udf(in_slices, returns)(F.make_valid_utf8(or_empty(text)))
 
 
+def slices_of(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive stretches of items, each of which exceeds ``limit`` by its last item at most."""
+    return [slice(first, end) for first, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // limit).tolist())]
+
+
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of the texts laid end to end, without copying it, and their offsets in that."""
+    _, offset_buffer, data_buffer = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int32, len(texts) + 1, 4 * texts.offset)
+    return np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several runs starts when they are laid end to end, and last their total length."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

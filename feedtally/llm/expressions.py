@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +28,6 @@ def uniform(*values: Column | str, seed: int = 0) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*values, F.lit(seed)), 12) + 0.5) / float(1 << 52)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even if the body reads it for every item of an array."""
-    return F.transform(F.array(value), body)[0]
-
-
 def identity() -> Column:
     """Tells documents apart even if their ``doc_id`` is null or repeated. Never null; equal for repeated rows."""
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text")))

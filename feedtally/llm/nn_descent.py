@@ -85,7 +85,7 @@ def _half_precision(nodes: DataFrame) -> DataFrame:
 
 
 def _decoded(rows: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["code"].to_pylist()), np.float16).astype(np.float32).reshape(len(rows), -1)
+    return np.frombuffer(b"".join(rows["code"].to_numpy()), np.float16).astype(np.float32).reshape(len(rows), -1)
 
 
 def _seed_links(codes: DataFrame, size: int, degree: int) -> DataFrame:

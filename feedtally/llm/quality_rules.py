@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedtally.llm.expressions import WORD, identity, let, or_empty, packed, uniform, unpacked, words
+from feedtally.functions.columns import let
+from feedtally.llm.expressions import WORD, identity, or_empty, packed, uniform, unpacked, words
 from feedtally.llm.tables import read_corpus
 from feedtally.operators.skew import join_lookup
 from feedtally.workspace import materialize, store

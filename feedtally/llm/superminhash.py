@@ -7,9 +7,8 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from feedtally.llm.batches import offsets_of, owners_of, places_in, run_bounds
+from feedtally.llm.batches import bytes_of, offsets_of, owners_of, places_in, run_bounds, slices_of
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GAMMA, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -18,30 +17,47 @@ _GAMMA, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB1331
 _LOWER_HALF = 0xFFFFFFFF
 UNFILLED = np.iinfo(np.uint64).max
 
+# Sets of like size take about as many steps, and are signed together in batches that fit the processor's cache.
+ELEMENTS_AT_ONCE = 8192
+
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Per text, the sorted 64-bit hashes of its distinct runs of ``size`` words, with A to Z in lower case.
 
     A text with fewer words has all of them as its one shingle, and one without words has none.
     """
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    coded = pieces.flatten().cast(pa.binary()).dictionary_encode()
-    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
-    words = distinct[coded.indices.to_numpy()[is_word]]
-    bounds = offsets_of(is_word)[pieces.offsets.to_numpy()]
-
+    words, bounds = _word_hashes(pc.ascii_lower(texts))
     lengths = np.diff(bounds)
-    counts = np.maximum(lengths - size + 1, lengths > 0)
-    owners = owners_of(counts)
-    starts, ends = bounds[owners] + places_in(counts), bounds[owners + 1]
-    shingles = np.zeros(len(starts), np.uint64)
+    # With zeros between the texts, a run that starts in a short text holds nothing of the next.
+    starts = bounds[:-1] + np.arange(len(texts)) * (size - 1)
+    spaced = np.zeros(len(words) + (len(texts) + 1) * (size - 1), np.uint64)
+    spaced[np.arange(len(words)) + owners_of(lengths) * (size - 1)] = words
+    runs = np.zeros(len(spaced) - size + 1, np.uint64)
     for offset in range(size):
-        shingles = _mixed(shingles + words.take(starts + offset, mode="clip") * (starts + offset < ends))
-    ordered = map(np.sort, np.split(shingles, offsets_of(counts)[1:-1]))
+        runs = _mixed(runs + spaced[offset : offset + len(runs)])
+    counts = np.maximum(lengths - size + 1, lengths > 0)
+    ordered = (np.sort(runs[start : start + count]) for start, count in zip(starts, counts, strict=True))
     return [hashes[run_bounds(hashes)[:-1]] for hashes in ordered]
 
 
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, and the number of words before each text and after the last. Words are read 8 bytes at a time."""
+    data, offsets = bytes_of(texts)
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = in_word[1:] & in_word[:-1]
+    continues[offsets] = False
+    starts, ends = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
+
+    lanes = (ends - starts + 7) // 8
+    places = starts.repeat(lanes) + 8 * places_in(lanes)
+    remaining = (ends.repeat(lanes) - places).astype(np.uint64)
+    unaligned = np.ndarray(len(data), "<u8", data.tobytes() + bytes(8), strides=(1,))
+    own_bytes = unaligned[places] << 64 - 8 * np.minimum(remaining, 8)
+    hashes = np.add.reduceat(_mixed(_mixed(own_bytes) + remaining), offsets_of(lanes)[:-1])
+    return hashes, np.searchsorted(starts, offsets)
+
+
 def signatures(sets: Sequence[np.ndarray], slots: int) -> np.ndarray:
     """One row of ``slots`` values per set. Two rows agree in a slot with the probability of their Jaccard similarity.
 
@@ -51,9 +67,17 @@ def signatures(sets: Sequence[np.ndarray], slots: int) -> np.ndarray:
     All elements take a step of their shuffles together. Once a set has filled every slot, no later rank can win, and
     its elements stop: a set of n elements costs n + slots * log(slots) steps.
     """
-    best = np.full((len(sets), slots), UNFILLED)
+    rows = np.empty((len(sets), slots), np.uint64)
     sizes = np.array([len(elements) for elements in sets])
-    elements, owners, unfinished = np.concatenate(sets), owners_of(sizes), np.flatnonzero(sizes)
+    by_size = np.argsort(sizes)
+    for alike in (by_size[part] for part in slices_of(sizes[by_size], ELEMENTS_AT_ONCE)):
+        rows[alike] = _sign(np.concatenate([sets[index] for index in alike]), sizes[alike], slots)
+    return rows
+
+
+def _sign(elements: np.ndarray, sizes: np.ndarray, slots: int) -> np.ndarray:
+    best = np.full((len(sizes), slots), UNFILLED)
+    owners, unfinished = owners_of(sizes), np.flatnonzero(sizes)
     shuffles = None
     for rank in range(slots):
         draws = _mixed(elements + np.uint64((rank + 1) * _GAMMA % (1 << 64)))

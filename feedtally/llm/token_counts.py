@@ -113,7 +113,10 @@ def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     def count(texts: pa.Array) -> pa.Array:
         chunks = pc.ascii_split_whitespace(texts)
         coded = chunks.flatten().dictionary_encode()
-        pieces = [sum(map(automaton.count, _WORD.findall(chunk))) for chunk in coded.dictionary.to_pylist()]
+        pieces = [
+            automaton.count(chunk) if chunk.isalnum() else sum(map(automaton.count, _WORD.findall(chunk)))
+            for chunk in coded.dictionary.to_numpy(zero_copy_only=False)
+        ]
         running = offsets_of(np.array(pieces, np.int32)[coded.indices.to_numpy()])
         return pa.array(np.diff(running[chunks.offsets.to_numpy()]))
 
