@@ -2,7 +2,10 @@
 
 Spark's JSON functions write values out anew, which turns ``1.10`` into ``1.1`` and cuts long decimals down to a
 double. Payloads have to pass through unchanged, so these expressions cut them out of the text. They expect text that
-is already known to be valid JSON. Values nested deeper than ``MAX_DEPTH`` are left to Spark's own functions.
+is already known to be valid JSON.
+
+A single pattern does the cutting wherever it can. A text nested too deeply for it has its brackets counted instead,
+which is slower and gives the same tokens.
 """
 
 from __future__ import annotations
@@ -12,12 +15,15 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_DEPTH = 16
+from feedtally.functions.columns import let
+
+_PATTERN_DEPTH = 16
 
 # Groups repeat possessively, so matching needs no stack however long a value is. Character classes repeat greedily,
 # which the JVM runs as a plain loop.
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _BARE = r"[-+.\w]+"
+_SPACE = " \t\r\n"
 _FILLER = r'[^"\[\]{}]*'
 
 
@@ -31,17 +37,74 @@ def _content(depth: int) -> str:
     return f"{_FILLER}(?:(?:{_STRING}{deeper}){_FILLER})*+"
 
 
-_CONTENT = _content(MAX_DEPTH)
+_CONTENT = _content(_PATTERN_DEPTH)
 _VALUE = f"(?>{_STRING}|{_BARE}|{_bracketed(_CONTENT)})"
 
 
 def object_member(text: Column, name: str) -> Column:
-    """The text of the object under the top-level member ``name``, or ``{}`` if that is null or absent."""
-    quoted = f'"{re.escape(name)}"'
-    others = rf"(?:\s*(?!{quoted}){_STRING}\s*:\s*{_VALUE}\s*,)*+"
-    pattern = rf"\A\s*\{{{others}\s*{quoted}\s*:\s*(?:null|\{{({_CONTENT})\}})"
-    as_written = F.concat(F.lit("{"), F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0), F.lit("}"))
-    return F.coalesce(as_written, F.get_json_object(text, f"$.{name}"), F.lit("{}"))
+    """The text of the object under the top-level member ``name``, or ``{}`` if that is anything else or absent."""
+    content = _matched_member(text, name, rf"(?:null|\{{({_CONTENT})\}})")
+    counted = let(_counted_member(text, name), lambda token: F.when(token.startswith("{"), token))
+    return F.coalesce(F.concat(F.lit("{"), content, F.lit("}")), counted, F.lit("{}"))
+
+
+def member(text: Column, name: str) -> Column:
+    """The token of the top-level member ``name``, or null if there is none."""
+    token = F.coalesce(_matched_member(text, name, f"({_VALUE})"), _counted_member(text, name))
+    return let(token, lambda found: F.when(found != "", found))
+
+
+def _matched_member(text: Column, name: str, value: str) -> Column:
+    """What the group in ``value`` matches in the member: empty if it is absent, null if the pattern can't tell."""
+    spellings = '"' + "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name) + '"'
+    others = rf"(?:\s*(?!{spellings}){_STRING}\s*:\s*{_VALUE}\s*,?)*+"
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A\s*\{{{others}\s*(?:\}}|{spellings}\s*:\s*{value})"), 1), 0)
+
+
+def _counted_member(text: Column, name: str) -> Column:
+    return F.get(F.filter(_entries(text), lambda entry: entry["name"] == name), 0)["token"]
+
+
+def members(text: Column) -> Column:
+    """A map from an object's top-level member names to their tokens, at any depth."""
+    return F.map_from_entries(_entries(text))
+
+
+def _entries(text: Column) -> Column:
+    def paired(parts: Column) -> Column:
+        def entry(token: Column, index: Column) -> Column:
+            return F.struct(unquote(parts[2 * index]).alias("name"), token.alias("token"))
+
+        return F.transform(F.filter(parts, lambda _, index: index % 2 == 1), entry)
+
+    return let(items(text), paired)
+
+
+def items(text: Column) -> Column:
+    """The tokens of an array's items, at any depth. Of an object, these are its names and values in turn."""
+
+    def advance(state: Column, piece: Column) -> Column:
+        depth, place = state["depth"], state["place"] + 1
+        move = F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
+        is_cut = (2 * depth + move == 1) | ((depth == 1) & piece.isin(",", ":"))
+        cuts = F.when(is_cut, F.array_append(state["cuts"], place)).otherwise(state["cuts"])
+        return F.struct((depth + move).alias("depth"), place.alias("place"), cuts.alias("cuts"))
+
+    def cut(pieces: Column) -> Column:
+        def between(cuts: Column) -> Column:
+            def token(end: Column, index: Column) -> Column:
+                return F.btrim(F.array_join(F.slice(pieces, cuts[index] + 1, end - cuts[index] - 1), ""), F.lit(_SPACE))
+
+            return F.transform(F.slice(cuts, 2, F.size(cuts)), token)
+
+        outside = F.expr("struct(0 depth, 0 place, cast(array() AS array<int>) cuts)")
+        return F.aggregate(pieces, outside, advance, lambda state: between(state["cuts"]))
+
+    return F.array_remove(let(_pieces(text), cut), "")
+
+
+def _pieces(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(rf"{_STRING}|{_BARE}|\s+|."), 0)
 
 
 def member_tokens(text: Column) -> Column:
@@ -82,8 +145,8 @@ def same_value(left: Column, right: Column) -> Column:
         F.when(left == right, True)
         .when(kind(left) != kind(right), False)
         .when(left.startswith('"'), unquote(left) == unquote(right))
-        .when(_is_nested(left), _normal_pieces(left) == _normal_pieces(right))
-        .otherwise(_normal_piece(left) == _normal_piece(right))
+        .when(_is_nested(left), canonical(left) == canonical(right))
+        .otherwise(_normal_bare(left) == _normal_bare(right))
     )
 
 
@@ -91,14 +154,29 @@ def _is_nested(token: Column) -> Column:
     return token.startswith("{") | token.startswith("[")
 
 
-def _normal_pieces(token: Column) -> Column:
-    """A variant prints its members sorted and its strings in one way, which leaves only the numbers to normalize."""
-    printed = F.to_json(F.try_parse_json(token))
-    return F.transform(F.regexp_extract_all(printed, F.lit(f"{_STRING}|{_BARE}|."), 0), _normal_piece)
+def canonical(token: Column) -> Column:
+    """A text that is equal for two tokens exactly if they hold one JSON value.
+
+    A variant prints its members sorted and its strings in one way. Numbers pass through it as tagged strings, since it
+    would round them.
+    """
+
+    def tagged(piece: Column) -> Column:
+        return (
+            F.when(piece.startswith('"'), F.overlay(piece, F.lit('"s'), 1, 1))
+            .when(piece.rlike(r"\A[-\d]"), F.concat(F.lit('"n'), _normal_bare(piece), F.lit('"')))
+            .otherwise(F.btrim(piece, F.lit(_SPACE)))
+        )
+
+    protected = F.array_join(F.transform(_pieces(token), tagged), "")
+    return let(protected, lambda text: F.coalesce(F.to_json(F.try_parse_json(text)), text))
 
 
-def _normal_piece(piece: Column) -> Column:
-    """A number becomes its significant digits, all of them, and the double that gives their sign and scale."""
-    digits = F.btrim(F.regexp_replace(piece, r"[-.]|[eE].*", ""), F.lit("0"))
-    scale = (piece.try_cast("double") + 0.0).cast("string")
-    return F.coalesce(F.concat(digits, F.lit("~"), scale), piece)
+def _normal_bare(token: Column) -> Column:
+    """A number becomes its sign, all its significant digits and their power of ten. Other tokens stay as they are."""
+    digits = F.regexp_replace(token, r"[-.]|[eE].*", "")
+    decimals = F.length(F.regexp_extract(token, r"\.(\d+)", 1))
+    exponent = F.coalesce(F.regexp_extract(token, r"[eE](.*)", 1).try_cast("decimal(37,0)"), F.lit(0))
+    power = exponent - decimals + F.length(F.ltrim(digits, F.lit("0")))
+    number = F.concat_ws("~", token.startswith("-").cast("string"), F.btrim(digits, F.lit("0")), power.cast("string"))
+    return F.when(digits.rlike("[1-9]"), number).when(digits.startswith("0"), "0").otherwise(token)

@@ -22,6 +22,9 @@ DAY = 24 * HOUR
 FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 FIRST_MICROS, LAST_MICROS = FIRST_DAY * DAY, (LAST_DAY + 1) * DAY - 1
 
+# The latest time, in the year 294246, that leaves a timestamp room for a window of a year after it.
+LATEST_MICROS = 2**63 - 1 - 366 * DAY
+
 # With a format, which they need only for text, Spark's conversions between its two timestamp types keep the stored
 # microseconds. That takes no time, whereas a cast goes through the session's zone and a subtraction through a calendar.
 _ANY_FORMAT = "yyyy"

@@ -7,7 +7,7 @@ A job asks for those of these *details* that it needs:
     The transaction, and the position in the database's log. Null unless they are integers.
 ``commit_ms``, ``commit_us``
     The commit time since 1970 in milliseconds and microseconds. Null unless it is a positive integer and, for
-    ``commit_us``, which becomes a timestamp, no later than the year 9999.
+    ``commit_us``, one that a timestamp can hold. ``commit_time_audit`` counts the events that lack either, by reason.
 ``snapshot_mark``
     "true" for the rows of a snapshot, "last" for its final row, and "false" for changes.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions import json_text, times
-from feedtally.functions.columns import translated
+from feedtally.functions.columns import evaluated_once, translated
 from feedtally.operators.json_rows import parse_object
 
 # Operation codes of an envelope and the change types they stand for.
@@ -138,6 +138,27 @@ def image(name: str = "after") -> Column:
     return json_text.object_member(F.col("envelope"), name)
 
 
+def unwrap(feed: DataFrame) -> DataFrame:
+    """Replace each message that is wrapped as ``{"schema": ..., "payload": ...}`` by its payload, and its key likewise.
+
+    Bare messages, and texts that aren't valid as a whole, stay as they are. A null payload is a tombstone.
+    """
+    marked = feed.withColumn("_wrapper", F.when(may_mention(["payload"]), F.col("envelope")))
+    payload, key = F.col("_payload"), F.col("row_key")
+    inner_key = F.when(key.contains('"schema"'), json_text.member(key, "payload"))
+    return (
+        parse_object(marked, "_wrapper", "op string")
+        .withColumn("_payload", evaluated_once(F.when(F.col("is_object"), json_text.member(F.col("envelope"), "payload"))))
+        .withColumns(
+            {
+                "envelope": F.when(payload.isNull(), F.col("envelope")).when(payload != "null", payload),
+                "row_key": F.when(payload.isNotNull() & inner_key.startswith("{"), inner_key).otherwise(key),
+            }
+        )
+        .select(*(name for name in feed.columns if name not in HEADER))
+    )
+
+
 def last_arrival(feed: DataFrame) -> Column:
     """How far the clock of an archived feed has come: its greatest arrival time, read from that column alone."""
     return feed.agg(F.max("arrived_at")).scalar()
@@ -149,5 +170,5 @@ def _has_header(feed: DataFrame) -> bool:
 
 def _checked(name: str, value: Column) -> Column:
     if name == "commit_us":
-        return F.when(value.between(1, times.LAST_MICROS // times.MILLISECOND), value) * times.MILLISECOND
+        return F.when(value.between(1, times.LATEST_MICROS // times.MILLISECOND), value) * times.MILLISECOND
     return F.when(value > 0, value) if name == "commit_ms" else value

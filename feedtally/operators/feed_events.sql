@@ -8,7 +8,7 @@ SELECT *,
     CASE WHEN json_type(doc, '$.source.ts_ms') = 'UBIGINT'
         THEN nullif(try_cast(doc ->> '$.source.ts_ms' AS BIGINT), 0)
     END AS commit_ms,
-    epoch_ms(CASE WHEN commit_ms < epoch_ms(TIMESTAMP '10000-01-01') THEN commit_ms END) AS committed_at,
+    epoch_ms(CASE WHEN commit_ms <= 9223340414454775 THEN commit_ms END) AS committed_at,
     if(json_type(doc, '$.source.txId') LIKE '%BIGINT', try_cast(doc ->> '$.source.txId' AS BIGINT), NULL) AS tx_id,
     if(json_type(doc, '$.source.lsn') LIKE '%BIGINT', try_cast(doc ->> '$.source.lsn' AS BIGINT), NULL) AS lsn,
     CASE WHEN json_type(doc, '$.before') = 'OBJECT' THEN json_extract(doc, '$.before') END AS old_row,

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions import json_text
 from feedtally.functions.columns import evaluated_once
 
+# The options that lift the JSON parser's limits on depth and length.
+UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
-_END = "_end_of_text"
+
+# Drawn anew in every process, so that no message can hold it.
+_END = f"_{secrets.token_hex(8)}"
 _FRAME_HEAD, _FRAME_TAIL = '{"items":[', f',{{"{_END}":true}}]}}'
 
 
@@ -25,7 +32,7 @@ def parse_object(rows: DataFrame, column: str, fields: str) -> DataFrame:
     framed = F.concat(F.lit(_FRAME_HEAD), F.col(column), F.lit(_FRAME_TAIL))
 
     def parse(text: Column, item: str) -> Column:
-        return F.from_json(text, f"items array<struct<{item}>>, flawed string", _STRICT)
+        return F.from_json(text, f"items array<struct<{item}>>, flawed string", _STRICT | UNLIMITED)
 
     items = F.col("_frame.items")
     value, marker = F.get(items, 0), F.get(items, 1)
@@ -41,8 +48,7 @@ def parse_object(rows: DataFrame, column: str, fields: str) -> DataFrame:
 def with_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add ``name``: a map from the top-level member names of the valid JSON object ``text`` to their tokens."""
     as_written = F.map_from_arrays("_names", "_tokens")
-    rewritten = F.transform_values(F.from_json("_text", "map<string,variant>"), lambda _, value: F.to_json(value))
-    members = F.when(F.size("_names") == F.size("_tokens"), as_written).otherwise(rewritten)
+    members = F.when(F.size("_names") == F.size("_tokens"), as_written).otherwise(json_text.members(F.col("_text")))
     return (
         rows.withColumn("_text", text)
         .withColumns({"_names": F.json_object_keys("_text"), "_tokens": json_text.member_tokens(F.col("_text"))})

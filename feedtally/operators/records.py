@@ -7,18 +7,35 @@ from pyspark.sql import functions as F
 
 from feedtally.functions import times
 from feedtally.operators import envelopes
-from feedtally.operators.json_rows import parse_object
+from feedtally.operators.json_rows import UNLIMITED, parse_object
 
 # The details that have to be decoded for the change log.
 LOG_DETAILS = ("commit_us", "tx_id", "lsn")
 
 
-def record_json() -> Column:
-    """An event as the change record that consumers read: ``database``, ``table``, ``type`` and the nested ``data``."""
+def record_json(data: Column | None = None) -> Column:
+    """An event as the change record that consumers read: ``database``, ``table``, ``type`` and the nested ``data``.
+
+    By default that is the event's new row, as it was written.
+    """
+    data = envelopes.image() if data is None else data
     header = F.struct(
         F.col("db_name").alias("database"), F.col("table_name").alias("table"), envelopes.change_type().alias("type")
     )
-    return F.concat(F.rtrim(F.to_json(header), F.lit("}")), F.lit(',"data":'), envelopes.image(), F.lit("}"))
+    return F.concat(F.rtrim(F.to_json(header), F.lit("}")), F.lit(',"data":'), data, F.lit("}"))
+
+
+def as_consumed(records: DataFrame) -> DataFrame:
+    """Written change records with their first three members, and the number of those in ``data``, read back."""
+    parsed = F.from_json("record_json", "database string, table string, type string, data map<string,string>", UNLIMITED)
+    return records.withColumn("record", parsed).select(
+        *records.drop("record_json").columns,
+        F.col("record.database").alias("db_name"),
+        F.col("record.table").alias("table_name"),
+        F.col("record.type").alias("change_type"),
+        F.size("record.data").alias("data_members"),
+        "record_json",
+    )
 
 
 def change_log_columns() -> list[Column | str]:

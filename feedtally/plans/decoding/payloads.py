@@ -48,7 +48,7 @@ def check_against_catalog(feed: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy(*TABLE, shape.alias("shape"))
         .agg(F.count("*").alias("event_count"), F.min("arrived_at").alias("first_seen"))
     )
-    rule = F.struct(translated("data_type", JSON_KINDS).alias("kind"), "is_nullable")
+    rule = F.struct(translated(F.substring_index("data_type", "(", 1), JSON_KINDS).alias("kind"), "is_nullable")
     declared = catalog.groupBy("schema_name", "table_name").agg(
         F.map_from_entries(F.collect_set(F.struct("column_name", rule))).alias("rules")
     )
@@ -79,7 +79,7 @@ def payload_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_layouts(feed: DataFrame) -> DataFrame:
     """The sets of columns that each table's events have had, numbered in the order in which they first came."""
     layouts = (
-        envelopes.table_events(feed, after_type="map<string,variant>")
+        envelopes.table_events(feed, after_type="map<string,string>")
         .where(F.size("after") > 0)
         .groupBy(*TABLE, F.sort_array(F.map_keys("after")).alias("column_names"))
         .agg(

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from feedtally.operators import envelopes
 from feedtally.operators.lanes import ACCEPTED, QUARANTINE, in_lane, into_lanes
-from feedtally.operators.records import LOG_DETAILS, change_log_columns, record_json
+from feedtally.operators.records import LOG_DETAILS, as_consumed, change_log_columns, record_json
 from feedtally.operators.selection import Fleet
 from feedtally.sinks.folders import write_table
 from feedtally.sources.tables import read_feed, read_table
@@ -33,15 +33,7 @@ def change_record_export(spark: SparkSession, data_dir: str, out_dir: str | None
     record = F.when(F.col("reason").isNull(), record_json()).alias("record_json")
     lanes = into_lanes(envelopes.inspect(read_feed(spark, data_dir)), ["message_id", record], ["envelope"])
     records = in_lane(write_table(lanes, out_dir, "exported_records", ["lane"]), ACCEPTED)
-    parsed = F.from_json("record_json", "database string, table string, type string, data map<string,variant>")
-    return records.withColumn("record", parsed).select(
-        "message_id",
-        F.col("record.database").alias("db_name"),
-        F.col("record.table").alias("table_name"),
-        F.col("record.type").alias("change_type"),
-        F.size("record.data").alias("data_members"),
-        "record_json",
-    )
+    return as_consumed(records.select("message_id", "record_json"))
 
 
 def records_from_typed(changes: DataFrame) -> DataFrame:

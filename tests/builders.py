@@ -65,6 +65,18 @@ def with_payload(after: str, before: str = "null", op: str = "c") -> dict:
     return raw(f'{{"before":{before},"after":{after},"source":{source},"op":"{op}"}}')
 
 
+def wrapped(payload: str, columns: Sequence[dict] = ()) -> str:
+    """The text of an envelope together with a schema that declares ``columns`` for its new row."""
+    schema = {"fields": [{"field": "before", "type": "struct"}, {"field": "after", "type": "struct", "fields": columns}]}
+    return f'{{"schema":{json.dumps(schema)},"payload":{payload}}}'
+
+
+def topic_record(value: str | None, at: float = 0, **columns: Any) -> dict:
+    number = next(_numbers)
+    place = {"topic": "shop.public.items", "partition": 0, "offset": number, "delivery_no": 1}
+    return {"record_id": number, **place, "timestamp": moment(at), "key": None, "value": value, **columns}
+
+
 def dumped(key: str | None, row: str = "{}", table: str = "items") -> dict:
     place = {"db_name": "shop", "schema_name": "public", "table_name": table}
     return {"dump_id": next(_numbers), **place, "row_key": key, "row_json": row, "dumped_at": moment(-DAY)}

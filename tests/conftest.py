@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtally.config import JobSettings
@@ -14,9 +14,15 @@ from feedtally.sources.tables import read_feed
 from tests.builders import Landing, write_tables
 from tests.odd_tables import odd_tables
 
-# Every example is a Spark job, so there are few of them and each holds many rows.
+# Every example is a Spark job, so there are few of them, each holds many rows, and a failing one isn't shrunk.
 settings.register_profile(
-    "spark", max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 
@@ -39,6 +45,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to run the tests on the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

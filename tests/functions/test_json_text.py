@@ -1,5 +1,6 @@
 import json
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ def test_any_object_comes_out_as_it_went_in(spark, objects, indent, ensure_ascii
     texts = [json.dumps(value, indent=indent, ensure_ascii=ensure_ascii) for value in objects]
     assert evaluated(spark, after, [f'{{"before": {text}, "after" :\n{text},"op":"u"}}' for text in texts]) == texts
     assert put_together(members_of(spark, texts)) == objects
+    assert evaluated(spark, json_text.members, texts) == members_of(spark, texts)
 
 
 def test_a_missing_or_null_member_is_an_empty_object(spark):
@@ -47,12 +49,27 @@ def test_numbers_keep_their_spelling(spark):
 
 
 def test_long_values_and_deep_nesting_are_whole(spark):
-    deep = json.loads("[" * 3 * json_text.MAX_DEPTH + "]" * 3 * json_text.MAX_DEPTH)
+    deep = json.loads("[" * 48 + "]" * 48)
     rows = [{"long": 'x"\n' * 100_000, "many": list(range(50_000))}, {"first": 1, "deep": deep, "last": "z"}]
     texts = evaluated(spark, after, [json.dumps({"before": row, "after": row}) for row in rows])
     assert put_together(members_of(spark, texts)) == rows
 
 
+@pytest.mark.parametrize("depth", [1, 17, 200, 3_000])
+def test_numbers_stay_exact_beside_any_nesting_and_under_any_spelling_of_the_name(spark, depth):
+    tokens = {"p": "1.10", "deep": '{"a": [' * depth + '2.50, "]}\\""' + "]}" * depth, "q": "0.12345678901234567890123"}
+    row = "{ " + " , ".join(f'"{name}" : {token}' for name, token in tokens.items()) + "}"
+    texts = [f'{{"before":{row},"{name}":{row}}}' for name in ("after", "aft\\u0065r", "\\u0061fte\\u0072")]
+    assert evaluated(spark, after, [*texts, f'{{"before":{row}}}', f'{{"x":{row},"after":null}}']) == [row] * 3 + ["{}"] * 2
+    assert members_of(spark, [row]) == [tokens]
+
+
+def test_a_member_is_any_token_and_an_array_has_items(spark):
+    texts = ['{"x":1,"p": 1.50 }', '{"p":null}', '{"x":{"p":1}}', "{}"]
+    assert evaluated(spark, lambda text: json_text.member(text, "p"), texts) == ["1.50", "null", None, None]
+    assert evaluated(spark, json_text.items, ['[1.0, "a,b" ,[2, {"c":3}]]', "[ ]"]) == [["1.0", '"a,b"', '[2, {"c":3}]'], []]
+
+
 def test_kind_and_plain_text(spark):
     cases = {
         '" a\\"b\\u00e9 "': ("string", ' a"bé '),
@@ -73,6 +90,8 @@ def test_values_are_compared_whatever_their_spelling(spark):
         ["1", "1.0"],
         ["100", "1e2"],
         ["0", "-0.0"],
+        ["0.012e+3", "12"],
+        ['["\\u00e9", 1e400]', '["é",10E399]'],
         ['"é"', '"\\u00e9"'],
         ['{"a":1,"b":[2.50]}', '{ "b":[2.5], "a":1e0 }'],
     ]
@@ -85,6 +104,9 @@ def test_values_are_compared_whatever_their_spelling(spark):
         ["[1,2]", "[2,1]"],
         ['["1.0"]', '["1"]'],
         ['{"a":null}', "{}"],
+        ["1e400", "1e401"],
+        ["[1]", '["1"]'],
+        [f"[0.{'1' * 50}]", f"[0.{'1' * 49}2]"],
         ["9007199254740993", "9007199254740992"],
     ]
     verdicts = evaluated(spark, lambda pair: json_text.same_value(pair[0], pair[1]), same + different)

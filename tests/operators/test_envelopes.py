@@ -6,7 +6,7 @@ import pytest
 from feedtally.operators import envelopes
 from feedtally.operators.records import LOG_DETAILS, inspect_records, record_json
 from feedtally.sources.tables import read_table
-from tests.builders import START, envelope, message, raw, with_payload
+from tests.builders import START, envelope, message, raw, with_payload, wrapped
 from tests.compare import column_of, rows_of
 
 SOUND = json.dumps(envelope("c", after={"id": 1}, lsn=5))
@@ -19,6 +19,8 @@ REJECTED = {
         *(SOUND[:length] for length in range(1, len(SOUND), 7)),
         *(SOUND + tail for tail in ("}", "]", ",", " x", SOUND, "," + SOUND, ',"op":"c"')),
         f"[{SOUND}]",
+        SOUND + ',{"_end_of_text":true}]} garbage',
+        SOUND + ",{}]}",
         SOUND.replace("5", "5x"),
         SOUND.replace('"id"', '"i\nd"'),
         SOUND.replace('"id"', '"\\x"'),
@@ -31,6 +33,7 @@ REJECTED = {
         json.dumps(envelope("m", table=None)),
         json.dumps({"after": envelope()}),
         SOUND.replace("source", "Source"),
+        wrapped(SOUND),
     ],
     "bad_op": [json.dumps(envelope(op, after={"op": "c"})) for op in (None, "", "C", "c ", "create", "cu")],
 }
@@ -38,7 +41,8 @@ REJECTED = {
 
 @pytest.mark.parametrize("details", [(), LOG_DETAILS])
 def test_every_unusable_message_gets_the_first_reason_that_applies(feed_of, details):
-    expected = {text: reason for reason, texts in REJECTED.items() for text in texts} | {f" {SOUND}\r\n": None}
+    expected = {text: reason for reason, texts in REJECTED.items() for text in texts}
+    expected |= dict.fromkeys([f" {SOUND}\r\n", SOUND[:-1] + ',"_end_of_text":1}'])
     inspected = envelopes.inspect(feed_of(*map(raw, expected)), details)
     assert dict(rows_of(inspected, "envelope", "reason")) == expected
 
@@ -71,9 +75,20 @@ def test_details_of_the_wrong_kind_are_null_and_spoil_nothing_else(feed_of):
 
 
 def test_commit_times_must_be_positive_and_fit_a_timestamp(feed_of):
-    feed = feed_of(*(message(ts_ms=value) for value in (-1, 0, 1, 2**62)))
+    feed = feed_of(*(message(ts_ms=value) for value in (-1, 0, 1, 10**15, 2**62)))
     events = envelopes.events(feed, optional=["commit_ms", "commit_us"])
-    assert rows_of(events, "commit_ms", "commit_us") == [(None, None), (None, None), (1, 1_000), (2**62, None)]
+    expected = [(None, None), (None, None), (1, 1_000), (10**15, 10**18), (2**62, None)]
+    assert rows_of(events, "commit_ms", "commit_us") == expected
+
+
+def test_unwrapping_takes_the_top_level_payload_of_valid_texts_only(feed_of):
+    with_column = json.dumps(envelope(after={"payload": {"op": "d"}}))
+    unchanged = [SOUND, with_column, wrapped(SOUND)[:-1], wrapped(SOUND) + "x", None]
+    expected = {wrapped(with_column): with_column, wrapped("null"): None, f'{{"p\\u0061yload": {SOUND}}}': SOUND}
+    expected |= dict(zip(unchanged, unchanged))
+    messages = envelopes.unwrap(feed_of(*(raw(text, key=wrapped('{"id":1}')) for text in expected))).orderBy("message_id")
+    assert [row.envelope for row in messages.collect()] == list(expected.values())
+    assert messages.first().row_key == '{"id":1}'
 
 
 def test_the_substring_test_neither_loses_escaped_codes_nor_admits_lookalikes(feed_of):
@@ -100,7 +115,8 @@ def test_change_records_have_four_members_and_name_the_operation(feed_of):
 
 
 def test_payloads_pass_through_unchanged(feed_of):
-    payload = '{"price": 12345678901234567890.10, "source":{"db":"other"},"op":"d"}'
+    extremes = f'"deep":{"[" * 2_000}{"]" * 2_000},"long":{"7" * 2_000}'
+    payload = '{"price": 12345678901234567890.10, "source":{"db":"other"},"op":"d",' + extremes + "}"
     events = envelopes.events(feed_of(with_payload(payload)))
     assert rows_of(events.select("op", "db_name", envelopes.image())) == [("c", "shop", payload)]
 
