@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, TimestampNTZType, TimestampType
 
 from feedtally.functions import json_text, times
+from feedtally.functions.columns import let
 
 # The JSON kind in which each type of the column catalog travels.
 JSON_KINDS = {
@@ -26,7 +28,17 @@ JSON_KINDS = {
 }
 
 _PADDED_BASE64 = r"\A(?=.)(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
-_SAFE_HEX_DIGITS = 15
+_NUMERIC = re.compile(r"numeric(?:\((\d+), *(\d+)\))?")
+_HEX = "0123456789ABCDEF"
+
+# A plain ``numeric`` of the catalog travels as hundredths. ``numeric(p,s)`` travels with its own scale.
+PLAIN_NUMERIC = DecimalType(38, 2)
+
+
+def decimal_type(data_type: str) -> DecimalType | None:
+    """The Spark type of a ``numeric`` type of the column catalog; ``None`` for any other."""
+    match = _NUMERIC.fullmatch(data_type)
+    return match and (DecimalType(int(match[1]), int(match[2])) if match[1] else PLAIN_NUMERIC)
 
 
 def decode(token: Column, data_type: str) -> Column:
@@ -34,11 +46,16 @@ def decode(token: Column, data_type: str) -> Column:
 
     Values of an unknown type become text.
     """
+    if decimal := decimal_type(data_type):
+        return decimal_text(token, F.lit(decimal.scale)).try_cast(decimal)
     return _DECODERS.get(data_type, json_text.plain_text)(token)
 
 
-def encode(value: Column, data_type: DataType) -> Column:
-    """A typed value in the form that ``to_json`` turns into its payload token."""
+def encode(value: Column, data_type: DataType, declared: str = "numeric") -> Column:
+    """A typed value in the form that ``to_json`` turns into its payload token.
+
+    A decimal gets the scale that its ``declared`` catalog type is decoded with. If that would change it, the job fails.
+    """
     if isinstance(data_type, DateType):
         return F.unix_date(value)
     if isinstance(data_type, TimestampType):
@@ -46,7 +63,7 @@ def encode(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, TimestampNTZType):
         return times.epoch_micros(value)
     if isinstance(data_type, DecimalType):
-        return _encode_numeric(value, data_type.scale)
+        return _encode_decimal(value, data_type, decimal_type(declared) or PLAIN_NUMERIC)
     return value
 
 
@@ -74,25 +91,69 @@ def _decode_timestamp(token: Column) -> Column:
     return times.from_epoch_micros(F.when(micros.between(times.FIRST_MICROS, times.LAST_MICROS), micros))
 
 
-def _decode_numeric(token: Column) -> Column:
-    """Base64 of a big-endian two's-complement number of hundredths, as DECIMAL(12,2)."""
-    text = _decode_text(token)
-    digits = F.hex(F.unbase64(F.when(text.rlike(_PADDED_BASE64), text)))
-    negative = digits >= "8"
-    # Leading digits that only extend the sign carry no value, however many there are.
-    significant = F.regexp_replace(digits, r"\A(?:0++|F++)", "")
-    short = F.when(F.length(significant) <= _SAFE_HEX_DIGITS, significant)
-    sign_weight = F.call_function("shiftleft", negative.cast("bigint"), F.length(short) * 4)
-    hundredths = F.conv(F.concat(F.lit("0"), short), 16, 10).cast("bigint") - sign_weight
-    return (hundredths.cast("decimal(20,0)") / 100).try_cast("decimal(12,2)")
+def decimal_text(token: Column, scale: Column) -> Column:
+    """The number in a token that is base64 of a big-endian two's-complement integer, divided by ten to the ``scale``.
+
+    It is written with all its digits, however many, and with exactly ``scale`` decimals. Null if it is undecodable.
+    """
+
+    def from_base64(text: Column) -> Column:
+        return F.hex(F.unbase64(F.when(text.rlike(_PADDED_BASE64), text)))
+
+    def with_point(digits: Column) -> Column:
+        padded = F.lpad(digits, F.greatest(F.length(digits), scale + 1), "0")
+        return F.when(scale > 0, F.overlay(padded, F.lit("."), F.length(padded) - scale + 1, 0)).otherwise(padded)
+
+    def signed(digits: Column) -> Column:
+        negative = digits >= "8"
+        magnitude = F.ltrim(F.when(negative, _complement(digits)).otherwise(digits), F.lit("0"))
+        in_decimal = let(magnitude, lambda significant: _decimal_digits(significant, negative.cast("bigint")))
+        return F.concat(F.when(negative, "-").otherwise(""), let(in_decimal, with_point))
+
+    return let(let(_decode_text(token), from_base64), signed)
+
+
+def _decimal_digits(hexadecimal: Column, plus: Column) -> Column:
+    """A number too long for ``conv`` is multiplied out, seven hexadecimal digits at a time, in limbs of nine digits."""
+
+    def shift_in(limbs: Column, chunk: Column) -> Column:
+        def carry_on(state: Column, limb: Column) -> Column:
+            value = limb * 16**7 + F.element_at(state, -1)
+            done = F.slice(state, 1, F.size(state) - 1)
+            return F.concat(done, F.array(value % 10**9, F.call_function("div", value, F.lit(10**9))))
+
+        return F.aggregate(limbs, F.array(chunk), carry_on)
+
+    def number(digits: Column) -> Column:
+        return F.conv(F.concat(F.lit("0"), digits), 16, 10).cast("bigint")
+
+    count = F.ceil(F.length(hexadecimal) / 7).cast("int")
+    chunks = F.regexp_extract_all(F.lpad(hexadecimal, 7 * count, "0"), F.lit(".{7}"), 0)
+    values = F.transform(chunks, lambda chunk, index: number(chunk) + F.when(index == count - 1, plus).otherwise(0))
+    limbs = F.reverse(F.aggregate(values, F.array().cast("array<bigint>"), shift_in))
+    long_form = F.ltrim(F.array_join(F.transform(limbs, lambda limb: F.lpad(limb.cast("string"), 9, "0")), ""), F.lit("0"))
+    return F.when(F.length(hexadecimal) < 16, (number(hexadecimal) + plus).cast("string")).otherwise(long_form)
+
+
+def _complement(hexadecimal: Column) -> Column:
+    return F.translate(hexadecimal, _HEX, _HEX[::-1])
+
+
+def _encode_decimal(value: Column, own: DecimalType, declared: DecimalType) -> Column:
+    """Base64 of the digits as a two's-complement integer, in as few bytes as keep its sign."""
+    rescaled, negative, word = value.try_cast(declared), value < 0, F.lit(Decimal(2**64))
+    complaint = F.concat(F.lit(f"cannot encode as {declared.simpleString()} without loss: "), value.cast("string"))
+    exact = F.when(rescaled.try_cast(own).eqNullSafe(value), rescaled).otherwise(F.raise_error(complaint))
+    layout = "S" + "0" * (declared.precision - declared.scale) + "." + "0" * declared.scale
+    digits = F.regexp_replace(F.to_char(exact, F.lit(layout.rstrip("."))), r"\D", "").cast("decimal(38,0)")
 
+    def in_hexadecimal(magnitude: Column) -> Column:
+        halves = F.hex(F.call_function("div", magnitude, word)), F.conv((magnitude % word).cast("string"), 10, 16)
+        whole = F.concat(*(F.lpad(half, 16, "0") for half in halves))
+        return F.when(negative, _complement(whole)).otherwise(whole)
 
-def _encode_numeric(value: Column, scale: int) -> Column:
-    """Base64 of the digits as a two's-complement integer, in as few bytes as keep its sign. Beyond 64 bits it fails."""
-    failure = F.raise_error(F.concat(F.lit("cannot encode a decimal beyond 64 bits: "), value.cast("string")))
-    unscaled = F.when(value.isNotNull(), F.coalesce((value * Decimal(10**scale)).try_cast("bigint"), failure))
-    digits = F.regexp_replace(F.lpad(F.hex(unscaled), 16, "0"), r"\A(?:(?:00)+(?=[0-7])|(?:FF)+(?=[89A-F]))", "")
-    return F.base64(F.unhex(digits))
+    sign_bytes = r"\A(?:(?:00)+(?=[0-7])|(?:FF)+(?=[89A-F]))"
+    return F.base64(F.unhex(F.regexp_replace(let(digits - negative.cast("int"), in_hexadecimal), sign_bytes, "")))
 
 
 # The decoder for each data type of the column catalog. Arrays and points stay JSON text.
@@ -103,7 +164,6 @@ _DECODERS: dict[str, Callable[[Column], Column]] = {
     "date": _decode_date,
     "timestamp": _decode_timestamp,
     "text": _decode_text,
-    "numeric": _decode_numeric,
     "boolean": lambda token: _of_kind(token, "boolean").cast("boolean"),
     "array": lambda token: _of_kind(token, "array"),
     "point": lambda token: _of_kind(token, "object"),

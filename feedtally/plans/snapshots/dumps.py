@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedtally import jvm
 from feedtally.config import Config
+from feedtally.plans.decoding.typed_tables import declared_columns
 from feedtally.sinks.folders import table_path
 from feedtally.sources.database import as_dump_rows, read_source_table
 from feedtally.sources.tables import read_table
@@ -23,11 +24,17 @@ def dump_source_table(
     out_dir: str,
     key: Sequence[str] = (),
 ) -> DataFrame:
-    """Read a table of the source database and add its rows to ``table_dump``, with ids above those already there."""
+    """Read a table of the source database and add its rows to ``table_dump``, with ids above those already there.
+
+    Decimals are written with the scale that ``source_columns`` in ``out_dir`` declares for them, or as hundredths.
+    """
     path = table_path(spark, out_dir, "table_dump")
     first_id = 0
     if jvm.matching_paths(spark, path):
         (first_id,) = read_table(spark, out_dir, "table_dump").agg(F.coalesce(F.max("dump_id") + 1, F.lit(0))).first()
+    declared = {}
+    if jvm.matching_paths(spark, table_path(spark, out_dir, "source_columns")):
+        declared = declared_columns(read_table(spark, out_dir, "source_columns"), schema_name, table_name)
     rows = read_source_table(spark, config.require("source_database"), schema_name, table_name, key)
-    as_dump_rows(rows, database, schema_name, table_name, key, first_id).write.mode("append").parquet(path)
+    as_dump_rows(rows, database, schema_name, table_name, declared, key, first_id).write.mode("append").parquet(path)
     return read_table(spark, out_dir, "table_dump").where(F.col("dump_id") >= first_id)

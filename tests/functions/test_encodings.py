@@ -7,9 +7,10 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from feedtally.functions.encodings import decode, encode
+from feedtally.functions.encodings import decimal_text, decode, encode
 from tests.compare import evaluated
 
 LARGEST = 10**12 - 1
@@ -24,8 +25,8 @@ def decoded(data_type):
     return lambda token: decode(token, data_type)
 
 
-def encoded(data_type):
-    return lambda text: encode(text.cast(data_type), data_type)
+def encoded(data_type, declared="numeric"):
+    return lambda text: encode(text.cast(data_type), data_type, declared)
 
 
 @given(st.lists(st.integers(-LARGEST, LARGEST), min_size=50, max_size=50), st.integers(0, 12))
@@ -36,9 +37,26 @@ def test_decimals_round_trip(spark, numbers, padding):
     assert evaluated(spark, encoded(DecimalType(12, 2)), list(map(str, amounts))) == list(map(in_base64, numbers))
 
 
-def test_a_decimal_too_long_to_encode_fails(spark):
-    with pytest.raises(PySparkException, match="beyond 64 bits"):
-        evaluated(spark, encoded(DecimalType(30, 2)), ["1" * 25])
+@pytest.mark.parametrize("scale", [0, 2, 4, 18, 38])
+def test_any_scale_and_all_38_digits_round_trip(spark, scale):
+    numbers = [sign * n for n in (0, 7, 12_345, 2**59, 2**63, 2**64, 2**64 - 1, 3**70, 10**38 - 1) for sign in (1, -1)]
+    amounts, declared = [Decimal(f"{number}e-{scale}") for number in numbers], f"numeric(38,{scale})"
+    texts = evaluated(spark, encoded(DecimalType(38, scale), declared), [*(f"{amount:f}" for amount in amounts), None])
+    assert texts == [*map(in_base64, numbers), None]
+    assert evaluated(spark, decoded(declared), list(map(json.dumps, texts))) == [*amounts, None]
+
+
+def test_without_a_declared_scale_decimals_travel_as_hundredths_or_fail(spark):
+    assert evaluated(spark, encoded(DecimalType(10, 0)), ["7"]) == [in_base64(700)]
+    assert evaluated(spark, encoded(DecimalType(10, 4)), ["1.2300"]) == [in_base64(123)]
+    with pytest.raises(PySparkException, match="without loss: 1.2345"):
+        evaluated(spark, encoded(DecimalType(10, 4)), ["1.2345"])
+
+
+def test_as_text_a_decimal_may_have_any_length(spark):
+    numbers = [sign * number for number in (1, 10**9, 16**15, 16**21, 10**36, 7**150) for sign in (1, -1)]
+    texts = evaluated(spark, lambda token: decimal_text(token, F.lit(3)), [json.dumps(in_base64(n, 2)) for n in numbers])
+    assert texts == [f"{Decimal(f'{number}e-3'):f}" for number in numbers]
 
 
 @pytest.mark.parametrize(
@@ -51,7 +69,8 @@ def test_a_decimal_too_long_to_encode_fails(spark):
         ("boolean", "false", False, ["0", '"true"']),
         ("date", "-1", dt.date(1969, 12, 31), ['"2024-01-01"', "3000000", str(2**40)]),
         ("timestamp", "1", dt.datetime(1970, 1, 1, microsecond=1), ["1.5", str(2**62)]),
-        ("numeric", '"BNI="', Decimal("12.34"), ['""', '"BNI"', '"B NI="', "12", json.dumps(in_base64(LARGEST + 1))]),
+        ("numeric(12,2)", '"BNI="', Decimal("12.34"), [json.dumps(in_base64(LARGEST + 1))]),
+        ("numeric", json.dumps(in_base64(LARGEST + 1)), Decimal(10**10), ['""', '"BNI"', '"B NI="', "12"]),
         ("array", "[1]", "[1]", ["{}"]),
         ("point", '{"x":1}', '{"x":1}', ["[]"]),
     ],
