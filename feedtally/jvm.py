@@ -23,6 +23,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another path, which must be free."""
+    files, location = _locate(spark, target)
+    files.mkdirs(location.getParent())
+    if files.exists(location) or not files.rename(_locate(spark, path)[1], location):
+        raise OSError(f"cannot move {path} to {target}")
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def is_regex(spark: SparkSession, pattern: str) -> bool:
     """Whether Spark's functions accept ``pattern``. Java's syntax is not Python's."""
     try:

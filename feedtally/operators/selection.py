@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from feedtally import jvm
 from feedtally.operators.envelopes import DEFAULT_SCHEMA
-
-MAX_JOBS = 10_000
+from feedtally.workspace import Limits, total_bytes
 
 # IANA zones that the JVM knows only as abbreviations of fixed offsets.
 _FIXED_OFFSET_ZONES = frozenset({"EST", "HST", "MST"})
@@ -41,26 +40,27 @@ class TableSelection:
 
 
 class Fleet:
-    """The settings of all capture jobs. They are configuration, so their number is checked before they are loaded."""
+    """The settings of all capture jobs. They are broadcast if they are measured to be small, and else joined."""
 
     def __init__(self, capture_jobs: DataFrame) -> None:
         spark = capture_jobs.sparkSession
-        jobs = capture_jobs.select("table_list", "host_zone").take(MAX_JOBS + 1)
-        if len(jobs) > MAX_JOBS:
-            raise ValueError(f"one fleet holds at most {MAX_JOBS} capture jobs; split them over several runs")
-        self._patterns = _anchor_patterns(spark, {pattern for job in jobs for pattern in job.table_list or ()})
-        known = F.col("host_zone").isin(_known_zones(spark, {job.host_zone for job in jobs}))
-        self._settings = capture_jobs.select(
+        distinct_patterns = F.array_distinct(F.flatten(F.collect_set("table_list")))
+        summary = capture_jobs.agg(distinct_patterns, F.collect_set("host_zone"), total_bytes(capture_jobs))
+        patterns, zones, size_bytes = summary.first()
+        self._patterns = _anchor_patterns(spark, patterns)
+        known = F.col("host_zone").isin(_known_zones(spark, set(zones)))
+        settings = capture_jobs.select(
             "job_id",
             F.col("db_name").alias("job_db_name"),
             "schema_list",
             "table_list",
             F.when(known, F.col("host_zone")).alias("zone_name"),
         )
+        self._settings = F.broadcast(settings) if size_bytes <= Limits.of(spark).broadcast_bytes else settings
 
     def with_settings(self, rows: DataFrame) -> DataFrame:
         """Add each row's job settings by ``job_id``. ``zone_name`` is UTC where the job or its zone is unknown."""
-        joined = rows.join(F.broadcast(self._settings), "job_id", "left")
+        joined = rows.join(self._settings, "job_id", "left")
         return joined.withColumn("zone_name", F.coalesce("zone_name", F.lit("UTC")))
 
     def verdict(self) -> Column:
@@ -92,11 +92,11 @@ def _anchor_patterns(spark: SparkSession, patterns: Iterable[str | None]) -> dic
 
 def _known_zones(spark: SparkSession, zones: set[str | None]) -> list[str]:
     """Those of ``zones`` that are IANA names, unlike ``PST`` or ``+08:00``, and that Spark can convert to."""
-    return sorted(zones & _iana_zones() & (jvm.zone_names(spark) | _FIXED_OFFSET_ZONES))
+    return sorted(zones & iana_zones() & (jvm.zone_names(spark) | _FIXED_OFFSET_ZONES))
 
 
 @cache
-def _iana_zones() -> frozenset[str]:
+def iana_zones() -> frozenset[str]:
     zones = frozenset(zoneinfo.available_timezones())
     if not zones:
         raise RuntimeError("no time zone database found; install the tzdata package")

@@ -53,7 +53,7 @@ class Limits:
 
 @dataclass(frozen=True)
 class Stored:
-    """A checkpointed DataFrame and what was measured while it was written."""
+    """A DataFrame in the shared folder and what was measured while it was written."""
 
     frame: DataFrame
     rows: int
@@ -75,21 +75,32 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that a reader of a few columns skips the bulky ones."""
+    path = new_folder(frame.sparkSession, "staged")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def store(frame: DataFrame | Stored, flag: Column | None = None) -> Stored:
     """Materialize ``frame``, counting its rows, its bytes and the rows where ``flag`` holds in the same pass."""
     if isinstance(frame, Stored):
         return frame
-    width = sum(_value_bytes(F.col(field.name), field.dataType) for field in frame.schema)
     observation = Observation()
     observed = frame.observe(
         observation,
         F.count("*").alias("rows"),
-        F.coalesce(F.sum(width), F.lit(0)).alias("size_bytes"),
+        total_bytes(frame).alias("size_bytes"),
         F.count_if(F.lit(False) if flag is None else flag).alias("flagged"),
     )
     return Stored(materialize(observed), **observation.get)
 
 
+def total_bytes(frame: DataFrame) -> Column:
+    """An aggregate that measures what the rows of ``frame`` take in memory."""
+    return F.coalesce(F.sum(sum(_value_bytes(F.col(field.name), field.dataType) for field in frame.schema)), F.lit(0))
+
+
 @contextmanager
 def computed_once(frame: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     """Compute all of ``frame`` and keep it cached inside the block, which gets it with its number of rows."""

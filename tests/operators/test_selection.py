@@ -1,6 +1,6 @@
 import pytest
 
-from feedtally.operators import envelopes, selection
+from feedtally.operators import envelopes
 from feedtally.operators.selection import Fleet, TableSelection
 from feedtally.sources.tables import read_table
 from tests.builders import capture_job, message
@@ -39,7 +39,7 @@ def test_patterns_match_whole_names_and_invalid_ones_match_nothing(spark, events
     assert [".".join(name) for name in selected] == expected
 
 
-def test_each_job_is_judged_by_its_own_lists(spark, tables, feed_of):
+def test_each_job_is_judged_by_its_own_lists(spark, tables, feed_of, any_limits):
     fleet = fleet_of(
         spark,
         tables,
@@ -60,7 +60,6 @@ def test_anything_but_an_iana_zone_falls_back_to_utc(spark, tables):
     assert [zone for _, zone in rows_of(jobs, "job_id", "zone_name")] == zones[:2] + ["UTC"] * (len(zones) - 1)
 
 
-def test_a_fleet_too_big_to_broadcast_is_refused(spark, tables, monkeypatch):
-    monkeypatch.setattr(selection, "MAX_JOBS", 1)
-    with pytest.raises(ValueError, match="at most 1"):
-        fleet_of(spark, tables, capture_job(1, "a"), capture_job(2, "b"))
+def test_a_fleet_may_be_of_any_size(spark, tables, crowded):
+    fleet = fleet_of(spark, tables, *(capture_job(number, f"db{number}") for number in range(12_000)))
+    assert rows_of(fleet.with_settings(spark.range(11_999, 12_000).toDF("job_id")), "job_db_name") == [("db11999",)]
