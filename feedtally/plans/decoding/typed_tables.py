@@ -11,16 +11,16 @@ from feedtally.functions.columns import evaluated_once
 from feedtally.functions.encodings import decode
 from feedtally.operators import envelopes
 from feedtally.operators.json_rows import with_members
-from feedtally.plans.replication.mirror import dump_entries, event_entries, live_rows, newest_entries
+from feedtally.plans.replication.mirror import logged_changes, restore_rows
 from feedtally.sources.tables import read_feed, read_table
-from feedtally.workspace import materialize
+from feedtally.workspace import stage
 
 # The columns of the invoice table and their catalog types.
 INVOICE_COLUMNS = {
     "id": "bigint",
     "account_id": "bigint",
     "status": "text",
-    "amount": "numeric",
+    "amount": "numeric(12,2)",
     "due_on": "date",
     "created_at": "timestamp",
     "note": "text",
@@ -60,10 +60,9 @@ def typed_table_rows(
     spark: SparkSession, data_dir: str, schema_name: str = envelopes.DEFAULT_SCHEMA, table_name: str = "accounts"
 ) -> DataFrame:
     """Give the current rows of one source table in all databases, with the columns and types of the catalog."""
-    feed = read_feed(spark, data_dir).where(envelopes.may_mention([table_name]))
-    entries = event_entries(envelopes.table_events(feed, having=["lsn"]))
-    entries = entries.unionByName(dump_entries(read_table(spark, data_dir, "table_dump")))
-    current = live_rows(materialize(newest_entries(entries.where(_is_table(schema_name, table_name)))))
+    feed, is_table = read_feed(spark, data_dir), _is_table(schema_name, table_name)
+    events = envelopes.table_events(feed.where(envelopes.may_mention([table_name])), having=["lsn"]).where(is_table)
+    current = restore_rows(stage(logged_changes(events)), read_table(spark, data_dir, "table_dump").where(is_table))
     columns = declared_columns(read_table(spark, data_dir, "source_columns"), schema_name, table_name)
     return with_typed_row(current, F.col("data"), columns).select("db_name", "row_key", "row.*")
 

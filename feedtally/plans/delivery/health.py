@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from feedtally.functions import times
 from feedtally.operators import envelopes
-from feedtally.operators.envelopes import ROW
+from feedtally.operators.envelopes import ROW, TABLE
+from feedtally.operators.skew import join_lookup
 from feedtally.sources.tables import read_feed
+from feedtally.workspace import store
 
 
 def summarize_job_days(feed: DataFrame) -> DataFrame:
@@ -34,16 +36,66 @@ def capture_job_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_job_days(read_feed(spark, data_dir))
 
 
-def find_overtaken_rows(feed: DataFrame) -> DataFrame:
-    """The rows whose newest event in the log is not the one that arrived last. At one instant, the log decides."""
-    last = F.max(F.struct("arrived_at", "lsn", "message_id"))
+def judge_commit_times(feed: DataFrame) -> DataFrame:
+    """Per database, day of arrival and ``problem``: the events whose commit time is unusable or can't be true.
+
+    Jobs that go by commit time leave out those where it is "absent" (or no positive integer) and "unrepresentable"
+    (too great for a timestamp). They do count those that are "far_ahead", over a day after their own arrival, which is
+    what a time in the wrong unit looks like.
+    """
+    problem = (
+        F.when(F.col("commit_ms").isNull(), "absent")
+        .when(F.col("commit_us").isNull(), "unrepresentable")
+        .when(F.col("commit_us") > times.epoch_micros("arrived_at") + times.DAY, "far_ahead")
+    )
     return (
-        envelopes.table_events(feed.where(F.col("row_key").isNotNull()), "rcud", having=["lsn"])
-        .groupBy(*ROW)
-        .agg(last.alias("last"), F.max("lsn").alias("newest_lsn"))
-        .where(F.col("last.lsn") < F.col("newest_lsn"))
-        .select(*ROW, "last.message_id", "last.arrived_at", "last.lsn", "newest_lsn")
+        envelopes.events(feed, optional=["commit_ms", "commit_us"])
+        .groupBy("db_name", times.date_of("arrived_at").alias("arrival_day"), problem.alias("problem"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_if(F.col("op") == "c").alias("insert_count"),
+            F.min("message_id").alias("first_message_id"),
+        )
+        .where(F.col("problem").isNotNull())
+    )
+
+
+def commit_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for the events that reports by commit time leave out or misplace, with the reason for each."""
+    return judge_commit_times(read_feed(spark, data_dir))
+
+
+def find_overtaken_rows(feed: DataFrame) -> DataFrame:
+    """The keyed rows that end up differently if events are applied by arrival than if they are applied by the log.
+
+    ``problem`` says what the consumer is left with: an "outdated" version, a "resurrected" row that a delete or
+    truncate has removed, or a "missing" row that it removed too late. The other columns describe the row's event that
+    arrived last. At one instant the log decides, and at one position a truncate comes first.
+    """
+    is_truncate, leaves_row = F.col("op") == "t", F.col("op").isin(*"rcu").alias("leaves_row")
+    ends = store(
+        envelopes.table_events(feed, having=["lsn"])
+        .where(is_truncate | F.col("row_key").isNotNull())
+        .groupBy(*TABLE, F.when(~is_truncate, F.col("row_key")).alias("row_key"))
+        .agg(
+            F.max(F.struct(F.struct("arrived_at", "lsn").alias("turn"), "message_id", leaves_row)).alias("last"),
+            F.max(F.struct("lsn", "message_id", leaves_row)).alias("newest"),
+        )
+    )
+    keyed = F.col("row_key").isNotNull()
+    truncates = ends.frame.where(~keyed).select(*TABLE, F.struct("last.turn", "newest.lsn").alias("truncate"))
+    rows = join_lookup(ends.narrowed(lambda all_ends: all_ends.where(keyed)), truncates, TABLE, "left")
+
+    untouched = F.col("truncate").isNull()
+    is_held = F.col("last.leaves_row") & (untouched | (F.col("last.turn") >= F.col("truncate.turn")))
+    exists = F.col("newest.leaves_row") & (untouched | (F.col("newest.lsn") >= F.col("truncate.lsn")))
+    problem = (
+        F.when(is_held & ~exists, "resurrected")
+        .when(exists & ~is_held, "missing")
+        .when(is_held & (F.col("last.turn.lsn") < F.col("newest.lsn")), "outdated")
     )
+    newest_lsn = F.col("newest.lsn").alias("newest_lsn")
+    return rows.select(*ROW, "last.message_id", "last.turn.*", newest_lsn, problem.alias("problem")).dropna(subset="problem")
 
 
 def overtaken_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The life of each source row along the log: its versions, its impossible steps and its changes of key."""
+"""The life of each source row along the log: its versions, its impossible steps and its changes of key.
+
+Only keys and positions are put in order. Payloads wait in a staged table, and are joined to the rows that need them.
+"""
 
 from __future__ import annotations
 
@@ -11,10 +14,10 @@ from feedtally.operators import envelopes
 from feedtally.operators.envelopes import ROW, TABLE
 from feedtally.operators.graphs import follow_chains
 from feedtally.operators.json_rows import with_members
-from feedtally.operators.skew import mark_above, mark_below, next_value, previous_value, scan, sum_before
+from feedtally.operators.skew import join_lookup, mark_above, mark_below, next_value, previous_value, scan, sum_before
 from feedtally.sinks.folders import write_table
 from feedtally.sources.tables import read_feed, read_table
-from feedtally.workspace import Stored, materialize, store
+from feedtally.workspace import Stored, materialize, stage, store
 
 _PROBLEMS_IF_LIVE = {"c": "insert_on_live_row"}
 _PROBLEMS_IF_MISSING = {"u": "update_on_missing_row", "d": "delete_on_missing_row"}
@@ -36,15 +39,17 @@ def _split_off_truncates(steps: DataFrame) -> tuple[Stored, DataFrame]:
     return stored.narrowed(lambda rows: rows.where(keyed)), stored.frame.where(~keyed)
 
 
+def _last_at_each_position(events: DataFrame, *columns: str) -> DataFrame:
+    details = (F.max_by(name, "message_id").alias(name) for name in columns)
+    return events.groupBy("lsn", *ROW).agg(F.max("message_id").alias("message_id"), *details)
+
+
 def build_versions(feed: DataFrame) -> DataFrame:
     """One row per version of a source row, with its ``data`` and the range of log positions in which it was valid."""
-    last_at_position = F.max_by(F.struct("message_id", "op", _new_row()), "message_id")
-    steps, truncates = _split_off_truncates(
-        _row_events_and_truncates(feed)
-        .groupBy("lsn", *ROW)
-        .agg(last_at_position.alias("event"))
-        .select(*ROW, "lsn", "event.*")
-    )
+    events = stage(_row_events_and_truncates(feed).select(*ROW, "lsn", "message_id", "op", _new_row()))
+    # As a number, the operation lets the aggregation hash its rows instead of sorting them.
+    last = _last_at_each_position(events.withColumn("op", F.ascii("op")), "op").withColumn("op", F.char("op"))
+    steps, truncates = _split_off_truncates(last)
     is_version = F.col("op") != "d"
     ordered = scan(
         steps, ROW, ["lsn"], following=next_value(F.struct("lsn", "op")), earlier=sum_before(is_version.cast("bigint"))
@@ -55,15 +60,15 @@ def build_versions(feed: DataFrame) -> DataFrame:
         .when(F.col("following.op") == "d", "delete")
         .when(end.isNotNull(), "new_version")
     )
-    return mark_above(ordered.where(is_version), truncates, TABLE, "lsn", "truncated_at").select(
+    versions = mark_above(ordered.where(is_version), truncates, TABLE, "lsn", "truncated_at").select(
         "message_id",
         *ROW,
         (F.coalesce("earlier", F.lit(0)) + 1).alias("version"),
         F.col("lsn").alias("valid_from_lsn"),
         end.alias("valid_to_lsn"),
         ended_by.alias("ended_by"),
-        "data",
     )
+    return versions.join(events.select("message_id", "data").hint("merge"), "message_id")
 
 
 def row_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,16 +106,18 @@ def change_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_lost_updates(feed: DataFrame) -> DataFrame:
     """Updates whose old row disagrees with the new row of the event before them, and the columns in which it does."""
-    images = F.struct("message_id", F.when(F.col("op") == "u", envelopes.image("before")).alias("old"), _new_row())
-    steps = (
-        envelopes.table_events(feed.where(F.col("row_key").isNotNull()), "rcud", having=["lsn"])
-        .groupBy("lsn", *ROW)
-        .agg(F.max_by(images, "message_id").alias("event"))
-        .select(*ROW, "lsn", "event.*")
-    )
-    ordered = scan(steps, ROW, ["lsn"], previous=previous_value(F.struct("lsn", "data")))
-    suspects = ordered.where((F.col("old") != "{}") & (F.col("old") != F.col("previous.data")))
-    compared = with_members(with_members(suspects, "stated", F.col("old")), "known", F.col("previous.data"))
+    old_row = F.when(F.col("op") == "u", envelopes.image("before")).alias("old")
+    hashes = {"old_hash": F.when(F.col("old") != "{}", F.xxhash64("old")), "new_hash": F.xxhash64("data")}
+    keyed = envelopes.table_events(feed.where(F.col("row_key").isNotNull()), "rcud", having=["lsn"])
+    events = stage(keyed.select(*ROW, "lsn", "message_id", old_row, _new_row()).withColumns(hashes))
+    steps = _last_at_each_position(events, *hashes)
+    ordered = scan(steps, ROW, ["lsn"], previous=previous_value(F.struct("lsn", "message_id", "new_hash")))
+    suspects = ordered.where(F.col("old_hash") != F.col("previous.new_hash"))
+
+    stated = join_lookup(events.select("message_id", "old").dropna(), suspects, ["message_id"])
+    known = events.select(F.col("message_id").alias("previous_id"), "data")
+    pairs = join_lookup(known, stated.withColumn("previous_id", F.col("previous.message_id")), ["previous_id"])
+    compared = with_members(with_members(pairs, "stated", F.col("old")), "known", F.col("data"))
 
     def differs(name: Column, token: Column) -> Column:
         return ~json_text.same_value(token, F.try_element_at("known", name))

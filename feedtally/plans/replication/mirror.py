@@ -2,21 +2,24 @@
 
 The mirror keeps the newest entry of every row, even if that is a delete, and each table's newest truncate as an entry
 without a key. Older changes that are merged later therefore can't bring a row back. :func:`live_rows` reads it.
+
+Rows of tables without a key can't be merged that way. :func:`restore_rows` rebuilds those too, from all their changes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.functions import times
+from feedtally.functions import json_text, times
 from feedtally.operators import envelopes
 from feedtally.operators.envelopes import ROW, TABLE
-from feedtally.operators.skew import join_lookup
+from feedtally.operators.skew import join_lookup, scan, sum_before
 from feedtally.sinks.folders import write_table
 from feedtally.sources.tables import read_feed, read_table
+from feedtally.workspace import stage
 
 # Of two entries for one row, the greater in these columns is the newer. Dumped rows have only the last.
 NEWEST_BY = ("lsn", "message_id", "dump_id")
@@ -37,20 +40,30 @@ def dump_entries(dump: DataFrame) -> DataFrame:
     )
 
 
-def event_entries(events: DataFrame) -> DataFrame:
-    """Events with a log position as mirror entries."""
+def logged_changes(events: DataFrame, *extras: Column) -> DataFrame:
+    """Events with a log position, each with its new row as ``data`` and, if it has no key, its old row as ``old``."""
+    old = F.when(F.col("row_key").isNull() & F.col("op").isin("u", "d"), envelopes.image("before"))
+    return events.select(*ROW, "op", "message_id", "lsn", envelopes.image().alias("data"), old.alias("old"), *extras)
+
+
+def change_entries(changes: DataFrame) -> DataFrame:
+    """Truncates and the changes of keyed rows as mirror entries."""
     is_truncate = F.col("op") == "t"
-    return events.where(is_truncate | F.col("row_key").isNotNull()).select(
+    return changes.where(is_truncate | F.col("row_key").isNotNull()).select(
         *TABLE,
         F.when(~is_truncate, F.col("row_key")).alias("row_key"),
         "message_id",
         "lsn",
         F.lit(None).cast("bigint").alias("dump_id"),
-        envelopes.image().alias("data"),
+        "data",
         F.when(is_truncate, "truncate").when(F.col("op") == "d", "delete").otherwise("row").alias("entry"),
     )
 
 
+def feed_entries(feed: DataFrame) -> DataFrame:
+    return change_entries(logged_changes(envelopes.table_events(feed, having=["lsn"])))
+
+
 def newest_entries(entries: DataFrame) -> DataFrame:
     """One entry per row. A hot row is reduced to one entry per task before the shuffle."""
     newest = F.max_by(F.struct(*_DETAILS, "entry"), F.struct(*NEWEST_BY))
@@ -59,7 +72,7 @@ def newest_entries(entries: DataFrame) -> DataFrame:
 
 def merge_changes(mirror: DataFrame, feed: DataFrame) -> DataFrame:
     """The mirror after the events of ``feed``."""
-    return newest_entries(mirror.unionByName(event_entries(envelopes.table_events(feed, having=["lsn"]))))
+    return newest_entries(mirror.unionByName(feed_entries(feed)))
 
 
 def live_rows(mirror: DataFrame) -> DataFrame:
@@ -80,11 +93,54 @@ def current_rows_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     return live_rows(write_table(mirror, out_dir, "mirror", ["entry"]))
 
 
+def restore_rows(changes: DataFrame, dump: DataFrame) -> DataFrame:
+    """The rows, with and without keys, that a dump and staged :func:`logged_changes` leave."""
+    mirror = stage(newest_entries(dump_entries(dump).unionByName(change_entries(changes))))
+    return live_rows(mirror).unionByName(_keyless_rows(changes, dump), allowMissingColumns=True)
+
+
+def _keyless_rows(changes: DataFrame, dump: DataFrame) -> DataFrame:
+    """Dumped rows are told apart by their id and written ones by their log position, so equal rows all stay.
+
+    An update or delete takes away the oldest row that equals its old one. A snapshot only shows rows again, so its
+    reads add one row for each content that is neither dumped nor written.
+    """
+
+    def content_of(row: str) -> Column:
+        return F.sha2(json_text.canonical(F.col(row)), 256).alias("content")
+
+    keyless, is_read = F.col("row_key").isNull(), F.col("op") == "r"
+    truncates = changes.where(F.col("op") == "t").groupBy(*TABLE).agg(F.max("lsn").alias("truncated_at"))
+    dumped = dump.where(keyless).select(*TABLE, F.lit("c").alias("op"), "dump_id", F.col("row_json").alias("data"))
+    both = changes.where(keyless & (F.col("op") != "t")).unionByName(dumped, allowMissingColumns=True)
+    steps = stage(
+        join_lookup(both, truncates, TABLE, "left")
+        .where(F.col("truncated_at").isNull() | (F.col("lsn") >= F.col("truncated_at")))
+        .groupBy(*TABLE, "op", "lsn", "dump_id", content_of("data"))
+        .agg(F.max(F.struct("message_id", "data", "old")).alias("delivery"))
+        .select(*TABLE, "op", "lsn", "dump_id", "content", "delivery.*")
+    )
+    same = [*TABLE, "content"]
+    removals = steps.where(F.col("old").isNotNull()).groupBy(*TABLE, content_of("old")).count()
+    rows = steps.where(F.col("op") != "d").drop("old").withColumn("is_read", is_read)
+    numbered = scan(rows, same, ["is_read", "lsn", "dump_id", "op"], older=sum_before(F.lit(1)))
+    counted = join_lookup(numbered, removals, same, "left").fillna(0, ["older", "count"])
+    return counted.where((F.col("older") >= F.col("count")) & (~is_read | (F.col("older") == 0))).select(*TABLE, *_DETAILS)
+
+
 def source_rows_as_of(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, before: dt.date = RESTORE_BEFORE
 ) -> DataFrame:
-    """Restore the source tables as they stood when a UTC day began, from the events known to be committed by then."""
-    events = envelopes.table_events(read_feed(spark, data_dir), having=["lsn", "commit_us"])
-    earlier = events.where(times.date_of(times.from_epoch_micros("commit_us")) < F.lit(before))
-    mirror = newest_entries(dump_entries(read_table(spark, data_dir, "table_dump")).unionByName(event_entries(earlier)))
-    return live_rows(write_table(mirror, out_dir, "restored_mirror", ["entry"]))
+    """Restore the source tables as they stood when a UTC day began.
+
+    An event counts if it was committed before the day, or had even arrived by then. One without a commit time also
+    counts if it lies no later in its database's log than such an event.
+    """
+    events = envelopes.table_events(read_feed(spark, data_dir), having=["lsn"], optional=["commit_us"])
+    is_early = times.date_of(F.least(times.from_epoch_micros("commit_us"), F.col("arrived_at"))) < F.lit(before)
+    changes = stage(logged_changes(events, is_early.alias("is_early"), F.col("commit_us").isNull().alias("is_undated")))
+    early, undecided = changes.where("is_early"), changes.where(F.col("is_undated") & ~F.col("is_early"))
+    reached = early.groupBy("db_name").agg(F.max("lsn").alias("reached"))
+    passed = join_lookup(undecided, reached, ["db_name"]).where(F.col("lsn") <= F.col("reached")).drop("reached")
+    rows = restore_rows(early.unionByName(passed), read_table(spark, data_dir, "table_dump"))
+    return write_table(rows, out_dir, "restored_rows")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.config import JobSettings
-from feedtally.operators import envelopes
 from feedtally.operators.envelopes import ROW
-from feedtally.plans.replication.mirror import NEWEST_BY, dump_entries, event_entries, live_rows, newest_entries
+from feedtally.plans.replication.mirror import NEWEST_BY, dump_entries, feed_entries, live_rows, newest_entries
 from feedtally.sinks.versioned import AppendTable, KeyedTable
 from feedtally.sources.tables import read_table, stream_feed
 from feedtally.streaming.runner import Step, run_job
@@ -17,7 +16,7 @@ from feedtally.streaming.runner import Step, run_job
 def keep_mirror(feed: DataFrame, table_dump: DataFrame, settings: JobSettings) -> DataFrame:
     """Keep a mirror of all source tables from the feed, and return its rows. The first run starts from the dump."""
     spark = feed.sparkSession
-    entries = event_entries(envelopes.table_events(feed, having=["lsn"]))
+    entries = feed_entries(feed)
     mirror = KeyedTable(spark, settings.output_path("mirror"), entries.schema, ROW, NEWEST_BY)
     mirror.upsert(newest_entries(dump_entries(table_dump)), 0)
 

@@ -5,10 +5,12 @@ import re
 
 import pytest
 
+from feedtally import workspace
 from feedtally.operators import envelopes
 from feedtally.plans.count_table.trends import daily_insert_trend
 from feedtally.plans.counting import activity, inserts
 from feedtally.plans.delivery import lateness
+from feedtally.plans.replication import history
 from feedtally.plans.replication.transactions import transaction_summary
 from feedtally.plans.snapshots.loads import global_snapshot_sessions
 from feedtally.sources.tables import read_feed
@@ -50,3 +52,11 @@ def test_a_range_of_days_reaches_the_scan(spark, sample_dir):
 def test_the_label_of_stored_counts_reaches_the_scan(spark, sample_dir):
     plan = plan_of(daily_insert_trend(spark, sample_dir))
     assert "EqualTo(sink_type,hour)" in plan and "emitted_at" not in plan
+
+
+def test_a_history_is_put_in_order_without_its_payloads_and_reads_them_once(spark, odd_dir, crowded, monkeypatch):
+    stored, materialize = [], workspace.materialize
+    monkeypatch.setattr(workspace, "materialize", lambda frame: stored.append(plan_of(frame)) or materialize(frame))
+    final = plan_of(history.build_versions(read_feed(spark, odd_dir)))
+    assert len(stored) > 2 and not any("data:string" in plan or "envelope" in plan for plan in stored)
+    assert final.count("data:string") == 1
