@@ -1,11 +1,14 @@
-"""Parquet tables that are written once. An existing table is never overwritten; writing to one fails."""
+"""Plain Parquet tables, which any reader can open. Nothing that is stored in one is ever deleted."""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedtally import jvm
 from feedtally.workspace import new_folder
 
 
@@ -16,5 +19,30 @@ def write_table(rows: DataFrame, out_dir: str | None, name: str, partition_by: S
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def replace_days(rows: DataFrame, path: str, column: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Let ``rows`` stand for a whole range of days in the table at ``path``, split by the date ``column``, and read it.
+
+    Days of the range without rows become empty. The new days are written aside first, so a failed write leaves the
+    table as it was, and a run that breaks off while it swaps them in is mended by running it again. The replaced days
+    are kept under ``_reruns``, which readers pass over.
+    """
+    spark, run = rows.sparkSession, f"{path}/_reruns/{uuid.uuid4().hex}"
+    writer = rows.hint("rebalance", column).write.partitionBy(column)
+
+    def days_in(folder: str) -> list[str]:
+        return [day.rpartition("=")[2] for day in jvm.matching_paths(spark, f"{folder}/{column}=*")]
+
+    if jvm.matching_paths(spark, path):
+        writer.parquet(f"{run}/new")
+        for day in days_in(path):
+            if first_day <= dt.date.fromisoformat(day) <= last_day:
+                jvm.move(spark, f"{path}/{column}={day}", f"{run}/replaced/{column}={day}")
+        for day in days_in(f"{run}/new"):
+            jvm.move(spark, f"{run}/new/{column}={day}", f"{path}/{column}={day}")
+    else:
+        writer.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def table_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{out_dir}/{name}.parquet" if out_dir else new_folder(spark, name)

@@ -8,7 +8,6 @@ removed: ``superseded()`` names the folders that a retention policy may expire.
 
 from __future__ import annotations
 
-import datetime as dt
 import re
 import uuid
 from collections.abc import Sequence
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedtally import jvm
+from feedtally.workspace import store
 
 _COMPLETE = re.compile(r"(?P<path>.*/version=(?P<number>\d+)_(?P<tag>[^/]+)_\w+)/_SUCCESS")
 
@@ -55,11 +55,11 @@ class VersionedTable:
     def _current(self) -> list[Version]:
         return self.versions
 
-    def _write(self, rows: DataFrame, number: int, tag: str, partition_by: Sequence[str] = ()) -> None:
+    def _write(self, rows: DataFrame, number: int, tag: str) -> None:
         if self.has(number):
             return
         path = f"{self.path}/version={number:010d}_{tag}_{uuid.uuid4().hex}"
-        writer = rows.select(*self.schema.names).write.partitionBy(*partition_by)
+        writer = rows.select(*self.schema.names).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         self.versions.append(Version(number, tag, path))
 
@@ -96,9 +96,9 @@ class ReplacedTable(VersionedTable):
 class KeyedTable(VersionedTable):
     """A table with one row per ``key``: the one with the greatest ``newest_by``, and of those the last one written.
 
-    An upsert writes only the rows it is given. Every ``fan_in`` upserts are folded into one version, every ``fan_in``
-    of those again, and so on. Both the versions that a reader merges and the times that a row is rewritten therefore
-    grow only with the logarithm of the number of upserts. A version's tag is the number of upserts that it stands for.
+    An upsert writes only the rows it is given. Once there are ``fan_in`` versions, it folds the latest ones into its
+    own, going back as long as each is at most twice as large as those after it together. So a large version is
+    rewritten only when the changes have grown to half its size. Its tag names the first number that it stands for.
     """
 
     def __init__(
@@ -117,54 +117,40 @@ class KeyedTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Add or replace ``rows``, which hold each key once."""
-        current, upserts = self._current(), 1
-        while sum(int(version.tag) == upserts for version in current) >= self.fan_in - 1:
-            upserts *= self.fan_in
-        if folded := [version.path for version in current if int(version.tag) < upserts]:
-            rows = self._newest(self._load(folded).unionByName(rows.withColumn("version", F.lit(f"{number:010d}"))))
-        self._write(rows, number, str(upserts))
+        older, folded, folded_bytes = self._current(), [], 0
+        if len(older) >= self.fan_in:
+            while older and (len(folded) < 2 or self._bytes(older[-1:]) <= 2 * folded_bytes):
+                folded_bytes += self._bytes(older[-1:])
+                folded.append(older.pop())
+            stored = self._load([version.path for version in folded])
+            rows = self._newest(stored.unionByName(rows.withColumn("version", F.lit(f"{number:010d}"))))
+        self._write(rows, number, folded[-1].tag if folded else f"since{number}")
 
     def read(self) -> DataFrame:
-        folders = [version.path for version in self._current()]
-        return self._newest(self._load(folders)) if len(folders) > 1 else super().read()
+        """While the changed keys are measured to be few, only their rows are merged, and the others aren't shuffled."""
+        if len(current := self._current()) < 2:
+            return super().read()
+        base, changes = self._load([current[0].path]), self._load([version.path for version in current[1:]])
+        if self._bytes(current[:1]) > 2 * self._bytes(current[1:]):
+            changed = store(changes.select(F.xxhash64(*self.key).alias("_changed")))
+            if changed.fits_broadcast:
+                keys, same = F.broadcast(changed.frame), F.xxhash64(*self.key) == F.col("_changed")
+                merged = self._newest(base.join(keys, same, "left_semi").union(changes))
+                return base.join(keys, same, "left_anti").drop("version").union(merged)
+        return self._newest(base.union(changes))
 
     def _current(self) -> list[Version]:
         current: list[Version] = []
         for version in self.versions:
-            while current and int(current[-1].tag) < int(version.tag):
+            while current and current[-1].number >= int(version.tag.partition("since")[2]):
                 current.pop()
             current.append(version)
         return current
 
+    def _bytes(self, versions: Sequence[Version]) -> int:
+        return sum(jvm.stored_bytes(self.spark, version.path) for version in versions)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.schema.names if name not in self.key))
         newest = rows.groupBy(*self.key).agg(F.max_by(values, F.struct(*self.newest_by, "version")).alias("_values"))
         return newest.select(*self.key, "_values.*").select(*self.schema.names)
-
-
-class DayTable(VersionedTable):
-    """A table split by a date column, in which a write replaces a whole range of days at once.
-
-    Unlike a dynamic partition overwrite, that is atomic, and also empties days of the range that no longer have rows.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day_column: str) -> None:
-        super().__init__(spark, path, schema)
-        self.day_column = day_column
-
-    def replace_days(self, rows: DataFrame, first_day: dt.date, last_day: dt.date) -> None:
-        """Let ``rows``, which lie in this range of days, stand for all of it."""
-        by_day = rows.hint("rebalance", self.day_column)
-        self._write(by_day, self.next_number(), f"{first_day}..{last_day}", [self.day_column])
-
-    def read(self) -> DataFrame:
-        return self._load([day for version in self.versions for day in self._standing_days(version)]).drop("version")
-
-    def _current(self) -> list[Version]:
-        return [version for version in self.versions if self._standing_days(version)]
-
-    def _standing_days(self, version: Version) -> list[str]:
-        """The day folders of ``version`` that no later write has covered."""
-        covered = [later.tag.split("..") for later in self.versions if later.number > version.number]
-        days = {path.rpartition("=")[2]: path for path in jvm.matching_paths(self.spark, f"{version.path}/*=*")}
-        return [path for day, path in days.items() if not any(first <= day <= last for first, last in covered)]

@@ -1,13 +1,13 @@
 import datetime as dt
-from pathlib import Path
+import re
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from feedtally.sinks.folders import write_table
-from feedtally.sinks.versioned import AppendTable, DayTable, KeyedTable, ReplacedTable
-from tests.compare import column_of, rows_of
+from feedtally.sinks.folders import replace_days, write_table
+from feedtally.sinks.versioned import AppendTable, KeyedTable, ReplacedTable
+from tests.compare import column_of, plan_of, rows_of
 
 ENTRY = "key int, rank int, value int"
 
@@ -63,18 +63,26 @@ def test_upserts_keep_the_newest_row_through_every_fold(spark, tmp_path):
         expected |= {row[0]: max(row, expected.get(row[0], row)) for row in rows}
     table = opened()
     assert rows_of(table.read()) == sorted(expected.values())
-    assert [version.tag for version in table.versions if version.path not in table.superseded()] == ["9", "3", "1", "1"]
+    assert len(table.versions) - len(table.superseded()) <= 3
 
 
-def test_replacing_days_leaves_the_others_and_empties_those_without_rows(spark, tmp_path):
-    def write(run, days, first, last):
+def test_small_changes_neither_rewrite_nor_shuffle_a_large_version(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], newest_by=["rank"], fan_in=3)
+    table.upsert(spark.range(20_000).selectExpr("nullif(int(id), 0) AS key", "1 AS rank", "hash(id) AS value"), 0)
+    for number in range(1, 8):
+        table.upsert(entries(spark, (number, number % 2 * 2, -1), "(NULL, 1, -1)"), number)
+    assert table.versions[0].path not in table.superseded() and len(table.superseded()) >= 5
+
+    rows = table.read()
+    assert rows.count() == 20_000 and column_of(rows.where("value = -1"), "key") == [None, 1, 3, 5, 7]
+    untouched = re.search(r"LeftAnti.*?Scan parquet", plan_of(rows), re.DOTALL)
+    assert "Exchange" not in plan_of(rows)[: untouched.end()]
+
+
+def test_replacing_days_leaves_the_others_empties_those_without_rows_and_deletes_nothing(spark, tmp_path):
+    path = tmp_path / "days"
+    for run, days, first, last in [(1, [1, 2, 3, 4], 1, 4), (2, [2, 3], 2, 3), (3, [2], 2, 3)]:
         rows = spark.range(1).select(F.lit(run).alias("run"), F.explode(F.lit(list(map(march, days)))).alias("day"))
-        table = DayTable(spark, str(tmp_path), rows.schema, "day")
-        table.replace_days(rows, march(first), march(last))
-        return table
-
-    write(1, [1, 2, 3, 4], 1, 4)
-    write(2, [2, 3], 2, 3)
-    table = write(3, [2], 2, 3)
-    assert rows_of(table.read(), "day", "run") == [(march(1), 1), (march(2), 3), (march(4), 1)]
-    assert [Path(path).name.split("_")[0] for path in table.superseded()] == ["version=0000000001"]
+        replace_days(rows, str(path), "day", march(first), march(last))
+    assert rows_of(spark.read.parquet(str(path)), "day", "run") == [(march(1), 1), (march(2), 3), (march(4), 1)]
+    assert len(list(path.glob("_reruns/*/replaced/day=*"))) == 4
