@@ -2,12 +2,11 @@
 
 from feedtally.plans.count_table import audits, models, trends, upkeep
 from feedtally.plans.counting import activity, estimates, inserts
-from feedtally.plans.decoding import payloads, records, typed_tables
-from feedtally.plans.delivery import health, lateness
+from feedtally.plans.decoding import own_schemas, payloads, records, typed_tables
+from feedtally.plans.delivery import backlog, health, lateness
 from feedtally.plans.replication import history, mirror, sizes, transactions
 from feedtally.plans.snapshots import coverage, dumps, loads
 from feedtally.streaming import (
-    alerts,
     closing_reports,
     commit_counts,
     ingest,
@@ -15,7 +14,9 @@ from feedtally.streaming import (
     intake,
     live_counts,
     mirrors,
+    silences,
     snapshot_sessions,
+    surges,
 )
 
 # Jobs that take their source, sink and checkpoint from a settings file.
@@ -25,18 +26,23 @@ CONFIGURED_JOBS = (
     insert_counts.count_record_inserts,
     insert_counts.list_corrections,
     snapshot_sessions.size_snapshots,
+    snapshot_sessions.list_session_corrections,
     ingest.archive_feed,
     ingest.ingest_changes,
+    ingest.relay_records,
     intake.list_quarantine,
     closing_reports.close_days,
+    closing_reports.list_day_corrections,
     closing_reports.count_sliding,
+    closing_reports.list_sliding_corrections,
     commit_counts.count_by_deadline,
     commit_counts.count_distinct_inserts,
     live_counts.keep_live_counts,
     mirrors.keep_mirror,
     mirrors.keep_typed_mirror,
-    alerts.watch_for_silence,
-    alerts.watch_for_surges,
+    silences.watch_for_silence,
+    surges.watch_for_surges,
+    surges.list_surge_corrections,
     inserts.deliver_counts,
     inserts.export_counts,
     dumps.dump_source_table,
@@ -45,6 +51,7 @@ CONFIGURED_JOBS = (
 # Jobs that read a folder of archived tables.
 ARCHIVE_JOBS = (
     insert_counts.insert_count_job,
+    insert_counts.topic_insert_count_job,
     insert_counts.insert_count_fleet_job,
     insert_counts.record_insert_count_job,
     insert_counts.wall_clock_insert_count_job,
@@ -55,13 +62,14 @@ ARCHIVE_JOBS = (
     commit_counts.stream_distinct_insert_counts,
     live_counts.stream_live_counts,
     mirrors.stream_change_mirror,
-    alerts.stream_silence_alerts,
-    alerts.stream_surge_alerts,
+    silences.stream_silence_alerts,
+    surges.stream_surge_alerts,
     records.feed_quarantine,
     records.envelope_decode,
     records.change_record_export,
     records.typed_envelope_records,
     records.table_selection_report,
+    own_schemas.schema_envelope_decode,
     payloads.after_image_fields,
     payloads.payload_catalog_check,
     payloads.payload_schema_versions,
@@ -105,7 +113,9 @@ ARCHIVE_JOBS = (
     lateness.approx_lag_quantiles,
     lateness.redelivery_report,
     health.capture_job_health,
+    health.commit_time_audit,
     health.overtaken_rows,
+    backlog.topic_backlog_audit,
     mirror.current_rows_merge,
     mirror.source_rows_as_of,
     history.row_version_history,

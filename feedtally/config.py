@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from feedtally.operators.selection import TableSelection
+from feedtally.operators.selection import TableSelection, iana_zones
 from feedtally.workspace import new_folder
 
 CONFIG_VARIABLE = "FEEDTALLY_CONFIG"
@@ -29,12 +29,13 @@ class SourceSettings:
     """Where messages come from.
 
     Attributes:
-        kind: "tables" for the tables in ``data_dir``, "lines" for the text files in ``landing_dir``, or "kafka" for
-            the topics that begin with ``topic_prefix``.
+        kind: "tables" for the tables in ``data_dir``, "lines" for the text files in ``landing_dir``, "kafka" for the
+            topics that begin with ``topic_prefix``, or "topics" for those topics in the table ``topic_records``.
+        envelope_form: "bare", or "either" to accept also envelopes that are wrapped together with their schema.
         data_dir: for any kind, also the place of the other tables that a job reads, such as ``capture_jobs``.
         job_id: the capture job that lines and topic records are credited to.
         files_per_batch: take new files in portions of this many, so that a failure repeats only one portion.
-        options: passed to Spark's text or Kafka source.
+        options: passed to Spark's text or Kafka source. ``subscribePattern`` also chooses among stored topics.
     """
 
     kind: str = "tables"
@@ -44,13 +45,16 @@ class SourceSettings:
     job_id: int = 0
     files_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    envelope_form: str = "bare"
 
     def __post_init__(self) -> None:
-        places = {"tables": "data_dir", "lines": "landing_dir", "kafka": "topic_prefix"}
+        places = {"tables": "data_dir", "lines": "landing_dir", "kafka": "topic_prefix", "topics": "topic_prefix"}
         if self.kind not in places:
             raise ConfigError(f"source kind must be one of {sorted(places)}, not {self.kind!r}")
         if not getattr(self, places[self.kind]):
             raise ConfigError(f"a source of kind {self.kind!r} needs {places[self.kind]}")
+        if self.envelope_form not in ("bare", "either"):
+            raise ConfigError(f"envelope_form must be 'bare' or 'either', not {self.envelope_form!r}")
 
 
 @dataclass(frozen=True)
@@ -86,9 +90,10 @@ class JobSettings:
         trigger_seconds: the pace of micro-batches while following or waiting for the wall clock.
         restarts: how often one run starts again after a failure, ``restart_delay_seconds`` later.
         state_partitions: the number of state stores, fixed by the job's first run.
-        intake_retention_seconds: how long the intake lists a file, by default for ever. Older ones may be expired.
         count_type: "int", with which a count beyond 32 bits fails the job, or "bigint".
         utc_offset: such as "+08:00", for a count table that shows local times. The windows stay aligned to UTC.
+        host_zone: likewise a named zone, such as "Europe/Berlin". Where clocks go back two windows print alike, so the
+            count table then also has ``starts_at``, the start in UTC.
     """
 
     folder: str
@@ -100,16 +105,17 @@ class JobSettings:
     restarts: int = 2
     restart_delay_seconds: float = 2.0
     state_partitions: int | None = None
-    intake_retention_seconds: int | None = None
     count_type: str = "int"
     utc_offset: str | None = None
+    host_zone: str | None = None
 
     def __post_init__(self) -> None:
         if self.clock not in ("arrival", "wall"):
             raise ConfigError(f"clock must be 'arrival' or 'wall', not {self.clock!r}")
         if self.count_type not in ("int", "bigint"):
             raise ConfigError(f"count_type must be 'int' or 'bigint', not {self.count_type!r}")
-        # In a zone whose clocks go back, two windows would show the same start.
+        if self.host_zone and (self.utc_offset or self.host_zone not in iana_zones()):
+            raise ConfigError(f"host_zone must be an IANA zone, and given without utc_offset, not {self.host_zone!r}")
         if self.utc_offset and not re.fullmatch(r"[+-]\d\d:\d\d", self.utc_offset):
             raise ConfigError(f"utc_offset must be like '+08:00', not {self.utc_offset!r}")
 

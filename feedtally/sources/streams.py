@@ -9,13 +9,23 @@ from pyspark.sql import functions as F
 
 from feedtally.config import ConfigError, SourceSettings
 from feedtally.functions import times
+from feedtally.operators import envelopes
 from feedtally.sources.tables import file_stream, read_table, stream_table
 
 
 def open_feed(spark: SparkSession, source: SourceSettings) -> DataFrame:
-    """The messages of a configured source, whatever its kind."""
+    """The messages of a configured source, whatever its kind, with bare envelopes."""
+    messages = _open_messages(spark, source)
+    return envelopes.unwrap(messages) if source.envelope_form == "either" else messages
+
+
+def _open_messages(spark: SparkSession, source: SourceSettings) -> DataFrame:
     if source.kind == "kafka":
         return from_topics(spark.readStream.format("kafka").options(**topic_options(source)).load(), source.job_id)
+    if source.kind == "topics":
+        subscribed = F.col("topic").rlike(rf"\A(?:{topic_options(source)['subscribePattern']})\z")
+        records = open_table(spark, source, "topic_records").where(subscribed)
+        return from_topics(records.withColumn("timestamp", times.to_instant("timestamp")), source.job_id)
     if source.kind == "lines":
         return stream_lines(spark, source)
     return open_table(spark, source, "change_feed")

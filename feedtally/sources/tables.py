@@ -40,6 +40,10 @@ SCHEMAS = {
         "column_id bigint, schema_name string, table_name string, column_name string, data_type string,"
         " is_nullable boolean, is_key boolean"
     ),
+    "topic_records": (
+        "record_id bigint, topic string, partition int, offset bigint, timestamp timestamp_ntz, key string,"
+        " value string, delivery_no int"
+    ),
 }
 
 

@@ -13,12 +13,14 @@ def clock_readings(messages: DataFrame, settings: JobSettings) -> tuple[DataFram
     """The rows that move the job's clock, and its reading for each in epoch microseconds.
 
     Every message moves the arrival clock, so it runs while only updates or heartbeats come. The wall clock is also
-    moved by one tick per micro-batch, a row of nulls, so it runs while nothing comes at all.
+    moved by one tick per micro-batch, a row of nulls, so it runs while nothing comes at all. Rows of an intake keep the
+    time at which they were taken in. A micro-batch reads all that is stored by then, so its tick overtakes none of them.
     """
     if settings.clock == "arrival":
         return messages, times.epoch_micros("arrived_at")
     ticks = messages.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return messages.unionByName(ticks.select(), allowMissingColumns=True), F.unix_micros(F.current_timestamp())
+    rows = messages.unionByName(ticks.select(F.lit(None).cast("bigint").alias("taken_us")), allowMissingColumns=True)
+    return rows, F.coalesce("taken_us", F.unix_micros(F.current_timestamp()))
 
 
 def on_clock(messages: DataFrame, settings: JobSettings, stretch: int = 1) -> DataFrame:
@@ -28,17 +30,11 @@ def on_clock(messages: DataFrame, settings: JobSettings, stretch: int = 1) -> Da
     stretched 1000 times.
     """
     rows, micros = clock_readings(messages, settings)
-    return watermarked(rows, micros * stretch, F.col("db_name").isNotNull(), settings.lateness_seconds * stretch)
-
-
-def watermarked(rows: DataFrame, micros: Column, kept: Column, delay_seconds: int) -> DataFrame:
-    """Let all rows move a watermark on ``clock``, then filter them.
-
-    The filter mentions ``clock``, in a test that never holds, because otherwise it would be pushed below the watermark.
-    """
+    stamped = rows.withColumn("clock", F.timestamp_micros(micros * stretch))
+    watermarked = stamped.withWatermark("clock", f"{settings.lateness_seconds * stretch} seconds")
+    # All rows have to move the watermark. A filter that didn't mention the clock would be pushed below it.
     never = F.col("clock") < F.timestamp_micros(F.lit(-(2**63)))
-    stamped = rows.withColumn("clock", F.timestamp_micros(micros))
-    return stamped.withWatermark("clock", f"{delay_seconds} seconds").where(kept | never)
+    return watermarked.where(F.col("db_name").isNotNull() | never)
 
 
 def window_bound(name: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,35 +12,25 @@ from feedtally.config import JobSettings
 from feedtally.functions import times
 from feedtally.sources.tables import stream_feed
 from feedtally.streaming.clock import on_clock, window_bound
+from feedtally.streaming.corrections import differences, whole_intake
 from feedtally.streaming.intake import Intake
 from feedtally.streaming.runner import run_job
 from feedtally.streaming.tables import StreamedTable
 
+# Turns inserts on a clock into one row per database and ``window``.
+Report = Callable[[DataFrame], DataFrame]
+
+SLIDING_SECONDS, STEP_SECONDS = 3_600, 600
+
 
 def close_days(feed: DataFrame, settings: JobSettings) -> DataFrame:
     """After each UTC midnight, write one row per database with the day's inserts and its busiest hour."""
+    return _append_closed(feed, settings, "closed_days", _days)
 
-    def days(inserts: DataFrame) -> DataFrame:
-        hour = times.whole_units(F.pmod(F.unix_micros("clock"), F.lit(times.DAY)), times.HOUR)
-        busiest = F.array_max("hours")
-        return (
-            inserts.withColumn("hour", hour)
-            .groupBy("db_name", F.window("clock", "1 day"))
-            .agg(
-                F.count("*").alias("insert_count"),
-                F.array(*(F.count_if(F.col("hour") == number) for number in range(24))).alias("hours"),
-            )
-            .select(
-                "db_name",
-                times.date_of(window_bound("start")).alias("arrival_day"),
-                "insert_count",
-                F.size(F.filter("hours", lambda count: count > 0)).alias("active_hours"),
-                (F.array_position("hours", busiest) - 1).cast("int").alias("busiest_hour"),
-                busiest.alias("busiest_count"),
-            )
-        )
 
-    return _append_closed(feed, settings, "closed_days", days)
+def list_day_corrections(spark: SparkSession, settings: JobSettings) -> DataFrame:
+    """List the closing rows to add and to withdraw, since inserts were read after their day had closed."""
+    return _corrections(spark, settings, "closed_days", _days)
 
 
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,20 +38,38 @@ def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_days(stream_feed(spark, data_dir), JobSettings.fresh(spark, "daily-close"))
 
 
+def _days(inserts: DataFrame) -> DataFrame:
+    hour = times.whole_units(F.pmod(F.unix_micros("clock"), F.lit(times.DAY)), times.HOUR)
+    hours = (F.sum(F.when(F.col("hour") == number, F.col("message_count"))) for number in range(24))
+    busiest = F.array_max("hours")
+    return (
+        inserts.withColumn("hour", hour)
+        .groupBy("db_name", F.window("clock", "1 day"))
+        .agg(F.sum("message_count").alias("insert_count"), F.array(*hours).alias("hours"))
+        .select(
+            "db_name",
+            "window",
+            times.date_of(window_bound("start")).alias("arrival_day"),
+            "insert_count",
+            F.size(F.array_compact("hours")).alias("active_hours"),
+            (F.array_position("hours", busiest) - 1).cast("int").alias("busiest_hour"),
+            busiest.alias("busiest_count"),
+        )
+    )
+
+
 def count_sliding(
-    feed: DataFrame, settings: JobSettings, length_seconds: int = 3_600, step_seconds: int = 600
+    feed: DataFrame, settings: JobSettings, length_seconds: int = SLIDING_SECONDS, step_seconds: int = STEP_SECONDS
 ) -> DataFrame:
     """Every ``step_seconds``, write how many inserts each database had in the last ``length_seconds``."""
+    return _append_closed(feed, settings, "sliding_counts", partial(_sliding, length_seconds, step_seconds))
 
-    def windows(inserts: DataFrame) -> DataFrame:
-        bounds = (window_bound(name).alias(f"window_{name}") for name in ("start", "end"))
-        return (
-            inserts.groupBy("db_name", F.window("clock", f"{length_seconds} seconds", f"{step_seconds} seconds"))
-            .agg(F.count("*").alias("insert_count"))
-            .select("db_name", *bounds, "insert_count")
-        )
 
-    return _append_closed(feed, settings, "sliding_counts", windows)
+def list_sliding_corrections(
+    spark: SparkSession, settings: JobSettings, length_seconds: int = SLIDING_SECONDS, step_seconds: int = STEP_SECONDS
+) -> DataFrame:
+    """List the sliding counts to add and to withdraw, since inserts were read after their windows had closed."""
+    return _corrections(spark, settings, "sliding_counts", partial(_sliding, length_seconds, step_seconds))
 
 
 def stream_sliding_insert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +77,23 @@ def stream_sliding_insert_counts(spark: SparkSession, data_dir: str) -> DataFram
     return count_sliding(stream_feed(spark, data_dir), JobSettings.fresh(spark, "sliding-counts"))
 
 
-def _append_closed(
-    feed: DataFrame, settings: JobSettings, name: str, report: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _sliding(length_seconds: int, step_seconds: int, inserts: DataFrame) -> DataFrame:
+    bounds = (window_bound(name).alias(f"window_{name}") for name in ("start", "end"))
+    return (
+        inserts.groupBy("db_name", F.window("clock", f"{length_seconds} seconds", f"{step_seconds} seconds"))
+        .agg(F.sum("message_count").alias("insert_count"))
+        .select("db_name", "window", *bounds, "insert_count")
+    )
+
+
+def _append_closed(feed: DataFrame, settings: JobSettings, name: str, report: Report) -> DataFrame:
     intake = Intake.of_inserts(feed, settings)
-    table = StreamedTable(report(on_clock(intake.stream(), settings)), settings, name, on_job_clock=True)
+    table = StreamedTable(report(on_clock(intake.stream(), settings)).drop("window"), settings, name, on_job_clock=True)
     run_job(feed.sparkSession, settings, intake.step, table.step)
     return table.read()
+
+
+def _corrections(spark: SparkSession, settings: JobSettings, name: str, report: Report) -> DataFrame:
+    inserts, closed_until = whole_intake(spark, settings)
+    recounted = report(on_clock(inserts, settings)).where(F.unix_micros("window.end") <= closed_until).drop("window")
+    return differences(spark.read.schema(recounted.schema).parquet(settings.output_path(name)), recounted)

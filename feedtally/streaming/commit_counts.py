@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.config import ConfigError, JobSettings
 from feedtally.functions import times
 from feedtally.operators import envelopes
 from feedtally.operators.envelopes import ROW
-from feedtally.operators.lanes import in_lane, into_lanes
-from feedtally.sinks.versioned import KeyedTable
+from feedtally.operators.lanes import ACCEPTED, in_lane, into_lanes
+from feedtally.sinks.versioned import AppendTable, KeyedTable, ReplacedTable
 from feedtally.sources.tables import stream_feed
-from feedtally.streaming.clock import watermarked
 from feedtally.streaming.intake import EVIDENCE, Intake
 from feedtally.streaming.runner import Step, each_batch, run_job
-from feedtally.streaming.tables import StreamedTable
 
 # The lane of the inserts that missed their deadline.
 LATE = "late"
 
+# Why an insert is quarantined whose commit time is too great for a timestamp.
+UNREPRESENTABLE = "unrepresentable_time"
+
+COMMIT_COUNTS = "db_name string, window_start timestamp_ntz, insert_count bigint, is_correction boolean"
 HOUR_COUNTS = "db_name string, hour_start timestamp_ntz, insert_count bigint"
+_OPEN_WINDOWS = "db_name string, start_us bigint, insert_count bigint, clock_us bigint"
 
-_SLOWEST_WATERMARK = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,45 +41,67 @@ def count_by_deadline(
     """Count inserts in windows of commit time, and write each window once, ``wait_seconds`` after its end.
 
     An insert that arrives at or after that deadline goes to the intake's lane "late". That depends on the insert alone,
-    not on what was read before it. Returns the written windows together with the number of their late inserts.
+    not on what was read before it. Inserts that arrived in time but are read only after the deadline are appended as
+    a correction of their window. Returns the windows with their corrections added in and the number of their late
+    inserts, which is the same whatever the order and the portions of the input.
     """
     if settings.clock != "arrival":
         raise ConfigError("deadlines are compared with arrival times, so this job needs the arrival clock")
     length, wait = length_seconds * times.SECOND, (length_seconds + wait_seconds) * times.SECOND
-    arrival, start = times.epoch_micros("arrived_at"), F.col("start_us")
-    window = F.when(envelopes.is_event("c"), times.floor_to("commit_us", length))
-    is_late, in_time = arrival >= start + wait, arrival < start + wait
-
-    judged = envelopes.inspect(feed, ["commit_us"]).withColumn("start_us", window)
-    judged = judged.withColumn("reason", F.when(is_late, LATE).otherwise(F.col("reason")))
-    lanes = into_lanes(judged, ["arrived_at", "db_name", "start_us"], EVIDENCE)
+    is_insert, is_late = envelopes.is_event("c"), times.epoch_micros("arrived_at") >= F.col("start_us") + wait
+    is_counted = is_insert & F.col("commit_us").isNotNull()
+    overflows = is_insert & F.col("commit_ms").isNotNull() & F.col("commit_us").isNull()
+    window = {"db_name": F.col("db_name"), "start_us": times.floor_to("commit_us", length)}
+    judged = (
+        envelopes.inspect(feed, ["commit_ms", "commit_us"])
+        .withColumns({name: F.when(is_counted, value) for name, value in window.items()})
+        .withColumn("reason", F.when(is_late, LATE).when(overflows, UNREPRESENTABLE).otherwise(F.col("reason")))
+    )
+    lanes = into_lanes(judged, ["arrived_at", *window], EVIDENCE)
     intake = Intake(lanes.withColumn("lane", F.when(is_late, LATE).otherwise(F.col("lane"))), settings)
 
-    # Windows wait in the state under their deadlines, which lie ahead of the arrivals. A second watermark, on the
-    # arrivals alone, holds the query back, so that a sender's fast clock can't close anything early.
-    messages, delay = intake.stream(), settings.lateness_seconds
-    by_deadline = watermarked(messages, F.greatest(start + wait, arrival), in_time, delay)
-    by_arrival = watermarked(messages, arrival, F.lit(False), delay)
-    closed = (
-        by_deadline.union(by_arrival)
-        .groupBy("db_name", "clock")
-        .agg(F.count("*").alias("insert_count"))
-        .select("db_name", times.from_epoch_micros(F.unix_micros("clock") - wait).alias("window_start"), "insert_count")
-    )
-    counts = StreamedTable(closed, settings, "commit_counts", conf=_SLOWEST_WATERMARK)
-    run_job(feed.sparkSession, settings, intake.step, counts.step)
+    spark = feed.sparkSession
+    counts = AppendTable(spark, settings.output_path("commit_counts"), COMMIT_COUNTS)
+    waiting = ReplacedTable(spark, settings.output_path("open_windows"), _OPEN_WINDOWS)
+    publish = each_batch(partial(_publish_due, counts, waiting, wait), partial(_merge_windows, waiting))
+    run_job(spark, settings, intake.step, Step("commit_counts", intake.stream().writeStream.foreachBatch(publish)))
+
+    late = in_lane(intake.read(), LATE).select("db_name", _window_start(), F.col("message_count").alias("late_count"))
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("insert_count", "late_count"))
+    return late.unionByName(counts.read(), allowMissingColumns=True).groupBy("db_name", "window_start").agg(*totals)
+
 
-    late = in_lane(intake.read(), LATE).select("db_name", times.from_epoch_micros(start).alias("window_start"))
+def _window_start() -> Column:
+    return times.from_epoch_micros("start_us").alias("window_start")
+
+
+def _merge_windows(waiting: ReplacedTable, batch: DataFrame) -> DataFrame:
+    """The open windows with a batch added in. All other messages form one row without a window, for their clock."""
+    window = (F.when(F.col("lane") == ACCEPTED, F.col(name)).alias(name) for name in ("db_name", "start_us"))
+    fresh = batch.select(*window, F.col("message_count").alias("insert_count"), "arrived_at")
     return (
-        late.unionByName(counts.read(), allowMissingColumns=True)
-        .groupBy("db_name", "window_start")
+        fresh.unionByName(waiting.read(), allowMissingColumns=True)
+        .groupBy("db_name", "start_us")
         .agg(
-            F.coalesce(F.sum("insert_count"), F.lit(0)).alias("insert_count"),
-            F.count_if(F.col("insert_count").isNull()).alias("late_count"),
+            F.sum("insert_count").alias("insert_count"),
+            F.max("clock_us").alias("earlier_clock_us"),
+            F.max(F.coalesce("clock_us", times.epoch_micros("arrived_at"))).alias("clock_us"),
         )
     )
 
 
+def _publish_due(counts: AppendTable, waiting: ReplacedTable, wait: int, windows: DataFrame, number: int) -> None:
+    """The row with the latest arrival is never due, so the clock stays in the open windows."""
+    before, now = map(F.lit, windows.agg(F.max("earlier_clock_us"), F.max("clock_us")).first())
+
+    def is_due(clock: Column) -> Column:
+        return (F.col("start_us") + wait <= clock).eqNullSafe(True)
+
+    # The counts go first: a replay has to find the open windows as they were before this batch until they are stored.
+    counts.append(windows.where(is_due(now)).select("*", _window_start(), is_due(before).alias("is_correction")), number)
+    waiting.replace(windows.where(~is_due(now)), number)
+
+
 def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count inserts per minute of commit time, waiting ten minutes for stragglers and keeping later ones aside."""
     return count_by_deadline(stream_feed(spark, data_dir), JobSettings.fresh(spark, "commit-minutes"))

@@ -1,4 +1,4 @@
-"""Jobs that store a live feed for others: as an archive for the batch jobs, or as a change log for consumers."""
+"""Jobs that store a live feed for others: as an archive for the batch jobs, or as a change log or change records."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from feedtally import jvm
 from feedtally.config import JobSettings
 from feedtally.operators import envelopes
-from feedtally.operators.lanes import into_lanes
-from feedtally.operators.records import LOG_DETAILS, change_log_columns
+from feedtally.operators.lanes import ACCEPTED, in_lane, into_lanes
+from feedtally.operators.records import LOG_DETAILS, change_log_columns, record_json
 from feedtally.sources.tables import DECODED_MARK
-from feedtally.streaming.intake import Intake
+from feedtally.streaming.intake import INTAKE
 from feedtally.streaming.runner import run_job
 from feedtally.streaming.tables import StreamedTable
 
@@ -33,11 +33,26 @@ def ingest_changes(feed: DataFrame, settings: JobSettings) -> DataFrame:
     decoded = ("envelope", "op", *envelopes.TABLE, *LOG_DETAILS)
     events_only = inspected.withColumns({name: F.when(F.col("reason").isNull(), F.col(name)) for name in decoded})
     lanes = into_lanes(events_only, ["job_id", "row_key", *change_log_columns()], ["message"])
-    intake = Intake(lanes.withColumnRenamed("message", "envelope"), settings)
+    intake = StreamedTable(lanes.withColumnRenamed("message", "envelope"), settings, INTAKE, ["lane"])
     run_job(feed.sparkSession, settings, intake.step)
     return intake.read()
 
 
+def relay_records(feed: DataFrame, settings: JobSettings) -> DataFrame:
+    """Append each event once, as a change record, to ``change_records`` in the job's folder, and return that table.
+
+    ``count_record_inserts`` can follow it there, with that folder as its data folder. Unusable messages stay behind in
+    the intake's quarantine lane.
+    """
+    record = F.when(F.col("reason").isNull(), record_json()).alias("record_json")
+    kept = [F.col("message_id").alias("record_id"), "arrived_at", record]
+    intake = StreamedTable(into_lanes(envelopes.inspect(feed), kept, ["envelope"]), settings, INTAKE, ["lane"])
+    accepted = in_lane(intake.stream(), ACCEPTED).drop("envelope", "reason")
+    records = StreamedTable(accepted, settings, "change_records.parquet")
+    run_job(feed.sparkSession, settings, intake.step, records.step)
+    return records.read()
+
+
 def summarize_ingest(change_log: DataFrame) -> DataFrame:
     """What has come, per database and change type. Quarantined messages have the type "rejected" and no database."""
     change_type = F.coalesce("change_type", F.lit("rejected"))

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.config import Config, ConfigError, CountDatabase, JobSettings
+from feedtally.config import Config, ConfigError, CountDatabase, JobSettings, SourceSettings
 from feedtally.functions import times
 from feedtally.operators import envelopes
 from feedtally.operators.lanes import into_lanes
 from feedtally.operators.records import inspect_records
 from feedtally.operators.selection import Fleet, TableSelection
-from feedtally.operators.windows import COUNT_KEY, STANDARD_WINDOWS, count_rows, label_of, tumbling_counts
+from feedtally.operators.windows import COUNT_KEY, STANDARD_WINDOWS, count_rows, label_of
 from feedtally.sinks.database import DatabaseCountTable
 from feedtally.sources.streams import open_feed, open_table
 from feedtally.sources.tables import stream_feed
 from feedtally.streaming.clock import on_clock
-from feedtally.streaming.intake import Intake, read_intake
+from feedtally.streaming.corrections import whole_intake
+from feedtally.streaming.intake import Intake
 from feedtally.streaming.runner import Step, run_job
 from feedtally.streaming.tables import StreamedTable
 
@@ -50,16 +51,15 @@ class CountingJob:
     def configured(cls, config: Config, lengths: Sequence[int] = STANDARD_WINDOWS) -> CountingJob:
         return cls(config.require("job"), config.count_database, lengths)
 
-    def count_feed(self, feed: DataFrame, selection: TableSelection = TableSelection()) -> DataFrame:
-        """Count the inserts into the selected tables, for each database by itself."""
-        return self._run(Intake.of_selected(feed, "c", selection, self.settings))
+    def count_feed(
+        self, feed: DataFrame, selection: TableSelection = TableSelection(), label: str | None = None
+    ) -> DataFrame:
+        """Count the inserts into the selected tables, for each database by itself or all together under ``label``."""
+        return self._run(Intake.of_selected(feed, "c", selection, self.settings, label))
 
     def count_fleet(self, feed: DataFrame, fleet: Fleet) -> DataFrame:
         """Count for all capture jobs at once, each under its own name, table selection and time zone."""
-        counted = envelopes.is_event("c") & F.col("schema_name").isNotNull() & (fleet.verdict() == "selected")
-        label = F.when(counted, F.col("job_db_name")).alias("db_name")
-        messages = fleet.with_settings(envelopes.inspect(feed))
-        return self._run(Intake.of_messages(messages, [label, "zone_name"], self.settings))
+        return self._run(Intake.of_fleet(feed, fleet, self.settings))
 
     def count_records(self, records: DataFrame, label: str) -> DataFrame:
         """Count the inserts among already decoded change records, all together under ``label``."""
@@ -69,17 +69,9 @@ class CountingJob:
         return self._run(Intake(lanes, self.settings))
 
     def corrections(self, spark: SparkSession) -> DataFrame:
-        """The closed windows that got more inserts after they had closed, with their whole and their written count.
-
-        A written window is never touched again, but the intake keeps every insert, however late it was read.
-        """
-        if self.settings.clock != "arrival":
-            raise ConfigError("by the wall clock no message is ever late")
-        messages = read_intake(spark, self.settings)
-        inserts = messages.where(F.col("db_name").isNotNull())
-        clock = times.epoch_micros(envelopes.last_arrival(messages)) - self.settings.lateness_seconds * times.SECOND
-        counts = tumbling_counts(inserts, _keys(messages), times.epoch_micros("arrived_at"), self.lengths)
-        whole = self._as_table_rows(counts.where(F.col("end_us") <= clock)).drop("emitted_at")
+        """The closed windows that got more inserts after they had closed, with their whole and their written count."""
+        inserts, closed_until = whole_intake(spark, self.settings)
+        whole = self._as_table_rows(self._counts(inserts).where(F.col("end_us") <= closed_until)).drop("emitted_at")
 
         key = ["db_name", "sink_type", "starts_at"] if "starts_at" in whole.columns else list(COUNT_KEY)
         typed_key = (F.col(name).cast(whole.schema[name].dataType) for name in key)
@@ -88,7 +80,7 @@ class CountingJob:
         return compared.where(F.col("insert_count") > F.col("written_count")).select(*whole.columns, "written_count")
 
     def _run(self, intake: Intake) -> DataFrame:
-        closed = self._closed_windows(intake.stream())
+        closed = self._as_table_rows(self._counts(intake.stream()), *self.tags)
         if self.count_database is None:
             step = StreamedTable(closed, self.settings, _COUNT_TABLE, on_job_clock=True).step
         else:
@@ -98,24 +90,27 @@ class CountingJob:
         run_job(intake.spark, self.settings, intake.step, step)
         return self._read_counts(like=closed)
 
-    def _closed_windows(self, messages: DataFrame) -> DataFrame:
-        """All lengths share one aggregation, whose state is one counter per database and open window."""
-        keys = _keys(messages)
-        inserts = on_clock(messages, self.settings)
-        windows = (inserts.select(*keys, F.window("clock", f"{length} seconds")) for length in self.lengths)
-        counts = (
-            reduce(DataFrame.union, windows)
-            .groupBy(*keys, "window")
-            .agg(F.count("*").alias("insert_count"))
+    def _counts(self, messages: DataFrame) -> DataFrame:
+        """All lengths share one scan and one aggregation, whose state is one counter per database and open window."""
+        inserts, names = on_clock(messages, self.settings), [f"window_{length}" for length in self.lengths]
+        for name, length in zip(names, self.lengths, strict=True):
+            inserts = inserts.withColumn(name, F.window("clock", f"{length} seconds"))
+        # A window's metadata ties it to the watermark, and would be lost in the array.
+        windows = inserts.withColumn("window", F.explode(F.array(*names)))
+        return (
+            windows.select(*_keys(messages), "window", "message_count")
+            .withMetadata("window", inserts.schema["clock"].metadata)
+            .groupBy(*_keys(messages), "window")
+            .agg(F.sum("message_count").alias("insert_count"))
             .withColumns({"start_us": F.unix_micros("window.start"), "end_us": F.unix_micros("window.end")})
         )
-        return self._as_table_rows(counts, *self.tags)
 
     def _as_table_rows(self, counts: DataFrame, *extras: Column) -> DataFrame:
-        """Counts with a time zone of their own show their times in it, and their start in UTC as ``starts_at``."""
+        """Counts with a named time zone show their times in it, and their start in UTC as ``starts_at``."""
         zone = F.lit(self.settings.utc_offset) if self.settings.utc_offset else None
-        if "zone_name" in counts.columns:
-            zone, extras = F.col("zone_name"), (times.from_epoch_micros("start_us").alias("starts_at"), *extras)
+        if "zone_name" in counts.columns or self.settings.host_zone:
+            zone = F.col("zone_name") if "zone_name" in counts.columns else F.lit(self.settings.host_zone)
+            extras = (times.from_epoch_micros("start_us").alias("starts_at"), *extras)
         return count_rows(counts, *extras, zone=zone, count_type=self.settings.count_type)
 
     def _read_counts(self, like: DataFrame) -> DataFrame:
@@ -161,6 +156,17 @@ def insert_count_job(spark: SparkSession, data_dir: str, database: str = "shop")
     return count_inserts(spark, Config.replay(spark, data_dir, "insert-counts"), database).drop("emitted_at")
 
 
+def topic_insert_count_job(
+    spark: SparkSession, data_dir: str, database: str = "shop", host_zone: str = "Europe/Berlin"
+) -> DataFrame:
+    """Stream one database's stored topics, wrapped or bare, and count its inserts with times in the host's zone."""
+    prefix = f"{database}.{envelopes.DEFAULT_SCHEMA}"
+    subscription = {"subscribePattern": rf"(?s){re.escape(prefix)}\..*"}
+    source = SourceSettings("topics", data_dir, topic_prefix=prefix, options=subscription, envelope_form="either")
+    job = CountingJob(JobSettings.fresh(spark, "topic-counts", host_zone=host_zone))
+    return job.count_feed(open_feed(spark, source), TableSelection(schemas=None), label=database).drop("emitted_at")
+
+
 def insert_count_fleet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived changes through the counting job for every configured database at once."""
     return count_fleet_inserts(spark, Config.replay(spark, data_dir, "fleet-counts")).drop("emitted_at")

@@ -1,47 +1,93 @@
-"""The first step of a job: read and decode every message once, and store the result.
+"""The first step of a job: read and decode every message once, and store what the later steps need of it.
 
-Unusable messages go to a quarantine lane, so they never stop the job. Later steps stream the few decoded columns that
-were stored, and neither the source nor the JSON is read again.
+That is a count per key and second for the selected events, the unusable messages in a quarantine lane, so that they
+never stop the job, and one row with the latest arrival of all others. Neither the source nor the JSON is read again.
+
+Each micro-batch is written aside and then moved into the intake as one folder, whose name holds the batch's number and
+the wall clock at that moment. So readers see a batch once and whole, and never long after the time that it bears.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedtally import jvm
 from feedtally.config import JobSettings
+from feedtally.functions import times
 from feedtally.operators import envelopes
-from feedtally.operators.lanes import QUARANTINE, in_lane, into_lanes
-from feedtally.operators.selection import TableSelection
-from feedtally.streaming.tables import StreamedTable
+from feedtally.operators.lanes import ACCEPTED, QUARANTINE, in_lane, into_lanes
+from feedtally.operators.selection import Fleet, TableSelection
+from feedtally.sources.tables import file_stream
+from feedtally.streaming.runner import Step
 
 # What the quarantine keeps of a message, beside its arrival and the reason.
 EVIDENCE = ("message_id", "job_id", "row_key", "envelope")
 
-_NAME = "intake"
-_COMMON_COLUMNS = "arrived_at timestamp_ntz, db_name string, reason string, lane string"
-
-
-class Intake(StreamedTable):
-    """The table of all that a job has read, split by the last column ``lane``."""
-
-    def __init__(self, lanes: DataFrame, settings: JobSettings) -> None:
-        super().__init__(lanes, settings, _NAME, ["lane"])
-        if settings.intake_retention_seconds is not None:
-            self.step.writer.option("retention", f"{settings.intake_retention_seconds}s")
+INTAKE = "intake"
+_COMMON_COLUMNS = (
+    "db_name string, reason string, first_at timestamp_ntz, arrived_at timestamp_ntz, message_count bigint, lane string"
+)
+
+
+class Intake:
+    """The table of what a job has read. A row stands for ``message_count`` messages from ``first_at`` to ``arrived_at``.
+
+    ``lanes`` is the decoded stream, in which the selected events are those with a ``key``. ``refine`` may rework a
+    batch after it has been counted, and leaves a ``db_name`` only to the rows that stay selected.
+    """
+
+    def __init__(
+        self,
+        lanes: DataFrame,
+        settings: JobSettings,
+        key: str = "db_name",
+        refine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        def condense(messages: DataFrame) -> DataFrame:
+            return _by_second(refine(_by_second(messages, key)), "db_name") if refine else _by_second(messages, key)
+
+        def take_in(batch: DataFrame, number: int) -> None:
+            folder = f"{self.path}/batch={number:010d}_"
+            if not jvm.matching_paths(self.spark, f"{folder}*"):
+                aside = f"{self.path}/_writing/{uuid.uuid4().hex}"
+                condense(batch).write.partitionBy("lane").parquet(aside)
+                jvm.move(self.spark, aside, f"{folder}{time.time_ns() // 1_000}")
+
+        single = lanes.withColumns({"first_at": F.col("arrived_at"), "message_count": F.lit(1)})
+        self.spark = lanes.sparkSession
+        self.path = settings.output_path(INTAKE)
+        self.step = Step(INTAKE, single.writeStream.foreachBatch(take_in))
+        stored = (field for field in condense(single).schema if field.name != "lane")
+        self._schema = StructType(list(stored)).add("batch", "string").add("lane", "string")
 
     @classmethod
-    def of_messages(cls, inspected: DataFrame, kept: Sequence[Column | str], settings: JobSettings) -> Intake:
-        return cls(into_lanes(inspected, ["arrived_at", *kept], EVIDENCE), settings)
+    def of_selected(
+        cls, feed: DataFrame, ops: str, selection: TableSelection, settings: JobSettings, label: str | None = None
+    ) -> Intake:
+        """Selects the events with one of the ``ops`` in the selected tables, under ``label`` or their own database."""
+        selected = envelopes.is_event(ops) & selection.allows(feed.sparkSession)
+        name = F.col("db_name") if label is None else F.lit(label)
+        return cls(_lanes_of(feed, [F.when(selected, name).alias("db_name")]), settings)
 
     @classmethod
-    def of_selected(cls, feed: DataFrame, ops: str, selection: TableSelection, settings: JobSettings) -> Intake:
-        """Every message's arrival, with a ``db_name`` only if it is a selected event with one of the ``ops``."""
-        selected = envelopes.is_event(ops) & selection.allows(feed.sparkSession)
-        return cls.of_messages(envelopes.inspect(feed), [F.when(selected, F.col("db_name")).alias("db_name")], settings)
+    def of_fleet(cls, feed: DataFrame, fleet: Fleet, settings: JobSettings) -> Intake:
+        """Selects each job's inserts under its own name and zone. Its patterns see counts by table, and no events."""
+
+        def judge(counts: DataFrame) -> DataFrame:
+            origins = counts.select(F.struct("*").dropFields("origin").alias("row"), "origin.*")
+            label = F.when(fleet.verdict() == "selected", F.struct("job_db_name", "zone_name"))
+            labels = label["job_db_name"].alias("db_name"), label["zone_name"].alias("zone_name")
+            return fleet.with_settings(origins).select(*labels, "row.*")
+
+        is_insert = envelopes.is_event("c") & F.col("schema_name").isNotNull()
+        origin = F.when(is_insert, F.struct("job_id", "schema_name", "table_name")).alias("origin")
+        return cls(_lanes_of(feed, [origin]), settings, "origin", judge)
 
     @classmethod
     def of_inserts(cls, feed: DataFrame, settings: JobSettings) -> Intake:
@@ -51,12 +97,41 @@ class Intake(StreamedTable):
         messages = envelopes.inspect(candidates).select("arrived_at", database)
         return cls(into_lanes(messages.withColumn("reason", F.lit(None).cast("string")), messages.columns), settings)
 
+    def stream(self) -> DataFrame:
+        """The rows, with ``taken_us``: the wall clock in epoch microseconds when their batch was taken in."""
+        jvm.make_folder(self.spark, self.path)
+        rows = file_stream(self.spark, None).schema(self._schema).parquet(self.path)
+        return rows.withColumn("taken_us", F.substring_index("batch", "_", -1).cast("bigint"))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(self.path)
+
+
+def _lanes_of(feed: DataFrame, kept: Sequence[Column]) -> DataFrame:
+    return into_lanes(envelopes.inspect(feed), ["arrived_at", *kept], EVIDENCE)
+
+
+def _by_second(rows: DataFrame, key: str) -> DataFrame:
+    """Windows and gaps are whole seconds, so the events of one second always share theirs."""
+    measures = {"first_at": F.min, "arrived_at": F.max, "message_count": F.sum}
+    second = times.truncate("arrived_at", times.SECOND)
+    stretch = F.when(F.col("lane") != ACCEPTED, F.col("arrived_at")).when(F.col(key).isNotNull(), second)
+    groups = rows.groupBy(*(name for name in rows.columns if name not in measures), stretch.alias("stretch"))
+    return groups.agg(*(measure(name).alias(name) for name, measure in measures.items())).drop("stretch")
+
 
 def read_intake(spark: SparkSession, settings: JobSettings) -> DataFrame:
     """All that a job has taken in so far. Before its first message, only the columns that all jobs keep are known."""
-    path = settings.output_path(_NAME)
-    reader = spark.read if jvm.matching_paths(spark, f"{path}/lane=*") else spark.read.schema(_COMMON_COLUMNS)
-    return reader.parquet(path)
+    path = settings.output_path(INTAKE)
+    has_rows = jvm.matching_paths(spark, f"{path}/{{lane=*,batch=*/lane=*}}")
+    return (spark.read if has_rows else spark.read.schema(_COMMON_COLUMNS)).parquet(path)
+
+
+def missing_batches(spark: SparkSession, settings: JobSettings) -> int:
+    """How many of the batches before the intake's latest one are no longer there."""
+    folders = jvm.matching_paths(spark, f"{settings.output_path(INTAKE)}/batch=*")
+    numbers = [int(folder.rpartition("=")[2].partition("_")[0]) for folder in folders]
+    return max(numbers, default=-1) + 1 - len(numbers)
 
 
 def list_quarantine(spark: SparkSession, settings: JobSettings) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from feedtally.config import Config, JobSettings
 from feedtally.functions import times
 from feedtally.operators.selection import TableSelection
-from feedtally.operators.sessions import GAP_SECONDS
+from feedtally.operators.sessions import GAP_SECONDS, chain_slots
 from feedtally.sinks.versioned import AppendTable
 from feedtally.sources.streams import open_feed
 from feedtally.streaming.clock import on_clock
+from feedtally.streaming.corrections import differences, whole_intake
 from feedtally.streaming.intake import Intake
 from feedtally.streaming.runner import MERGE_SESSIONS_EARLY, Step, each_batch, run_job
 
@@ -58,15 +59,36 @@ def _closed_sessions(messages: DataFrame, settings: JobSettings, gap_seconds: in
         micros = times.whole_units(F.unix_micros(f"session_window.{name}"), _STRETCH)
         return times.from_epoch_micros(micros).alias(f"session_{name}")
 
-    message = F.concat(F.lit(MESSAGE_PREFIX), F.col("read_count").cast("string"))
+    # The first and the last arrival of a second reach as far as all of its reads do.
+    ends = F.posexplode(F.array_distinct(F.array("first_at", "arrived_at"))).alias("end", "arrived_at")
+    reads = messages.select("db_name", "taken_us", "message_count", ends)
     return (
-        on_clock(messages, settings, _STRETCH)
+        on_clock(reads, settings, _STRETCH)
         .groupBy("db_name", F.session_window("clock", f"{gap_seconds * _STRETCH} seconds"))
-        .agg(F.count("*").alias("read_count"))
-        .select("db_name", bound("start"), bound("end"), "read_count", message.alias("message"))
+        .agg(F.sum(F.when(F.col("end") == 0, F.col("message_count")).otherwise(0)).alias("read_count"))
+        .select("db_name", bound("start"), bound("end"), "read_count", _message())
     )
 
 
+def _message() -> Column:
+    return F.concat(F.lit(MESSAGE_PREFIX), F.col("read_count").cast("string")).alias("message")
+
+
+def list_session_corrections(spark: SparkSession, settings: JobSettings, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """List the sessions to add and to withdraw, since snapshot rows were read after their session had closed."""
+    reads, closed_until = whole_intake(spark, settings)
+    spans = reads.withColumns({"first_us": times.epoch_micros("first_at"), "last_us": times.epoch_micros("arrived_at")})
+    end = F.max("last_us") + gap_seconds * times.SECOND
+    recounted = (
+        chain_slots(spans, ["db_name"], gap_seconds)
+        .groupBy("db_name", "session_start")
+        .agg(times.from_epoch_micros(end).alias("session_end"), F.sum("message_count").alias("read_count"))
+        .where(times.epoch_micros("session_end") <= closed_until)
+        .select("*", _message())
+    )
+    return differences(AppendTable(spark, settings.output_path("sessions"), SESSIONS).read(), recounted)
+
+
 def size_snapshots(spark: SparkSession, config: Config, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Print how many snapshot rows of the configured database came in each session: the size of its initial load."""
     feed = open_feed(spark, config.require("source"))

@@ -11,7 +11,20 @@ from decimal import Decimal
 from random import Random
 from typing import Any
 
-from tests.builders import DAY, HOUR, capture_job, catalog, dumped, envelope, millis, moment, raw, stored_count
+from tests.builders import (
+    DAY,
+    HOUR,
+    capture_job,
+    catalog,
+    dumped,
+    envelope,
+    millis,
+    moment,
+    raw,
+    stored_count,
+    topic_record,
+    wrapped,
+)
 
 # The feed runs through the night of 2024-03-10, in which New York's clocks go forward, and on for some weeks.
 FEED_START = 8 * DAY + 20 * HOUR
@@ -43,7 +56,7 @@ def odd_tables(seed: int, messages: int = 900) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         random.shuffle(rows)
-    return tables
+    return tables | {"topic_records": _topic_records(random, tables["change_feed"])}
 
 
 def _mostly(random: Random, usual: Any, *odd: Any) -> Any:
@@ -118,6 +131,20 @@ def _row(random: Random) -> dict:
     return dict(random.sample(list(row.items()), random.choice([6, 6, 6, 5, 1])))
 
 
+def _topic_records(random: Random, messages: list[dict]) -> list[dict]:
+    topics = ["shop.public.items", "shop.public.公告", "shop.audit.items", "copy.shop.public.items", "shop_public.items"]
+    return [
+        topic_record(
+            random.choice([message["envelope"], wrapped(message["envelope"] or "null", [{"field": "id", "type": "int64"}])]),
+            timestamp=message["arrived_at"],
+            topic=random.choice(topics),
+            partition=_mostly(random, 0, 1, 2, 7),
+            delivery_no=2 * (message["arrived_at"] - moment(0)).days + random.choice([0, 0, 2, 10]),
+        )
+        for message in messages
+    ]
+
+
 def _records(random: Random) -> list[dict]:
     rows = []
     for number in range(150):

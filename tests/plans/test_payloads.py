@@ -1,13 +1,20 @@
 """What DuckDB can't state about payloads: their exact spelling, and columns that depend on the catalog."""
 
+import base64
 import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
+
+from feedtally.plans.decoding.own_schemas import schema_envelope_decode
 from feedtally.plans.decoding.payloads import count_column_changes, unfold_new_rows
+from feedtally.plans.decoding.records import change_record_export, envelope_decode
 from feedtally.plans.decoding.typed_tables import typed_table_rows
-from tests.builders import catalog, dumped, message, with_payload
-from tests.compare import query, rows_of
+from feedtally.plans.replication.mirror import current_rows_merge
+from feedtally.sources.tables import read_feed
+from tests.builders import catalog, dumped, envelope, message, raw, topic_record, with_payload, wrapped
+from tests.compare import column_of, query, rows_of
 
 
 def test_unfolded_values_keep_their_spelling_and_their_whole_length(feed_of):
@@ -52,3 +59,80 @@ def test_the_typed_accounts_are_those_of_the_mirror(spark, sample_dir):
     mirrored = query(sample_dir, "FROM current_rows_merge WHERE schema_name = 'public' AND table_name = 'accounts'")
     expected = [(row["db_name"], row["row_key"], *map(json.loads(row["data"]).get, ("id", "city"))) for row in mirrored]
     assert rows_of(typed_table_rows(spark, sample_dir), "db_name", "row_key", "id", "city") == sorted(expected) != []
+
+
+@pytest.mark.parametrize(("depth", "name"), [(17, "after"), (200, "aft\\u0065r")])
+def test_every_job_keeps_the_digits_of_a_deeply_nested_row(spark, tables, depth, name):
+    deep = "[" * depth + "0.12345678901234567890123456789012345678901" + "]" * depth
+    row = f'{{"deep":{deep},"p":1.10,"q":0.12345678901234567890123}}'
+    before, source = row.replace("1]", "2]").replace("3}", "4}").replace("1.10", "1.1"), json.dumps(envelope(lsn=1)["source"])
+    data_dir = tables(change_feed=[raw(f'{{"before":{before},"{name}":{row},"source":{source},"op":"u"}}', key="1")])
+
+    assert column_of(envelope_decode(spark, data_dir), "data") == column_of(current_rows_merge(spark, data_dir), "data") == [row]
+    (record,) = change_record_export(spark, data_dir).collect()
+    assert row in record.record_json and record.data_members == 3
+    feed = read_feed(spark, data_dir)
+    assert column_of(unfold_new_rows(feed), "value_text") == ["0.12345678901234567890123", "1.10", deep]
+    assert rows_of(count_column_changes(feed), "column_name", "changed_count") == [("deep", 1), ("p", 0), ("q", 1)]
+
+
+def test_a_typed_table_without_a_key_has_each_dumped_and_inserted_row_once(spark, sample_dir):
+    counting = """
+        SELECT (SELECT count(DISTINCT dump_id) FROM table_dump WHERE table_name = 'page_hits')
+            + (SELECT count(DISTINCT (db_name, lsn)) FROM feed_events
+               WHERE schema_name = 'public' AND table_name = 'page_hits' AND op = 'c' AND lsn IS NOT NULL) AS n
+    """
+    assert [{"n": typed_table_rows(spark, sample_dir, table_name="page_hits").count()}] == query(sample_dir, counting)
+
+
+def test_a_message_is_decoded_by_its_own_schema(spark, tables, tmp_path):
+    def decimal(name, scale, **more):
+        return {"field": name, "type": "bytes", "parameters": {"scale": str(scale)}, **more}
+
+    columns = [decimal("rate", 4), decimal("units", 0), decimal("fee", 2, default="/w=="), decimal("bad", 2, default="AA==")]
+    columns += [{"field": "seal", "type": "bytes"}, {"field": 'a"b', "type": "array", "default": [1.5, "x y"]}]
+    row = {"units": "MDk=", "rate": "MDk=", "fee": None, "bad": "", "seal": "MDk=", "undeclared": 1}
+    insert, delete = json.dumps(envelope(after=row)), json.dumps(envelope("d"))
+    values = [wrapped(insert, columns), wrapped(delete, columns), insert, f'{{"schema":null,"payload":{insert}}}', "{"]
+    decoded = schema_envelope_decode(spark, tables(topic_records=list(map(topic_record, values))), str(tmp_path))
+
+    texts = {"rate": "1.2345", "units": "12345", "fee": "-0.01", "bad": None, "seal": "MDk=", 'a"b': '[1.5,"x y"]'}
+    assert dict(rows_of(decoded, "column_name", "value_text")) == texts
+    stored = spark.read.parquet(str(tmp_path / "declared_records.parquet")).orderBy("record_id").collect()
+    assert '"data":{"rate":1.2345,"units":12345,"fee":-0.01,"bad":null,"seal":"MDk=",' in stored[0].record_json
+    assert json.loads(stored[1].record_json) == {"database": "shop", "table": "items", "type": "delete", "data": {}}
+    assert [(row.reason, row.value) for row in stored[2:]] == list(zip(["no_schema", "no_schema", "malformed"], values[2:]))
+
+
+def declared_values(text):
+    """The name, type and value of each column that a wrapped read, insert or update declares."""
+    try:
+        message = json.loads(text)
+        sent, (after,) = message["payload"], (entry for entry in message["schema"]["fields"] if entry["field"] == "after")
+        usable = sent["op"] in ("r", "c", "u") and None not in (sent["source"]["db"], sent["source"]["table"], sent["after"])
+    except (ValueError, TypeError, KeyError):
+        return
+    for column in after.get("fields", []) if usable else []:
+        value = sent["after"].get(column["field"])
+        value = column.get("default") if value is None else value
+        if column["type"] == "bytes" and "scale" in column.get("parameters", {}):
+            try:
+                digits = base64.b64decode(value, validate=True)
+                value = f"{Decimal(f'{int.from_bytes(digits, signed=True)}e-' + column['parameters']['scale']):f}"
+            except (ValueError, TypeError):
+                digits = None
+            value = value if digits else None
+        yield column["field"], column["type"], value
+
+
+def test_the_sample_topics_decode_as_they_do_in_plain_python(spark, sample_dir):
+    expected = {
+        (record["record_id"], name, kind): value
+        for record in query(sample_dir, "FROM topic_records")
+        for name, kind, value in declared_values(record["value"])
+    }
+    decoded = rows_of(schema_envelope_decode(spark, sample_dir), "record_id", "column_name", "declared_type", "value_text")
+    assert [row[:3] for row in decoded] == sorted(expected) != []
+    for *key, text in decoded:
+        value = expected[tuple(key)]
+        assert value == (text if value is None or isinstance(value, str) else json.loads(text))

@@ -1,8 +1,10 @@
 import time
 from dataclasses import replace
+from pathlib import Path
 
 from feedtally.sources.tables import read_table
-from feedtally.streaming.alerts import watch_for_silence, watch_for_surges
+from feedtally.streaming.silences import watch_for_silence
+from feedtally.streaming.surges import watch_for_surges
 from tests.builders import DAY, HOUR, capture_job, heartbeat, message, moment
 from tests.compare import rows_of
 
@@ -19,6 +21,8 @@ def test_a_silence_is_raised_without_the_job_and_closed_when_it_resumes(spark, t
         (3, moment(0), moment(61), "never_seen"),
     ]
     assert alerts(heartbeat(70, job_id=1), heartbeat(80, job_id=3)) == [(1, moment(0), moment(70), "resumed")]
+    assert alerts(heartbeat(9, job_id=1)) == [(1, moment(9), moment(70), "resumed")]
+    assert alerts(heartbeat(10, job_id=1)) == []
 
 
 def test_by_the_wall_clock_even_the_only_job_is_missed(spark, empty_dir, landing, job_settings):
@@ -28,6 +32,10 @@ def test_by_the_wall_clock_even_the_only_job_is_missed(spark, empty_dir, landing
     time.sleep(1)
     assert rows_of(watch_for_silence(feed, jobs, settings, limit_seconds=1), "job_id", "state") == [(1, "ongoing")]
 
+    stored = sorted(Path(settings.folder).glob("*/version=*"))
+    assert watch_for_silence(feed, jobs, settings, limit_seconds=1).count() == 1
+    assert sorted(Path(settings.folder).glob("*/version=*")) == stored
+
 
 def test_a_surge_is_judged_against_hours_that_earlier_runs_closed(landing, job_settings):
     def inserts(count, at, database):

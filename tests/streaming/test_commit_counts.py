@@ -1,6 +1,6 @@
 from feedtally.operators.lanes import in_lane
 from feedtally.streaming.commit_counts import count_by_deadline, count_distinct_inserts
-from feedtally.streaming.intake import read_intake
+from feedtally.streaming.intake import list_quarantine, read_intake
 from tests.builders import DAY, HOUR, heartbeat, message, millis, moment
 from tests.compare import column_of, rows_of
 
@@ -16,6 +16,17 @@ def test_an_insert_at_the_deadline_is_late_and_a_fast_clock_closes_nothing(spark
     assert column_of(in_lane(read_intake(spark, job_settings), "late"), "envelope") == [late["envelope"]]
 
 
+def test_an_insert_that_arrived_in_time_counts_however_late_it_is_read(spark, landing, job_settings):
+    overflowing = message("c", 6, ts_ms=2**62)
+    count_by_deadline(landing.deliver(message("c", HOUR, ts_ms=millis(HOUR)), heartbeat(2 * HOUR)), job_settings)
+    counts = count_by_deadline(landing.deliver(message("c", 5, ts_ms=millis(5)), overflowing), job_settings)
+    assert rows_of(counts) == [("shop", moment(0), 1, 0), ("shop", moment(HOUR), 1, 0)]
+    stored = spark.read.parquet(job_settings.output_path("commit_counts"))
+    assert rows_of(stored, "window_start", "is_correction") == [(moment(0), True), (moment(HOUR), False)]
+    set_aside = rows_of(list_quarantine(spark, job_settings), "reason", "envelope")
+    assert ("unrepresentable_time", overflowing["envelope"]) in set_aside
+
+
 def test_copies_after_a_restart_do_not_count_unless_they_cannot_be_recognized(landing, job_settings):
     def run(at):
         inserts = [message("c", at, ts_ms=millis(1), lsn=lsn) for lsn in (7, 7, None)]

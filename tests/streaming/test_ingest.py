@@ -10,9 +10,12 @@ from feedtally.plans.decoding.records import envelope_decode, feed_quarantine
 from feedtally.plans.decoding.typed_tables import invoice_payload_decode
 from feedtally.plans.snapshots.coverage import snapshot_marker_audit
 from feedtally.sources.tables import stream_table
-from feedtally.streaming.ingest import archive_feed
-from feedtally.streaming.insert_counts import insert_count_job
-from tests.compare import assert_matches_sql, plan_of
+from feedtally.streaming.ingest import archive_feed, relay_records
+from feedtally.streaming.insert_counts import insert_count_job, record_insert_count_job
+from feedtally.streaming.intake import list_quarantine
+from tests.builders import bound, heartbeat, message
+from tests.compare import assert_matches_sql, column_of, plan_of, rows_of
+from tests.streaming.recovery import crashed_before_commit
 
 READERS = [
     insert_count_job,
@@ -43,3 +46,13 @@ def test_jobs_give_the_same_on_the_archive_as_on_the_raw_feed(spark, odd_dir, ar
 def test_counting_an_archive_does_not_touch_its_envelopes(spark, archive_dir):
     plan = plan_of(event_time_insert_counts(spark, archive_dir))
     assert "envelope" not in plan and "EqualTo(op,c)" in plan
+
+
+def test_relayed_records_come_once_across_a_crash_and_feed_the_counting_job(spark, landing, job_settings):
+    events = [message("c", 1), message("c", 2), message("d", 10)]
+    relay_records(landing.deliver(events[0], heartbeat(1)), job_settings)
+    records = relay_records(landing.deliver(*events[1:]), crashed_before_commit(job_settings))
+    assert records.columns == ["record_id", "arrived_at", "record_json"]
+    assert column_of(records, "record_id") == [event["message_id"] for event in events]
+    assert column_of(list_quarantine(spark, job_settings), "reason") == ["no_source"]
+    assert rows_of(record_insert_count_job(spark, job_settings.folder), "window_start", "insert_count") == [(bound(0), 2)]

@@ -1,4 +1,5 @@
 import datetime as dt
+import shutil
 import time
 from dataclasses import replace
 
@@ -6,17 +7,15 @@ import pytest
 
 from feedtally.config import ConfigError
 from feedtally.operators.selection import Fleet, TableSelection
-from feedtally.session import session_conf
 from feedtally.sinks.database import embedded_database
 from feedtally.sources.tables import read_table
-from feedtally.streaming.insert_counts import CountingJob
-from feedtally.streaming.intake import list_quarantine, read_intake
-from tests.builders import DAY, HOUR, bound, capture_job, heartbeat, message, moment, raw
+from feedtally.streaming.insert_counts import CountingJob, topic_insert_count_job
+from feedtally.streaming.intake import Intake, list_quarantine, read_intake
+from feedtally.streaming.runner import run_job
+from tests.builders import DAY, HOUR, bound, capture_job, heartbeat, message, moment, raw, topic_record, wrapped
 from tests.compare import column_of, rows_of
 from tests.streaming.recovery import crashed_before_commit
 
-RETENTION = 3
-
 
 def windows(counts):
     return rows_of(counts, "sink_type", "window_start", "insert_count")
@@ -82,14 +81,48 @@ def test_inserts_for_closed_windows_are_reported_and_can_be_recounted(spark, tab
     assert corrections == [(moment(0), 2, 1), (moment(10), 1, 0)]
 
 
-def test_an_intake_that_forgets_old_files_keeps_their_counts(spark, landing, job_settings):
-    job = CountingJob(replace(job_settings, intake_retention_seconds=RETENTION), lengths=[10])
-    with session_conf(spark, {"spark.sql.streaming.fileSink.log.compactInterval": "2"}):
-        job.count_feed(landing.deliver(message("c", 1)))
-        time.sleep(RETENTION)
-        counts = job.count_feed(landing.deliver(message("c", 2), heartbeat(10)))
-    assert column_of(read_intake(spark, job_settings), "arrived_at") == [moment(2), moment(10)]
-    assert windows(counts) == [("minute", bound(0), 2)] and job.corrections(spark).isEmpty()
+def test_a_recount_refuses_an_intake_that_has_lost_batches(spark, landing, job_settings, tmp_path):
+    job = CountingJob(job_settings, lengths=[10])
+    job.count_feed(landing.deliver(message("c", 1)))
+    assert windows(job.count_feed(landing.deliver(message("c", 2), heartbeat(10)))) == [("minute", bound(0), 2)]
+    assert job.corrections(spark).isEmpty()
+    shutil.copytree(job_settings.folder, tmp_path / "expired", ignore=shutil.ignore_patterns("batch=0000000000_*"))
+    with pytest.raises(ConfigError, match="1 batches are gone"):
+        CountingJob(replace(job_settings, folder=str(tmp_path / "expired"))).corrections(spark)
+
+
+def test_the_intake_grows_with_the_selected_seconds_and_not_with_the_feed(spark, landing, job_settings):
+    others = [message(op, at, db="other") for op in "cu" for at in range(200)]
+    inserts = [message("c", at) for at in (1, 1.5, 1.999999, 2)]
+    counts = CountingJob(job_settings).count_feed(landing.deliver(*others, *inserts), TableSelection("shop"))
+    assert windows(counts) == [("minute", bound(0), 4)]
+    assert rows_of(read_intake(spark, job_settings), "db_name", "arrived_at", "message_count") == [
+        (None, moment(199), 400),
+        ("shop", moment(1.999999), 3),
+        ("shop", moment(2), 1),
+    ]
+
+
+def test_a_stop_after_the_intake_does_not_move_an_insert_to_a_later_window(spark, landing, job_settings):
+    settings, feed = replace(job_settings, clock="wall", trigger_seconds=0.2), landing.deliver(message("c"))
+    started = utc_now()
+    run_job(spark, settings, Intake.of_selected(feed, "c", TableSelection(), settings).step)
+    taken_in = utc_now()
+    time.sleep(2)
+    (window,) = CountingJob(settings, lengths=[1]).count_feed(feed).collect()
+    assert started <= dt.datetime.fromisoformat(window.window_start) <= taken_in
+
+
+def test_windows_that_print_alike_when_clocks_go_back_stay_apart_wrapped_or_not(spark, tables):
+    change = (dt.datetime(2024, 10, 27, 1) - moment(0)).total_seconds()
+    insert = message("c")["envelope"]
+    records = [topic_record(insert, change - HOUR), topic_record(wrapped(insert), change), topic_record(None, change + HOUR)]
+    copies = [topic_record(insert, change + at, topic="copy.shop.public.items") for at in (0, DAY)]
+    counts = topic_insert_count_job(spark, tables(topic_records=records + copies)).where("sink_type != 'minute'")
+    assert rows_of(counts, "starts_at", "window_start", "window_end", "insert_count") == [
+        (moment(change - HOUR), "2024-10-27 02:00:00.000", "2024-10-27 02:00:00.000", 1),
+        (moment(change), "2024-10-27 02:00:00.000", "2024-10-27 03:00:00.000", 1),
+    ]
 
 
 def test_the_wall_clock_closes_the_last_window_of_an_idle_source(landing, job_settings):

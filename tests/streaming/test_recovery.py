@@ -7,13 +7,14 @@ import pytest
 from feedtally import statements
 from feedtally.operators.selection import Fleet, TableSelection
 from feedtally.sources.tables import read_table
-from feedtally.streaming.alerts import watch_for_silence, watch_for_surges
-from feedtally.streaming.closing_reports import close_days, count_sliding
+from feedtally.streaming.closing_reports import close_days, count_sliding, list_day_corrections, list_sliding_corrections
 from feedtally.streaming.commit_counts import count_by_deadline, count_distinct_inserts
 from feedtally.streaming.insert_counts import CountingJob
 from feedtally.streaming.live_counts import keep_live_counts
 from feedtally.streaming.mirrors import keep_mirror
-from feedtally.streaming.snapshot_sessions import report_snapshot_sessions
+from feedtally.streaming.silences import watch_for_silence
+from feedtally.streaming.snapshot_sessions import list_session_corrections, report_snapshot_sessions
+from feedtally.streaming.surges import list_surge_corrections, watch_for_surges
 from tests.compare import assert_matches_sql, query
 from tests.streaming.recovery import crashed_before_commit
 
@@ -33,11 +34,18 @@ CLOSING_JOBS = {
     "stream_surge_alerts": lambda feed, settings, _: watch_for_surges(feed, settings),
 }
 MERGING_JOBS = {
+    "stream_event_time_counts": CLOSING_JOBS["stream_event_time_counts"],
     "stream_live_counts": lambda feed, settings, _: keep_live_counts(feed, settings),
     "stream_distinct_insert_counts": lambda feed, settings, _: count_distinct_inserts(feed, settings),
     "stream_silence_alerts": lambda feed, settings, table: watch_for_silence(feed, table("capture_jobs"), settings),
     "stream_change_mirror": lambda feed, settings, table: keep_mirror(feed, table("table_dump"), settings),
 }
+CORRECTIONS = {
+    "snapshot_session_job": list_session_corrections,
+    "stream_daily_close": list_day_corrections,
+    "stream_sliding_insert_counts": list_sliding_corrections,
+    "stream_surge_alerts": list_surge_corrections,
+}
 
 
 @pytest.fixture
@@ -74,3 +82,15 @@ def test_a_backlog_that_is_read_file_by_file_in_any_order_loses_nothing(spark, o
         feed = landing.deliver(*messages[part::3], files_per_batch=1)
     result = CLOSING_JOBS[name](feed, job_settings, lambda table: read_table(spark, odd_dir, table))
     assert_matches_sql(result.drop("emitted_at"), odd_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", CORRECTIONS)
+def test_corrections_make_up_for_all_that_a_later_run_reads_too_late(spark, odd_dir, landing, job_settings, name):
+    messages = query(odd_dir, "FROM change_feed ORDER BY arrived_at DESC")
+    later_half, earlier_half = messages[: len(messages) // 2], messages[len(messages) // 2 :]
+    for delivery in (later_half[::2], later_half[1::2] + earlier_half):
+        written = CLOSING_JOBS[name](landing.deliver(*delivery), job_settings, None)
+    corrections = CORRECTIONS[name](spark, job_settings)
+    withdrawn, added = (corrections.where(f"correction = '{kind}'").select(written.columns) for kind in ("withdraw", "add"))
+    assert not added.isEmpty()
+    assert_matches_sql(written.exceptAll(withdrawn).union(added), odd_dir, STATEMENTS[name])

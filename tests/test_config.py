@@ -52,6 +52,8 @@ def test_without_a_file_there_are_no_sections(monkeypatch):
         ('[job]\nfolder = "f"\nclock = "sun"', "clock must be"),
         ('[job]\nfolder = "f"\ncount_type = "float"', "count_type must be"),
         ('[job]\nfolder = "f"\nutc_offset = "Europe/Berlin"', "utc_offset must be"),
+        ('[job]\nfolder = "f"\nhost_zone = "+08:00"', "host_zone must be"),
+        ('[source]\ndata_dir = "d"\nenvelope_form = "boxed"', "envelope_form must be"),
         ('[source]\nkind = "pigeon"', "kind must be"),
         ('[source]\nkind = "kafka"', "needs topic_prefix"),
         ('[selection]\nschemas = "public"', "must be lists"),
