@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedtally.functions.columns import evaluated_once
-from feedtally.llm.batches import lists_of, map_texts, offsets_of, run_bounds
+from feedtally.llm.batches import bytes_of, lists_of, map_texts, offsets_of, slices_of
 from feedtally.llm.bpe_merges import Merges
 from feedtally.llm.tables import read_corpus, tokenizer_file
 
@@ -30,7 +29,7 @@ _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN = sorted(set(range(0x100)) - set(_VISIBLE))
 _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {chr(0x100 + n): byte for n, byte in enumerate(_HIDDEN)}
 
-# By first byte, whether a character is certain not to be white space. All such space beyond ASCII begins with these four.
+# By its first byte, whether a character surely isn't white space, which beyond ASCII begins with one of these four.
 _SURELY_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(0x100)])
 
 
@@ -68,8 +67,8 @@ class BpeTokenizer:
         """The ids of each text, none of which may be null."""
         chunks, firsts = _cut_at_spaces(texts)
         coded = chunks.dictionary_encode()
-        starts = offsets_of(pc.binary_length(coded.dictionary).to_numpy())[:-1]
-        blocks = (coded.dictionary[first:end].to_pylist() for first, end in pairwise(run_bounds(starts // BLOCK_BYTES)))
+        lengths = pc.binary_length(coded.dictionary).to_numpy()
+        blocks = (coded.dictionary[block].to_pylist() for block in slices_of(lengths, BLOCK_BYTES))
         distinct = pa.chunked_array(map(self._encode_chunks, blocks), pa.list_(pa.int32())).combine_chunks()
         encoded = distinct.take(coded.indices)
         return lists_of(encoded.offsets.to_numpy()[firsts], encoded.values)
@@ -97,16 +96,14 @@ class BpeTokenizer:
 
 def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Chunks that encode independently, without copying; and each text's first chunk, followed by their number."""
-    _, offset_buffer, data_buffer = texts.buffers()
-    bounds = np.frombuffer(offset_buffer, np.int32, len(texts) + 1, 4 * texts.offset)
-    data = np.frombuffer(data_buffer or b"", np.uint8)[bounds[0] : bounds[-1]]
+    data, bounds = bytes_of(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut[spaces] = _SURELY_VISIBLE[data[spaces + 1]]
-    is_cut[bounds - bounds[0]] = True
+    is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks, np.searchsorted(cuts, bounds - bounds[0])
+    return chunks, np.searchsorted(cuts, bounds)
 
 
 def _check_supported(spec: dict) -> None:
@@ -120,7 +117,7 @@ def _check_supported(spec: dict) -> None:
         "a split that isn't byte-level": last_step.get("type") != "ByteLevel",
         "add_prefix_space": last_step.get("add_prefix_space"),
         "a decoder that isn't byte-level": spec["decoder"] and spec["decoder"]["type"] != "ByteLevel",
-        "added tokens with matching options": any(token[option] for token in spec["added_tokens"] for option in matching),
+        **{f"{option} added tokens": any(token[option] for token in spec["added_tokens"]) for option in matching},
     }
     if found := [fault for fault, present in faults.items() if present]:
         raise ValueError(f"this tokenizer isn't supported, since it has {', '.join(found)}")

@@ -104,7 +104,8 @@ class Merges:
             pairs, lefts, rights = pairs[going_on], lefts[going_on], rights[going_on]
             undo_left = self.made_at[lefts] > self.made_at[rights]
             limit = np.where(undo_left, self.made_at[lefts], self.made_at[rights] + 1)
-            lefts, rights = np.where(undo_left, self.right[lefts], lefts), np.where(undo_left, rights, self.left[rights])
+            lefts = np.where(undo_left, self.right[lefts], lefts)
+            rights = np.where(undo_left, rights, self.left[rights])
         return passed
 
     def _rank(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:

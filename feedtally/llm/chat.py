@@ -1,6 +1,6 @@
 """Training texts with loss masks from the event logs of a chat service.
 
-A log has a row per event: ``conv_id``, ``seq`` (its order in the conversation), ``turn`` (the message that it concerns),
+A log has a row per event: ``conv_id``, ``seq`` (its order in the conversation), ``turn`` (the message it concerns),
 ``kind``, ``role`` and ``text``. The kinds are:
 
 - ``message``: a message begins with this text. Several at one turn all stay, in order.
@@ -38,7 +38,8 @@ BATCH_ROWS = 256
 
 def log_of_turns(conversations: DataFrame) -> DataFrame:
     """The log of finished conversations (``conv_id``, ``turn``, ``role``, ``text``): one message event per row."""
-    return conversations.select("conv_id", F.col("turn").alias("seq"), "turn", F.lit(MESSAGE).alias("kind"), "role", "text")
+    kind = F.lit(MESSAGE).alias("kind")
+    return conversations.select("conv_id", F.col("turn").alias("seq"), "turn", kind, "role", "text")
 
 
 def format_chats(events: DataFrame, template: ChatTemplate, part_turns: int = PART_TURNS) -> DataFrame:
@@ -73,7 +74,8 @@ def format_chats(events: DataFrame, template: ChatTemplate, part_turns: int = PA
             if formatted:
                 yield *key, formatted, spans
 
-    return _map_rows(ordered, render, "part bigint, formatted string, loss_spans array<struct<start bigint, end bigint>>")
+    columns = "part bigint, formatted string, loss_spans array<struct<start bigint, end bigint>>"
+    return _map_rows(ordered, render, columns)
 
 
 def _earlier_rewinds(log: DataFrame) -> DataFrame:

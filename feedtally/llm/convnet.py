@@ -1,7 +1,7 @@
 """A small convolutional network over the bytes of a text, in NumPy.
 
 A text is covered by overlapping chunks. In each, every filter slides over the bytes and keeps its strongest response.
-A hidden layer turns these maxima into the chunk's log odds, and their mean over all chunks gives the text's probability.
+A hidden layer turns these maxima into log odds, whose mean over all chunks gives the text's probability.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ class Chunks:
 
 
 class ByteConvNet(NamedTuple):
-    """The weights. ``filters[k, b]`` is what byte ``b`` adds to each filter's response when it stands at offset ``k``."""
+    """The weights. ``filters[k, b]`` is what the byte ``b`` at offset ``k`` adds to each filter's response."""
 
     filters: np.ndarray
     hidden: np.ndarray
@@ -83,7 +83,8 @@ class ByteConvNet(NamedTuple):
         for offset, table in enumerate(at_filters):
             np.add.at(table, (chunk_bytes[strongest + offset, chunk], np.arange(FILTERS)), at_pooled)
         at_output = activations.T @ at_odds
-        return ByteConvNet(at_filters, pooled.T @ at_hidden, at_hidden.sum(axis=0), at_output, at_odds.sum(keepdims=True))
+        at_bias = at_odds.sum(keepdims=True)
+        return ByteConvNet(at_filters, pooled.T @ at_hidden, at_hidden.sum(axis=0), at_output, at_bias)
 
     def _responses(self, chunk_bytes: np.ndarray) -> np.ndarray:
         """By position, chunk and filter. Convolving one-hot bytes comes down to adding rows of the filters."""

@@ -3,7 +3,8 @@ WITH RECURSIVE worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS w FROM documents
 ), shingled AS (
-    SELECT doc_id, if(len(w) < 2, w, list_distinct(list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1]))) AS s
+    SELECT doc_id,
+        if(len(w) < 2, w, list_distinct(list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1]))) AS s
     FROM worded
 ), elements AS (SELECT doc_id, len(s) AS n, unnest(s) AS shingle FROM shingled),
 linked AS (

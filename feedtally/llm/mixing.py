@@ -51,7 +51,7 @@ def plan_mix(
         docs: rows with ``doc_id`` and ``source``. A null source is a source like any other.
         weights: ``source`` and ``weight``. A source that is missing or has no positive weight is left out.
         budget: the size of the mix, as a multiple of the corpus's.
-        max_copies: no document is taken more often. What a source can't supply is shared out among the others by weight.
+        max_copies: no document is taken more often. What a source can't supply goes to the others by weight.
         hold: a column, such as the language, whose groups keep their shares of the corpus as far as the targets allow.
         size: what a document counts for; by default the words of ``text``. Null counts as 0.
         seed: decides which documents are rounded up.

@@ -118,7 +118,8 @@ def _search(index: NeighbourIndex, queries: DataFrame, width: int) -> DataFrame:
     offset = F.pmod(F.xxhash64("query_id"), F.lit(max(index.size, 1)))
     random = F.transform(F.sequence(offset, offset + math.ceil(width * RANDOM_SHARE)), lambda n: n % index.size)
     state = queries.withColumn("beam", F.array().cast(_BEAMS.partition("beam ")[2]))
-    probes = state.join(homes, "vector", "left").withColumn("candidates", F.concat(random, F.coalesce("home", F.array())))
+    starts = F.concat(random, F.coalesce("home", F.array()))
+    probes = state.join(homes, "vector", "left").withColumn("candidates", starts)
     moving = F.array_contains(F.slice("beam.fresh", 1, math.ceil(width * WATCHED_SHARE)), True)
     while True:
         seen = state.withColumn("beam", F.transform("beam", lambda entry: entry.withField("fresh", F.lit(False))))
@@ -167,7 +168,8 @@ def _score(index: NeighbourIndex, probes: DataFrame, width: int) -> DataFrame:
 
     bar = F.coalesce(F.get("beam", width - 1)["cost"], F.lit(math.inf)).alias("bar")
     unseen = probes.select("query_id", "vector", bar, F.array_except("candidates", "beam.node").alias("candidates"))
-    routed = unseen.mapInArrow(route, f"{unseen.drop('candidates').schema.toDDL()}, block int, candidates array<bigint>")
+    query_columns = unseen.drop("candidates").schema.toDDL()
+    routed = unseen.mapInArrow(route, f"{query_columns}, block int, candidates array<bigint>")
     vectors = index.nodes.select("node", "vector", block_of("node", blocks))
     together = vectors.unionByName(routed, allowMissingColumns=True).repartitionById(blocks, "block")
     return together.sortWithinPartitions(F.asc_nulls_last("node")).mapInArrow(score, _BEAMS)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Observation, Window
 from pyspark.sql import functions as F
 
-from feedtally.llm.batches import lists_of, owners_of, places_in, run_bounds
+from feedtally.llm.batches import lists_of, places_in, run_bounds
 from feedtally.workspace import materialize
 
 # The nodes are dealt out to blocks whose circles' vectors take at most so many bytes in a task.
@@ -68,6 +68,11 @@ def matrix_of(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def _fields(lists: pa.Array) -> list[np.ndarray]:
+    """Each field of the structs in all the lists."""
+    return [field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten()]
+
+
 def _by_block(rows: DataFrame, blocks: int) -> GroupedData:
     return rows.repartitionById(blocks, "block").groupBy("block")
 
@@ -93,8 +98,9 @@ def _seed_links(codes: DataFrame, size: int, degree: int) -> DataFrame:
         group = group.sort_by("node")
         nodes, vectors = group["node"].to_numpy(), _decoded(group)
         scores = vectors @ vectors.T
-        own, other = owners_of(np.full(len(nodes), min(degree + 1, len(nodes)))), np.argsort(-scores)[:, : degree + 1]
-        own, other = own[own != other.ravel()], other.ravel()[own != other.ravel()]
+        np.fill_diagonal(scores, -np.inf)
+        nearest = np.argsort(-scores)[:, : min(degree, len(nodes) - 1)]
+        own, other = np.arange(len(nodes)).repeat(nearest.shape[1]), nearest.ravel()
         return _best_links(nodes[own], nodes[other], scores[own, other], np.ones(len(own), bool), degree)
 
     groups = math.ceil(size / SEED_GROUP)
@@ -121,7 +127,7 @@ def _keep_best(lists: DataFrame, blocks: int, degree: int) -> tuple[DataFrame, f
     def merge(rows: pa.Table) -> pa.Table:
         links = rows["links"].combine_chunks()
         nodes = rows["node"].to_numpy().repeat(links.value_lengths())
-        return _best_links(nodes, *(field.to_numpy(zero_copy_only=False) for field in links.flatten().flatten()), degree)
+        return _best_links(nodes, *_fields(links), degree)
 
     graph = _by_block(lists.select("*", block_of("node", blocks)), blocks).applyInArrow(merge, _LINKS)
     fresh = F.size(F.array_remove("links.fresh", False))
@@ -131,7 +137,7 @@ def _keep_best(lists: DataFrame, blocks: int, degree: int) -> tuple[DataFrame, f
 
 
 def _circles(graph: DataFrame, degree: int) -> DataFrame:
-    """Of the links that point to a node only the best join its circle, and each task drops the rest before the shuffle."""
+    """Of the links that point to a node only the best join its circle. Tasks drop the rest before the shuffle."""
     backwards = graph.select(F.col("node").alias("source"), F.inline("links")).toDF("other", "node", "score", "fresh")
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "other"))
     inward = backwards.withColumn("rank", rank).where(F.col("rank") <= degree)
@@ -148,7 +154,7 @@ def _compare_circles(graph: DataFrame, codes: DataFrame, blocks: int, degree: in
     def compare(circles: pa.Table, members: pa.Table) -> pa.Table:
         members, lists = members.sort_by("node"), circles["circle"].combine_chunks()
         nodes, floors, vectors = members["node"].to_numpy(), members["floor"].to_numpy(), _decoded(members)
-        others, is_fresh = (field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())
+        others, is_fresh = _fields(lists)
         filled = np.arange(max(2 * degree, OFFERS)) < lists.value_lengths().to_numpy()[:, None]
         seats, fresh = np.full(filled.shape, -1), np.zeros(filled.shape, bool)
         seats[filled], fresh[filled] = np.searchsorted(nodes, others), is_fresh

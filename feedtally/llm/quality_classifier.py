@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.functions.columns import evaluated_once
@@ -42,20 +42,30 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Trai
     Null labels and those of absent documents are passed over, and a document with both labels counts as good. If
     either label has no example, every text scores the smoothed share of label 1, which is 0.75 for no labels at all.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("label"))
+    usable = labels.where(F.col("quality").isin(0, 1))
+    known = usable.groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     drawn = materialize(present.withColumn("draw", uniform("doc_id", seed=training.seed)))
     rows, good = drawn.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-
-    bad_ids, good_ids = (drawn.where(F.col("label") == n).orderBy("draw").limit(training.rows_per_label) for n in (0, 1))
-    texts = docs.select("doc_id", F.make_valid_utf8(or_empty("text")).cast("binary").alias("text"))
-    chosen = texts.join(F.broadcast(bad_ids.union(good_ids)), "doc_id")
-    fitting = chosen.where(F.length("text") <= training.bytes_per_label // 2).distinct()
-    spent = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("draw", "text"))
-    sample = fitting.withColumn("spent", spent).where(F.col("spent") <= training.bytes_per_label)
-    examples = sorted((row.label, row.draw, bytes(row.text)) for row in sample.collect())
-    prior = (good + 1.5) / (rows + 2)
-    return train([text for *_, text in examples], [label for label, *_ in examples], prior, training.steps, training.seed)
+    texts, sampled_labels = _sample(docs, drawn, training)
+    return train(texts, sampled_labels, (good + 1.5) / (rows + 2), training.steps, training.seed)
+
+
+def _sample(docs: DataFrame, drawn: DataFrame, training: Training) -> tuple[list[bytes], list[int]]:
+    """The sizes of the chosen texts are looked at first, so that no more than the allowed bytes are ever fetched."""
+    bad, good = (drawn.where(F.col("label") == n).orderBy("draw").limit(training.rows_per_label) for n in (0, 1))
+    joined = docs.select("doc_id", "text").join(F.broadcast(bad.union(good)), "doc_id")
+    text = F.make_valid_utf8(or_empty("text")).cast("binary")
+    chosen = materialize(joined.groupBy("label", "draw").agg(F.min(text).alias("text")))
+    fitting = chosen.where(F.length("text") <= training.bytes_per_label // 2)
+
+    spent, last_draws = [0, 0], [0.0, 0.0]
+    for draw, label, size in sorted(fitting.select("draw", "label", F.length("text")).collect()):
+        spent[label] += size
+        if spent[label] <= training.bytes_per_label:
+            last_draws[label] = draw
+    examples = sorted(fitting.where(F.col("draw") <= F.lit(last_draws)[F.col("label")]).collect())
+    return [bytes(row.text) for row in examples], [row.label for row in examples]
 
 
 def quality_score(text: Column | str, net: ByteConvNet) -> Column:

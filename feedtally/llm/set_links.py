@@ -110,7 +110,7 @@ def _rare_shingles(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataF
             yield batch.drop_columns("shingles").append_column("hashes", pa.array(lists, pa.list_(pa.int64())))
 
     unfolded = nodes.mapInArrow(unfold, "node bigint, label bigint, root bigint, hashes array<bigint>")
-    elements = unfolded.select("node", "label", "root", F.size("hashes").alias("size"), F.explode("hashes").alias("hash"))
+    elements = unfolded.withColumn("size", F.size("hashes")).withColumn("hash", F.explode("hashes"))
     entries = store(elements.select("node", "label", "size", F.xxhash64("root", "hash").alias("shingle")))
     counts = entries.frame.groupBy("shingle").agg(
         F.count("*").alias("frequency"), (F.min("label") < F.max("label")).alias("mixed")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from feedtally.llm.cuts import before_cut, weighted_cuts
-from feedtally.llm.expressions import packed, uniform, unpacked
+from feedtally.llm.expressions import or_empty, packed, uniform, unpacked
 from feedtally.llm.tables import read_corpus
 from feedtally.operators.skew import join_lookup
 from feedtally.workspace import Limits, materialize
@@ -152,10 +152,15 @@ def _with_slots(rows: DataFrame, points: DataFrame) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """The manifest of the corpus cut into shards of equal bytes by language, source and length."""
-    manifest = read_corpus(spark, data_dir).withColumns(
-        {"size": _stored_bytes(), "text_crc32": F.crc32(F.col("text").cast("binary")), "text": F.xxhash64("text")}
+    text = or_empty("text").cast("binary")
+    digests = {"size": _stored_bytes(), "text_crc32": F.crc32(text), "text_hash": F.xxhash64(text)}
+    described = materialize(read_corpus(spark, data_dir).withColumns(digests).drop("text"))
+    assigned = assign_shards(
+        described.withColumn("magnitude", F.log("size")),
+        ["lang", "source", "magnitude"],
+        shards=shards,
+        size=F.col("size"),
+        group=F.col("text_hash"),
     )
-    described = materialize(manifest).withColumn("magnitude", F.log("size"))
-    assigned = assign_shards(described, ["lang", "source", "magnitude"], shards=shards, size=F.col("size"))
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)

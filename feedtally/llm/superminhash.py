@@ -41,7 +41,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word, and the number of words before each text and after the last. Words are read 8 bytes at a time."""
+    """A hash of every word, read 8 bytes at a time, and the offsets of the texts among the words."""
     data, offsets = bytes_of(texts)
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     continues = np.zeros(len(data) + 1, bool)

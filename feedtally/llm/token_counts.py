@@ -88,7 +88,8 @@ def read_pieces(path: str) -> tuple[list[str], list[str]]:
     """The initial and the continuing pieces of a SentencePiece ``.model``, a WordPiece ``.json`` or a list of lines."""
     if path.endswith(".model"):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        ordinary = (n for n in range(len(model)) if not (model.is_control(n) or model.is_unknown(n) or model.is_byte(n)))
+        special = (model.is_control, model.is_unknown, model.is_byte)
+        ordinary = (n for n in range(len(model)) if not any(is_kind(n) for is_kind in special))
         pieces = [model.id_to_piece(n) for n in ordinary]
         return [piece[1:] for piece in pieces if piece[0] == "▁"], [piece for piece in pieces if piece[0] != "▁"]
 

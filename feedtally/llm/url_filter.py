@@ -78,7 +78,8 @@ def _fitting_rules(trie: Trie, host: str, path: str) -> Iterator[tuple[str, str]
         node = domain
         for segment in segments:
             if ending := endings.get(node):
-                starts = sorted(ending) if len(ending) <= len(segment) else (segment[:n] for n in range(len(segment) + 1))
+                prefixes = (segment[:length] for length in range(len(segment) + 1))
+                starts = sorted(ending) if len(ending) <= len(segment) else prefixes
                 yield from (ending[start] for start in starts if start in ending and segment.startswith(start))
             if (node := edges.get((node, f"{segment}/"))) is None:
                 break
@@ -106,7 +107,8 @@ def _match_by_join(located: DataFrame, rules: Stored) -> DataFrame:
 
     urls = located.select("host", "path").distinct().withColumn("domain", F.explode(F.array_append(domains, "")))
     starts = F.explode(F.transform("lengths", lambda length: F.left("path", length)))
-    fitting = join_lookup(join_lookup(urls, lengths, ["domain"]).withColumn("start", starts), keyed, ["domain", "start"])
+    probes = join_lookup(urls, lengths, ["domain"]).withColumn("start", starts)
+    fitting = join_lookup(probes, keyed, ["domain", "start"])
     match = F.struct(F.concat("domain", "start").alias("rule"), "verdict")
     longest = F.max_by(match, F.struct(F.length("domain"), F.length("start")))
     return join_lookup(located, fitting.groupBy("host", "path").agg(longest.alias("match")), ["host", "path"], "left")

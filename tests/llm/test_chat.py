@@ -61,7 +61,7 @@ def test_deltas_edits_and_regenerations_fold_alike_however_the_turns_are_split(s
 
 def test_odd_rows_and_their_digests(spark):
     long_text = "</s>é" * 100_000
-    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, -1, None, None)]
+    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, -1, None, None)]
     turns += [(None, 0, "assistant", long_text), *((3, turn, "assistant", str(turn)) for turn in range(600))]
     rows = with_clashes(table_of(spark, turns, "conv_id bigint, turn bigint, role string, text string"), "part", "kind")
     expected = {

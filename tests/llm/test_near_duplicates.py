@@ -30,9 +30,10 @@ def plain_groups(texts, size):
 
 @pytest.mark.parametrize("size", [1, 2, 5])
 def test_hashed_sets_overlap_as_the_shingles_do(size):
-    texts = [text or "" for text in ODD_TEXTS] + ["ONE", "a b", "b a", "ab", "a\0", "É é", "12345678a 12345678b a12345678"]
+    texts = [*ODD_TEXTS[1:], "ONE", "a b", "b a", "ab", "a\0", "É é", "12345678a 12345678b a12345678"]
     for (a, left), (b, right) in combinations(zip(texts, shingle_sets(pa.array(["x", *texts])[1:], size)), 2):
-        assert (len(left), len(np.intersect1d(left, right))) == (len(plain_set(a, size)), len(plain_set(a, size) & plain_set(b, size)))
+        assert len(left) == len(plain_set(a, size))
+        assert len(np.intersect1d(left, right)) == len(plain_set(a, size) & plain_set(b, size))
 
 
 def test_stopping_early_gives_the_least_offers_of_all_whole_shuffles():
@@ -84,4 +85,5 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_sample_documents_are_grouped_as_by_comparing_all_pairs(spark, sample_dir):
-    assert_matches_sql(document_copy_groups(spark, sample_dir), sample_dir, statements.load_all()["document_copy_groups"])
+    statement = statements.load_all()["document_copy_groups"]
+    assert_matches_sql(document_copy_groups(spark, sample_dir), sample_dir, statement)

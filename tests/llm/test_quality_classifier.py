@@ -6,7 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedtally.llm.convnet import CHUNK_BYTES, FILTER_BYTES, Chunks, train
-from feedtally.llm.quality_classifier import Training, classify, document_quality_scores, drop_by_classifier, fit_classifier
+from feedtally.llm.quality_classifier import (
+    Training,
+    classify,
+    document_quality_scores,
+    drop_by_classifier,
+    fit_classifier,
+)
 from tests.compare import column_of, plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, junk, prose, table_of, with_clashes
 
@@ -55,7 +61,9 @@ def test_odd_rows(spark, net):
     assert plan_of(kept).count(") ArrowEvalPython") == 1 and drop_by_classifier(docs.limit(0), net).collect() == []
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.75), ([(0, 0), (1, 0), (1, 0), (2, None), (9, 1), (None, 1)], 0.375)])
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 0.75), ([(0, 0), (1, 0), (1, 0), (2, None), (9, 1), (None, 1)], 0.375)]
+)
 def test_without_both_labels_every_text_scores_their_share(spark, labels, score):
     docs = documents_of(spark, [None, "a", "b"])
     net = fit_classifier(docs, table_of(spark, labels, "doc_id bigint, quality int"), Training(steps=1))
@@ -67,4 +75,5 @@ def test_held_out_sample_documents_are_classified_well(spark, sample_dir):
     scores = document_quality_scores(spark, sample_dir).collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 4 == 2) for row in scores)
     for label, least in ((0, 0.85), (1, 0.97)):
-        assert np.mean([row.predicted == label for row in scores if row.held_out and labels.get(row.doc_id) == label]) > least
+        held_out = [row for row in scores if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in held_out]) > least

@@ -1,6 +1,5 @@
 import re
 from collections import Counter
-from fractions import Fraction
 from itertools import accumulate
 from math import comb
 from random import Random
@@ -17,7 +16,17 @@ from feedtally.llm.quality_rules import (
     judge_quality,
 )
 from tests.compare import column_of, evaluated, plan_of, rows_of
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents_of, junk, prose, runs_python, table_of, with_clashes, words_of
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents_of,
+    junk,
+    prose,
+    runs_python,
+    table_of,
+    with_clashes,
+    words_of,
+)
 
 LABELS = "doc_id bigint, quality int"
 
@@ -44,8 +53,8 @@ def test_without_labels_only_the_base_rules_apply(spark):
 
 def test_the_allowed_rejections_are_those_of_the_exact_binomial_test(spark):
     def exactly(trials):
-        terms = (comb(trials, k) * Fraction(19 ** (trials - k), 20**trials) for k in range(trials // 20 + 1))
-        return sum(total <= Fraction(1, 100) for total in accumulate(terms)) - 1
+        terms = (comb(trials, k) * 19 ** (trials - k) for k in range(trials // 20 + 1))
+        return sum(100 * total <= 20**trials for total in accumulate(terms)) - 1
 
     trials = [1, 89, 90, 129, 130, 1_000, 16_000]
     assert evaluated(spark, lambda n: allowed_rejections(n, 0.05, 0.01), trials) == list(map(exactly, trials))

@@ -21,7 +21,7 @@ RULES = [
     (None, "/ad", "block"),
 ]
 HOSTS = ["com", "EXAMPLE.com", "a.b.example.com", "www.example.com", "badexample.com", "example.com:80", "É.net", "."]
-PATHS = ["", "/", "/en", "/en/", "/EN/", "/en/a", "/en/abc?x=/", "/en/a/b", "/en/a/b/c", "//es/", "/es/#x", "?/es/", "/ads"]
+PATHS = ["", *"/ /en /en/ /EN/ /en/a /en/abc?x=/ /en/a/b /en/a/b/c //es/ /es/#x ?/es/ /ads".split()]
 URLS = [None, "", "example.com/en/", "://", "x://a.net/es/?u=http://b.com/", "http://a.net/es/\n"]
 
 
@@ -29,7 +29,8 @@ def plain_verdict(url):
     host, path = (re.search(r"://([^/?#]*)([^?#]*)", url or "") or re.match("()()", "")).groups()
     host = host.encode().lower().decode()
     rules = (((domain or "").lower(), start, verdict) for domain, start, verdict in RULES)
-    fitting = [rule for rule in rules if (not rule[0] or f".{host}".endswith(f".{rule[0]}")) and path.startswith(rule[1])]
+    of_host = (rule for rule in rules if not rule[0] or f".{host}".endswith(f".{rule[0]}"))
+    fitting = [rule for rule in of_host if path.startswith(rule[1])]
     best = max(fitting, key=lambda rule: (len(rule[0]), len(rule[1]), rule[2]), default=None)
     return host, path, best and best[0] + best[1], best[2] if best else "block"
 
