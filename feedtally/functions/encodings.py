@@ -131,7 +131,8 @@ def _decimal_digits(hexadecimal: Column, plus: Column) -> Column:
     chunks = F.regexp_extract_all(F.lpad(hexadecimal, 7 * count, "0"), F.lit(".{7}"), 0)
     values = F.transform(chunks, lambda chunk, index: number(chunk) + F.when(index == count - 1, plus).otherwise(0))
     limbs = F.reverse(F.aggregate(values, F.array().cast("array<bigint>"), shift_in))
-    long_form = F.ltrim(F.array_join(F.transform(limbs, lambda limb: F.lpad(limb.cast("string"), 9, "0")), ""), F.lit("0"))
+    padded = F.transform(limbs, lambda limb: F.lpad(limb.cast("string"), 9, "0"))
+    long_form = F.ltrim(F.array_join(padded, ""), F.lit("0"))
     return F.when(F.length(hexadecimal) < 16, (number(hexadecimal) + plus).cast("string")).otherwise(long_form)
 
 

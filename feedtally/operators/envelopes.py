@@ -145,10 +145,11 @@ def unwrap(feed: DataFrame) -> DataFrame:
     """
     marked = feed.withColumn("_wrapper", F.when(may_mention(["payload"]), F.col("envelope")))
     payload, key = F.col("_payload"), F.col("row_key")
+    inner = json_text.member(F.col("envelope"), "payload")
     inner_key = F.when(key.contains('"schema"'), json_text.member(key, "payload"))
     return (
         parse_object(marked, "_wrapper", "op string")
-        .withColumn("_payload", evaluated_once(F.when(F.col("is_object"), json_text.member(F.col("envelope"), "payload"))))
+        .withColumn("_payload", evaluated_once(F.when(F.col("is_object"), inner)))
         .withColumns(
             {
                 "envelope": F.when(payload.isNull(), F.col("envelope")).when(payload != "null", payload),

@@ -27,7 +27,8 @@ def record_json(data: Column | None = None) -> Column:
 
 def as_consumed(records: DataFrame) -> DataFrame:
     """Written change records with their first three members, and the number of those in ``data``, read back."""
-    parsed = F.from_json("record_json", "database string, table string, type string, data map<string,string>", UNLIMITED)
+    members = "database string, table string, type string, data map<string,string>"
+    parsed = F.from_json("record_json", members, UNLIMITED)
     return records.withColumn("record", parsed).select(
         *records.drop("record_json").columns,
         F.col("record.database").alias("db_name"),

@@ -53,7 +53,8 @@ def decode_by_own_schema(records: DataFrame) -> DataFrame:
     data = F.concat(F.lit("{"), F.concat_ws(",", F.transform(columns, _written_member)), F.lit("}"))
     types = F.transform(columns, lambda column: F.struct(column["name"].alias("name"), column["type"].alias("type")))
     record = F.when(is_event, record_json(data)).alias("record_json")
-    return into_lanes(rows, ["record_id", "arrived_at", "db_name", "table_name", record, types.alias("declared")], ["value"])
+    kept = ["record_id", "arrived_at", "db_name", "table_name", record, types.alias("declared")]
+    return into_lanes(rows, kept, ["value"])
 
 
 def _declared_columns(schema: Column) -> Column:

@@ -17,7 +17,7 @@ def audit_backlog(records: DataFrame) -> DataFrame:
     """Per delivery and partition: the records fetched, the next offset, the offsets missed, and what is waiting.
 
     A delivery's clock is the latest timestamp fetched so far. A record waits from the first delivery whose clock has
-    reached it until its own, and a partition is listed from the first delivery whose clock has reached any record of it.
+    reached it until its own, and a partition is listed once the clock has reached any of its records.
     Records are counted by these two deliveries, and only the counts are spread over the deliveries between them.
     """
     timed = records.withColumns({"consumer": F.lit(0), "clock": times.epoch_micros("timestamp")})

@@ -95,7 +95,8 @@ def find_overtaken_rows(feed: DataFrame) -> DataFrame:
         .when(is_held & (F.col("last.turn.lsn") < F.col("newest.lsn")), "outdated")
     )
     newest_lsn = F.col("newest.lsn").alias("newest_lsn")
-    return rows.select(*ROW, "last.message_id", "last.turn.*", newest_lsn, problem.alias("problem")).dropna(subset="problem")
+    judged = rows.select(*ROW, "last.message_id", "last.turn.*", newest_lsn, problem.alias("problem"))
+    return judged.dropna(subset="problem")
 
 
 def overtaken_rows(spark: SparkSession, data_dir: str) -> DataFrame:

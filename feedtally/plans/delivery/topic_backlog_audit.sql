@@ -1,5 +1,6 @@
 WITH clocks AS (
-    SELECT delivery_no, max(max("timestamp")) OVER (ORDER BY delivery_no) AS clock FROM topic_records GROUP BY delivery_no
+    SELECT delivery_no, max(max("timestamp")) OVER (ORDER BY delivery_no) AS clock
+    FROM topic_records GROUP BY delivery_no
 )
 SELECT c.delivery_no, topic, "partition" AS partition_no,
     count(*) FILTER (r.delivery_no = c.delivery_no) AS fetched_count,

@@ -125,7 +125,8 @@ def _keyless_rows(changes: DataFrame, dump: DataFrame) -> DataFrame:
     rows = steps.where(F.col("op") != "d").drop("old").withColumn("is_read", is_read)
     numbered = scan(rows, same, ["is_read", "lsn", "dump_id", "op"], older=sum_before(F.lit(1)))
     counted = join_lookup(numbered, removals, same, "left").fillna(0, ["older", "count"])
-    return counted.where((F.col("older") >= F.col("count")) & (~is_read | (F.col("older") == 0))).select(*TABLE, *_DETAILS)
+    is_removed, is_shown_again = F.col("older") < F.col("count"), is_read & (F.col("older") > 0)
+    return counted.where(~is_removed & ~is_shown_again).select(*TABLE, *_DETAILS)
 
 
 def source_rows_as_of(

@@ -14,7 +14,7 @@ def clock_readings(messages: DataFrame, settings: JobSettings) -> tuple[DataFram
 
     Every message moves the arrival clock, so it runs while only updates or heartbeats come. The wall clock is also
     moved by one tick per micro-batch, a row of nulls, so it runs while nothing comes at all. Rows of an intake keep the
-    time at which they were taken in. A micro-batch reads all that is stored by then, so its tick overtakes none of them.
+    time at which they were taken in. A micro-batch reads all that is stored, so its tick overtakes none of them.
     """
     if settings.clock == "arrival":
         return messages, times.epoch_micros("arrived_at")

@@ -98,7 +98,8 @@ def _publish_due(counts: AppendTable, waiting: ReplacedTable, wait: int, windows
         return (F.col("start_us") + wait <= clock).eqNullSafe(True)
 
     # The counts go first: a replay has to find the open windows as they were before this batch until they are stored.
-    counts.append(windows.where(is_due(now)).select("*", _window_start(), is_due(before).alias("is_correction")), number)
+    due = windows.where(is_due(now)).select("*", _window_start(), is_due(before).alias("is_correction"))
+    counts.append(due, number)
     waiting.replace(windows.where(~is_due(now)), number)
 
 

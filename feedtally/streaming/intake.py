@@ -36,7 +36,7 @@ _COMMON_COLUMNS = (
 
 
 class Intake:
-    """The table of what a job has read. A row stands for ``message_count`` messages from ``first_at`` to ``arrived_at``.
+    """What a job has read. A row stands for ``message_count`` messages from ``first_at`` to ``arrived_at``.
 
     ``lanes`` is the decoded stream, in which the selected events are those with a ``key``. ``refine`` may rework a
     batch after it has been counted, and leaves a ``db_name`` only to the rows that stay selected.

@@ -55,7 +55,8 @@ def watch_for_silence(
 
     writer = messages.select("job_id", micros.alias("at_us")).writeStream.foreachBatch(each_batch(update, into_spells))
     run_job(spark, settings, Step("silence_alerts", writer))
-    alerts = closed.read().withColumn("state", F.lit("resumed")).unionByName(activity.read().drop("first_us", "last_us"))
+    still_open = activity.read().drop("first_us", "last_us")
+    alerts = closed.read().withColumn("state", F.lit("resumed")).unionByName(still_open)
     bounds = (times.from_epoch_micros(f"{end}_us").alias(f"silent_{end}") for end in ("from", "until"))
     return alerts.dropna().select("job_id", *bounds, "state")
 
@@ -85,7 +86,8 @@ def _merged_activity(spells: DataFrame, activity: DataFrame, capture_jobs: DataF
     return (
         known.unionByName(capture_jobs.select("job_id"), allowMissingColumns=True)
         .groupBy("job_id")
-        .agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), F.max("state").alias("earlier_state"))
+        .agg(F.min("first_us"), F.max("last_us"), F.max("state"))
+        .toDF("job_id", "first_us", "last_us", "earlier_state")
     )
 
 

@@ -67,7 +67,8 @@ def with_payload(after: str, before: str = "null", op: str = "c") -> dict:
 
 def wrapped(payload: str, columns: Sequence[dict] = ()) -> str:
     """The text of an envelope together with a schema that declares ``columns`` for its new row."""
-    schema = {"fields": [{"field": "before", "type": "struct"}, {"field": "after", "type": "struct", "fields": columns}]}
+    after = {"field": "after", "type": "struct", "fields": columns}
+    schema = {"fields": [{"field": "before", "type": "struct"}, after]}
     return f'{{"schema":{json.dumps(schema)},"payload":{payload}}}'
 
 

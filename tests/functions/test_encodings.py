@@ -55,7 +55,8 @@ def test_without_a_declared_scale_decimals_travel_as_hundredths_or_fail(spark):
 
 def test_as_text_a_decimal_may_have_any_length(spark):
     numbers = [sign * number for number in (1, 10**9, 16**15, 16**21, 10**36, 7**150) for sign in (1, -1)]
-    texts = evaluated(spark, lambda token: decimal_text(token, F.lit(3)), [json.dumps(in_base64(n, 2)) for n in numbers])
+    tokens = [json.dumps(in_base64(number, 2)) for number in numbers]
+    texts = evaluated(spark, lambda token: decimal_text(token, F.lit(3)), tokens)
     assert texts == [f"{Decimal(f'{number}e-3'):f}" for number in numbers]
 
 

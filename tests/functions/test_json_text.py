@@ -60,14 +60,16 @@ def test_numbers_stay_exact_beside_any_nesting_and_under_any_spelling_of_the_nam
     tokens = {"p": "1.10", "deep": '{"a": [' * depth + '2.50, "]}\\""' + "]}" * depth, "q": "0.12345678901234567890123"}
     row = "{ " + " , ".join(f'"{name}" : {token}' for name, token in tokens.items()) + "}"
     texts = [f'{{"before":{row},"{name}":{row}}}' for name in ("after", "aft\\u0065r", "\\u0061fte\\u0072")]
-    assert evaluated(spark, after, [*texts, f'{{"before":{row}}}', f'{{"x":{row},"after":null}}']) == [row] * 3 + ["{}"] * 2
+    texts += [f'{{"before":{row}}}', f'{{"x":{row},"after":null}}']
+    assert evaluated(spark, after, texts) == [row] * 3 + ["{}"] * 2
     assert members_of(spark, [row]) == [tokens]
 
 
 def test_a_member_is_any_token_and_an_array_has_items(spark):
     texts = ['{"x":1,"p": 1.50 }', '{"p":null}', '{"x":{"p":1}}', "{}"]
     assert evaluated(spark, lambda text: json_text.member(text, "p"), texts) == ["1.50", "null", None, None]
-    assert evaluated(spark, json_text.items, ['[1.0, "a,b" ,[2, {"c":3}]]', "[ ]"]) == [["1.0", '"a,b"', '[2, {"c":3}]'], []]
+    arrays = ['[1.0, "a,b" ,[2, {"c":3}]]', "[ ]"]
+    assert evaluated(spark, json_text.items, arrays) == [["1.0", '"a,b"', '[2, {"c":3}]'], []]
 
 
 def test_kind_and_plain_text(spark):

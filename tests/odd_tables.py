@@ -135,7 +135,7 @@ def _topic_records(random: Random, messages: list[dict]) -> list[dict]:
     topics = ["shop.public.items", "shop.public.公告", "shop.audit.items", "copy.shop.public.items", "shop_public.items"]
     return [
         topic_record(
-            random.choice([message["envelope"], wrapped(message["envelope"] or "null", [{"field": "id", "type": "int64"}])]),
+            random.choice([message["envelope"], wrapped(message["envelope"] or "null")]),
             timestamp=message["arrived_at"],
             topic=random.choice(topics),
             partition=_mostly(random, 0, 1, 2, 7),

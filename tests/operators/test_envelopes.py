@@ -86,7 +86,8 @@ def test_unwrapping_takes_the_top_level_payload_of_valid_texts_only(feed_of):
     unchanged = [SOUND, with_column, wrapped(SOUND)[:-1], wrapped(SOUND) + "x", None]
     expected = {wrapped(with_column): with_column, wrapped("null"): None, f'{{"p\\u0061yload": {SOUND}}}': SOUND}
     expected |= dict(zip(unchanged, unchanged))
-    messages = envelopes.unwrap(feed_of(*(raw(text, key=wrapped('{"id":1}')) for text in expected))).orderBy("message_id")
+    feed = feed_of(*(raw(text, key=wrapped('{"id":1}')) for text in expected))
+    messages = envelopes.unwrap(feed).orderBy("message_id")
     assert [row.envelope for row in messages.collect()] == list(expected.values())
     assert messages.first().row_key == '{"id":1}'
 

@@ -133,7 +133,7 @@ def test_emit_delays_take_the_first_write_and_the_lower_middle(spark, tables):
 
 def test_a_level_shift_needs_four_days_on_each_side_and_the_earliest_split_wins(spark, tables):
     totals = {"flat": [5] * 9, "step": [1, 2, 2, 1, 2, 9, 9, 8, 8], "short": [1, 1, 1, 9, 9, 9, 9]}
-    stored = [stored_count(at, HOUR, n, db_name=name) for name in totals for at, n in zip(count(0, 2 * DAY), totals[name])]
+    stored = [stored_count(at, HOUR, n, db_name=db) for db in totals for at, n in zip(count(0, 2 * DAY), totals[db])]
     shifts = rows_of(insert_level_shifts(spark, tables(count_history=stored)))
     assert shifts == [("flat", day(8), 5.0, 5.0, 0, 0), ("step", day(10), 2.0, 8.5, 28, 4)]
 
@@ -152,7 +152,7 @@ def test_a_local_day_ends_at_local_midnight_and_is_short_when_clocks_go_forward(
 def test_each_departure_from_the_catalog_has_its_own_name(spark, tables):
     columns = catalog("items", {"id": "bigint", "price": "numeric(10,4)", "note": "text"}, nullable=["note"])
     rows = [{"id": 1, "price": "AA==", "note": None}, {"id": None, "price": 1.5, "Note": ""}, {"id": None}, None]
-    feed = [message("u", at, after=row) for at, row in enumerate(rows)] + [message("c", table="unlisted", after={"x": 1})]
+    feed = [message("u", at, after=row) for at, row in enumerate(rows)] + [message(table="unlisted", after={"x": 1})]
     found = payload_catalog_check(spark, tables(change_feed=feed, source_columns=columns))
     assert rows_of(found, "column_name", "problem", "event_count", "first_seen") == [
         ("Note", "unknown_column", 1, moment(1)),
@@ -165,7 +165,7 @@ def test_each_departure_from_the_catalog_has_its_own_name(spark, tables):
 
 def test_a_record_waits_from_the_delivery_whose_clock_reaches_it(spark, tables):
     fetched = [(1, 0, 5, 10), (3, 0, 8, 4), (7, 1, 0, 10), (7, 2, 3, 10.000001)]
-    records = [topic_record(None, at, delivery_no=no, partition=part, offset=offset) for no, part, offset, at in fetched]
+    records = [topic_record(None, at, delivery_no=no, partition=part, offset=place) for no, part, place, at in fetched]
     assert rows_of(topic_backlog_audit(spark, tables(topic_records=records)).drop("topic")) == [
         (1, 0, 1, 6, 0, 1, moment(4)),
         (1, 1, 0, None, 0, 1, moment(10)),

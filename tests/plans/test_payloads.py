@@ -65,10 +65,12 @@ def test_the_typed_accounts_are_those_of_the_mirror(spark, sample_dir):
 def test_every_job_keeps_the_digits_of_a_deeply_nested_row(spark, tables, depth, name):
     deep = "[" * depth + "0.12345678901234567890123456789012345678901" + "]" * depth
     row = f'{{"deep":{deep},"p":1.10,"q":0.12345678901234567890123}}'
-    before, source = row.replace("1]", "2]").replace("3}", "4}").replace("1.10", "1.1"), json.dumps(envelope(lsn=1)["source"])
+    before = row.replace("1]", "2]").replace("3}", "4}").replace("1.10", "1.1")
+    source = json.dumps(envelope(lsn=1)["source"])
     data_dir = tables(change_feed=[raw(f'{{"before":{before},"{name}":{row},"source":{source},"op":"u"}}', key="1")])
 
-    assert column_of(envelope_decode(spark, data_dir), "data") == column_of(current_rows_merge(spark, data_dir), "data") == [row]
+    for job in (envelope_decode, current_rows_merge):
+        assert column_of(job(spark, data_dir), "data") == [row]
     (record,) = change_record_export(spark, data_dir).collect()
     assert row in record.record_json and record.data_members == 3
     feed = read_feed(spark, data_dir)
@@ -89,7 +91,8 @@ def test_a_message_is_decoded_by_its_own_schema(spark, tables, tmp_path):
     def decimal(name, scale, **more):
         return {"field": name, "type": "bytes", "parameters": {"scale": str(scale)}, **more}
 
-    columns = [decimal("rate", 4), decimal("units", 0), decimal("fee", 2, default="/w=="), decimal("bad", 2, default="AA==")]
+    columns = [decimal("rate", 4), decimal("units", 0)]
+    columns += [decimal("fee", 2, default="/w=="), decimal("bad", 2, default="AA==")]
     columns += [{"field": "seal", "type": "bytes"}, {"field": 'a"b', "type": "array", "default": [1.5, "x y"]}]
     row = {"units": "MDk=", "rate": "MDk=", "fee": None, "bad": "", "seal": "MDk=", "undeclared": 1}
     insert, delete = json.dumps(envelope(after=row)), json.dumps(envelope("d"))
@@ -101,15 +104,17 @@ def test_a_message_is_decoded_by_its_own_schema(spark, tables, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "declared_records.parquet")).orderBy("record_id").collect()
     assert '"data":{"rate":1.2345,"units":12345,"fee":-0.01,"bad":null,"seal":"MDk=",' in stored[0].record_json
     assert json.loads(stored[1].record_json) == {"database": "shop", "table": "items", "type": "delete", "data": {}}
-    assert [(row.reason, row.value) for row in stored[2:]] == list(zip(["no_schema", "no_schema", "malformed"], values[2:]))
+    assert [row.reason for row in stored[2:]] == ["no_schema", "no_schema", "malformed"]
+    assert [row.value for row in stored[2:]] == values[2:]
 
 
 def declared_values(text):
     """The name, type and value of each column that a wrapped read, insert or update declares."""
     try:
         message = json.loads(text)
-        sent, (after,) = message["payload"], (entry for entry in message["schema"]["fields"] if entry["field"] == "after")
-        usable = sent["op"] in ("r", "c", "u") and None not in (sent["source"]["db"], sent["source"]["table"], sent["after"])
+        (after,) = (entry for entry in message["schema"]["fields"] if entry["field"] == "after")
+        sent, source = message["payload"], message["payload"]["source"]
+        usable = sent["op"] in ("r", "c", "u") and None not in (source["db"], source["table"], sent["after"])
     except (ValueError, TypeError, KeyError):
         return
     for column in after.get("fields", []) if usable else []:
@@ -131,7 +136,7 @@ def test_the_sample_topics_decode_as_they_do_in_plain_python(spark, sample_dir):
         for record in query(sample_dir, "FROM topic_records")
         for name, kind, value in declared_values(record["value"])
     }
-    decoded = rows_of(schema_envelope_decode(spark, sample_dir), "record_id", "column_name", "declared_type", "value_text")
+    decoded = rows_of(schema_envelope_decode(spark, sample_dir).drop("db_name", "table_name"))
     assert [row[:3] for row in decoded] == sorted(expected) != []
     for *key, text in decoded:
         value = expected[tuple(key)]

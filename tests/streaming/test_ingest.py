@@ -55,4 +55,5 @@ def test_relayed_records_come_once_across_a_crash_and_feed_the_counting_job(spar
     assert records.columns == ["record_id", "arrived_at", "record_json"]
     assert column_of(records, "record_id") == [event["message_id"] for event in events]
     assert column_of(list_quarantine(spark, job_settings), "reason") == ["no_source"]
-    assert rows_of(record_insert_count_job(spark, job_settings.folder), "window_start", "insert_count") == [(bound(0), 2)]
+    counts = record_insert_count_job(spark, job_settings.folder)
+    assert rows_of(counts, "window_start", "insert_count") == [(bound(0), 2)]

@@ -116,7 +116,8 @@ def test_a_stop_after_the_intake_does_not_move_an_insert_to_a_later_window(spark
 def test_windows_that_print_alike_when_clocks_go_back_stay_apart_wrapped_or_not(spark, tables):
     change = (dt.datetime(2024, 10, 27, 1) - moment(0)).total_seconds()
     insert = message("c")["envelope"]
-    records = [topic_record(insert, change - HOUR), topic_record(wrapped(insert), change), topic_record(None, change + HOUR)]
+    sent = {-HOUR: insert, 0: wrapped(insert), HOUR: None}
+    records = [topic_record(value, change + at) for at, value in sent.items()]
     copies = [topic_record(insert, change + at, topic="copy.shop.public.items") for at in (0, DAY)]
     counts = topic_insert_count_job(spark, tables(topic_records=records + copies)).where("sink_type != 'minute'")
     assert rows_of(counts, "starts_at", "window_start", "window_end", "insert_count") == [

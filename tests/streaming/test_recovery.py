@@ -7,7 +7,12 @@ import pytest
 from feedtally import statements
 from feedtally.operators.selection import Fleet, TableSelection
 from feedtally.sources.tables import read_table
-from feedtally.streaming.closing_reports import close_days, count_sliding, list_day_corrections, list_sliding_corrections
+from feedtally.streaming.closing_reports import (
+    close_days,
+    count_sliding,
+    list_day_corrections,
+    list_sliding_corrections,
+)
 from feedtally.streaming.commit_counts import count_by_deadline, count_distinct_inserts
 from feedtally.streaming.insert_counts import CountingJob
 from feedtally.streaming.live_counts import keep_live_counts
@@ -91,6 +96,7 @@ def test_corrections_make_up_for_all_that_a_later_run_reads_too_late(spark, odd_
     for delivery in (later_half[::2], later_half[1::2] + earlier_half):
         written = CLOSING_JOBS[name](landing.deliver(*delivery), job_settings, None)
     corrections = CORRECTIONS[name](spark, job_settings)
-    withdrawn, added = (corrections.where(f"correction = '{kind}'").select(written.columns) for kind in ("withdraw", "add"))
+    withdrawn = corrections.where("correction = 'withdraw'").select(written.columns)
+    added = corrections.where("correction = 'add'").select(written.columns)
     assert not added.isEmpty()
     assert_matches_sql(written.exceptAll(withdrawn).union(added), odd_dir, STATEMENTS[name])
