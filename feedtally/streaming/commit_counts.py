@@ -63,7 +63,8 @@ def count_by_deadline(
     spark = feed.sparkSession
     counts = AppendTable(spark, settings.output_path("commit_counts"), COMMIT_COUNTS)
     waiting = ReplacedTable(spark, settings.output_path("open_windows"), _OPEN_WINDOWS)
-    publish = each_batch(partial(_publish_due, counts, waiting, wait), partial(_merge_windows, waiting))
+    hold = wait + settings.lateness_seconds * times.SECOND
+    publish = each_batch(partial(_publish_due, counts, waiting, hold), partial(_merge_windows, waiting))
     run_job(spark, settings, intake.step, Step("commit_counts", intake.stream().writeStream.foreachBatch(publish)))
 
     late = in_lane(intake.read(), LATE).select("db_name", _window_start(), F.col("message_count").alias("late_count"))
@@ -90,12 +91,12 @@ def _merge_windows(waiting: ReplacedTable, batch: DataFrame) -> DataFrame:
     )
 
 
-def _publish_due(counts: AppendTable, waiting: ReplacedTable, wait: int, windows: DataFrame, number: int) -> None:
-    """The row with the latest arrival is never due, so the clock stays in the open windows."""
+def _publish_due(counts: AppendTable, waiting: ReplacedTable, hold: int, windows: DataFrame, number: int) -> None:
+    """A window is due ``hold`` after its start. The row with the latest arrival never is, so the clock is kept."""
     before, now = map(F.lit, windows.agg(F.max("earlier_clock_us"), F.max("clock_us")).first())
 
     def is_due(clock: Column) -> Column:
-        return (F.col("start_us") + wait <= clock).eqNullSafe(True)
+        return (F.col("start_us") + hold <= clock).eqNullSafe(True)
 
     # The counts go first: a replay has to find the open windows as they were before this batch until they are stored.
     due = windows.where(is_due(now)).select("*", _window_start(), is_due(before).alias("is_correction"))
