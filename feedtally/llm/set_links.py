@@ -126,6 +126,7 @@ def _pairs_across_groups(prefixes: DataFrame) -> DataFrame:
     """The nodes of different groups that share a rare shingle and are within each other's reach there.
 
     Only the nodes outside a shingle's largest group look for partners, so that group's own pairs are never formed.
+    Such a node may have many partners, and is returned as ``other``, the side whose hot keys are salted.
     """
     entries = store(prefixes)
     groups = entries.frame.groupBy("shingle", "label").agg(
@@ -139,11 +140,13 @@ def _pairs_across_groups(prefixes: DataFrame) -> DataFrame:
     )
     hopeful = (F.col("size") <= F.col("farthest")) & (F.col("smallest") <= F.col("reach"))
     listed = join_lookup(entries, lists, ["shingle"]).where(hopeful)
-    entry = F.struct("node", "label", "size", "reach")
+    is_outsider = F.col("label") != F.col("largest")
+    entry = F.struct("node", "label", "size", "reach", is_outsider.alias("is_outsider"))
     sliced = listed.select("shingle", F.pmod(F.xxhash64("node"), "slices").alias("slice"), entry.alias("a"))
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    outsiders = listed.where(F.col("label") != F.col("largest")).select("shingle", every_slice, entry.alias("b"))
+    outsiders = listed.where(is_outsider).select("shingle", every_slice, entry.alias("b"))
     a, b = F.col("a"), F.col("b")
-    possible = (a["label"] != b["label"]) & (a["size"] <= b["reach"]) & (b["size"] <= a["reach"])
-    ends = F.greatest(a["node"], b["node"]).alias("node"), F.least(a["node"], b["node"]).alias("other")
-    return sliced.join(outsiders, ["shingle", "slice"]).where(possible).select(*ends).distinct()
+    across = ~a["is_outsider"] | (a["label"] < b["label"])
+    possible = across & (a["size"] <= b["reach"]) & (b["size"] <= a["reach"])
+    pairs = sliced.join(outsiders, ["shingle", "slice"]).where(possible)
+    return pairs.select("a.node", b["node"].alias("other")).distinct()

@@ -37,3 +37,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, tmp_path)
     library = Tokenizer.from_file(tokenizer_file(TOKENIZER))
     expected = [(number, library.encode(clean[number][1]).ids) for number in mixed]
     assert sorted((row.doc_id, row.token_ids) for row in tokens.collect()) == expected
+
+
+@needs_tokenizers
+def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
+    table_of(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    table_of(spark, [], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
