@@ -44,8 +44,8 @@ _VALUE = f"(?>{_STRING}|{_BARE}|{_bracketed(_CONTENT)})"
 def object_member(text: Column, name: str) -> Column:
     """The text of the object under the top-level member ``name``, or ``{}`` if that is anything else or absent."""
     content = _matched_member(text, name, rf"(?:null|\{{({_CONTENT})\}})")
-    counted = let(_counted_member(text, name), lambda token: F.when(token.startswith("{"), token))
-    return F.coalesce(F.concat(F.lit("{"), content, F.lit("}")), counted, F.lit("{}"))
+    counted = F.regexp_extract(_counted_member(text, name), r"(?s)\A\{(.*)\}\z", 1)
+    return F.concat(F.lit("{"), F.coalesce(content, counted, F.lit("")), F.lit("}"))
 
 
 def member(text: Column, name: str) -> Column:
@@ -56,26 +56,31 @@ def member(text: Column, name: str) -> Column:
 
 def _matched_member(text: Column, name: str, value: str) -> Column:
     """What the group in ``value`` matches in the member: empty if it is absent, null if the pattern can't tell."""
-    spellings = '"' + "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name) + '"'
+    spellings = _spellings(name)
     others = rf"(?:\s*(?!{spellings}){_STRING}\s*:\s*{_VALUE}\s*,?)*+"
     return F.get(F.regexp_extract_all(text, F.lit(rf"\A\s*\{{{others}\s*(?:\}}|{spellings}\s*:\s*{value})"), 1), 0)
 
 
 def _counted_member(text: Column, name: str) -> Column:
-    return F.get(F.filter(_entries(text), lambda entry: entry["name"] == name), 0)["token"]
+    def value(parts: Column) -> Column:
+        def follows_name(_: Column, index: Column) -> Column:
+            return (index % 2 == 1) & F.get(parts, index - 1).rlike(rf"\A{_spellings(name)}\z")
+
+        return F.get(F.filter(parts, follows_name), 0)
+
+    return let(items(text), value)
+
+
+def _spellings(name: str) -> str:
+    return '"' + "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name) + '"'
 
 
 def members(text: Column) -> Column:
     """A map from an object's top-level member names to their tokens, at any depth."""
-    return F.map_from_entries(_entries(text))
-
 
-def _entries(text: Column) -> Column:
     def paired(parts: Column) -> Column:
-        def entry(token: Column, index: Column) -> Column:
-            return F.struct(unquote(parts[2 * index]).alias("name"), token.alias("token"))
-
-        return F.transform(F.filter(parts, lambda _, index: index % 2 == 1), entry)
+        names = F.filter(parts, lambda _, index: index % 2 == 0)
+        return F.map_from_arrays(F.transform(names, unquote), F.filter(parts, lambda _, index: index % 2 == 1))
 
     return let(items(text), paired)
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -133,6 +133,7 @@ def change_type() -> Column:
     return translated("op", CHANGE_TYPES)
 
 
+@cache
 def image(name: str = "after") -> Column:
     """An event's new (``after``) or old (``before``) row as JSON text, ``{}`` if it has none."""
     return json_text.object_member(F.col("envelope"), name)
