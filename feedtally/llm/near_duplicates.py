@@ -79,6 +79,16 @@ def _with_leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
     distinct = by_set.agg(F.min(own).alias("first"), F.count("*").alias("rows"), F.first("buckets").alias("buckets"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
+    linked = nodes.join(_linked_nodes(nodes, texts, likeness), "node", "left")
+    in_company = linked.where(F.col("root").isNotNull() | (F.col("rows") > 1))
+    rooted = store(in_company.select("digest", "first", F.coalesce("root", "node").alias("root")))
+    leaders = join_lookup(rooted, rooted.frame.groupBy("root").agg(F.min("first").alias("leader")), ["root"])
+    led = join_lookup(sketched.drop("buckets"), leaders.select("digest", "leader"), ["digest"], "left")
+    return led.select("doc_id", "identity", "n_shingles", F.coalesce("leader", own).alias("leader"))
+
+
+def _linked_nodes(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``root`` of each node that shares a bucket with a similar one."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     members = materialize(join_lookup(entries, sizes, ["bucket"]))
@@ -87,13 +97,7 @@ def _with_leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
     candidates = nodes.join(members.select("node").distinct(), "node").select("node", "first.identity")
     wanted = join_lookup(texts, candidates, ["identity"]).select("node", "text").dropDuplicates(["node"])
     sets = materialize(wanted.select("node", _shingles(likeness).alias("shingles")))
-
-    linked = nodes.join(link_groups(members, sets, likeness.percent), "node", "left")
-    in_company = linked.where(F.col("root").isNotNull() | (F.col("rows") > 1))
-    rooted = store(in_company.select("digest", "first", F.coalesce("root", "node").alias("root")))
-    leaders = join_lookup(rooted, rooted.frame.groupBy("root").agg(F.min("first").alias("leader")), ["root"])
-    led = join_lookup(sketched.drop("buckets"), leaders.select("digest", "leader"), ["digest"], "left")
-    return led.select("doc_id", "identity", "n_shingles", F.coalesce("leader", own).alias("leader"))
+    return link_groups(members, sets, likeness.percent)
 
 
 def _sketch(likeness: Likeness) -> Column:

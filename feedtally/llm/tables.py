@@ -21,4 +21,4 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 def tokenizer_file(name: str) -> str:
     """``name`` itself if it has a folder in it, and otherwise the file of that name in ``$TOKENIZER_DIR``."""
-    return name if os.path.dirname(name) else os.path.join(os.environ["TOKENIZER_DIR"], name)
+    return name if os.path.dirname(name) else os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)

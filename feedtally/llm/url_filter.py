@@ -28,8 +28,9 @@ PAGE_RULES = (
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# The edges by node and step, and by node the rule and verdict for each unfinished segment that a path may end in.
-Trie = tuple[dict[tuple[int, str], int], dict[int, dict[str, tuple[str, str]]]]
+# Plain data, which executors can load without this package: the edges by node and step, the rules with their verdicts
+# by node and unfinished last segment, and the length of the longest such segment.
+Trie = tuple[dict[tuple[int, str], int], dict[tuple[int, str], tuple[str, str]], int]
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -65,22 +66,20 @@ def build_trie(rules: Iterable[Row]) -> Trie:
         node = 0
         for step in (*reversed(host.split(".") if host else []), *(f"{segment}/" for segment in segments)):
             node = edges.setdefault((node, step), len(edges) + 1)
-        endings.setdefault(node, {})[unfinished] = (host + path, verdict)
-    return edges, endings
+        endings[node, unfinished] = (host + path, verdict)
+    return edges, endings, max((len(unfinished) for _, unfinished in endings), default=0)
 
 
 def _fitting_rules(trie: Trie, host: str, path: str) -> Iterator[tuple[str, str]]:
     """Every rule that fits, with its verdict, from the shortest to the longest."""
-    edges, endings = trie
+    edges, endings, longest = trie
     labels, segments = host.split("."), path.split("/")
     domain = 0
     while domain is not None:
         node = domain
         for segment in segments:
-            if ending := endings.get(node):
-                prefixes = (segment[:length] for length in range(len(segment) + 1))
-                starts = sorted(ending) if len(ending) <= len(segment) else prefixes
-                yield from (ending[start] for start in starts if start in ending and segment.startswith(start))
+            places = ((node, segment[:length]) for length in range(min(len(segment), longest) + 1))
+            yield from (endings[place] for place in places if place in endings)
             if (node := edges.get((node, f"{segment}/"))) is None:
                 break
         domain = edges.get((domain, labels.pop())) if labels else None
