@@ -70,6 +70,7 @@ ARCHIVE_JOBS = (
     records.typed_envelope_records,
     records.table_selection_report,
     own_schemas.schema_envelope_decode,
+    own_schemas.declared_type_changes,
     payloads.after_image_fields,
     payloads.payload_catalog_check,
     payloads.payload_schema_versions,

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedtally.functions import json_text
-from feedtally.functions.columns import let
+from feedtally.functions.columns import evaluated_once, let
 from feedtally.functions.encodings import decimal_text
 from feedtally.operators import envelopes
 from feedtally.operators.json_rows import with_members
@@ -30,23 +30,17 @@ def decode_by_own_schema(records: DataFrame) -> DataFrame:
 
     Messages repeat a few schemas, so each distinct one is taken apart once and joined back by its digest.
     """
-    messages = records.select(
-        "record_id", F.col("timestamp").alias("arrived_at"), F.col("key").alias("row_key"), "value"
-    ).withColumn("envelope", F.col("value"))
-    is_event = F.col("reason").isNull()
-    schema = F.when(is_event & (F.col("envelope") != F.col("value")), json_text.object_member(F.col("value"), "schema"))
-    reason = F.coalesce("reason", F.when(F.coalesce("schema", F.lit("{}")) == "{}", NO_SCHEMA))
     has_row = envelopes.is_event("rcu") & F.col("after").isNotNull()
+    is_event = F.col("reason").isNull()
     events = stage(
-        envelopes.inspect(envelopes.unwrap(messages), after_type="struct<>")
-        .withColumn("schema", schema)
-        .withColumns({"reason": reason, "after": F.when(has_row, envelopes.image()), "layout": F.sha2("schema", 256)})
+        _with_own_schema(records)
+        .withColumns({"after": F.when(has_row, envelopes.image()), "layout": F.sha2("schema", 256)})
         .withColumn("value", F.when(~is_event, F.col("value")))
         .drop("envelope", "row_key")
     )
-    layouts = events.select("layout", "schema").dropna().distinct()
+    layouts = events.select("layout", "schema").distinct()
     declarations = layouts.select("layout", _declared_columns(F.col("schema")).alias("columns"))
-    declared = join_lookup(events.drop("schema").fillna("", ["layout"]), declarations, ["layout"], "left")
+    declared = join_lookup(events.drop("schema"), declarations, ["layout"])
 
     rows = with_members(declared, "members", F.col("after"))
     columns = F.when(F.col("after").isNotNull(), F.col("columns"))
@@ -57,6 +51,18 @@ def decode_by_own_schema(records: DataFrame) -> DataFrame:
     return into_lanes(rows, kept, ["value"])
 
 
+def _with_own_schema(records: DataFrame) -> DataFrame:
+    """Every record as an inspected message, with the text of the ``schema`` that an event carries, or ``{}``."""
+    messages = records.withColumnsRenamed({"timestamp": "arrived_at", "key": "row_key"})
+    whole = F.col("value").alias("envelope")
+    bare = envelopes.unwrap(messages.select("record_id", "arrived_at", "row_key", "value", whole))
+    is_wrapped_event = F.col("reason").isNull() & (F.col("envelope") != F.col("value"))
+    schema = F.when(is_wrapped_event, json_text.object_member(F.col("value"), "schema")).otherwise("{}")
+    reason = F.coalesce("reason", F.when(F.col("schema") == "{}", NO_SCHEMA))
+    inspected = envelopes.inspect(bare, after_type="struct<>")
+    return inspected.withColumn("schema", evaluated_once(schema)).withColumn("reason", reason)
+
+
 def _declared_columns(schema: Column) -> Column:
     """The columns that a schema declares for the new row. Their defaults stay tokens, to be decoded like any value."""
 
@@ -101,3 +107,31 @@ def schema_envelope_decode(spark: SparkSession, data_dir: str, out_dir: str | No
         F.col("declared.type").alias("declared_type"),
         json_text.plain_text(values[-1]).alias("value_text"),
     )
+
+
+def find_redeclared_columns(records: DataFrame) -> DataFrame:
+    """For each column that was declared in several ways: every type and scale, its events, and when it was in use.
+
+    Events are counted by table and schema first, so only distinct schemas are taken apart.
+    """
+    column = [*envelopes.TABLE, "column_name"]
+    spans = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    return (
+        _with_own_schema(records)
+        .where(F.col("reason").isNull())
+        .withColumns({"first_seen": F.col("arrived_at"), "last_seen": F.col("arrived_at")})
+        .groupBy(*envelopes.TABLE, "schema")
+        .agg(F.count("*").alias("event_count"), *spans)
+        .select("*", F.inline(_declared_columns(F.col("schema"))))
+        .withColumnsRenamed({"name": "column_name", "type": "declared_type"})
+        .groupBy(*column, "declared_type", "scale")
+        .agg(F.sum("event_count").alias("event_count"), *spans)
+        .withColumn("declarations", F.count("*").over(Window.partitionBy(*column)))
+        .where(F.col("declarations") > 1)
+        .drop("declarations")
+    )
+
+
+def declared_type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find columns whose declared type or decimal scale changed, which consumers with a fixed schema would misread."""
+    return find_redeclared_columns(read_table(spark, data_dir, "topic_records"))

@@ -133,9 +133,14 @@ def _row(random: Random) -> dict:
 
 def _topic_records(random: Random, messages: list[dict]) -> list[dict]:
     topics = ["shop.public.items", "shop.public.公告", "shop.audit.items", "copy.shop.public.items", "shop_public.items"]
+
+    def columns() -> list[dict]:
+        amount = {"field": "amount", "type": "bytes", "parameters": {"scale": _mostly(random, "2", "0", "38")}}
+        return [{"field": "id", "type": _mostly(random, "int64", "string")}, amount]
+
     return [
         topic_record(
-            random.choice([message["envelope"], wrapped(message["envelope"] or "null")]),
+            random.choice([message["envelope"], wrapped(message["envelope"] or "null", columns())]),
             timestamp=message["arrived_at"],
             topic=random.choice(topics),
             partition=_mostly(random, 0, 1, 2, 7),

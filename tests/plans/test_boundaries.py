@@ -6,6 +6,7 @@ from itertools import count
 from feedtally.plans.count_table.audits import count_emit_delay, count_table_reconcile
 from feedtally.plans.count_table.trends import insert_level_shifts
 from feedtally.plans.counting import inserts
+from feedtally.plans.decoding.own_schemas import declared_type_changes
 from feedtally.plans.decoding.payloads import payload_catalog_check
 from feedtally.plans.delivery.backlog import topic_backlog_audit
 from feedtally.plans.delivery.health import judge_commit_times, summarize_job_days
@@ -26,6 +27,7 @@ from tests.builders import (
     raw,
     stored_count,
     topic_record,
+    wrapped,
 )
 from tests.compare import column_of, rows_of
 
@@ -175,3 +177,16 @@ def test_a_record_waits_from_the_delivery_whose_clock_reaches_it(spark, tables):
         (7, 1, 1, 1, 0, 0, None),
         (7, 2, 1, 4, 0, 0, None),
     ]
+
+
+def test_a_new_scale_is_a_change_of_type_but_a_new_default_or_another_database_is_not(spark, tables):
+    def declared(at, scale, default=None, db="shop"):
+        rate = {"field": "rate", "type": "bytes", "parameters": {"scale": scale}}
+        columns = [rate, {"field": "unit", "type": "string", "default": default}]
+        return topic_record(wrapped(message(db=db)["envelope"], columns), at)
+
+    records = [declared(1, "4"), declared(2, "6"), declared(3, "4", "piece"), declared(4, "0", db="other")]
+    assert rows_of(declared_type_changes(spark, tables(topic_records=records))) == [
+        ("shop", "public", "items", "rate", "bytes", 4, 2, moment(1), moment(3)),
+        ("shop", "public", "items", "rate", "bytes", 6, 1, moment(2), moment(2)),
+    ]
