@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedtally.llm.batches import map_texts, offsets_of
 from feedtally.llm.tables import read_corpus, tokenizer_file
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 # As word-piece tokenizers split texts: at white space, with each punctuation mark or ASCII symbol a word of its own.
 _MARK = r"\p{P}!-/:-@\[-`{-~"
