@@ -9,11 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedtally.llm.batches import lists_of, offsets_of, owners_of, run_bounds
@@ -33,13 +34,17 @@ _ROUND_SETTINGS = {
 BEAM_PER_RESULT = 4
 WATCHED_SHARE = 1 / 3
 
+# A beam that is too narrow grows by this factor. The nodes that will then enter it are remembered behind it.
+WIDENING = 1.5
+
 # A query starts at its own vector's node, if there is one, and at random nodes that fill this share of its beam.
 RANDOM_SHARE = 1 / 8
 
 QUERIES_AT_ONCE = 32
 
 # The cost is the negative inner product, so that a sorted beam begins with the nearest, and of those the least, node.
-_BEAMS = "query_id bigint, beam array<struct<cost double, node bigint, fresh boolean>>"
+_BEAM = "array<struct<cost double, node bigint, fresh boolean>>"
+_BEAMS = f"query_id bigint, beam {_BEAM}"
 
 
 @dataclass(frozen=True)
@@ -90,20 +95,22 @@ def nearest_neighbours(
     Ties go to the smaller id. Queries that couldn't be indexed, as :func:`build_index` says, get no rows.
 
     The recall is measured against brute force for up to ``audited_queries`` of the queries. While it is below
-    ``recall``, all queries are searched again with a beam twice as wide.
+    ``recall``, all queries widen their beams and search on from where they are.
     """
     asked = materialize(_usable(queries).where(F.size("vector") == index.dimensions).toDF("query_id", "vector"))
     audited = asked.orderBy(F.xxhash64("query_id")).limit(audited_queries).toArrow()
     truth = materialize(_ranked(index, _exact_beams(index, audited)).select("query_id", "vec_id"))
     width = BEAM_PER_RESULT * (index.k + 1)
+    beams = asked.withColumn("beam", F.array().cast(_BEAM))
     while True:
         with session_conf(asked.sparkSession, _ROUND_SETTINGS):
-            found = materialize(_ranked(index, _search(index, asked, width)))
+            beams = _search(index, beams, width)
+            found = materialize(_ranked(index, beams))
         hit = F.col("rank").isNotNull().cast("double")
         (measured,) = truth.join(found, truth.columns, "left").agg(F.coalesce(F.avg(hit), F.lit(1.0))).first()
         if measured >= recall or width * RANDOM_SHARE >= index.size:
             return found.withColumn("recall", F.lit(measured))
-        width *= 2
+        width = math.ceil(width * WIDENING)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -112,29 +119,42 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("vector"))
 
 
-def _search(index: NeighbourIndex, queries: DataFrame, width: int) -> DataFrame:
-    """The final ``beam`` of every query."""
-    homes = index.nodes.join(index.links, "node").select("vector", F.array_append("links", F.col("node")).alias("home"))
-    offset = F.pmod(F.xxhash64("query_id"), F.lit(max(index.size, 1)))
-    random = F.transform(F.sequence(offset, offset + math.ceil(width * RANDOM_SHARE)), lambda n: n % index.size)
-    state = queries.withColumn("beam", F.array().cast(_BEAMS.partition("beam ")[2]))
-    starts = F.concat(random, F.coalesce("home", F.array()))
-    probes = state.join(homes, "vector", "left").withColumn("candidates", starts)
+def _search(index: NeighbourIndex, beams: DataFrame, width: int) -> DataFrame:
+    """Follow the links of the ``fresh`` nodes among each beam's first ``width``, until no query's best ones change."""
+
+    def followed(entry: Column, place: Column) -> Column:
+        return entry.withField("fresh", entry["fresh"] & ~(F.col("moving") & (place < width)))
+
+    remembered = math.ceil(width * WIDENING)
+    new_nodes = F.explode(F.filter(F.slice("beam", 1, width), lambda entry: entry["fresh"])["node"]).alias("node")
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("beam"))), 1, remembered)
     moving = F.array_contains(F.slice("beam.fresh", 1, math.ceil(width * WATCHED_SHARE)), True)
+
+    beams, starts = beams.withColumn("moving", F.lit(True)), [_starts(index, beams, width)]
     while True:
-        seen = state.withColumn("beam", F.transform("beam", lambda entry: entry.withField("fresh", F.lit(False))))
-        parts = seen.unionByName(_score(index, probes, width), allowMissingColumns=True)
-        beam = F.slice(F.sort_array(F.flatten(F.collect_list("beam"))), 1, width)
-        merged = parts.groupBy("query_id").agg(F.first("vector", ignorenulls=True).alias("vector"), beam.alias("beam"))
+        reached = beams.where("moving").select("query_id", new_nodes).join(index.links, "node").drop("node")
+        leads = reduce(DataFrame.union, starts, reached).groupBy("query_id")
+        probes = beams.join(leads.agg(F.flatten(F.collect_list("links")).alias("candidates")), "query_id")
+        merged = (
+            beams.withColumn("beam", F.transform("beam", followed))
+            .unionByName(_score(index, probes, remembered), allowMissingColumns=True)
+            .groupBy("query_id")
+            .agg(F.first("vector", ignorenulls=True).alias("vector"), best.alias("beam"))
+            .withColumn("moving", moving)
+        )
         observation = Observation()
-        state = materialize(merged.observe(observation, F.count_if(moving).alias("moving")))
+        beams, starts = materialize(merged.observe(observation, F.count_if("moving").alias("moving"))), []
         if not observation.get["moving"]:
-            return state
+            return beams
+
 
-        new_nodes = F.explode(F.filter("beam", lambda entry: entry["fresh"])["node"]).alias("node")
-        reached = state.where(moving).select("query_id", new_nodes).join(index.links, "node")
-        candidates = reached.groupBy("query_id").agg(F.flatten(F.collect_list("links")).alias("candidates"))
-        probes = state.join(candidates, "query_id")
+def _starts(index: NeighbourIndex, queries: DataFrame, width: int) -> DataFrame:
+    """Each query's ``links`` into the graph. The random ones differ by query, so that no node is everyone's."""
+    homes = index.nodes.join(index.links, "node").select("vector", F.array_append("links", F.col("node")).alias("home"))
+    offset = F.pmod(F.xxhash64("query_id"), F.lit(max(index.size, 1)))
+    random = F.transform(F.sequence(offset, offset + math.ceil(width * RANDOM_SHARE)), lambda n: n % index.size)
+    links = F.concat(random, F.coalesce("home", F.array())).alias("links")
+    return queries.join(homes, "vector", "left").select("query_id", links)
 
 
 def _score(index: NeighbourIndex, probes: DataFrame, width: int) -> DataFrame:
