@@ -9,8 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -159,40 +158,44 @@ def _starts(index: NeighbourIndex, queries: DataFrame, width: int) -> DataFrame:
 
 def _score(index: NeighbourIndex, probes: DataFrame, width: int) -> DataFrame:
     """Per query and block, those ``candidates`` that could enter the query's beam."""
-    blocks = index.blocks
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (b.slice(n, QUERIES_AT_ONCE) for b in batches for n in range(0, len(b), QUERIES_AT_ONCE)):
-            nodes = rows["candidates"].flatten().to_numpy()
-            places = owners_of(rows["candidates"].value_lengths().to_numpy()) * blocks + nodes % blocks
+    bar = F.coalesce(F.get("beam", width - 1)["cost"], F.lit(math.inf)).alias("bar")
+    unseen = probes.select("query_id", "vector", bar, F.array_except("candidates", "beam.node").alias("candidates"))
+    query_columns = unseen.drop("candidates").schema.toDDL()
+    routed = unseen.mapInArrow(partial(_route, index.blocks), f"{query_columns}, block int, candidates array<bigint>")
+    vectors = index.nodes.select("node", "vector", block_of("node", index.blocks))
+    together = vectors.unionByName(routed, allowMissingColumns=True).repartitionById(index.blocks, "block")
+    ordered = together.sortWithinPartitions(F.asc_nulls_last("node"))
+    return ordered.mapInArrow(partial(_score_block, index.blocks, width), _BEAMS)
+
+
+def _route(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split each query into one row per block that holds any of its candidates."""
+    for batch in batches:
+        for first in range(0, len(batch), QUERIES_AT_ONCE):
+            queries = batch.slice(first, QUERIES_AT_ONCE)
+            nodes = queries["candidates"].flatten().to_numpy()
+            places = owners_of(queries["candidates"].value_lengths().to_numpy()) * blocks + nodes % blocks
             order = np.argsort(places)
             bounds = run_bounds(places[order])
             query, block = np.divmod(places[order][bounds[:-1]], blocks)
-            parts = rows.drop_columns("candidates").take(query).append_column("block", pa.array(block, pa.int32()))
+            parts = queries.drop_columns("candidates").take(query).append_column("block", pa.array(block, pa.int32()))
             yield parts.append_column("candidates", lists_of(bounds, nodes[order]))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task gets one block: first its vectors in the order of their nodes, then a stream of queries."""
-        held = []
-        for batch in batches:
-            if own := batch["query_id"].null_count:
-                held = [np.concatenate([*held, matrix_of(batch["vector"][:own])])]
-            if len(asking := batch.slice(own)):
-                nodes, vectors = asking["candidates"].flatten().to_numpy(), matrix_of(asking["vector"])
-                bounds = pairwise(offsets_of(asking["candidates"].value_lengths().to_numpy()))
-                beams = []
-                for (first, end), vector, bar in zip(bounds, vectors, asking["bar"].to_numpy(), strict=True):
-                    costs = -np.einsum("nd,d->n", held[0][nodes[first:end] // blocks], vector)
-                    beams.append(_best(costs[costs <= bar], nodes[first:end][costs <= bar], width))
-                yield _as_beams(asking["query_id"], beams)
 
-    bar = F.coalesce(F.get("beam", width - 1)["cost"], F.lit(math.inf)).alias("bar")
-    unseen = probes.select("query_id", "vector", bar, F.array_except("candidates", "beam.node").alias("candidates"))
-    query_columns = unseen.drop("candidates").schema.toDDL()
-    routed = unseen.mapInArrow(route, f"{query_columns}, block int, candidates array<bigint>")
-    vectors = index.nodes.select("node", "vector", block_of("node", blocks))
-    together = vectors.unionByName(routed, allowMissingColumns=True).repartitionById(blocks, "block")
-    return together.sortWithinPartitions(F.asc_nulls_last("node")).mapInArrow(score, _BEAMS)
+def _score_block(blocks: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task gets one block: first its vectors in the order of their nodes, then a stream of any number of queries."""
+    held = None
+    for batch in batches:
+        if own := batch["query_id"].null_count:
+            arrived = matrix_of(batch["vector"][:own])
+            held = arrived if held is None else np.concatenate([held, arrived])
+        if len(queries := batch.slice(own)):
+            candidates = queries["candidates"].to_numpy(zero_copy_only=False)
+            beams = []
+            for nodes, vector, bar in zip(candidates, matrix_of(queries["vector"]), queries["bar"].to_numpy()):
+                costs = _costs(held[nodes // blocks], vector)
+                beams.append(_best(costs[costs <= bar], nodes[costs <= bar], width))
+            yield _as_beams(queries["query_id"], beams)
 
 
 def _exact_beams(index: NeighbourIndex, queries: pa.Table) -> DataFrame:
@@ -202,11 +205,16 @@ def _exact_beams(index: NeighbourIndex, queries: pa.Table) -> DataFrame:
 
     def scan_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         nodes, held = batch["node"].to_numpy(), matrix_of(batch["vector"])
-        return _as_beams(ids, [_best(-np.einsum("nd,d->n", held, vector), nodes, width) for vector in vectors])
+        return _as_beams(ids, [_best(_costs(held, vector), nodes, width) for vector in vectors])
 
     return index.nodes.select("node", "vector").mapInArrow(lambda batches: map(scan_batch, batches), _BEAMS)
 
 
+def _costs(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Unlike a matrix product, this rounds a vector's result the same way wherever it stands."""
+    return -np.einsum("nd,d->n", vectors, query)
+
+
 def _best(costs: np.ndarray, nodes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((nodes, costs))[:width]
     return costs[order], nodes[order]
