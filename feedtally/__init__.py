@@ -1,3 +1,3 @@
 """Counts, audits and mirrors of database change feeds, as Spark batch and streaming jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

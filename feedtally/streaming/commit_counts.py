@@ -138,7 +138,7 @@ def count_distinct_inserts(feed: DataFrame, settings: JobSettings) -> DataFrame:
         table.upsert(hours.join(table.read(), key, "left").select(*key, total.alias("insert_count")), number)
 
     writer = sightings.writeStream.outputMode("update").foreachBatch(each_batch(add, new_per_hour))
-    run_job(spark, settings, Step("distinct_counts", writer, _STATE_ON_DISK))
+    run_job(spark, settings, Step("distinct_counts", writer, _STATE_ON_DISK, remembers=True))
     return table.read()
 
 

@@ -24,18 +24,25 @@ MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.loc
 # A watermark takes effect one batch later, and that batch must not have to wait for more input.
 _CLOSE_WITHOUT_INPUT = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
+# Windows are built from an intake's counts per second, so on one machine very few state stores do for them.
+_LOCAL_WINDOW_STORES = 2
+
 _POLLS_PER_TRIGGER = 10
 _ROWS_PER_FILE = 500_000
 
 
 @dataclass(frozen=True)
 class Step:
-    """One streaming query of a job, the Spark settings it needs, and whether the job's clock closes its windows."""
+    """One streaming query of a job, and the Spark settings it needs.
+
+    It has state stores if it is ``on_job_clock``, which closes its windows, or ``remembers`` rows in another way.
+    """
 
     name: str
     writer: DataStreamWriter
     conf: Mapping[str, str] = field(default_factory=dict)
     on_job_clock: bool = False
+    remembers: bool = False
 
 
 def run_job(spark: SparkSession, settings: JobSettings, *steps: Step) -> None:
@@ -106,9 +113,7 @@ def _run_together(spark: SparkSession, settings: JobSettings, steps: Sequence[St
 
 def _start(spark: SparkSession, settings: JobSettings, step: Step, paced: bool) -> StreamingQuery:
     conf = {**_CLOSE_WITHOUT_INPUT, **step.conf}
-    # Stateful shuffles are not coalesced, and every partition writes files in every batch.
-    partitions = settings.state_partitions or (is_local(spark) and spark.sparkContext.defaultParallelism)
-    if partitions:
+    if partitions := _shuffle_partitions(spark, settings, step):
         conf["spark.sql.shuffle.partitions"] = str(partitions)
     pace = f"{int(settings.trigger_seconds * 1_000)} milliseconds"
     writer = step.writer.option("checkpointLocation", settings.checkpoint_path(step.name))
@@ -117,6 +122,15 @@ def _start(spark: SparkSession, settings: JobSettings, step: Step, paced: bool)
         return (writer.trigger(processingTime=pace) if paced else writer.trigger(availableNow=True)).start()
 
 
+def _shuffle_partitions(spark: SparkSession, settings: JobSettings, step: Step) -> int | None:
+    """Stateful shuffles are not coalesced, and every partition writes files in every batch."""
+    if settings.state_partitions and (step.on_job_clock or step.remembers):
+        return settings.state_partitions
+    if not is_local(spark):
+        return None
+    return _LOCAL_WINDOW_STORES if step.on_job_clock else spark.sparkContext.defaultParallelism
+
+
 @dataclass
 class _Watch:
     """Follows one query's progress. One that waits for the wall clock is done once it holds no open window."""
