@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from feedtally.functions.columns import let
 
+SPACE = " \t\r\n"
+
 _PATTERN_DEPTH = 16
 
 # Groups repeat possessively, so matching needs no stack however long a value is. Character classes repeat greedily,
 # which the JVM runs as a plain loop.
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _BARE = r"[-+.\w]+"
-_SPACE = " \t\r\n"
 _FILLER = r'[^"\[\]{}]*'
 
 
@@ -98,17 +99,18 @@ def items(text: Column) -> Column:
     def cut(pieces: Column) -> Column:
         def between(cuts: Column) -> Column:
             def token(end: Column, index: Column) -> Column:
-                return F.btrim(F.array_join(F.slice(pieces, cuts[index] + 1, end - cuts[index] - 1), ""), F.lit(_SPACE))
+                return F.btrim(F.array_join(F.slice(pieces, cuts[index] + 1, end - cuts[index] - 1), ""), F.lit(SPACE))
 
             return F.transform(F.slice(cuts, 2, F.size(cuts)), token)
 
         outside = F.expr("struct(0 depth, 0 place, cast(array() AS array<int>) cuts)")
         return F.aggregate(pieces, outside, advance, lambda state: between(state["cuts"]))
 
-    return F.array_remove(let(_pieces(text), cut), "")
+    return F.array_remove(let(lexemes(text), cut), "")
 
 
-def _pieces(text: Column) -> Column:
+def lexemes(text: Column) -> Column:
+    """The strings, bare values, punctuation marks and stretches of white space that make up a text."""
     return F.regexp_extract_all(text, F.lit(rf"{_STRING}|{_BARE}|\s+|."), 0)
 
 
@@ -139,49 +141,10 @@ def plain_text(token: Column) -> Column:
     """A token as searchable text: strings unquoted, arrays and objects without spacing, and null for ``null``."""
     return (
         F.when(token.startswith('"'), unquote(token))
-        .when(_is_nested(token), F.regexp_replace(token, rf"({_STRING})|\s+", "$1"))
+        .when(is_nested(token), F.regexp_replace(token, rf"({_STRING})|\s+", "$1"))
         .when(token != "null", token)
     )
 
 
-def same_value(left: Column, right: Column) -> Column:
-    """Whether two tokens hold one JSON value, whatever their escapes, number spelling, spacing and member order."""
-    return (
-        F.when(left == right, True)
-        .when(kind(left) != kind(right), False)
-        .when(left.startswith('"'), unquote(left) == unquote(right))
-        .when(_is_nested(left), canonical(left) == canonical(right))
-        .otherwise(_normal_bare(left) == _normal_bare(right))
-    )
-
-
-def _is_nested(token: Column) -> Column:
+def is_nested(token: Column) -> Column:
     return token.startswith("{") | token.startswith("[")
-
-
-def canonical(token: Column) -> Column:
-    """A text that is equal for two tokens exactly if they hold one JSON value.
-
-    A variant prints its members sorted and its strings in one way. Numbers pass through it as tagged strings, since it
-    would round them.
-    """
-
-    def tagged(piece: Column) -> Column:
-        return (
-            F.when(piece.startswith('"'), F.overlay(piece, F.lit('"s'), 1, 1))
-            .when(piece.rlike(r"\A[-\d]"), F.concat(F.lit('"n'), _normal_bare(piece), F.lit('"')))
-            .otherwise(F.btrim(piece, F.lit(_SPACE)))
-        )
-
-    protected = F.array_join(F.transform(_pieces(token), tagged), "")
-    return let(protected, lambda text: F.coalesce(F.to_json(F.try_parse_json(text)), text))
-
-
-def _normal_bare(token: Column) -> Column:
-    """A number becomes its sign, all its significant digits and their power of ten. Other tokens stay as they are."""
-    digits = F.regexp_replace(token, r"[-.]|[eE].*", "")
-    decimals = F.length(F.regexp_extract(token, r"\.(\d+)", 1))
-    exponent = F.coalesce(F.regexp_extract(token, r"[eE](.*)", 1).try_cast("decimal(37,0)"), F.lit(0))
-    power = exponent - decimals + F.length(F.ltrim(digits, F.lit("0")))
-    number = F.concat_ws("~", token.startswith("-").cast("string"), F.btrim(digits, F.lit("0")), power.cast("string"))
-    return F.when(digits.rlike("[1-9]"), number).when(digits.startswith("0"), "0").otherwise(token)

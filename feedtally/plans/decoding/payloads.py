@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedtally.functions import json_text
 from feedtally.functions.columns import translated
 from feedtally.functions.encodings import JSON_KINDS
+from feedtally.functions.json_equality import same_value
 from feedtally.operators import envelopes
 from feedtally.operators.envelopes import TABLE
 from feedtally.operators.json_rows import with_members
@@ -112,7 +113,7 @@ def count_column_changes(feed: DataFrame) -> DataFrame:
         .groupBy(*TABLE, "column_name")
         .agg(
             F.count("*").alias("compared_count"),
-            F.count_if(~json_text.same_value(old, new)).alias("changed_count"),
+            F.count_if(~same_value(old, new)).alias("changed_count"),
             F.count_if((old != "null") & (new == "null")).alias("nulled_count"),
         )
     )

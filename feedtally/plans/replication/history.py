@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.functions import json_text
 from feedtally.functions.columns import translated
+from feedtally.functions.json_equality import same_value
 from feedtally.operators import envelopes
 from feedtally.operators.envelopes import ROW, TABLE
 from feedtally.operators.graphs import follow_chains
@@ -120,7 +120,7 @@ def find_lost_updates(feed: DataFrame) -> DataFrame:
     compared = with_members(with_members(pairs, "stated", F.col("old")), "known", F.col("data"))
 
     def differs(name: Column, token: Column) -> Column:
-        return ~json_text.same_value(token, F.try_element_at("known", name))
+        return ~same_value(token, F.try_element_at("known", name))
 
     return compared.select(
         "message_id",

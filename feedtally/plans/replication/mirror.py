@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.functions import json_text, times
+from feedtally.functions import times
+from feedtally.functions.json_equality import canonical
 from feedtally.operators import envelopes
 from feedtally.operators.envelopes import ROW, TABLE
 from feedtally.operators.skew import join_lookup, scan, sum_before
@@ -107,7 +108,7 @@ def _keyless_rows(changes: DataFrame, dump: DataFrame) -> DataFrame:
     """
 
     def content_of(row: str) -> Column:
-        return F.sha2(json_text.canonical(F.col(row)), 256).alias("content")
+        return F.sha2(canonical(F.col(row)), 256).alias("content")
 
     keyless, is_read = F.col("row_key").isNull(), F.col("op") == "r"
     truncates = changes.where(F.col("op") == "t").groupBy(*TABLE).agg(F.max("lsn").alias("truncated_at"))

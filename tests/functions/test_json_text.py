@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedtally.functions import json_text
+from feedtally.functions.json_equality import same_value
 from feedtally.operators.json_rows import with_members
 from tests.builders import frame_of
 from tests.compare import evaluated
@@ -111,5 +112,5 @@ def test_values_are_compared_whatever_their_spelling(spark):
         [f"[0.{'1' * 50}]", f"[0.{'1' * 49}2]"],
         ["9007199254740993", "9007199254740992"],
     ]
-    verdicts = evaluated(spark, lambda pair: json_text.same_value(pair[0], pair[1]), same + different)
+    verdicts = evaluated(spark, lambda pair: same_value(pair[0], pair[1]), same + different)
     assert verdicts == [True] * len(same) + [False] * len(different)
