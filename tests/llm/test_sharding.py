@@ -1,9 +1,10 @@
 from collections import defaultdict
 from random import Random
+from zlib import crc32
 
 import pyarrow.parquet as pq
 
-from feedtally.llm.sharding import assign_shards, write_shards
+from feedtally.llm.sharding import assign_shards, document_shards, write_shards
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, runs_python, table_of, with_clashes
 
@@ -48,3 +49,12 @@ def test_odd_coordinates_and_an_empty_table(spark, crowded):
     shards = by_shard(assign_shards(docs, ["x"], shards=2))
     assert sorted(row.doc_id for rows in shards.values() for row in rows) == list(range(len(ODD_TEXTS)))
     assert rows_of(assign_shards(table_of(spark, [], DOCUMENTS), ["lang"], shards=2)) == []
+
+
+def test_the_manifest_of_the_sample_documents_is_whole_and_balanced(spark, sample_dir):
+    texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+    shards = by_shard(document_shards(spark, sample_dir))
+    described = sorted((row.doc_id, row.size, row.text_crc32) for rows in shards.values() for row in rows)
+    assert described == sorted((key, len(text.encode()) + 1, crc32(text.encode())) for key, text in texts.items())
+    sizes = [sum(row.size for row in shards[shard]) for shard in range(16)]
+    assert max(sizes) < 1.1 * min(sizes)
