@@ -63,54 +63,74 @@ class Risk:
             raise ValueError("false_rejection, confidence and holdout must lie strictly between 0 and 1")
 
 
-def measures(text: Column | str) -> dict[str, Column]:
-    """What the rules count in a whole text. Everything is 0 for a null one.
+def with_measures(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by what the rules count in all of it. Everything is 0 for a null one.
 
     ``word_chars`` are the code points in words, ``n_lines`` the lines with a word, ``n_dup_lines`` those of them that
     equal an earlier one, and ``n_repeat_words`` the words in any run of five that the text has more than once.
     """
-    text = or_empty(text)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-
-    def characters(pattern: str) -> Column:
-        return F.length(F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), ""))
-
-    counted = {
-        "n_words": F.size(words(text)),
-        "word_chars": F.length(F.array_join(words(text), "")),
-        "n_symbols": characters(r"[#*$%&|<>]+"),
-        "n_capitals": characters(r"\p{Lu}+"),
-        "n_non_letters": characters(r"[^\p{L}\p{M}\x20\x09-\x0D]+"),
-        "n_lines": F.size(lines),
-        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": let(words(text), _repeated_words),
+
+    def matches(text: Column | str, pattern: str) -> Column:
+        return F.array_join(F.regexp_extract_all(or_empty(text), F.lit(pattern), 0), "")
+
+    parts = {
+        "words": words("text"),
+        "lines": F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(WORD)),
+        "non_letters": matches("text", r"[^\p{L}\p{M}\x20\x09-\x0D]+"),
+    }
+    counts = {
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.array_join("words", "")),
+        "n_symbols": F.length(matches("non_letters", "[#*$%&|<>]+")),
+        "n_capitals": F.length(matches("text", r"\p{Lu}+")),
+        "n_non_letters": F.length("non_letters"),
+        "n_lines": F.size("lines"),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": _repeated_words(F.col("words")),
     }
-    return {name: count.cast("bigint") for name, count in counted.items()}
+    counted = rows.withColumns(parts).withColumns({name: count.cast("bigint") for name, count in counts.items()})
+    return counted.drop("text", *parts)
 
 
 def _repeated_words(found: Column) -> Column:
-    """Sorting the windows brings equal ones together, so a text of n words costs n log n."""
+    """Hashes tell which windows may be repeated, and only those are spelled out and compared."""
+
+    def window_at(items: Column, start: Column) -> list[Column]:
+        return [items[start + offset] for offset in range(WINDOW_WORDS)]
+
+    def hashed_windows(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(hashes) - WINDOW_WORDS)
+        return F.transform(starts, lambda start: F.xxhash64(*window_at(hashes, start)))
+
+    def count(windows: Column) -> Column:
+        suspects = _starts_with_twins(F.transform(windows, _keyed))
+        spelled = F.transform(suspects, lambda start: _keyed(F.concat_ws(" ", *window_at(found, start)), start))
+        may_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
+        return F.when(may_repeat, let(_starts_with_twins(spelled), _covered_words)).otherwise(0)
+
+    word_hashes = F.transform(found, lambda word: F.xxhash64(word))
+    return F.when(F.size(found) > WINDOW_WORDS, let(let(word_hashes, hashed_windows), count)).otherwise(0)
+
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(found[start + offset] for offset in range(WINDOW_WORDS)))
+def _keyed(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))
 
-    def starts_of_repeats(ordered: Column) -> Column:
-        def has_twin(item: Column, index: Column) -> Column:
-            return item["window"].isin(F.get(ordered, index - 1)["window"], F.get(ordered, index + 1)["window"])
+
+def _starts_with_twins(windows: Column) -> Column:
+    """In order, the starts of the windows whose key another has too. Sorting finds them in n log n steps."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(window: Column, index: Column) -> Column:
+            return window["key"].isin(F.get(ordered, index - 1)["key"], F.get(ordered, index + 1)["key"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(WINDOW_WORDS)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+    return let(F.sort_array(windows), twins)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, start: F.struct(text.alias("window"), start.alias("start")))
-        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, let(let(F.sort_array(placed), starts_of_repeats), covered)).otherwise(0)
 
-    all_windows = F.transform(F.sequence(F.lit(0), F.size(found) - WINDOW_WORDS), window)
-    return F.when(F.size(found) > WINDOW_WORDS, let(all_windows, count)).otherwise(0)
+def _covered_words(starts: Column) -> Column:
+    gains = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(WINDOW_WORDS)))
+    return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk = Risk()) -> DataFrame:
@@ -136,7 +156,7 @@ def drop_by_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", ris
 
 def _judged(docs: DataFrame, labels: DataFrame, stratum: str, risk: Risk) -> DataFrame:
     keys = {"identity": identity(), "stratum": _stratum_key(stratum), "text_hash": F.xxhash64("text")}
-    counted = materialize(packed(docs, doc_id=F.col("doc_id"), **keys, **measures("text")).drop("row"))
+    counted = materialize(with_measures(docs.withColumns(keys).select("doc_id", "text", *keys)))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     shares = {rule: F.coalesce(F.try_divide(part, whole), F.lit(0.0)) for rule, (part, whole) in RULES.items()}
     measured = counted.withColumns({"base_failed": (F.col("n_words") < MIN_WORDS) | repetitive, **shares})
