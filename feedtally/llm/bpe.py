@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import re
+import string
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +22,7 @@ from feedtally.llm.tables import read_corpus, tokenizer_file
 
 TOKENIZER = "word_bpe_49k.json"
 
-# Within a slice of texts each distinct chunk is encoded once, and the distinct chunks are taken a block at a time.
+# Within a slice of texts each distinct chunk is split once, and each distinct word encoded once, a block at a time.
 SLICE_BYTES = 12 << 20
 BLOCK_BYTES = 128 << 10
 
@@ -32,6 +34,8 @@ _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {chr(0x100 + n): byte for n,
 # By its first byte, whether a character surely isn't white space, which beyond ASCII begins with one of these four.
 _SURELY_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(0x100)])
 
+_PLAIN_CHUNK = re.compile(" [a-z]{1,52}")
+
 
 class BpeTokenizer:
     """A tokenizer file. The ``tokenizers`` library cleans texts and splits them into words; the encoding is done here.
@@ -62,26 +66,36 @@ class BpeTokenizer:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self.merges = Merges(np.array(merges, np.int64).reshape(-1, 3), len(self.tokens))
+        self.plain_prefix = self._find_plain_prefix()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, none of which may be null."""
         chunks, firsts = _cut_at_spaces(texts)
-        coded = chunks.dictionary_encode()
-        lengths = pc.binary_length(coded.dictionary).to_numpy()
-        blocks = (coded.dictionary[block].to_pylist() for block in slices_of(lengths, BLOCK_BYTES))
-        distinct = pa.chunked_array(map(self._encode_chunks, blocks), pa.list_(pa.int32())).combine_chunks()
-        encoded = distinct.take(coded.indices)
-        return lists_of(encoded.offsets.to_numpy()[firsts], encoded.values)
-
-    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
-        split = [self._words(chunk) for chunk in chunks]
-        words = [word for of_chunk in split for word in of_chunk]
+        distinct_chunks = chunks.dictionary_encode()
+        split = _in_blocks(self._split, distinct_chunks.dictionary, pa.string())
+        distinct_words = split.flatten().dictionary_encode()
+        by_word = _in_blocks(self._encode_words, distinct_words.dictionary, pa.int32())
+        by_chunk = _joined(by_word.take(distinct_words.indices), split.offsets.to_numpy())
+        return _joined(by_chunk.take(distinct_chunks.indices), firsts)
+
+    def _encode_words(self, words: np.ndarray) -> pa.Array:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         code_points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         is_last = np.zeros(len(code_points), np.int8)
         is_last[np.cumsum(lengths) - 1] = 1
         tokens, counts = self.merges.encode(self.symbols[code_points, is_last], lengths)
-        return lists_of(offsets_of(counts)[offsets_of(list(map(len, split)))], tokens.astype(np.int32))
+        return lists_of(offsets_of(counts), tokens.astype(np.int32))
+
+    def _split(self, chunks: np.ndarray) -> list[list[str]]:
+        prefix, is_plain = self.plain_prefix, _PLAIN_CHUNK.fullmatch
+        return [[prefix + c[1:]] if prefix is not None and is_plain(c) else self._words(c) for c in chunks]
+
+    def _find_plain_prefix(self) -> str | None:
+        """What becomes of the space before lower-case letters, if these stay one word. Most chunks are of that kind."""
+        letters = string.ascii_lowercase * 2
+        if any(re.fullmatch(" ?[a-z]*", token) for token in self.added):
+            return None
+        return next((prefix for prefix in ("", "Ġ") if self._words(f" {letters}") == [prefix + letters]), None)
 
     def _words(self, chunk: str) -> list[str]:
         words = []
@@ -94,6 +108,18 @@ class BpeTokenizer:
         return words
 
 
+def _in_blocks(convert: Callable[[np.ndarray], Sequence], strings: pa.Array, item_type: pa.DataType) -> pa.Array:
+    """The list that ``convert`` makes of each string. Only a block of them are Python objects at any time."""
+    blocks = (strings[block] for block in slices_of(pc.binary_length(strings).to_numpy(), BLOCK_BYTES))
+    lists = (convert(block.to_numpy(zero_copy_only=False)) for block in blocks)
+    return pa.chunked_array(lists, pa.list_(item_type)).combine_chunks()
+
+
+def _joined(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """One list for all of ``lists`` between each two ``bounds``."""
+    return lists_of(lists.offsets.to_numpy()[bounds], lists.values)
+
+
 def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Chunks that encode independently, without copying; and each text's first chunk, followed by their number."""
     data, bounds = bytes_of(texts)
