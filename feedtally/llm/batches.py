@@ -28,6 +28,8 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], retur
         for texts in batches:
             for part in slices_of(pc.binary_length(texts).to_numpy() + ROW_BYTES, slice_bytes):
                 yield compute(texts[part].cast(pa.string()))
+                # Workers outlive their tasks, and would keep the most that any slice has needed.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_slices, returns)(F.make_valid_utf8(or_empty(text)))
 

@@ -23,7 +23,7 @@ from feedtally.llm.tables import read_corpus, tokenizer_file
 TOKENIZER = "word_bpe_49k.json"
 
 # Within a slice of texts each distinct chunk is split once, and each distinct word encoded once, a block at a time.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 BLOCK_BYTES = 128 << 10
 
 # Byte-level vocabularies write the visible Latin-1 bytes as themselves, and the others in order from U+0100 on.
