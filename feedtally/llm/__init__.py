@@ -1,7 +1,7 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 Documents are rows with ``doc_id`` and ``text``. An operator that adds columns keeps all others, and replaces a column
-that already has the name of one of its results.
+that already has the name of one of its results. No other column name means anything to it.
 """
 
 import sys

@@ -152,7 +152,8 @@ def _check_supported(spec: dict) -> None:
 def encode_texts(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text`` without added marks, truncation or padding.
 
-    A null text is encoded as an empty one. Words may be of any length. Every row comes back, and nothing is shuffled.
+    A null text is encoded as an empty one. Words may be of any length. Every row comes back, repeated ones too, and
+    an empty table stays empty. Nothing is shuffled.
     """
     return docs.withColumn("token_ids", evaluated_once(map_texts("text", tokenizer.encode, "array<int>", SLICE_BYTES)))
 

@@ -51,7 +51,8 @@ def format_chats(events: DataFrame, template: ChatTemplate, part_turns: int = PA
     A null text is empty, and so is a role that no event of the message gives. A null turn or sequence number comes
     after all others, and a null ``conv_id`` is one conversation. Ties are ordered by kind as listed above, role and
     text. A repeated message row is another message, while any other repeated event was delivered twice and counts
-    once. Events of unknown or null kind are passed over, and a part whose turns were all abandoned has no row.
+    once. Events of unknown or null kind are passed over, and a part whose turns were all abandoned has no row. Nor
+    has an empty log. Texts may be of any length, and other columns than the log's are ignored.
     """
     last = F.lit((1 << 63) - 1)
     turn = F.coalesce(F.col("turn").cast("bigint"), last)

@@ -48,7 +48,8 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
     ``component_id`` is the least ``doc_id`` that links lead to, and ``kept`` says whether that is the document's own.
     A text with too few words for a shingle has all of them as one. A null or blank text has none and is linked with
-    nothing. Repeated rows all come back, alike. A null ``doc_id`` is kept only in a group that has no other.
+    nothing. Repeated rows all come back, alike. A null ``doc_id`` is kept only in a group that has no other. Texts
+    of any length are compared whole, and an empty table gives no rows.
     """
     component = F.col("leader.doc_id")
     kept = F.col("doc_id").eqNullSafe(component).alias("kept")

@@ -91,7 +91,8 @@ def nearest_neighbours(
     """For each row of ``vec_id`` and ``embedding``, the nearest rows found with another id, all of them if few.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``, the inner product in double precision, and ``recall``.
-    Ties go to the smaller id. Queries that couldn't be indexed, as :func:`build_index` says, get no rows.
+    Ties go to the smaller id. Queries that couldn't be indexed, as :func:`build_index` says, get no rows, and
+    neither do any in an empty index. A repeated query is answered once.
 
     The recall is measured against brute force for up to ``audited_queries`` of the queries. While it is below
     ``recall``, all queries widen their beams and search on from where they are.

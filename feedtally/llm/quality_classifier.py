@@ -78,7 +78,11 @@ def quality_score(text: Column | str, net: ByteConvNet) -> Column:
 
 
 def classify(docs: DataFrame, net: ByteConvNet, threshold: float = THRESHOLD) -> DataFrame:
-    """Add each row's ``score``, and ``predicted``: 1 if it is at least ``threshold``, else 0. Nothing is shuffled."""
+    """Add each row's ``score``, and ``predicted``: 1 if it is at least ``threshold``, else 0.
+
+    Texts may be null, empty or of any length. Equal ones score alike, every row comes back, and an empty table stays
+    empty. Nothing is shuffled.
+    """
     scored = docs.withColumn("score", evaluated_once(quality_score("text", net)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

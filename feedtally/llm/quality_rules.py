@@ -141,7 +141,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", ris
     and those of absent documents are passed over, and equal texts count once, as good if any label says so.
 
     Null is a stratum like any other. Where a stratum has too few good labels to prove any cutoff safe, or there are no
-    labels at all, only the base rules apply. A share that equals its cutoff passes. Repeated rows are judged alike.
+    labels at all, only the base rules apply. A share that equals its cutoff passes. Repeated rows are judged alike,
+    texts of any length are measured whole, and an empty table gives no rows.
     """
     judged = _judged(docs, labels, stratum, risk)
     return judged.select("doc_id", *BASE_MEASURES, "base_failed", "kept", "failed_rules")

@@ -49,6 +49,7 @@ def assign_shards(
     A node for an odd number of shards is split in proportion. All nodes of a level are split in the same passes, over
     sizes and coordinates only. Shards differ from their mean by about one document or uncut group, and some stay empty
     if there are too few documents. Slots follow a hash, which shuffles each shard; repeated rows get one slot each.
+    A document is never cut, even if it is larger than a shard. An empty table stays empty.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("sharding needs a dimension, and a positive target or number of shards")

@@ -107,8 +107,8 @@ def read_pieces(path: str) -> tuple[list[str], list[str]]:
 def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     """Add ``n_tokens``, the greedy longest-match pieces of the whole ``text``. Nothing is shuffled.
 
-    A null or blank text has none. Words may be of any length, and each repeated row is counted on its own. Within a
-    slice of texts the automaton runs once per distinct word.
+    A null or blank text has none. Words may be of any length, and each repeated row is counted on its own. An empty
+    table stays empty. Within a slice of texts the automaton runs once per distinct word.
     """
 
     def count(texts: pa.Array) -> pa.Array:

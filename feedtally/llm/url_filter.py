@@ -43,7 +43,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with any user name or port, and has A to Z in lower
     case. The path follows it, up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. Every row
-    comes back, repeated ones too.
+    comes back, repeated ones too, and an empty table stays empty.
 
     The rules are broadcast as a trie if they are measured to fit, and pages are then not shuffled. A longer list is
     joined instead, with the same result.
