@@ -20,7 +20,7 @@ from feedtally.llm.batches import lists_of, places_in, run_bounds
 from feedtally.workspace import materialize
 
 # The nodes are dealt out to blocks whose circles' vectors take at most so many bytes in a task.
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 96 << 20
 
 # The first links come from two random groups of about so many nodes each that a node is put into.
 SEED_GROUP = 256
@@ -41,7 +41,7 @@ class Descent:
         settled: the descent ends with the first round that replaces less than this share of the links.
     """
 
-    degree: int = 32
+    degree: int = 48
     settled: float = 0.2
 
     def blocks(self, nodes: int, dimensions: int, cores: int) -> int:
