@@ -42,6 +42,9 @@ GRID = 1000
 # A proposed cutoff gives up a good document only to catch more than so many bad ones.
 GOOD_WORTH = 50
 
+# By Hoeffding's bound, under 1e-30 of a binomial distribution lies further from its mean than this many roots of n.
+TAIL_REACH = 6
+
 
 @dataclass(frozen=True)
 class Risk:
@@ -228,7 +231,8 @@ def allowed_rejections(trials: Column, rate: float, level: float) -> Column:
     """The greatest k with P(Binomial(trials, rate) <= k) <= level, or -1 if there is none.
 
     So many rejections keep the exact (Clopper-Pearson) upper bound on their rate at or below ``rate``. The terms are
-    summed as logarithms, each from the one before, so that millions of trials don't underflow.
+    summed as logarithms, each from the one before, so that they don't underflow. Only those near enough to the mean to
+    show in a double are formed, and a first pass finds the scale at which they add up to 1.
     """
 
     def state(term: Column, total: Column, allowed: Column) -> Column:
@@ -239,9 +243,13 @@ def allowed_rejections(trials: Column, rate: float, level: float) -> Column:
         total = F.greatest(so_far["total"], term) + F.log1p(F.exp(-F.abs(so_far["total"] - term)))
         return state(term, total, F.when(so_far["total"] <= math.log(level), k).otherwise(so_far["allowed"]))
 
-    none_rejected = trials * math.log1p(-rate)
-    candidates = F.sequence(F.lit(0), F.floor(trials * rate))
-    return F.aggregate(candidates, state(none_rejected, none_rejected, F.lit(-1)), advance)["allowed"]
+    mean, reach = trials * rate, TAIL_REACH * F.sqrt(trials)
+    least, greatest = F.greatest(F.floor(mean - reach), F.lit(0)), F.least(F.ceil(mean + reach), trials - 1)
+
+    def summed(first_term: Column) -> Column:
+        return F.aggregate(F.sequence(least, greatest), state(first_term, first_term, least - 1), advance)
+
+    return F.when(trials > 0, let(-summed(F.lit(0.0))["total"], summed)["allowed"]).otherwise(-1)
 
 
 def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 import re
 from collections import Counter
 from itertools import accumulate
-from math import comb
+from math import comb, sqrt
 from random import Random
+from statistics import NormalDist
 
 from pyspark.sql import functions as F
 
@@ -56,10 +57,16 @@ def test_the_allowed_rejections_are_those_of_the_exact_binomial_test(spark):
         terms = (comb(trials, k) * 19 ** (trials - k) for k in range(trials // 20 + 1))
         return sum(100 * total <= 20**trials for total in accumulate(terms)) - 1
 
-    trials = [1, 89, 90, 129, 130, 1_000, 16_000]
+    trials = [0, 1, 89, 90, 129, 130, 1_000, 16_000]
     assert evaluated(spark, lambda n: allowed_rejections(n, 0.05, 0.01), trials) == list(map(exactly, trials))
 
 
+def test_for_billions_of_labels_the_allowed_rejections_approach_the_normal_quantile(spark):
+    trials = 4 * 10**9
+    (allowed,) = evaluated(spark, lambda n: allowed_rejections(n, 0.05, 0.01), [trials])
+    assert abs(allowed - NormalDist(0.05 * trials, sqrt(0.05 * 0.95 * trials)).inv_cdf(0.01)) < 2
+
+
 def test_cutoffs_are_loosened_until_every_stratum_is_safe_at_once(spark):
     """Shares are uniform, so a cutoff's true rate of false rejections is known."""
     good = spark.range(40 * 500).select((F.col("id") % 40).alias("stratum"), F.rand(9).alias("symbols"))
