@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-import string
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -34,14 +33,19 @@ _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {chr(0x100 + n): byte for n,
 # By its first byte, whether a character surely isn't white space, which beyond ASCII begins with one of these four.
 _SURELY_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(0x100)])
 
-_PLAIN_CHUNK = re.compile(" [a-z]{1,52}")
+# By byte, whether it is an ASCII letter, and whether it is a mark or line break that ends the word before it.
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(0x100)])
+_ENDS_WORD = np.array([byte in b".,:;!?\n" for byte in range(0x100)])
+
+# The Latin, Greek and Cyrillic letters.
+_COMMON_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
 
 
 class BpeTokenizer:
     """A tokenizer file. The ``tokenizers`` library cleans texts and splits them into words; the encoding is done here.
 
-    The file's split must begin a new word at every space before a visible character, as byte-level splits do. Added
-    tokens that stand in a text are encoded as themselves.
+    The file's split must begin a new word at every space before a visible character, and at punctuation after a letter,
+    as byte-level splits do. Added tokens that stand in a text are encoded as themselves.
     """
 
     def __init__(self, path: str) -> None:
@@ -66,11 +70,11 @@ class BpeTokenizer:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self.merges = Merges(np.array(merges, np.int64).reshape(-1, 3), len(self.tokens))
-        self.plain_prefix = self._find_plain_prefix()
+        self.plain_chunk, self.plain_spellings = self._find_plain_chunks()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, none of which may be null."""
-        chunks, firsts = _cut_at_spaces(texts)
+        chunks, firsts = _cut_between_words(texts)
         distinct_chunks = chunks.dictionary_encode()
         split = _in_blocks(self._split, distinct_chunks.dictionary, pa.string())
         distinct_words = split.flatten().dictionary_encode()
@@ -87,15 +91,20 @@ class BpeTokenizer:
         return lists_of(offsets_of(counts), tokens.astype(np.int32))
 
     def _split(self, chunks: np.ndarray) -> list[list[str]]:
-        prefix, is_plain = self.plain_prefix, _PLAIN_CHUNK.fullmatch
-        return [[prefix + c[1:]] if prefix is not None and is_plain(c) else self._words(c) for c in chunks]
-
-    def _find_plain_prefix(self) -> str | None:
-        """What becomes of the space before lower-case letters, if these stay one word. Most chunks are of that kind."""
-        letters = string.ascii_lowercase * 2
-        if any(re.fullmatch(" ?[a-z]*", token) for token in self.added):
-            return None
-        return next((prefix for prefix in ("", "Ġ") if self._words(f" {letters}") == [prefix + letters]), None)
+        is_plain, spellings = self.plain_chunk.fullmatch, self.plain_spellings
+        return [[chunk.translate(spellings)] if is_plain(chunk) else self._words(chunk) for chunk in chunks]
+
+    def _find_plain_chunks(self) -> tuple[re.Pattern, dict[int, str]]:
+        """Most chunks are a run of letters that stays one word. A pattern for those, and each character's spelling."""
+        letters = "".join(letter for letter in _COMMON_LETTERS if len(self._words(f"a{letter}a")) == 1)
+        spellings = {ord(letter): "".join(self._words(letter)) for letter in letters}
+        longest = f" {letters}{letters[::-1]}"
+        if letters and all(set(token) - set(longest) for token in self.added):
+            for space in ("", "Ġ"):
+                spellings[ord(" ")] = space
+                if self._words(longest) == [longest.translate(spellings)]:
+                    return re.compile(f" ?[{letters}]{{1,{2 * len(letters)}}}"), spellings
+        return re.compile("(?!)"), {}
 
     def _words(self, chunk: str) -> list[str]:
         words = []
@@ -120,10 +129,11 @@ def _joined(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
     return lists_of(lists.offsets.to_numpy()[bounds], lists.values)
 
 
-def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_between_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Chunks that encode independently, without copying; and each text's first chunk, followed by their number."""
     data, bounds = bytes_of(texts)
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = _IS_LETTER[data[:-1]] & _ENDS_WORD[data[1:]]
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut[spaces] = _SURELY_VISIBLE[data[spaces + 1]]
     is_cut[bounds] = True
@@ -137,6 +147,8 @@ def _check_supported(spec: dict) -> None:
     last_step = split.get("pretokenizers", [split])[-1]
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     matching = ("single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else []))
+    added = [token["content"] for token in spec["added_tokens"]]
+    chunks, _ = _cut_between_words(pa.array([f"{token}x" for token in added], pa.string()))
     faults = {
         "a model other than BPE": model.get("type", "BPE") != "BPE",
         **{option: model.get(option) for option in options},
@@ -144,6 +156,7 @@ def _check_supported(spec: dict) -> None:
         "add_prefix_space": last_step.get("add_prefix_space"),
         "a decoder that isn't byte-level": spec["decoder"] and spec["decoder"]["type"] != "ByteLevel",
         **{f"{option} added tokens": any(token[option] for token in spec["added_tokens"]) for option in matching},
+        "added tokens that span words": len(chunks) > len(added),
     }
     if found := [fault for fault, present in faults.items() if present]:
         raise ValueError(f"this tokenizer isn't supported, since it has {', '.join(found)}")

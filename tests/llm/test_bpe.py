@@ -63,7 +63,10 @@ def test_random_texts_encode_as_in_the_library(both):
     pieces = [*"  \n\taeT1'!.", "'s", "'ll", "the", "\u00a0", "\u2003", "\u0301", "Σ", "é", "“", "<|endoftext|>"]
     texts = ["".join(random.choices(pieces, k=random.randrange(12))) for _ in range(3_000)]
     texts += ["".join(chr(random.randrange(0xD800)) for _ in range(20)) for _ in range(300)]
+    letters = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+    texts += ["".join(random.choices([*letters, *" aZ.,:;!?\n" * 40], k=20)) for _ in range(2_000)]
     expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    assert ours.plain_chunk.fullmatch(" Čaša") and not ours.plain_chunk.fullmatch(" it's")
     assert ours.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == expected
     assert ours.encode(pa.array(["", ""])).to_pylist() == [[], []]
 
@@ -100,6 +103,7 @@ def test_the_sample_documents_have_the_digests_of_the_library(spark, sample_dir)
 def test_a_file_that_would_encode_differently_is_refused(tmp_path):
     spec = json.loads(Path(tokenizer_file(TOKENIZER)).read_text(encoding="utf-8"))
     spec["model"]["dropout"] = 0.1
+    spec["added_tokens"].append({**spec["added_tokens"][0], "id": len(spec["model"]["vocab"]), "content": "e.g."})
     (tmp_path / "random.json").write_text(json.dumps(spec))
-    with pytest.raises(ValueError, match="dropout"):
+    with pytest.raises(ValueError, match="dropout, added tokens that span words"):
         BpeTokenizer(str(tmp_path / "random.json"))
