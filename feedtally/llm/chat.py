@@ -14,8 +14,8 @@ Going on from a turn abandons whatever had been logged for later turns until the
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -35,6 +35,9 @@ PART_TURNS = 256
 # Rows cross between Arrow and Python so many at a time.
 BATCH_ROWS = 256
 
+_RENDERED = "formatted string, loss_spans array<struct<start bigint, end bigint>>"
+_SUMMARY = "struct<n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint>"
+
 
 def log_of_turns(conversations: DataFrame) -> DataFrame:
     """The log of finished conversations (``conv_id``, ``turn``, ``role``, ``text``): one message event per row."""
@@ -43,10 +46,10 @@ def log_of_turns(conversations: DataFrame) -> DataFrame:
 
 
 def format_chats(events: DataFrame, template: ChatTemplate, part_turns: int = PART_TURNS) -> DataFrame:
-    """Fold a log into its final messages and render them: ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
+    """Fold a log into final messages and render them: ``conv_id``, ``part``, ``whole``, ``formatted``, ``loss_spans``.
 
-    A conversation's text is that of its parts in order; most have only part 0. ``loss_spans`` holds ``start`` and
-    ``end`` of each trained text, in code points of the part.
+    A conversation's text is that of its parts in order. Most have events in only one, which is then marked ``whole``.
+    ``loss_spans`` holds ``start`` and ``end`` of each trained text, in code points of the part.
 
     A null text is empty, and so is a role that no event of the message gives. A null turn or sequence number comes
     after all others, and a null ``conv_id`` is one conversation. Ties are ordered by kind as listed above, role and
@@ -66,26 +69,28 @@ def format_chats(events: DataFrame, template: ChatTemplate, part_turns: int = PA
         F.make_valid_utf8(or_empty("text")).alias("text"),
     )
     order = "turn", "seq", F.array_position(F.lit(list(KINDS)), F.col("kind")), or_empty("role"), "text"
-    with_rewinds = log.unionByName(_earlier_rewinds(log), allowMissingColumns=True)
-    ordered = with_rewinds.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *order)
+    with_openings = log.unionByName(_part_openings(log), allowMissingColumns=True)
+    ordered = with_openings.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *order)
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, part in groupby(rows, itemgetter(0, 1)):
-            formatted, spans = template.render(fold_events(row[2:] for row in part))
+            first = next(part)
+            formatted, spans = template.render(fold_events(row[2:] for row in chain([first], part)))
             if formatted:
-                yield *key, formatted, spans
+                yield *key, first[2] is not None, formatted, spans
 
-    columns = "part bigint, formatted string, loss_spans array<struct<start bigint, end bigint>>"
-    return _map_rows(ordered, render, columns)
+    return _map_rows(ordered, render, f"part bigint, whole boolean, {_RENDERED}")
 
 
-def _earlier_rewinds(log: DataFrame) -> DataFrame:
-    """For each part, an edit that sorts before all its turns and stands for the latest one in the parts before it."""
+def _part_openings(log: DataFrame) -> DataFrame:
+    """Each part of a split conversation opens with an edit without a turn, in place of the latest in earlier parts."""
     rewound = F.max(F.when(F.col("kind").isin(EDIT, REGENERATE), F.col("seq")))
     parts = log.groupBy("conv_id", "part").agg(rewound.alias("rewound"))
-    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = parts.select("conv_id", "part", F.max("rewound").over(before).alias("seq"), F.lit(EDIT).alias("kind"))
-    return carried.where(F.col("seq").isNotNull())
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    latest = F.max("rewound").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_split = F.count("*").over(in_order.rowsBetween(-1, 1)) > 1
+    opened = parts.withColumns({"seq": F.coalesce(latest, F.lit(-(1 << 63))), "is_split": is_split})
+    return opened.where("is_split").select("conv_id", "part", "seq", F.lit(EDIT).alias("kind"))
 
 
 def fold_events(events: Iterable[tuple]) -> Iterator[tuple[str, str]]:
@@ -112,27 +117,37 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     """Per conversation, counts and digests of what a reader finds in the output of :func:`format_chats`.
 
     ``turns_sha256`` is over role, line break, text and line break of each turn, and ``loss_sha256`` over the unescaped
-    text under the loss mask. A digest can't be split, so a conversation's parts stream through one task.
+    text under the loss mask. Whole conversations are read where they are. Only the texts of split ones are shuffled:
+    a digest can't be split, so their parts stream through one task, one at a time.
     """
 
-    def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, itemgetter(0)):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for _, text, spans in parts:
-                formatted_chars += len(text)
-                for role, said in template.parse(text):
-                    turns.update(f"{role}\n{said}\n".encode())
-                    n_turns += 1
-                for span in spans:
-                    trained = template.unescape(text[span["start"] : span["end"]])
-                    loss.update(trained.encode())
-                    loss_chars += len(trained)
-            yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
-
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    columns = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-    return _map_rows(ordered.select("conv_id", "formatted", "loss_spans"), digest, columns)
+    def read_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, part, whole, *rendered in rows:
+            yield conv_id, part, *((_summary([rendered], template), None, None) if whole else (None, *rendered))
+
+    def read_split(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, summary), parts in groupby(rows, itemgetter(0, 2)):
+            yield conv_id, tuple(summary.values()) if summary else _summary((row[3:] for row in parts), template)
+
+    rendered = formatted.select("conv_id", "part", "whole", "formatted", "loss_spans")
+    partly_read = _map_rows(rendered, read_whole, f"part bigint, summary {_SUMMARY}, {_RENDERED}")
+    ordered = partly_read.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return _map_rows(ordered, read_split, f"summary {_SUMMARY}").select("conv_id", "summary.*")
+
+
+def _summary(parts: Iterable[Sequence], template: ChatTemplate) -> tuple[int, str, int, str, int]:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for text, spans in parts:
+        formatted_chars += len(text)
+        for role, said in template.parse(text):
+            turns.update(f"{role}\n{said}\n".encode())
+            n_turns += 1
+        for span in spans:
+            trained = template.unescape(text[span["start"] : span["end"]])
+            loss.update(trained.encode())
+            loss_chars += len(trained)
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
 
 def _map_rows(frame: DataFrame, convert: Callable[[Iterator[tuple]], Iterator[tuple]], columns: str) -> DataFrame:

@@ -71,6 +71,7 @@ def test_odd_rows_and_their_digests(spark):
     }
     formatted = format_chats(log_of_turns(rows), TEMPLATE)
     assert messages_of(formatted) == expected
+    assert rows_of(formatted, "conv_id", "whole") == [(None, True), *[(1, False)] * 2, *[(3, False)] * 3]
 
     def summary(messages):
         whole = "".join(f"{role}\n{text}\n" for role, text in messages)
