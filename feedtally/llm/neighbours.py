@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product: greedy search in an NN-descent graph, with its recall measured.
 
 Every query holds a beam of the best nodes that it has seen. A round joins the beam's new nodes to their links, and
-sends the query to the blocks that hold those candidates, so the graph is never gathered or broadcast.
+sends the query to the blocks that hold those candidates, so the graph is never gathered or broadcast. Queries with
+equal vectors share one ``search``, which goes by the least of their ids.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from feedtally.llm.batches import lists_of, offsets_of, owners_of, run_bounds
 from feedtally.llm.nn_descent import Descent, block_of, build_links, matrix_of
 from feedtally.llm.tables import read_corpus
-from feedtally.operators.skew import scan, sum_before
+from feedtally.operators.skew import join_lookup, scan, sum_before
 from feedtally.session import session_conf
 from feedtally.workspace import materialize
 
@@ -43,7 +44,7 @@ QUERIES_AT_ONCE = 32
 
 # The cost is the negative inner product, so that a sorted beam begins with the nearest, and of those the least, node.
 _BEAM = "array<struct<cost double, node bigint, fresh boolean>>"
-_BEAMS = f"query_id bigint, beam {_BEAM}"
+_BEAMS = f"search bigint, beam {_BEAM}"
 
 
 @dataclass(frozen=True)
@@ -97,15 +98,16 @@ def nearest_neighbours(
     The recall is measured against brute force for up to ``audited_queries`` of the queries. While it is below
     ``recall``, all queries widen their beams and search on from where they are.
     """
-    asked = materialize(_usable(queries).where(F.size("vector") == index.dimensions).toDF("query_id", "vector"))
-    audited = asked.orderBy(F.xxhash64("query_id")).limit(audited_queries).toArrow()
-    truth = materialize(_ranked(index, _exact_beams(index, audited)).select("query_id", "vec_id"))
+    asked = _with_searches(_usable(queries).where(F.size("vector") == index.dimensions).toDF("query_id", "vector"))
+    audited = asked.orderBy(F.xxhash64("query_id")).limit(audited_queries)
+    exact = _exact_beams(index, audited.dropDuplicates(["search"]).toArrow())
+    truth = materialize(_ranked(index, audited, exact).select("query_id", "vec_id"))
     width = BEAM_PER_RESULT * (index.k + 1)
-    beams = asked.withColumn("beam", F.array().cast(_BEAM))
+    beams = asked.where("search = query_id").select("search", "vector", F.array().cast(_BEAM).alias("beam"))
     while True:
         with session_conf(asked.sparkSession, _ROUND_SETTINGS):
             beams = _search(index, beams, width)
-            found = materialize(_ranked(index, beams))
+            found = materialize(_ranked(index, asked, beams))
         hit = F.col("rank").isNotNull().cast("double")
         (measured,) = truth.join(found, truth.columns, "left").agg(F.coalesce(F.avg(hit), F.lit(1.0))).first()
         if measured >= recall or width * RANDOM_SHARE >= index.size:
@@ -119,6 +121,13 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("vector"))
 
 
+def _with_searches(queries: DataFrame) -> DataFrame:
+    queries = materialize(queries)
+    by_vector = queries.groupBy("vector").agg(F.min("query_id").alias("search"), F.count("*").alias("copies"))
+    joined = join_lookup(queries, by_vector.where(F.col("copies") > 1), ["vector"], "left")
+    return materialize(joined.select("query_id", "vector", F.coalesce("search", "query_id").alias("search")))
+
+
 def _search(index: NeighbourIndex, beams: DataFrame, width: int) -> DataFrame:
     """Follow the links of the ``fresh`` nodes among each beam's first ``width``, until no query's best ones change."""
 
@@ -132,13 +141,13 @@ def _search(index: NeighbourIndex, beams: DataFrame, width: int) -> DataFrame:
 
     beams, starts = beams.withColumn("moving", F.lit(True)), [_starts(index, beams, width)]
     while True:
-        reached = beams.where("moving").select("query_id", new_nodes).join(index.links, "node").drop("node")
-        leads = reduce(DataFrame.union, starts, reached).groupBy("query_id")
-        probes = beams.join(leads.agg(F.flatten(F.collect_list("links")).alias("candidates")), "query_id")
+        reached = beams.where("moving").select("search", new_nodes).join(index.links, "node").drop("node")
+        leads = reduce(DataFrame.union, starts, reached).groupBy("search")
+        probes = beams.join(leads.agg(F.flatten(F.collect_list("links")).alias("candidates")), "search")
         merged = (
             beams.withColumn("beam", F.transform("beam", followed))
             .unionByName(_score(index, probes, remembered), allowMissingColumns=True)
-            .groupBy("query_id")
+            .groupBy("search")
             .agg(F.first("vector", ignorenulls=True).alias("vector"), best.alias("beam"))
             .withColumn("moving", moving)
         )
@@ -151,16 +160,16 @@ def _search(index: NeighbourIndex, beams: DataFrame, width: int) -> DataFrame:
 def _starts(index: NeighbourIndex, queries: DataFrame, width: int) -> DataFrame:
     """Each query's ``links`` into the graph. The random ones differ by query, so that no node is everyone's."""
     homes = index.nodes.join(index.links, "node").select("vector", F.array_append("links", F.col("node")).alias("home"))
-    offset = F.pmod(F.xxhash64("query_id"), F.lit(max(index.size, 1)))
+    offset = F.pmod(F.xxhash64("search"), F.lit(max(index.size, 1)))
     random = F.transform(F.sequence(offset, offset + math.ceil(width * RANDOM_SHARE)), lambda n: n % index.size)
     links = F.concat(random, F.coalesce("home", F.array())).alias("links")
-    return queries.join(homes, "vector", "left").select("query_id", links)
+    return queries.join(homes, "vector", "left").select("search", links)
 
 
 def _score(index: NeighbourIndex, probes: DataFrame, width: int) -> DataFrame:
     """Per query and block, those ``candidates`` that could enter the query's beam."""
     bar = F.coalesce(F.get("beam", width - 1)["cost"], F.lit(math.inf)).alias("bar")
-    unseen = probes.select("query_id", "vector", bar, F.array_except("candidates", "beam.node").alias("candidates"))
+    unseen = probes.select("search", "vector", bar, F.array_except("candidates", "beam.node").alias("candidates"))
     query_columns = unseen.drop("candidates").schema.toDDL()
     routed = unseen.mapInArrow(partial(_route, index.blocks), f"{query_columns}, block int, candidates array<bigint>")
     vectors = index.nodes.select("node", "vector", block_of("node", index.blocks))
@@ -187,7 +196,7 @@ def _score_block(blocks: int, width: int, batches: Iterator[pa.RecordBatch]) ->
     """A task gets one block: first its vectors in the order of their nodes, then a stream of any number of queries."""
     held = None
     for batch in batches:
-        if own := batch["query_id"].null_count:
+        if own := batch["search"].null_count:
             arrived = matrix_of(batch["vector"][:own])
             held = arrived if held is None else np.concatenate([held, arrived])
         if len(queries := batch.slice(own)):
@@ -196,12 +205,12 @@ def _score_block(blocks: int, width: int, batches: Iterator[pa.RecordBatch]) ->
             for nodes, vector, bar in zip(candidates, matrix_of(queries["vector"]), queries["bar"].to_numpy()):
                 costs = _costs(held[nodes // blocks], vector)
                 beams.append(_best(costs[costs <= bar], nodes[costs <= bar], width))
-            yield _as_beams(queries["query_id"], beams)
+            yield _as_beams(queries["search"], beams)
 
 
 def _exact_beams(index: NeighbourIndex, queries: pa.Table) -> DataFrame:
     """Brute force for a few queries: the best nodes of each batch of vectors."""
-    ids, width = queries["query_id"].combine_chunks(), index.k + 1
+    ids, width = queries["search"].combine_chunks(), index.k + 1
     vectors = matrix_of(queries["vector"].combine_chunks()) if len(queries) else []
 
     def scan_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -221,22 +230,30 @@ def _best(costs: np.ndarray, nodes: np.ndarray, width: int) -> tuple[np.ndarray,
     return costs[order], nodes[order]
 
 
-def _as_beams(query_ids: pa.Array, beams: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+def _as_beams(searches: pa.Array, beams: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     costs = np.concatenate([np.zeros(0), *(costs for costs, _ in beams)])
     nodes = np.concatenate([np.zeros(0, np.int64), *(nodes for _, nodes in beams)])
     entries = pa.StructArray.from_arrays([costs, nodes, np.ones(len(nodes), bool)], ["cost", "node", "fresh"])
-    return pa.record_batch({"query_id": query_ids, "beam": lists_of(offsets_of([len(b) for b, _ in beams]), entries)})
-
-
-def _ranked(index: NeighbourIndex, beams: DataFrame) -> DataFrame:
-    def first(rows: DataFrame, tie_break: str, count: int) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("cost", tie_break))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= count)
-
-    nodes = first(beams.select("query_id", F.inline(F.slice("beam", 1, index.k + 1))), "node", index.k + 1)
-    rows = nodes.join(index.nodes, "node").select("query_id", "cost", F.explode("vec_ids").alias("vec_id"))
-    others = first(rows.where(F.col("vec_id") != F.col("query_id")), "vec_id", index.k)
-    return others.select("query_id", "rank", "vec_id", (0.0 - F.col("cost")).alias("score"))
+    return pa.record_batch({"search": searches, "beam": lists_of(offsets_of([len(b) for b, _ in beams]), entries)})
+
+
+def _nearest_rows(index: NeighbourIndex, beams: DataFrame) -> DataFrame:
+    """Per search, its ``nearest`` rows in order. There is one more than ``k``, since one may be the query's own."""
+    count = index.k + 1
+    rank = F.row_number().over(Window.partitionBy("search").orderBy("cost", "node"))
+    entries = beams.select("search", F.inline(F.slice("beam", 1, count)))
+    nodes = entries.withColumn("rank", rank).where(F.col("rank") <= count)
+    rows = nodes.join(index.nodes, "node").select("search", "cost", F.explode("vec_ids").alias("vec_id"))
+    nearest = F.slice(F.sort_array(F.collect_list(F.struct("cost", "vec_id"))), 1, count)
+    return rows.groupBy("search").agg(nearest.alias("nearest"))
+
+
+def _ranked(index: NeighbourIndex, queries: DataFrame, beams: DataFrame) -> DataFrame:
+    answered = join_lookup(queries.select("query_id", "search"), _nearest_rows(index, beams), ["search"])
+    others = F.slice(F.filter("nearest", lambda row: row["vec_id"] != F.col("query_id")), 1, index.k)
+    places = answered.select("query_id", F.posexplode(others).alias("place", "row"))
+    rank, score = F.col("place") + 1, 0.0 - F.col("row.cost")
+    return places.select("query_id", rank.alias("rank"), "row.vec_id", score.alias("score"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 20, every: int = 20) -> DataFrame:

@@ -39,6 +39,14 @@ def test_copies_tie_by_id_and_unusable_vectors_take_no_part(spark):
     ]
 
 
+def test_queries_with_one_vector_share_a_search_but_each_leaves_out_its_own_row(spark, crowded):
+    rows = [(number, [1.0, -0.0 if number % 2 else 0.0]) for number in range(200)] + [(200, [2.0, 1.0])]
+    embeddings = table_of(spark, rows, EMBEDDINGS)
+    found = nearest_neighbours(build_index(embeddings, k=2), embeddings)
+    expected = [row for number in range(200) for row in [(number, 1, 200, 2.0), (number, 2, int(number == 0), 1.0)]]
+    assert rows_of(found, "query_id", "rank", "vec_id", "score") == [*expected, (200, 1, 0, 2.0), (200, 2, 1, 2.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_there_are_no_neighbours(spark, rows):
     embeddings = table_of(spark, rows, EMBEDDINGS)
