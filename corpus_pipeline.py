@@ -4,15 +4,19 @@ Each stage takes all that its predecessor kept. All but the last return the colu
 each treats null, empty, repeated and very long rows as its operator documents. An empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///tmp/checkpoints corpus_pipeline.py /data/corpus /data/tokens
+
+With ``--work-dir``, a run that broke off goes on after its last finished stage when it is started again.
 """
 
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtally import jvm
 from feedtally.llm.bpe import TOKENIZER, BpeTokenizer, decode_ids, encode_texts
 from feedtally.llm.mixing import cycling_weights, plan_mix, take_copies
 from feedtally.llm.near_duplicates import drop_near_duplicates
@@ -68,22 +72,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents. Each result is written to the shared folder and read from there."""
-    folder = new_folder(spark, "corpus")
+def run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the corpus's documents. Each result is written to ``work_dir`` and read from there.
+
+    By default that is a new folder in the shared one. Stages that an earlier run finished in it aren't run again, so a
+    folder serves one corpus only. Every attempt at a stage writes a table of its own, and an unfinished one is ignored.
+    """
+    work_dir = work_dir or new_folder(spark, "corpus")
     docs = read_corpus(spark, data_dir)
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if (table := finished_table(spark, work_dir, name)) is None:
+            table = f"{work_dir}/{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, data_dir).write.parquet(table)
+        docs = spark.read.parquet(table)
     return docs
 
 
+def finished_table(spark: SparkSession, work_dir: str, stage_name: str) -> str | None:
+    """The path of the table that a stage has written to its end, if there is one."""
+    marks = jvm.matching_paths(spark, f"{work_dir}/{stage_name}/*/_SUCCESS")
+    return min(marks).removesuffix("/_SUCCESS") if marks else None
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("out_dir", help="where to write the tokens, as a new Parquet table")
+    parser.add_argument("--work-dir", help="a shared folder for the stages of this corpus, to resume from")
     options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.out_dir)
+    run(build_session("corpus pipeline"), options.data_dir, options.work_dir).write.parquet(options.out_dir)
 
 
 if __name__ == "__main__":

@@ -1,15 +1,16 @@
 from collections import Counter
-from pathlib import Path
 from random import Random
-from urllib.parse import urlparse
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from feedtally.llm.bpe import TOKENIZER
 from feedtally.llm.tables import tokenizer_file
 from tests.compare import column_of
-from tests.llm.corpus import DOCUMENTS, junk, needs_tokenizers, prose, table_of, with_clashes
+from tests.llm.corpus import DOCUMENTS, documents_of, junk, needs_tokenizers, prose, table_of, with_clashes
 
 
 @needs_tokenizers
@@ -24,9 +25,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, tmp_path)
     labels = table_of(spark, [(n, int(n < 300)) for n in range(360)], "doc_id bigint, quality int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
 
-    tokens = corpus_pipeline.run(spark, str(tmp_path))
-    folder = Path(urlparse(tokens.inputFiles()[0]).path).parents[1]
-    stages = [spark.read.parquet(str(folder / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+    tokens = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+    tables = [corpus_pipeline.finished_table(spark, f"{tmp_path}/work", name) for name, _ in corpus_pipeline.STAGES]
+    stages = [spark.read.parquet(table) for table in tables[:-1]]
     assert all(stage.columns == list(corpus_pipeline.DOCUMENT) for stage in stages)
     ruled, classified, distinct, mixed = (column_of(stage, "doc_id") for stage in stages)
     assert ruled == sorted(row[0] for row in clean + bad[60:] + copies)
@@ -39,6 +40,25 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, tmp_path)
     assert sorted((row.doc_id, row.token_ids) for row in tokens.collect()) == expected
 
 
+def test_a_run_that_broke_off_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def drop_first(spark, docs, data_dir):
+        calls.append("drop_first")
+        return docs.where("doc_id > 0")
+
+    def fail_once(spark, docs, data_dir):
+        calls.append("fail_once")
+        return docs if calls.count("fail_once") > 1 else docs.withColumn("text", F.raise_error("text").cast("string"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", fail_once)])
+    documents_of(spark, ["a", "b", "c"]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+    assert column_of(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work"), "text") == ["b", "c"]
+    assert calls == ["drop_first", "fail_once", "fail_once"]
+
+
 @needs_tokenizers
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     table_of(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
