@@ -32,7 +32,12 @@ _SUPPLIED: dict[str, Callable[[SparkSession, Config], Any]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+    about = "Counts, audits and mirrors of database change feeds."
+    run_command(job_parser("feedtally", about, (*CONFIGURED_JOBS, *ARCHIVE_JOBS)), argv)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
+    """Run the job that the arguments name, and save or show its result."""
     options = vars(parser.parse_args(argv))
     job, config_path, save_to, rows = (options.pop(name) for name in ("job", "config", "save", "rows"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -56,10 +61,11 @@ def _run(job: Job, config_path: str | None, arguments: Mapping[str, Any]) -> Dat
     return job(**{name: _SUPPLIED[name](spark, config) for name in needs}, **arguments)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("feedtally", description="Counts, audits and mirrors of database change feeds.")
+def job_parser(program: str, about: str, jobs: Sequence[Job]) -> argparse.ArgumentParser:
+    """A parser with one command for each of the ``jobs``."""
+    parser = argparse.ArgumentParser(program, description=about)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in (*CONFIGURED_JOBS, *ARCHIVE_JOBS):
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job, config=None)
