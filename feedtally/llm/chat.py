@@ -19,13 +19,14 @@ from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedtally.llm.chat_template import ChatTemplate
 from feedtally.llm.expressions import or_empty
+from feedtally.llm.tables import read_corpus
 
 MESSAGE, DELTA, EDIT, REGENERATE = KINDS = ("message", "delta", "edit", "regenerate")
 
@@ -162,3 +163,8 @@ def _map_rows(frame: DataFrame, convert: Callable[[Iterator[tuple]], Iterator[tu
             yield pa.RecordBatch.from_struct_array(pa.array(batch, row_type))
 
     return frame.mapInArrow(stream, schema)
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training text, with a loss mask over what the assistant said."""
+    return format_chats(log_of_turns(read_corpus(spark, data_dir, "conversations")), ChatTemplate())
