Halve the shuffle of transaction_summary

Symptom: transaction_summary shuffled 175 MB for a feed of 0.07 GB (1,405,339 messages).
Evidence: Its two distinct counts made Spark triple every change and shuffle the copies twice, 81 MB and 44 MB, after the 49 MB that removing redeliveries takes.
Fix: Count a transaction's tables and windows as the sizes of two sets, in the same aggregation as its other measures. The catalog and the calendar bound the sets, and a large transaction is still shared out among tasks.
Effect: at 1 GB of input CPU 526 -> 542 s, shuffle 1.83 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 638 -> 201 MB; at 6 GB of input CPU 2176 -> 2081 s, shuffle 11.44 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 940 -> 336 MB; with hot keys, at 1 GB of input CPU 637 -> 457 s, shuffle 1.85 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 638 -> 201 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedtally.functions import times
@@ -26,14 +26,22 @@ def summarize_transactions(feed: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("change_count"),
             F.count_if(F.col("op") == "c").alias("insert_count"),
-            F.count_distinct("schema_name", "table_name").alias("table_count"),
+            _set_size(F.struct("schema_name", "table_name")).alias("table_count"),
             F.min("arrived_at").alias("first_arrival"),
             F.max("arrived_at").alias("last_arrival"),
-            F.count_distinct(window).alias("window_count"),
+            _set_size(window).alias("window_count"),
         )
     )
 
 
+def _set_size(value: Column) -> Column:
+    """The number of different non-null values in a group, for values that the catalog or the calendar bounds.
+
+    With two ``count_distinct`` beside other aggregates, Spark would triple every row and add a shuffle for the copies.
+    """
+    return F.size(F.collect_set(value)).cast("bigint")
+
+
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put source transactions together again, to find large ones and those that the 10-second counts split."""
     return summarize_transactions(read_feed(spark, data_dir))

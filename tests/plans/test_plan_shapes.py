@@ -37,6 +37,11 @@ def test_envelopes_are_parsed_once_in_the_jvm_and_aggregated_before_any_shuffle(
     assert not re.search("SinglePartition|Python|Join", plan)
 
 
+def test_changes_are_not_multiplied_or_shuffled_again_to_count_tables_and_windows(spark, odd_dir):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(transaction_summary(spark, odd_dir)), re.MULTILINE)
+    assert steps.count("Exchange") == 2 and "Expand" not in steps
+
+
 def test_only_the_wanted_columns_and_members_are_read(spark, sample_dir):
     plan = plan_of(envelopes.events(read_feed(spark, sample_dir), "r", having=["lsn"]).select("lsn"))
     assert "ReadSchema: struct<envelope:string>" in plan and 'StringContains(envelope,"r")' in plan
